@@ -13,6 +13,19 @@ from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_table
 from repocensus.workspace import output_folder
 
+__all__ = [
+    "approx_advisory_reach",
+    "approx_exposed_repos_rollup",
+    "audit_history_merge",
+    "audit_records_clean",
+    "classify_advisory_id",
+    "dependency_reduction_effect",
+    "exposure_episodes",
+    "exposure_trend_monthly",
+    "latest_audits",
+    "snapshot_diff",
+]
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "audit_records")

@@ -13,6 +13,15 @@ from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_table
 from repocensus.workspace import cached, output_folder
 
+__all__ = [
+    "archive_url",
+    "catalog_upsert",
+    "filter_language",
+    "project_repo_descriptor",
+    "scan_repo_catalog",
+    "top_repos_by_stars",
+]
+
 
 def filter_language(spark: SparkSession, data_dir: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """The catalog rows of one language."""

@@ -11,6 +11,25 @@ from repocensus.sources.sinks import write_csv, write_json, write_table
 from repocensus.sources.tables import read_table
 from repocensus.workspace import cached, output_folder
 
+__all__ = [
+    "approx_complexity_quantiles",
+    "code_area_breakdown",
+    "collect_summary",
+    "complexity_hotspots",
+    "file_code_lines",
+    "filter_source_files",
+    "function_complexity",
+    "metric_series",
+    "monorepo_package_metrics",
+    "repo_avg_complexity",
+    "repo_code_lines",
+    "repo_metrics",
+    "repo_physical_lines",
+    "scope_to_path",
+    "scoped_repo_metrics",
+    "select_repo_files",
+]
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repo_files", spread=True)

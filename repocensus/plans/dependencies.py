@@ -10,6 +10,20 @@ from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_table
 from repocensus.workspace import cached, output_folder
 
+__all__ = [
+    "dependency_bundles",
+    "dependency_freshness",
+    "filter_manifests",
+    "library_usage",
+    "manifest_dependencies",
+    "manifest_dependency_count",
+    "native_api_adoption",
+    "package_popularity",
+    "repo_dependency_count",
+    "repo_dev_dependency_count",
+    "resolve_version_ranges",
+]
+
 
 def parsed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.parse_manifests(read_table(spark, data_dir, "repo_files"))

@@ -19,6 +19,17 @@ from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_path, read_table, table_path
 from repocensus.workspace import materialize, materialize_observed, output_folder
 
+__all__ = [
+    "collect_summary_from_downloads",
+    "dependency_changes",
+    "measure_archives",
+    "measure_archives_resumable",
+    "native_migration_effect",
+    "scan_archives",
+    "source_tree_merge",
+    "summary_incremental_refresh",
+]
+
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repo_archives", spread=True)

@@ -13,6 +13,37 @@ from repocensus.sources import bundles, datasets, raw_files, result_files, sinks
 from repocensus.sources.tables import read_table
 from repocensus.workspace import cached, materialize, output_folder
 
+__all__ = [
+    "audit_report_bundle",
+    "build_report",
+    "clean_id_array",
+    "coerce_numeric",
+    "cves_exploded",
+    "export_csv_roundtrip",
+    "export_json_roundtrip",
+    "flatten_records",
+    "normalize_headers",
+    "parse_id_list",
+    "report_cves_exploded",
+    "report_on_datasets",
+    "report_on_folders",
+    "report_vuln_by_repo",
+    "resolve_columns",
+    "scan_csv_tolerant",
+    "scan_json_envelope",
+    "scan_json_records",
+    "scan_result_tables",
+    "sink_csv",
+    "sink_json",
+    "sink_report_bundle",
+    "sort_by_vulnerable",
+    "stringify_for_export",
+    "to_count",
+    "top_vulnerable",
+    "vuln_by_repo",
+    "vuln_ratio",
+]
+
 
 def _result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "result_files", spread=True)

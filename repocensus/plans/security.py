@@ -11,6 +11,24 @@ from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_table
 from repocensus.workspace import cached, materialize, output_folder
 
+__all__ = [
+    "advisory_alias_groups",
+    "advisory_blast_radius",
+    "advisory_feed_merge",
+    "approx_install_footprint",
+    "audit_coverage",
+    "dependency_cycles",
+    "findings_by_severity",
+    "match_advisories",
+    "native_migration_savings",
+    "package_criticality",
+    "transitive_dependencies",
+    "upgrade_recommendations",
+    "vulnerability_rollup",
+    "vulnerable_paths",
+    "vulnerable_root_causes",
+]
+
 
 def _advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "advisories")

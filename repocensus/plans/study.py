@@ -34,6 +34,19 @@ from repocensus.sources.sinks import read_json, write_json, write_table
 from repocensus.sources.tables import read_table
 from repocensus.workspace import cached, materialize, output_folder
 
+__all__ = [
+    "complexity_regression",
+    "dependency_exposure",
+    "exposure_classifier",
+    "exposure_trend_exceptions",
+    "metric_correlations",
+    "popularity_maturity_exposure",
+    "repo_profile_clusters",
+    "size_complexity_profile",
+    "study_dataset",
+    "study_report",
+]
+
 DATASET_NAME = "dependencies_cve"
 DATASET_SCHEMA = """
     repo string, stars bigint, forks bigint, dependencies bigint, dev_dependencies bigint, vulnerable_deps bigint,

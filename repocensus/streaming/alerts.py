@@ -13,6 +13,8 @@ from repocensus.sources.tables import stream_table
 from repocensus.streaming.runner import CATCH_UP, Pace, run
 from repocensus.workspace import materialize, output_folder
 
+__all__ = ["stream_advisory_alerts"]
+
 
 def stream_advisory_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP

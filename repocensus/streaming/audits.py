@@ -14,6 +14,8 @@ from repocensus.sources.tables import stream_table
 from repocensus.streaming.runner import CATCH_UP, Pace, quarantine, run
 from repocensus.workspace import output_folder
 
+__all__ = ["stream_daily_exposure", "stream_first_sightings", "stream_latest_vuln_by_repo"]
+
 
 def _arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "audit_records", pace.files_per_batch)

@@ -15,6 +15,8 @@ from repocensus.sources.tables import read_table, stream_table
 from repocensus.streaming.runner import CATCH_UP, Pace, quarantine, run
 from repocensus.workspace import cached, output_folder
 
+__all__ = ["stream_repo_metrics", "stream_star_leaderboard"]
+
 
 def stream_repo_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
