@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result here instead of showing its first rows")
+        command.add_argument("--save", metavar="FOLDER", help="write the result into this folder instead of showing it")
         command.add_argument("--save-as", choices=WRITERS, default="parquet")
     return parser
 
@@ -49,6 +49,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
-        WRITERS[save_as](result, save)
+        WRITERS[save_as](result, f"{save}/{job.__name__}.{save_as}")
     else:
         result.show(truncate=60)

@@ -12,8 +12,10 @@ CVE_PATTERN = r"(?i)CVE-(\d{4})-\d{4,}"
 GHSA_PATTERN = r"(?i)GHSA(?:-[a-z\d]{4}){3}"
 
 _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+# Most lists hold nothing but plainly quoted ids, and need no JSON parser.
 _TIDY_ID = r"[\w-]++"
 _TIDY_LIST = rf"""\[(?: *+(?:"{_TIDY_ID}"|'{_TIDY_ID}')(?:,|(?=\])))*+ *+\]"""
+_COULD_BE_LITERAL = r"""(?s)\[\s*+(?:[-\d"'\[{]|true|false|null|None|(?=\])).*\]"""
 _LITERAL_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
@@ -62,7 +64,7 @@ def _list_literal(text: Column) -> Column:
         return F.when(whole, _stripped_and_filled(F.zip_with(F.get(pair, 0), _spellings(text), spelled)))
 
     parsed = F.from_json(wrapped, "pair array<array<string>>, malformed string", _LITERAL_OPTIONS)
-    return F.when(matches(text, r"""(?s)\[\s*+(?:[-\d"'\[{]|true|false|null|None|(?=\])).*\]"""), bind(parsed, first_if_whole))
+    return F.when(matches(text, _COULD_BE_LITERAL), bind(parsed, first_if_whole))
 
 
 def parse_id_text(text: Column) -> Column:

@@ -121,9 +121,8 @@ _CLOSERS = {"(": ")", "[": "]", "{": "}", "<": ">"}
 _BRANCHES = frozenset("if for while case catch".split())
 _DECLARATIONS = frozenset("const let var".split())
 _ENDS_ARROW = _BRANCHES | _DECLARATIONS | {",", ";", ":", "\n", ")", "]", "}", "return"}
-_SCRIPT_TOKENS = _ENDS_ARROW | {"(", "[", "{", "=>", "&&", "||", "?", "function", "class"}
-_TYPED_TOKENS = _SCRIPT_TOKENS | {"<", "as", "satisfies", "type", "interface"}
-_BEFORE_OBJECT = _BEFORE_OPERAND | _DECLARATIONS | {*"([,:?=+-*/%&|^!~<>", *"... && || ?? &&= ||= ??=".split()}
+_UNFINISHED = _BEFORE_OPERAND | _DECLARATIONS
+_BEFORE_OBJECT = _UNFINISHED | {*"([,:?=+-*/%&|^!~<>", *"... && || ?? &&= ||= ??=".split()}
 _TYPE_PREFIXES = frozenset("| & - abstract asserts infer keyof new readonly typeof unique import".split())
 
 
@@ -188,79 +187,144 @@ class _Scope:
     """An open bracket, or the body of an arrow function."""
 
     kind: str
+    # The complexity so far of the function that the scope lies in, shared by all its scopes.
     tally: list[int]
     outer: _Scope | None = None
     # How things stood when a parenthesis opened, in case it turns out to hold parameters.
     tally_before: int = 0
     functions_before: int = 0
+    # The declaration being read: 'function', 'class' or 'variable'.
     heading: str = ""
     open_conditionals: int = 0
     annotated: bool = False
 
 
+class _FunctionFinder:
+    """Walks the tokens once, charging each decision to the function whose scope is open."""
+
+    def __init__(self, tokens: list[str], typescript: bool) -> None:
+        self.tokens = [";", *tokens, ""]
+        self.typescript = typescript
+        self.tallies: list[list[int]] = []
+        self.scope = _Scope("block", [0])
+
+    def run(self) -> list[int]:
+        """A step returns the position to resume at if it has read ahead."""
+        steps, resume = _TYPESCRIPT_STEPS if self.typescript else _STEPS, 0
+        for at, token in enumerate(self.tokens):
+            if token not in steps or at < resume:
+                continue
+            if token == "\n" and at > resume and self.tokens[at - 1] in _UNFINISHED:
+                continue
+            while self.scope.kind == "arrow" and token in _ENDS_ARROW:
+                if token == ":" and self.scope.open_conditionals:
+                    break
+                self.scope = self.scope.outer
+            if step := steps[token]:
+                resume = step(self, self.scope, at) or resume
+        return [tally[0] for tally in self.tallies]
+
+    def open_bracket(self, scope: _Scope, at: int) -> None:
+        self.scope = _Scope("bracket", scope.tally, scope, scope.tally[0], len(self.tallies))
+
+    def open_brace(self, scope: _Scope, at: int) -> None:
+        if scope.heading == "class":
+            kind, scope.heading = "class", ""
+        else:
+            kind = "object" if self.tokens[at - 1] in _BEFORE_OBJECT else "block"
+        self.scope = _Scope(kind, scope.tally, scope)
+
+    def close(self, scope: _Scope, at: int) -> None:
+        self.scope = scope.outer or scope
+
+    def close_parenthesis(self, inner: _Scope, at: int) -> int | None:
+        """If a body follows, these were parameters, and the decisions among them move to the new function."""
+        scope = self.scope = inner.outer or inner
+        tokens, body, declared = self.tokens, at + 1, scope.heading == "function"
+        if self.typescript and tokens[body] == ":":
+            no_operand = inner.annotated or tokens[at - 1] == "(" and tokens[at - 2] in ("?", "async")
+            if declared or no_operand or not scope.open_conditionals:
+                body = _after_type(tokens, body + 1)
+        if tokens[body] == "=>":
+            kind = "arrow"
+        elif tokens[body] == "{" and (declared or scope.kind in ("object", "class") and not scope.heading):
+            kind, scope.heading = "block", ""
+        else:
+            return None
+        tally = [1 + scope.tally[0] - inner.tally_before]
+        scope.tally[0] = inner.tally_before
+        self.tallies.insert(inner.functions_before, tally)
+        self.scope = _Scope(kind, tally, scope)
+        return body + 1
+
+    def arrow_of_one_name(self, scope: _Scope, at: int) -> None:
+        self.tallies.append([1])
+        self.scope = _Scope("arrow", self.tallies[-1], scope)
+
+    def logical_operator(self, scope: _Scope, at: int) -> None:
+        scope.tally[0] += 1
+
+    def branch_keyword(self, scope: _Scope, at: int) -> None:
+        """Outside a block of statements the word is the name of a property."""
+        scope.tally[0] += scope.kind == "block"
+        scope.heading = ""
+
+    def question_mark(self, scope: _Scope, at: int) -> None:
+        if self.tokens[at + 1] not in (":", ")", ",", ";", "="):
+            scope.tally[0] += 1
+            scope.open_conditionals += 1
+
+    def colon(self, scope: _Scope, at: int) -> int | None:
+        """Part of a conditional, the end of a case or label, or the start of a type."""
+        if scope.open_conditionals:
+            scope.open_conditionals -= 1
+        elif scope.kind == "block" and not scope.heading:
+            self.tokens[at] = ";"
+        elif self.typescript and scope.kind != "object":
+            scope.annotated = True
+            return _after_type(self.tokens, at + 1)
+        return None
+
+    def function_keyword(self, scope: _Scope, at: int) -> None:
+        scope.heading = "" if self.tokens[at + 1] in (":", "?", "=") else "function"
+
+    def class_keyword(self, scope: _Scope, at: int) -> None:
+        scope.heading = "class" if self.tokens[at + 1] in ("{", "<") or _is_name(self.tokens[at + 1]) else ""
+
+    def variable_keyword(self, scope: _Scope, at: int) -> None:
+        scope.heading = "variable" if scope.kind == "block" else ""
+
+    def end_of_statement(self, scope: _Scope, at: int) -> None:
+        scope.heading = ""
+
+    def type_syntax(self, scope: _Scope, at: int) -> int:
+        return _after_type_syntax(self.tokens, at)
+
+
+_STEPS = {
+    **dict.fromkeys(_ENDS_ARROW),
+    **dict.fromkeys("([", _FunctionFinder.open_bracket),
+    **dict.fromkeys("]}", _FunctionFinder.close),
+    **dict.fromkeys(";\n", _FunctionFinder.end_of_statement),
+    **dict.fromkeys(("&&", "||"), _FunctionFinder.logical_operator),
+    **dict.fromkeys(_BRANCHES, _FunctionFinder.branch_keyword),
+    **dict.fromkeys(_DECLARATIONS, _FunctionFinder.variable_keyword),
+    "{": _FunctionFinder.open_brace,
+    ")": _FunctionFinder.close_parenthesis,
+    "=>": _FunctionFinder.arrow_of_one_name,
+    "?": _FunctionFinder.question_mark,
+    ":": _FunctionFinder.colon,
+    "function": _FunctionFinder.function_keyword,
+    "class": _FunctionFinder.class_keyword,
+}
+_TYPESCRIPT_STEPS = {
+    **_STEPS,
+    **dict.fromkeys(("<", "as", "satisfies", "type"), _FunctionFinder.type_syntax),
+    "interface": _FunctionFinder.class_keyword,
+}
+
+
 def function_complexities(code: str, typescript: bool = False) -> list[int]:
     """The cyclomatic complexity (McCabe, 1976) of each function in masked code, in the order they start."""
     lines = "\n".join(filter(None, map(str.strip, code.split("\n"))))
-    tokens = [";", *_TOKEN.findall(lines), ""]
-    wanted = _TYPED_TOKENS if typescript else _SCRIPT_TOKENS
-    tallies, scope, resume = [], _Scope("block", [0]), 0
-    for at, token in enumerate(tokens):
-        if token not in wanted or at < resume or token == "\n" and tokens[at - 1] in _BEFORE_OBJECT and at > resume:
-            continue
-        while scope.kind == "arrow" and token in _ENDS_ARROW and not (token == ":" and scope.open_conditionals):
-            scope = scope.outer
-
-        if token == "(" or token == "[":
-            scope = _Scope(token, scope.tally, scope, scope.tally[0], len(tallies))
-        elif token == ")":
-            inner, scope, body = scope, scope.outer or scope, at + 1
-            may_have_block = scope.heading == "function" or scope.kind in ("object", "class") and not scope.heading
-            if typescript and tokens[body] == ":":
-                empty = tokens[at - 1] == "(" and tokens[at - 2] in ("?", "async")
-                if not scope.open_conditionals or scope.heading == "function" or inner.annotated or empty:
-                    body = _after_type(tokens, body + 1)
-            if tokens[body] == "=>" or tokens[body] == "{" and may_have_block:
-                tally = [1 + scope.tally[0] - inner.tally_before]
-                scope.tally[0], scope.heading = inner.tally_before, scope.heading.replace("function", "")
-                tallies.insert(inner.functions_before, tally)
-                scope, resume = _Scope("arrow" if tokens[body] == "=>" else "block", tally, scope), body + 1
-        elif token == ";" or token == "\n":
-            scope.heading = ""
-        elif token == ",":
-            continue
-        elif token == "}" or token == "]":
-            scope = scope.outer or scope
-        elif token == "{":
-            if scope.heading in ("class", "interface"):
-                kind, scope.heading = "class", ""
-            else:
-                kind = "object" if tokens[at - 1] in _BEFORE_OBJECT else "block"
-            scope = _Scope(kind, scope.tally, scope)
-        elif token in _BRANCHES:
-            scope.tally[0] += scope.kind == "block"
-            scope.heading = ""
-        elif token in _DECLARATIONS:
-            scope.heading = "variable" if scope.kind == "block" else ""
-        elif token == "&&" or token == "||":
-            scope.tally[0] += 1
-        elif token == "?":
-            if tokens[at + 1] not in (":", ")", ",", ";", "="):
-                scope.tally[0] += 1
-                scope.open_conditionals += 1
-        elif token == ":":
-            if scope.open_conditionals:
-                scope.open_conditionals -= 1
-            elif scope.kind == "block" and not scope.heading:
-                tokens[at] = ";"
-            elif typescript and scope.kind != "object":
-                scope.annotated, resume = True, _after_type(tokens, at + 1)
-        elif token == "=>":
-            tallies.append([1])
-            scope = _Scope("arrow", tallies[-1], scope)
-        elif token == "function":
-            scope.heading = token if tokens[at + 1] not in (":", "?", "=") else ""
-        elif token == "class" or token == "interface":
-            scope.heading = token if tokens[at + 1] in ("{", "<") or _is_name(tokens[at + 1]) else ""
-        elif token != "return":
-            resume = _after_type_syntax(tokens, at)
-    return [tally[0] for tally in tallies]
+    return _FunctionFinder(_TOKEN.findall(lines), typescript).run()

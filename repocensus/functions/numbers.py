@@ -41,6 +41,16 @@ def to_count(text: Column) -> Column:
     return or_zero(to_whole_number(text))
 
 
+def is_negative(text: ColumnOrName) -> Column:
+    """Whether a number's text is below zero, even if by too little to survive truncation."""
+    return F.regexp_like(text, F.lit(r"\A\s*+-[0.]*+[1-9]"))
+
+
+def variance(values: ColumnOrName) -> Column:
+    """Aggregate: the population variance. It is exactly 0 for a constant, where ``var_pop`` may leave a trace."""
+    return F.when(F.min(values) < F.max(values), F.var_pop(values)).otherwise(0.0)
+
+
 def vuln_ratio(vulnerable: Column, dependencies: Column) -> Column:
     """The vulnerable share of the dependencies; null unless there are any. It may exceed 1."""
     return F.when(dependencies > 0, vulnerable / dependencies)

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from repocensus.functions import javascript
-from repocensus.functions.expressions import ColumnOrName
+from repocensus.functions.expressions import ColumnOrName, bind
 
 _SCAN_DDL = "code_lines bigint, complexities array<int>, problem string"
 _SCAN_TYPE = pa.struct({"code_lines": pa.int64(), "complexities": pa.list_(pa.int32()), "problem": pa.string()})
@@ -27,10 +27,13 @@ _MODULE_BINDING = (
     rf"|(?:const|let|var|import)\b\s*+(?:{_NAME}|\{{[^{{}}\"]*+\}})\s*+=\s*+(?:await\s++)?{_LOADED_MODULE})"
 )
 _BOUND_NAME = rf"{_NOT_A_MEMBER}(?!(?:const|let|var|import|require|await|type|as|from)\b){_NAME}(?!\s*+:|\s++as\b)"
-_CALLEE = rf"(?<![\p{{L}}\d_$#])(?:function[\s*]++{_NAME}|({_NAME}(?:\??\.{_NAME})*+)\s*+(?:\?\.)?\()|(\.{_NAME})\s*+\("
+_CHAIN = r"[\p{L}\d_$#.]++"
+_NO_CALL = rf"function\b[\s*]*+[\w$]*+|(?:if|for|while|switch|catch|return)\b|{_CHAIN}(?!\s*+\((?![^()]*+\)\s*+\{{))"
+_NEXT_CALLEE = rf'\G(?:[^\p{{L}}\d_$#."]++|{_STRING}|{_NO_CALL})*+({_CHAIN})'
 
 
-def _scan(paths: pa.Array, contents: pa.Array, with_functions: pa.Array) -> pa.Array:
+def scan_batch(paths: pa.Array, contents: pa.Array, with_functions: pa.Array) -> pa.Array:
+    """The executor's side of ``scan_source``."""
     results = []
     for path, content, wanted in zip(paths.to_pylist(), contents.to_pylist(), with_functions.to_pylist()):
         if content is None:
@@ -51,7 +54,7 @@ def scan_source(path: Column, content: Column, with_functions: Column) -> Column
 
     A file that can't be analysed gets a problem instead of ending the job. Null content gives three nulls.
     """
-    return F.arrow_udf(_scan, _SCAN_DDL)(path, content, with_functions)
+    return F.arrow_udf(scan_batch, _SCAN_DDL)(path, content, with_functions)
 
 
 def physical_lines(content: Column) -> Column:
@@ -77,7 +80,8 @@ def bare_code(path: Column, content: Column) -> Column:
 
 
 def _outside_strings(code: ColumnOrName, pattern: str) -> Column:
-    return F.array_remove(F.regexp_extract_all(code, F.lit(f"{_STRING}|({pattern})"), 1), "")
+    """All matches of a pattern that starts with a word, stepping over strings and other words whole."""
+    return F.regexp_extract_all(code, F.lit(rf'\G(?:[^\w"]++|{_STRING}|(?!{pattern})\w++)*+({pattern})'), 1)
 
 
 def _package_named_in(statement: Column) -> Column:
@@ -104,30 +108,43 @@ def package_bindings(code: ColumnOrName) -> Column:
 
 def callees(code: ColumnOrName) -> Column:
     """What each call calls, as written: 'fetch', 'Object.assign', or '.flat' after a longer expression."""
-    calls = F.regexp_extract_all(F.regexp_replace(code, _STRING, '""'), F.lit(_CALLEE), 0)
-    return F.transform(
-        F.filter(calls, lambda call: call.endswith("(")), lambda call: F.regexp_replace(call, r"\s*(?:\?\.)?\(|\?", "")
-    )
+    plain = F.regexp_replace(code, r"\?\.(?=\()|\?(?=\.)|\.\.\.", "")
+    return F.regexp_extract_all(plain, F.lit(_NEXT_CALLEE), 1)
 
 
-def usage_signs(packages: str, bindings: str, calls: str) -> Column:
-    """A file's imports and calls as (``sign``, ``name``) pairs that can be looked up by equality.
+def usage_signs(code: ColumnOrName) -> Column:
+    """A file's imports and calls as (``sign``, ``name``) pairs.
 
-    An 'import' and a 'library call' are named by their package. A call that doesn't go through an import may be
-    a 'native call' under each name by which a built-in could be meant: 'Object.assign.call' gives 'Object',
-    'Object.assign', 'Object.assign.call' and, as a method, '.assign'.
+    An 'import' and a 'library call', which goes through an imported name, are named by their package. Any
+    other 'call' is named by what it calls.
     """
-    bound = F.col(bindings)
 
-    def signs(sign: str, names: ColumnOrName) -> Column:
-        return F.transform(names, lambda name: F.struct(F.lit(sign).alias("sign"), name.alias("name")))
+    def signs_of_calls(bindings: Column) -> Column:
+        def sign_of(callee: Column) -> Column:
+            binding = F.array_position(bindings["name"], F.substring_index(callee, ".", 1)).cast("int")
+            package = F.get(bindings["package"], binding - 1)
+            return F.when(F.isnull(package), _sign("call", callee)).otherwise(_sign("library call", package))
 
-    def signs_of_call(callee: Column) -> Column:
-        binding = F.array_position(bound["name"], F.substring_index(callee, ".", 1)).cast("int")
-        path = F.regexp_replace(callee, r"\A(?:globalThis|window|self|global)\.", "")
-        method = F.regexp_extract(callee, r"(\.[^.]+?)(?:\.call|\.apply)?\z", 1)
-        names = F.array_distinct(F.array(*(F.substring_index(path, ".", parts) for parts in (1, 2, 3)), method))
-        library = signs("library call", F.slice(bound["package"], binding, 1))
-        return F.when(binding > 0, library).otherwise(signs("native call", names))
+        return F.transform(callees(code), sign_of)
 
-    return F.concat(signs("import", packages), F.flatten(F.transform(calls, signs_of_call)))
+    imports = F.transform(referenced_packages(code), lambda package: _sign("import", package))
+    return F.concat(imports, bind(package_bindings(code), signs_of_calls))
+
+
+def _sign(sign: str, name: Column) -> Column:
+    return F.struct(F.lit(sign).alias("sign"), name.alias("name"))
+
+
+def built_in_names(callee: Column) -> Column:
+    """The names under which a call could be meant for a built-in, to be compared with ``call_name``.
+
+    'window.Promise.all' gives 'Promise', 'Promise.all' and, as a method of some value, '.all'.
+    """
+    path = F.regexp_replace(callee, r"\A(?:globalThis|window|self|global)\.|\.(?:call|apply)\z", "")
+    method = F.when(F.contains(path, F.lit(".")), F.concat(F.lit("."), F.substring_index(path, ".", -1)))
+    return F.array_distinct(F.array(*(F.substring_index(path, ".", parts) for parts in (1, 2, 3)), method))
+
+
+def call_name(built_in: ColumnOrName) -> Column:
+    """How code calls a built-in: 'Array.prototype.flat' as '.flat', and anything else by its own name."""
+    return F.regexp_replace(built_in, r"\A.*\.prototype(?=\.)", "")

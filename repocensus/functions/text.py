@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def equals_ignoring_case(text: ColumnOrName, word: str) -> Column:
+    """Unlike ``lower``, this doesn't make each JVM spend seconds on loading Unicode's case tables."""
+    return matches(text, f"(?iu){re.escape(word)}")
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text holds anything but white space; null for null."""
     return F.regexp_like(text, F.lit(r"(?U)\S"))

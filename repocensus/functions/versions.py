@@ -30,8 +30,18 @@ def version_text(numbers: Column) -> Column:
 
 
 def release_lines(version: ColumnOrName) -> Column:
-    """The lines to which a plain version belongs: 1.2.3 is in '' (any), '1', '1.2' and '1.2.3'."""
-    return F.array(*(F.substring_index(version, ".", parts) for parts in range(4)))
+    """The lines to which a plain version belongs: 1.2.3 is in '' (any), '1' and '1.2'. Each 0.0.x is a line too."""
+    lines = F.array(*(F.substring_index(version, ".", parts) for parts in range(4)))
+    return F.slice(lines, 1, F.when(F.startswith(version, F.lit("0.0.")), 4).otherwise(3))
+
+
+def enclosing_line(lowest: Column, beyond: Column) -> Column:
+    """The narrowest release line that holds both bounds of a range; '' if one of them is null."""
+    shared = (
+        F.when(F.slice(lowest, 1, parts) == F.slice(beyond, 1, parts), version_text(F.slice(lowest, 1, parts)))
+        for parts in (2, 1)
+    )
+    return F.coalesce(*shared, F.lit(""))
 
 
 def spec_line(spec: Column) -> Column:

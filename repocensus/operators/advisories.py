@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from repocensus.functions import versions
 from repocensus.functions.expressions import or_zero
+from repocensus.functions.text import equals_ignoring_case
 from repocensus.operators import graph
 from repocensus.operators.ordering import in_sequence, latest, slice_in_order
-from repocensus.operators.registry import RELEASE, plain_releases
+from repocensus.operators.registry import RELEASE, by_release_line, plain_releases
 from repocensus.operators.skew import join_hot_keys
 
 SEVERITIES = ("low", "moderate", "high", "critical")
@@ -23,17 +24,22 @@ REVISION_ORDER = ("modified_at", "update_id")
 def affected_releases(releases: DataFrame, advisories: DataFrame) -> DataFrame:
     """The distinct (package, version, advisory_id) where ``introduced <= version < fixed``.
 
-    Only plain versions can be affected, and a bound that isn't plain sets no limit.
+    Only plain versions can be affected, and a bound that isn't plain sets no limit. A range is compared only
+    with the releases of the line that encloses it, which also splits up a package with very many of both.
     """
+    bounds = F.col("lowest"), F.col("beyond")
     ranges = advisories.select(
         "package",
         "advisory_id",
         versions.version_numbers("introduced").alias("lowest"),
         versions.version_numbers("fixed").alias("beyond"),
-    ).distinct()
-    candidates = join_hot_keys(plain_releases(releases.select(*RELEASE).distinct()), ranges, ["package"])
-    affected = candidates.where(versions.in_range(F.col("numbers"), F.col("lowest"), F.col("beyond")))
-    return affected.select(*RELEASE, "advisory_id").distinct()
+    )
+    candidates = join_hot_keys(
+        by_release_line(releases.select(*RELEASE).distinct()),
+        ranges.distinct().withColumn("line", versions.enclosing_line(*bounds)),
+        ["package", "line"],
+    )
+    return candidates.where(versions.in_range(F.col("numbers"), *bounds)).select(*RELEASE, "advisory_id").distinct()
 
 
 def findings(installed: DataFrame, advisories: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def findings(installed: DataFrame, advisories: DataFrame) -> DataFrame:
 
 def severities(advisories: DataFrame) -> DataFrame:
     """Each advisory's highest known ``severity``, in lower case, or 'unknown'."""
-    level = F.max(F.array_position(F.lit(list(SEVERITIES)), F.lower("severity")))
+    level = F.max(F.array_position(F.array(*(equals_ignoring_case("severity", name) for name in SEVERITIES)), True))
     severity = F.get(F.lit(["unknown", *SEVERITIES]), or_zero(level).cast("int"))
     return advisories.groupBy("advisory_id").agg(severity.alias("severity"))
 
@@ -113,7 +119,8 @@ def revision_ranges(revisions: DataFrame) -> DataFrame:
 def alias_groups(advisories: DataFrame) -> DataFrame:
     """Every id with the smallest id that names the same flaw, through aliases in either direction."""
     links = advisories.selectExpr("advisory_id as source", "explode(aliases) as target").where("target != ''")
-    mentions = advisories.selectExpr("advisory_id as node", "true as has_entry").union(links.selectExpr("target", "false"))
+    entries = advisories.selectExpr("advisory_id as node", "true as has_entry")
+    mentions = entries.union(links.selectExpr("target", "false"))
     ids = mentions.groupBy("node").agg(F.max("has_entry").alias("has_entry"))
     grouped = ids.join(graph.connected_groups(links), "node", "left").selectExpr(
         "node as advisory_id", "coalesce(group, node) as group_id", "has_entry"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.functions import advisory_ids
-from repocensus.functions.numbers import finite, to_whole_number
+from repocensus.functions.numbers import finite, is_negative, to_whole_number
 from repocensus.functions.times import utc_month
 from repocensus.operators.ordering import latest
 
@@ -49,8 +49,12 @@ def rejected(records: DataFrame) -> DataFrame:
 
 
 def _with_valid_figures(records: DataFrame) -> DataFrame:
-    numbers = {name: to_whole_number(F.col(name)) for name in COUNT_COLUMNS} | {"avg_complexity": finite("avg_complexity")}
-    return records.withColumns(numbers).withColumns({name: F.expr(f"if({name} < 0, null, {name})") for name in FIGURES})
+    def valid(name: str) -> Column:
+        if name in COUNT_COLUMNS:
+            return F.when(~is_negative(name), to_whole_number(F.col(name)))
+        return F.when(F.col(name) >= 0, finite(name))
+
+    return records.withColumns({name: valid(name) for name in FIGURES})
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -138,6 +142,7 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("records").alias("records"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("repos", "exposed_repos")),
+            F.hll_sketch_estimate(F.hll_union_agg("repos")).alias("approx_repos"),
+            F.hll_sketch_estimate(F.hll_union_agg("exposed_repos")).alias("approx_exposed_repos"),
         )
     )

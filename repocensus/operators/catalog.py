@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repocensus.functions.text import equals_ignoring_case
 from repocensus.operators.ordering import check_limit, latest, top_per_group
 
 DEFAULT_LANGUAGE = "javascript"
@@ -20,7 +21,7 @@ MAX_BROADCAST_NAMES = 500_000
 
 def in_language(repos: DataFrame, language: str) -> DataFrame:
     """The repositories of a language, ignoring case."""
-    return repos.where(F.lower("language") == language.lower())
+    return repos.where(equals_ignoring_case("language", language))
 
 
 def most_starred(repos: DataFrame, limit: int) -> DataFrame:
@@ -30,7 +31,9 @@ def most_starred(repos: DataFrame, limit: int) -> DataFrame:
 
 def popularity(catalog: DataFrame) -> DataFrame:
     """The catalog's part of a summary row."""
-    return catalog.selectExpr("full_name as repo", "stargazers_count as stars", "forks_count as forks", "size as size_kb")
+    return catalog.selectExpr(
+        "full_name as repo", "stargazers_count as stars", "forks_count as forks", "size as size_kb"
+    )
 
 
 def archive_url(name: Column, branch: Column, host: str = ARCHIVE_HOST) -> Column:

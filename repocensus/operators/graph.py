@@ -27,7 +27,8 @@ def _hops(
     values: DataFrame, edges: DataFrame, per: Sequence[str], sent: Column, merged: Column, count: int
 ) -> list[DataFrame]:
     """What arrives at each node after 1, 2, ... ``count`` hops."""
-    outgoing = edges.withColumnRenamed("source", "node")
+    # The next hop's join would add this filter anyway; stating it lets Spark reuse each hop's shuffle.
+    outgoing = edges.where("target is not null").withColumnRenamed("source", "node")
     arrivals = []
     for _ in range(count):
         messages = join_hot_keys(values, outgoing, ["node"]).select(*per, "target", sent.alias("value"))
@@ -76,17 +77,32 @@ def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     return reached.withColumnRenamed("value", "depth")
 
 
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Drop edges that can't be on a cycle as nothing leads to them or on from them, while that pays off."""
-    before = None
-    while True:
-        entered = edges.select(F.col("target").alias("source")).distinct()
-        left = edges.select(F.col("source").alias("target")).distinct()
-        inner = join_hot_keys(join_hot_keys(edges, entered, ["source"], "left_semi"), left, ["target"], "left_semi")
-        edges, counts = materialize_observed(inner, edges=F.count("*"))
-        if not counts["edges"] or before and counts["edges"] > 0.8 * before:
-            return edges, counts["edges"]
-        before = counts["edges"]
+def _trim(edges: DataFrame) -> DataFrame:
+    """Drop the edges that can't be on a cycle because none leads to them or on from them: usually most."""
+    entered = edges.selectExpr("target as source").distinct()
+    continued = edges.selectExpr("source as target").distinct()
+    return join_hot_keys(join_hot_keys(edges, entered, ["source"], "left_semi"), continued, ["target"], "left_semi")
+
+
+def _smallest_relatives(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its smallest ``ancestor`` and ``descendant``, itself included.
+
+    Both are found in one search, over a forward and a backward copy of the graph.
+    """
+    forward, backward = (
+        copy.selectExpr(*(f"struct({is_forward} as forward, {end} as id) as {end}" for end in ("source", "target")))
+        for copy, is_forward in [(edges, True), (reverse(edges), False)]
+    )
+    both_ways = forward.union(backward)
+    nodes = both_ways.selectExpr("explode(array(source, target)) as node").distinct()
+    return (
+        propagate(nodes.selectExpr("node", "node.id as value"), both_ways)
+        .groupBy(F.expr("node.id as node"))
+        .agg(
+            F.expr("min(value) filter (where node.forward) as ancestor"),
+            F.expr("min(value) filter (where not node.forward) as descendant"),
+        )
+    )
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -97,30 +113,38 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     repeated on the edges that remain.
     """
     found = edges.where("source = target").selectExpr("source as node", "source as group")
-    edges, remaining = _trim(edges.where("source != target"))
-    while remaining:
-        # Both directions are searched at once, as two separate copies of the graph.
-        both_ways = edges.selectExpr(
-            "inline(array("
-            "struct(struct(true as down, source as id) as source, struct(true as down, target as id) as target),"
-            "struct(struct(false as down, target as id) as source, struct(false as down, source as id) as target)))"
-        )
-        start = both_ways.selectExpr("explode(array(source, target)) as node").distinct()
-        smallest = propagate(start.withColumn("value", F.col("node.id")), both_ways)
-        labels = smallest.groupBy(F.col("node.id").alias("node")).agg(
-            F.expr("min(value) filter (where node.down) as ancestor"),
-            F.expr("min(value) filter (where not node.down) as descendant"),
-        )
+    edges = edges.where("source != target")
+    while True:
+        edges = materialize(_trim(edges))
+        labels = _smallest_relatives(edges)
         agreeing = join_hot_keys(
             join_hot_keys(edges, labels.withColumnRenamed("node", "source"), ["source"]),
             labels.withColumnRenamed("node", "target"),
             ["target", "ancestor", "descendant"],
             "left_semi",
         )
-        agreeing = materialize(agreeing)
+        agreeing, counts = materialize_observed(agreeing, undecided=F.expr("count_if(ancestor != descendant)"))
         found = found.union(agreeing.where("ancestor = descendant").select("source", "ancestor"))
-        edges, remaining = _trim(agreeing.where("ancestor != descendant").select("source", "target"))
-    return found.groupBy("node").agg(F.min("group").alias("group"))
+        if not counts["undecided"]:
+            return found.groupBy("node").agg(F.min("group").alias("group"))
+        edges = agreeing.where("ancestor != descendant").select("source", "target")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each link on from its smaller end to that node's own smallest neighbour."""
+    lowest = links.groupBy("node").agg(F.min("group")).toDF("group", "lowest")
+    return join_hot_keys(links, lowest, ["group"], "left").selectExpr(
+        "node", "coalesce(lowest, group) as group", "lowest is not null as moved"
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and all its smaller neighbours to the smallest of them."""
+    lowest = links.groupBy("node").agg(F.min("group").alias("lowest"))
+    relinked = join_hot_keys(links, lowest, ["node"]).selectExpr(
+        "if(group = lowest, node, group) as node", "lowest as group", "moved or group != lowest as moved"
+    )
+    return relinked.groupBy("node", "group").agg(F.max("moved").alias("moved"))
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -133,17 +157,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         "greatest(source, target) as node", "least(source, target) as group"
     )
     while True:
-        lowest = links.groupBy("node").agg(F.min("group")).toDF("group", "lowest")
-        links = join_hot_keys(links, lowest, ["group"], "left").selectExpr("node", "coalesce(lowest, group) as group", "lowest is not null as moved")
-        lowest = links.groupBy("node").agg(F.min("group").alias("lowest"))
-        relinked = join_hot_keys(links, lowest, ["node"]).selectExpr(
-            "if(group = lowest, node, group) as node", "lowest as group", "moved or group != lowest as moved"
-        )
-        merged = relinked.groupBy("node", "group").agg(F.max("moved").alias("moved"))
-        table, counts = materialize_observed(merged, moved=F.count_if("moved"))
-        links = table.drop("moved")
+        links, counts = materialize_observed(_small_star(_large_star(links)), moved=F.count_if("moved"))
         if not counts["moved"]:
-            return links
+            return links.drop("moved")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:

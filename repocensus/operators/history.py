@@ -86,7 +86,8 @@ def reduction_effect(clean: DataFrame) -> DataFrame:
 
 def snapshot_diff(clean: DataFrame, cut_off: Column) -> DataFrame:
     """Each repository's last record before the cut-off against its last one from then on."""
-    record, order, is_before = F.struct(*_COMPARED_FIGURES, "ids"), F.struct(*RECORD_ORDER), F.col("audited_at") < cut_off
+    record, order = F.struct(*_COMPARED_FIGURES, "ids"), F.struct(*RECORD_ORDER)
+    is_before = F.col("audited_at") < cut_off
     sides = clean.groupBy("repo").agg(
         F.max_by(record, F.when(is_before, order)).alias("before"),
         F.max_by(record, F.when(~is_before, order)).alias("after"),

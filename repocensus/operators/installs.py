@@ -141,7 +141,7 @@ def migration_savings(direct: DataFrame, edges: DataFrame, advisories: DataFrame
     )
 
     def before_and_after(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("repo").agg(F.count("*").alias(f"{name}_before"), F.count_if("stays").alias(f"{name}_after"))
+        return rows.groupBy("repo").agg(F.expr(f"count(*) {name}_before"), F.expr(f"count_if(stays) {name}_after"))
 
     return (
         replaced.join(before_and_after(installed, "releases"), "repo", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repocensus.functions import source_code
 from repocensus.functions.expressions import sorted_set
+from repocensus.functions.source_code import built_in_names, call_name
 from repocensus.operators.catalog import popularity
 from repocensus.operators.code_metrics import DEFAULT_RULES, FileRules
 from repocensus.operators.ordering import descending, with_rank
@@ -80,7 +81,10 @@ def bundles(declared: DataFrame, min_baskets: int = MIN_BUNDLE_BASKETS, one_in:
     support = F.col("baskets") / total
     if_independent = F.expr("aggregate(items.support, 1D, (product, factor) -> product * factor)")
     return sets.select(
-        F.col("items.package").alias("packages"), "baskets", support.alias("support"), (support / if_independent).alias("lift")
+        F.col("items.package").alias("packages"),
+        "baskets",
+        support.alias("support"),
+        (support / if_independent).alias("lift"),
     )
 
 
@@ -100,7 +104,7 @@ def usage(files: DataFrame, declared: DataFrame, rules: FileRules = DEFAULT_RULE
     mentions = imported.union(declared.selectExpr("repo", "package", "false"))
     return mentions.groupBy("repo", "package").agg(
         F.expr("count_if(imported) as importing_files"),
-        F.expr("case when every(imported) then 'undeclared' when some(imported) then 'used' else 'unused' end as status"),
+        F.expr("if(every(imported), 'undeclared', if(some(imported), 'used', 'unused')) as status"),
     )
 
 
@@ -113,33 +117,29 @@ def native_adoption(
     ``pad.left(...)``. Any other call is native if it names the built-in or one of its members (``fetch(...)``,
     ``Promise.all(...)``) or, for a prototype method, calls a method of that name (``text.padStart(...)``).
     """
-    scanned = (
+    name = F.col("name")
+    in_code = (
         _bare_sources(files, rules)
-        .select(
-            "repo",
-            "path",
-            source_code.referenced_packages("code").alias("packages"),
-            source_code.package_bindings("code").alias("bindings"),
-            source_code.callees("code").alias("callees"),
-        )
-        .dropDuplicates(["repo", "path"])
+        .select("repo", "path", F.posexplode(source_code.usage_signs("code")).alias("place", "found"))
+        .select("repo", "path", "place", "found.*")
+        .withColumn("name", F.explode(F.when(F.col("sign") == "call", built_in_names(name)).otherwise(F.array(name))))
     )
-    signs = scanned.select("repo", F.inline(source_code.usage_signs("packages", "bindings", "callees")))
-    signs = signs.union(declared.selectExpr("repo", "'declaration'", "package"))
-    meanings = replacements.selectExpr(
+    signs = in_code.union(declared.selectExpr("repo", "path", "0", "'declaration'", "package"))
+    meanings = replacements.withColumn("called", call_name("native_api")).selectExpr(
         "package",
         "native_api",
-        """stack(4, 'declaration', package, 'import', package, 'library call', package,
-                    'native call', regexp_replace(native_api, r'.*\\.prototype(?=\\.)', '')) as (sign, name)""",
+        "stack(4, 'declaration', package, 'import', package, 'library call', package, 'call', called) as (sign, name)",
     )
+    # Repeated files are dropped only now, when few signs are left.
     counted = (
         join_hot_keys(signs, meanings, ["sign", "name"])
+        .distinct()
         .groupBy("repo", "package", "native_api")
         .agg(
             F.expr("bool_or(sign = 'declaration') as declared"),
             F.expr("count_if(sign = 'import') as importing_files"),
             F.expr("count_if(sign = 'library call') as library_calls"),
-            F.expr("count_if(sign = 'native call') as native_calls"),
+            F.expr("count_if(sign = 'call') as native_calls"),
         )
     )
     return counted.selectExpr(

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repocensus.functions.numbers import variance
 from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize
 
@@ -45,13 +46,9 @@ class Trend:
 
 def fit_trend(points: DataFrame) -> Trend:
     """Fit the line in one pass. If all repositories have equally many dependencies, it is level."""
-    repos, mean_x, mean_y, variance_x, variance_y, covariance = points.selectExpr(
-        "count(*)",
-        "avg(dependencies)",
-        "avg(advisories)",
-        "var_pop(dependencies)",
-        "var_pop(advisories)",
-        "covar_pop(dependencies, advisories)",
+    x, y = "dependencies", "advisories"
+    repos, mean_x, mean_y, variance_x, variance_y, covariance = points.agg(
+        F.count("*"), F.avg(x), F.avg(y), variance(x), variance(y), F.covar_pop(x, y)
     ).first()
     if not repos:
         return Trend(0.0, 0.0, 0.0, 0)
@@ -83,11 +80,8 @@ def fit_complexity(current: DataFrame) -> Regression:
     measured = current.dropna(subset=REGRESSORS).where("avg_complexity > 0")
     points = measured.withColumns({name: F.log1p(name) for name in REGRESSORS})
     names = [*REGRESSORS, "avg_complexity"]
-    repos, means, covariances = points.agg(
-        F.count("*"),
-        F.array(*map(F.avg, names)),
-        F.array(*(F.array(*(F.covar_pop(row, column) for column in names)) for row in names)),
-    ).first()
+    matrix = F.array([F.array([variance(a) if a == b else F.covar_pop(a, b) for b in names]) for a in names])
+    repos, means, covariances = points.agg(F.count("*"), F.array(*map(F.avg, names)), matrix).first()
     terms = ("intercept", *REGRESSORS)
     undetermined = Regression(dict.fromkeys(terms), repos, None)
     if repos < len(terms):
@@ -149,8 +143,9 @@ def assess(scored: DataFrame) -> Quality:
 
 def profile_points(current: DataFrame) -> DataFrame:
     """Each fully measured repository's ``point``: the standardised logarithms of ``PROFILE_INPUTS``."""
-    logs = materialize(current.dropna(subset=PROFILE_INPUTS).select("repo", *(F.log1p(n).alias(n) for n in PROFILE_INPUTS)))
-    moments = logs.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in PROFILE_INPUTS)).first()
+    measured = current.dropna(subset=PROFILE_INPUTS)
+    logs = materialize(measured.select("repo", *(F.log1p(name).alias(name) for name in PROFILE_INPUTS)))
+    moments = logs.agg(*(F.array(F.avg(name), F.sqrt(variance(name))) for name in PROFILE_INPUTS)).first()
     standardised = (
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(PROFILE_INPUTS, moments)

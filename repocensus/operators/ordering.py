@@ -114,6 +114,7 @@ def with_rank(rows: DataFrame, sort_key: Column, weight: str | None = None) -> D
     step = F.col(weight) if weight else F.lit(1)
     sliced = slice_in_order(rows.withColumn("_key", sort_key), "_key")
     sizes = dict(sliced.groupBy(SLICE).agg(F.sum(step)).collect())
-    first_ranks = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    first_ranks = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     earlier = or_zero(F.sum(step).over(_before(Window.partitionBy(SLICE), ["_key"])))
-    return sliced.select(*rows.columns, (F.get(F.lit(first_ranks), SLICE) + earlier).alias("rank"))
+    first_rank = F.expr(f"array({', '.join(map(str, first_ranks))})[{SLICE}]")
+    return sliced.select(*rows.columns, (first_rank + earlier).alias("rank"))

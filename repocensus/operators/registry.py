@@ -18,24 +18,25 @@ def plain_releases(releases: DataFrame) -> DataFrame:
     return releases.where(versions.is_plain("version")).withColumn("numbers", versions.version_numbers("version"))
 
 
+def by_release_line(releases: DataFrame) -> DataFrame:
+    """``plain_releases``, each once per ``line`` that it belongs to."""
+    return plain_releases(releases).withColumn("line", F.explode(versions.release_lines("version")))
+
+
 def resolve_versions(declared: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the ``version`` that each declaration would install, or null if that can't be told.
 
     Every supported range takes the highest release of one line, such as '1' or '1.2'. With those worked out
     beforehand, a declaration meets at most one row instead of all the releases of its package.
     """
-    highest = (
-        plain_releases(registry)
-        .select("package", "numbers", F.explode(versions.release_lines("version")).alias("line"))
-        .groupBy("package", "line")
-        .agg(F.max("numbers").alias("highest"))
-    )
+    highest = by_release_line(registry).groupBy("package", "line").agg(F.max("numbers").alias("highest"))
     spec, minimum, candidate = F.col("spec"), F.col("minimum"), F.col("highest")
     asked = declared.withColumns({"line": versions.spec_line(spec), "minimum": versions.spec_minimum(spec)})
     version = F.when(versions.is_plain(spec), spec).when(
         minimum.isNull() | (candidate >= minimum), versions.version_text(candidate)
     )
-    return join_hot_keys(asked, highest, ["package", "line"], "left").select(*declared.columns, version.alias("version"))
+    answered = join_hot_keys(asked, highest, ["package", "line"], "left")
+    return answered.select(*declared.columns, version.alias("version"))
 
 
 def unresolved(resolved: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ def column_profiles(converted: DataFrame) -> DataFrame:
             F.expr("count(number_value) as numeric_cells"),
             *(F.expr(f"{measure}(number_value) as {measure}_value") for measure in ("min", "max", "sum")),
         )
-        .selectExpr(*_TABLE, "column_name", "filled_cells", "numeric_cells", kind, "min_value", "max_value", "sum_value")
+        .selectExpr(
+            *_TABLE, "column_name", "filled_cells", "numeric_cells", kind, "min_value", "max_value", "sum_value"
+        )
     )
 
 

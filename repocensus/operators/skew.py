@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def join_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,7 +14,6 @@ def join_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str
     sides come straight from a shuffle. A side that was just grouped by the join key would keep its
     partitioning and silently rule that out; joining on the key's hash as well gives each side its own shuffle.
     """
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(other.select("*", key_hash), ["_key_hash", *on], how)
-    added = [name for name in joined.columns[1:] if name not in rows.columns]
-    return joined.select(*rows.columns, *added)
+    key_hash = f"xxhash64({', '.join(on)}) as _key_hash"
+    joined = rows.selectExpr("*", key_hash).join(other.selectExpr("*", key_hash), ["_key_hash", *on], how)
+    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*rows.columns, *joined.columns[1:]])))

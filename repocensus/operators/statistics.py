@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repocensus.functions.numbers import variance
 from repocensus.functions.times import days_between
 from repocensus.operators.ordering import in_sequence, slice_in_order
 from repocensus.operators.skew import join_hot_keys
@@ -74,7 +75,7 @@ def exposure_by_popularity_and_age(current: DataFrame, catalog: DataFrame) -> Da
 
 def _correlation(first: str, second: str) -> Column:
     """Pearson's coefficient, or null where a side is constant and Spark's ``corr`` would raise an error."""
-    return F.expr(f"try_divide(covar_pop({first}, {second}), stddev_pop({first}) * stddev_pop({second}))")
+    return F.try_divide(F.covar_pop(first, second), F.sqrt(variance(first) * variance(second)))
 
 
 def correlations(current: DataFrame, pairs: Sequence[tuple[str, str]] = CORRELATED_PAIRS) -> DataFrame:

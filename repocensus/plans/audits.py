@@ -11,7 +11,7 @@ from repocensus.operators.skew import join_hot_keys
 from repocensus.sources.keyed_table import KeyedTable
 from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_table
-from repocensus.workspace import output_folder
+from repocensus.workspace import output_folder, together
 
 __all__ = [
     "approx_advisory_reach",
@@ -41,9 +41,12 @@ def audit_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``clean_records``, ``quarantine`` with the rejected records as they came, and ``value_quality``.
     """
     out, records = output_folder(spark, out_dir), _records(spark, data_dir)
-    clean = write_table(audits.clean_records(records), f"{out}/clean_records")
-    rejected = write_table(audits.once_each(audits.rejected(records)), f"{out}/quarantine")
-    write_table(audits.value_quality(audits.once_each(records)), f"{out}/value_quality")
+    clean, rejected, _ = together(
+        spark,
+        lambda: write_table(audits.clean_records(records), f"{out}/clean_records"),
+        lambda: write_table(audits.once_each(audits.rejected(records)), f"{out}/quarantine"),
+        lambda: write_table(audits.value_quality(audits.once_each(records)), f"{out}/value_quality"),
+    )
     return clean.union(audits.typed(rejected)).withColumn("accepted", F.isnotnull("repo"))
 
 
@@ -89,7 +92,7 @@ def merge_into_history(arrivals: DataFrame, out_dir: str) -> None:
     """
     spark = arrivals.sparkSession
     states = _stored_states(spark, out_dir)
-    added = states.replace(audits.clean_records(arrivals).select("record_id", "repo", "audited_at", *history.STATE_COLUMNS))
+    added = states.replace(audits.clean_records(arrivals).select("repo", *audits.RECORD_ORDER, *history.STATE_COLUMNS))
     concerned = join_hot_keys(states.read(), added.select("repo").distinct(), ["repo"], "left_semi")
     stored_history(spark, out_dir).replace(history.validity_periods(concerned))
 

@@ -76,6 +76,6 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         stored.overwrite(original.select(found.columns))
     stored.upsert(found, ["fetched_at"])
 
-    action = "case when first_fetched is null then 'inserted' when fetched_at > first_fetched then 'updated' else 'kept' end"
+    action = "if(first_fetched is null, 'inserted', if(fetched_at > first_fetched, 'updated', 'kept'))"
     compared = stored.read().join(original.selectExpr("full_name", "fetched_at as first_fetched"), "full_name", "left")
     return compared.withColumn("action", F.expr(action)).drop("first_fetched")

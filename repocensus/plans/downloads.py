@@ -105,7 +105,7 @@ def measure_archives(
     """
     downloads = _archives(spark, data_dir)
     results = stored_archive_metrics(spark, output_folder(spark, out_dir))
-    pending = read_table(spark, data_dir, "repo_archives").select("archive_id")
+    pending = _listing(spark, data_dir)
     if results.exists():
         finished = results.read().select("archive_id")
         pending, downloads = (rows.join(finished, "archive_id", "left_anti") for rows in (pending, downloads))
@@ -126,9 +126,13 @@ def measure_archives_resumable(spark: SparkSession, data_dir: str, out_dir: str
     return measure_archives(spark, data_dir, out, steps=1)
 
 
-def _new_archives(downloads: DataFrame, stored: KeyedTable) -> tuple[DataFrame, int]:
-    """Each repository's newest readable archive, unless the table already reflects it, and their number."""
-    newer = stored.newer_than_stored(downloads.select("repo", *ARCHIVE_ORDER), ARCHIVE_ORDER)
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "repo_archives").select("repo", *ARCHIVE_ORDER)
+
+
+def _new_archives(downloads: DataFrame, listing: DataFrame, stored: KeyedTable) -> tuple[DataFrame, int]:
+    """Each listed repository's newest readable archive, unless the table already reflects it, and their number."""
+    newer = stored.newer_than_stored(listing, ARCHIVE_ORDER)
     checked = archives.check(downloads.join(newer.select("archive_id"), "archive_id", "left_semi"))
     chosen, counts = materialize_observed(archives.newest_readable(checked), archives=F.count("*"))
     return chosen, counts["archives"]
@@ -151,7 +155,7 @@ def source_tree_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     before = trees.read().where("path is not null")
 
     downloads = _archives(spark, data_dir)
-    chosen, count = _new_archives(downloads, trees)
+    chosen, count = _new_archives(downloads, _listing(spark, data_dir), trees)
     after = before.limit(0)
     if count:
         files = archives.source_files(downloads, chosen).drop("archive_id")
@@ -177,7 +181,8 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str
         summary.overwrite(code_metrics.with_totals(repos, measured))
 
     downloads = _archives(spark, data_dir)
-    chosen, count = _new_archives(join_hot_keys(downloads, repos, ["repo"], "left_semi"), summary)
+    catalogued = join_hot_keys(_listing(spark, data_dir), repos, ["repo"], "left_semi")
+    chosen, count = _new_archives(downloads, catalogued, summary)
     if count:
         summary.replace(repos.join(measure_readable(downloads, chosen), "repo"))
     return summary.read().drop("fetched_at")

@@ -257,7 +257,8 @@ def export_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the download list of all repositories as ``repositories.csv`` and return what reads back."""
-    return sinks.write_csv(project_repo_descriptor(spark, data_dir), f"{output_folder(spark, out_dir)}/repositories.csv")
+    path = f"{output_folder(spark, out_dir)}/repositories.csv"
+    return sinks.write_csv(project_repo_descriptor(spark, data_dir), path)
 
 
 def sink_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

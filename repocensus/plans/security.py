@@ -9,7 +9,7 @@ from repocensus.plans.dependencies import parsed_manifests, resolve_version_rang
 from repocensus.sources.keyed_table import KeyedTable
 from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, materialize, output_folder
+from repocensus.workspace import cached, materialize, output_folder, together
 
 __all__ = [
     "advisory_alias_groups",
@@ -46,8 +46,12 @@ def _direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(registry.direct_releases(resolve_version_ranges(spark, data_dir), "repo", "kind"))
 
 
-def _audit_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _direct(spark, data_dir), _edges(spark, data_dir), _advisories(spark, data_dir)
+def _direct_and_edges(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return together(spark, lambda: _direct(spark, data_dir), lambda: _edges(spark, data_dir))
+
+
+def _audit_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [*_direct_and_edges(spark, data_dir), _advisories(spark, data_dir)]
 
 
 def match_advisories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +84,7 @@ def transitive_dependencies(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Writes ``installed_releases``.
     """
-    installed = installs.installed_releases(_direct(spark, data_dir), _edges(spark, data_dir))
+    installed = installs.installed_releases(*_direct_and_edges(spark, data_dir))
     return write_table(installed, f"{output_folder(spark, out_dir)}/installed_releases")
 
 
@@ -113,7 +117,8 @@ def native_migration_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vulnerable_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every release that installs a vulnerable one, the shortest chain that leads there."""
-    return ecosystem.paths_to_vulnerable(_registry(spark, data_dir), _edges(spark, data_dir), _advisories(spark, data_dir))
+    releases, edges = _registry(spark, data_dir), _edges(spark, data_dir)
+    return ecosystem.paths_to_vulnerable(releases, edges, _advisories(spark, data_dir))
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

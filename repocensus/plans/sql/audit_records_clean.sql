@@ -2,9 +2,9 @@
 SELECT DISTINCT record_id, repo, audited_at,
        if(stars >= 0, stars, NULL) AS stars,
        if(forks >= 0, forks, NULL) AS forks,
-       if(dependencies >= 0, dependencies, NULL) AS dependencies,
-       if(dev_dependencies >= 0, dev_dependencies, NULL) AS dev_dependencies,
-       if(vulnerable_deps >= 0, vulnerable_deps, NULL) AS vulnerable_deps,
+       if(negative[1], NULL, dependencies) AS dependencies,
+       if(negative[2], NULL, dev_dependencies) AS dev_dependencies,
+       if(negative[3], NULL, vulnerable_deps) AS vulnerable_deps,
        list_sort(list_distinct([id FOR id IN ids IF id <> ''])) AS ids,
        if(size_kb >= 0, size_kb, NULL) AS size_kb,
        if(lines_of_code >= 0, lines_of_code, NULL) AS lines_of_code,

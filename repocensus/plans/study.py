@@ -32,7 +32,7 @@ from repocensus.plans.code import repos_in_language
 from repocensus.sources import bundles
 from repocensus.sources.sinks import read_json, write_json, write_table
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, materialize, output_folder
+from repocensus.workspace import cached, materialize, output_folder, together
 
 __all__ = [
     "complexity_regression",
@@ -74,19 +74,19 @@ def study_dataset(
     files = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), repos)
     in_scope = code_metrics.in_scope(code_metrics.measure_files(files), scopes)
     measured = materialize(join_hot_keys(in_scope, repos, ["repo"], "left_semi"))
-    write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files")
 
     declared = manifests.declared_dependencies(code_metrics.valid_manifests(measured))
     with cached(registry.resolve_versions(declared, read_table(spark, data_dir, "package_versions"))) as resolved:
-        write_table(registry.unresolved(resolved), f"{out}/unresolved_dependencies")
-        direct = materialize(registry.direct_releases(resolved, "repo", "kind"))
-
-    dataset = installs.with_vulnerabilities(
-        code_metrics.scoped_totals(repos, measured, scopes),
-        direct,
-        ecosystem.release_edges(read_table(spark, data_dir, "package_edges")),
-        read_table(spark, data_dir, "advisories"),
-    )
+        direct, edges, *_ = together(
+            spark,
+            lambda: materialize(registry.direct_releases(resolved, "repo", "kind")),
+            lambda: ecosystem.release_edges(read_table(spark, data_dir, "package_edges")),
+            lambda: write_table(registry.unresolved(resolved), f"{out}/unresolved_dependencies"),
+            lambda: write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files"),
+        )
+
+    metrics = code_metrics.scoped_totals(repos, measured, scopes)
+    dataset = installs.with_vulnerabilities(metrics, direct, edges, read_table(spark, data_dir, "advisories"))
     return write_json(dataset.to(StructType.fromDDL(DATASET_SCHEMA)), f"{out}/{DATASET_NAME}.json")
 
 
@@ -116,7 +116,7 @@ def study_report(
     storage.touch(spark, reported)
 
     summary, pairs = (
-        spark.read.schema(derived[name].schema).parquet(f"{out}/report/tables/{name}")
+        spark.read.schema(derived[name].schema).parquet(bundles.table_location(f"{out}/report", name))
         for name in ("vuln_by_repo", "cves_exploded")
     )
     ranked = with_rank(summary, vulnerability_report.most_vulnerable_first())
@@ -141,7 +141,8 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_maturity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more popular or older repositories are less exposed, with subtotals."""
-    return statistics.exposure_by_popularity_and_age(_current(spark, data_dir), read_table(spark, data_dir, "repo_catalog"))
+    repos = read_table(spark, data_dir, "repo_catalog")
+    return statistics.exposure_by_popularity_and_age(_current(spark, data_dir), repos)
 
 
 def exposure_trend_exceptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,7 +163,9 @@ def complexity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = _one_row(spark, {**fit.coefficients, "n": fit.repos, "r_squared": fit.r_squared})
     terms = ", ".join(f"'{term}', double({term})" for term in fit.coefficients)
     return figures.selectExpr(
-        f"stack({len(fit.coefficients)}, {terms}) as (term, coefficient)", "bigint(n) as n", "double(r_squared) as r_squared"
+        f"stack({len(fit.coefficients)}, {terms}) as (term, coefficient)",
+        "bigint(n) as n",
+        "double(r_squared) as r_squared",
     )
 
 
@@ -185,7 +188,9 @@ def exposure_classifier(
     return scores
 
 
-def repo_profile_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 5) -> DataFrame:
+def repo_profile_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 5
+) -> DataFrame:
     """Group repositories by popularity, size, dependencies and complexity, so that like is compared with like.
 
     Writes each cluster's size and centre as ``clusters.json``.

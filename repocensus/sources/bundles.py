@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from repocensus.functions import csv_text
 from repocensus.functions.text import matches
 from repocensus.sources import sinks
-from repocensus.workspace import cached
+from repocensus.workspace import cached, together
 
 SOURCE_DESCRIPTION = "A result table as reported, with tidied headers and numbers."
 DERIVED_DESCRIPTIONS = {
@@ -27,6 +27,10 @@ def _description() -> Column:
     return described.alias("description")
 
 
+def table_location(out_dir: str, name: str) -> str:
+    return f"{out_dir}/tables/{name}"
+
+
 def write_bundle(
     sources: Mapping[str, DataFrame], derived: Mapping[str, DataFrame], out_dir: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -34,17 +38,20 @@ def write_bundle(
 
     The index counts the rows and the distinct repositories that read back from the written files.
     """
-    rows = []
-    for name, table in {**sources, **derived}.items():
+    tables = {**sources, **derived}
+    spark = next(iter(tables.values())).sparkSession
+
+    def export(name: str, table: DataFrame) -> DataFrame:
         # Every table contributes one blank row, so that an empty one is listed too.
-        counted = table.sparkSession.range(1, numPartitions=1).selectExpr("string(null) as repo", "0 as rows")
+        counted = spark.range(1, numPartitions=1).selectExpr("string(null) as repo", "0 as rows")
         if table.columns:
-            written = sinks.WRITERS[file_format](table, f"{out_dir}/tables/{name}")
+            written = sinks.WRITERS[file_format](table, table_location(out_dir, name))
             counted = counted.union(written.selectExpr("string(repo)" if "repo" in table.columns else "null", "1"))
         origin = "derived" if name in derived else "source"
-        rows.append(counted.withColumns({"table_name": F.lit(name), "origin": F.lit(origin)}))
+        return counted.withColumns({"table_name": F.lit(name), "origin": F.lit(origin)})
+
     index = (
-        reduce(DataFrame.union, rows)
+        reduce(DataFrame.union, together(spark, *(partial(export, *entry) for entry in tables.items())))
         .groupBy("table_name", "origin")
         .agg(F.sum("rows").alias("row_count"), F.count_distinct("repo").alias("repos"))
         .select("*", _description())
@@ -54,7 +61,7 @@ def write_bundle(
 
 def _file_name(name: str) -> Column:
     """A name that any file system takes. A hash keeps it unique if it had to change, if only in case."""
-    safe = F.lower(F.regexp_replace(F.right(name, F.lit(60)), r"[^\w.-]", "_"))
+    safe = F.regexp_replace(F.right(name, F.lit(60)), r"[^\w.-]", "_")
     hashed = F.concat(safe, F.lit("~"), F.left(F.md5(name), F.lit(16)))
     return F.when(matches(name, r"[a-z\d][a-z\d_.-]{0,59}"), F.col(name)).otherwise(hashed)
 

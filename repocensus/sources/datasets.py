@@ -48,7 +48,7 @@ def read_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         if not named or named[1] in tables or storage.is_file(spark, path):
             continue
         try:
-            tables[named[1]] = readers[named[2].lower()](spark, path)
+            tables[named[1]] = readers[named[2].lower()](spark, storage.literal(path))
         except (PySparkException, Py4JJavaError) as error:
             log.warning("Skipping %s, which can't be read: %s", path, error)
     if not tables:

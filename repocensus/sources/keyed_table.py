@@ -84,7 +84,7 @@ class KeyedTable:
     def _writes(self) -> list[str]:
         """The folders that make up the table, starting with the latest whole write."""
         folders = []
-        for marker in storage.glob_descending(self.spark, f"{self.path}/*/{_MARKER}"):
+        for marker in storage.glob_descending(self.spark, f"{storage.literal(self.path)}/*/{_MARKER}"):
             folders.append(marker.removesuffix(f"/{_MARKER}"))
             if folders[-1].endswith("-whole"):
                 break
@@ -92,7 +92,9 @@ class KeyedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _write bigint"
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*map(storage.literal, folders))
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         writes = self._writes()

@@ -46,7 +46,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     succeeded = F.col("http_status").eqNullSafe(200)
     body = json_text.strict_object(F.when(succeeded, F.col("body")), ["items"])
     listed = responses.select(
-        "response_id", "fetched_at", "http_status", json_text.elements(body["items"]).alias("items")
+        "response_id", "fetched_at", "http_status", bind(body["items"], json_text.elements).alias("items")
     )
     response_problem = F.when(~succeeded, "status is not 200").when(
         F.isnull("items"), "body is not a JSON object with an array of items"

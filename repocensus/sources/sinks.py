@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from repocensus.functions.expressions import column_named
 from repocensus.functions.numbers import finite
+from repocensus.storage import literal
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _CSV = {
@@ -24,6 +25,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left at its default, the last option makes the reader drop NUL characters within quotes.
+_CSV_READING = {**_CSV, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
@@ -62,7 +65,7 @@ def stringify(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -70,8 +73,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     flat = _convert_columns(rows, rows.schema, _portable)
     # In a table of one column, an unquoted null would be a blank line, which readers skip.
     flat.write.options(**_CSV, quoteAll=len(flat.columns) == 1).csv(path, mode="overwrite")
-    written = rows.sparkSession.read.schema(flat.schema).options(**_CSV, multiLine=True, mode="FAILFAST").csv(path)
-    return _convert_columns(written, rows.schema, _restored)
+    reader = rows.sparkSession.read.schema(flat.schema).options(**_CSV_READING)
+    return _convert_columns(reader.csv(literal(path)), rows.schema, _restored)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
@@ -85,7 +88,7 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A dataset that ``write_json`` wrote."""
-    return spark.read.schema(schema).options(**_TIMES, mode="FAILFAST").json(path)
+    return spark.read.schema(schema).options(**_TIMES, mode="FAILFAST").json(literal(path))
 
 
 WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}

@@ -61,7 +61,9 @@ def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False
     return table.repartition(cores) if too_small else table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int, *, spread: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int, *, spread: bool = False
+) -> DataFrame:
     """The named table as a stream, to which every Parquet file that lands in its folder is added.
 
     A batch often has fewer files than there are cores; ``spread`` shuffles it across all of them.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def literal(path: str) -> str:
+    """The path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Paths that match ``pattern``, greatest first."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -35,6 +41,12 @@ def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
 
 
+def remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, hadoop_path = _resolve(spark, own_path)
+    file_system.deleteOnExit(hadoop_path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, hadoop_path = _resolve(spark, path)

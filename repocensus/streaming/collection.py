@@ -49,7 +49,8 @@ def stream_star_leaderboard(
     """
     out = output_folder(spark, out_dir)
     shown = "name string, stars bigint, forks bigint, fetched_at timestamp"
-    states = KeyedTable(spark, f"{out}/repo_states", f"{shown}, language string, response_id bigint, position int", ("name",))
+    state = f"{shown}, language string, response_id bigint, position int"
+    states = KeyedTable(spark, f"{out}/repo_states", state, ("name",))
     board = KeyedTable(spark, f"{out}/leaderboard", f"rank int, {shown}", ("rank",))
 
     def store(responses: DataFrame, batch_id: int) -> None:

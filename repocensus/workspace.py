@@ -7,12 +7,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from repocensus import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CONCURRENT_STEPS = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,10 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that outlives lost executors.
 
     Besides cutting the lineage, this gives the planner the table's real size and lets each later reader
-    prune its columns.
+    prune its columns. The table is removed when the application ends.
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    storage.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,6 +62,13 @@ def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return table, observation.get
 
 
+def together(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at the same time, so that one uses the cores that another leaves idle."""
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage while several outputs are written from them."""

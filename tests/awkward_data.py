@@ -23,7 +23,7 @@ COUNTS = ["0", "3", "3", "12", " 7 ", "+7", "7.9", "7e0", "-1", "-0.5", "3d", "1
 SOURCES = [
     "import pad from 'pad';\nexport const f = (a) => a ? pad(a) : a.padStart(2);\n",
     "const { get } = require(\"get/lib\")\r\nfunction g(x) {\r\n  if (x && y) { return get(x) }\r\n}\r\n",
-    "﻿#!/usr/bin/env node\r// require('leaf')\rimport('@s/clone/deep');\rfetch(`a\r${b || c}`)",
+    "\ufeff#!/usr/bin/env node\r// require('leaf')\rimport('@s/clone/deep');\rfetch(`a\r${b || c}`)",
     "export * from './near'; import 'node:fs'; class A { m() { for (;;) { try {} catch {} }",
     "/* only a comment */",
     "",
@@ -38,7 +38,7 @@ ODD_MANIFESTS = [
     '{"dependencies": {"pad": "1.0.0"}} trailing',
     '{"dependencies": {"pad": "1.0.0",}}',
     "{'dependencies': {'pad': '1.0.0'}}",
-    '﻿{"dependencies": {"pad": "1.0.0"}}',
+    '\ufeff{"dependencies": {"pad": "1.0.0"}}',
     '{"dependencies": {"pad": NaN}}',
     '[{"dependencies": {"pad": "1.0.0"}}]',
     "",
@@ -132,10 +132,12 @@ def _result_files():
     many = "".join(f"r{n % 7},{n % 5},{n % 3}\n" for n in range(60))
     folders = {
         "plain": {
-            "summary.csv": '﻿ a ,b,a,\r\n1,"x,""y""\nz",3,4\r\n\r\n  \n5\n1,2,3,4,\nNA,"null", NA,5" disk\n"a"b,7e0',
+            "summary.csv": '﻿ a ,b,a,\r\n1,"x,""y""\nz",3,4\r\n\r\n  \n5\n1,2,3,4,\n'
+            'NA,"null", NA,5" disk\n"a"b,7e0',
             "summary.JSON": "[{}]",
             "dependencies_cve.csv": "Repo,deps,vuln\n" + many,
-            "a_cve.json": '{"n": 1, "z": [{"repository": 5, "cves": [" A ", null, "\'B\'", 7]}, {"cves": 1.50}], "b": [1]}',
+            "a_cve.json": '{"n": 1, "z": [{"repository": 5, "cves": [" A ", null, "\'B\'", 7]}, {"cves": 1.50}],'
+            ' "b": [1]}',
             "top_vulnerable.csv": "x\n1\n",
             "one.column.csv": 'x\nNA\n" "\n1e999\n',
             "notes.txt": "x",
@@ -148,7 +150,8 @@ def _result_files():
             "X.csv": "only,header",
             "y.csv": "a\n2\n",
             "y.json": "[1]",
-            "CVE.json": '[{"full_name": "r", "Vulnerable_Deps": 2.9, "vuln": 9, "deps": [1], "cve_count": "[A, \'B\']"},'
+            "CVE.json": '[{"full_name": "r", "Vulnerable_Deps": 2.9, "vuln": 9, "deps": [1],'
+            ' "cve_count": "[A, \'B\']"},'
             ' {"full_name": null, "Vulnerable_Deps": true, "deps": " 4 ", "path_usado": "p", "cve_count": false}]',
             "scalar.json": "42",
             "hollow.json": '{"z": [], "b": [{"a": 2}]}',
@@ -157,9 +160,9 @@ def _result_files():
         "broken": {
             "open.csv": 'a,b\n1,"never closed\n',
             "latin.csv": "é".encode("latin-1"),
-            "blank.csv": "﻿ \r\n",
+            "blank.csv": "\ufeff \r\n",
             "null.csv": None,
-            "marked.json": "﻿[]",
+            "marked.json": "\ufeff[]",
             "nan.json": '[{"a": NaN}]',
             "two.json": "{} {}",
             "null.json": None,
@@ -177,13 +180,16 @@ def _audit_records(chance):
     pick, rows = chance.choice, []
     for record_id in chance.sample(range(10_000), 400):
         ids = chance.sample(IDS, pick([0, 0, 1, 1, 2, 6]))
-        texts = [json.dumps([*ids, None, " "]), str([*ids, None]), ", ".join(ids * 2), json.dumps(ids)[:-2], " NaN", None]
+        texts = [json.dumps([*ids, None, " "]), str([*ids, None]), ", ".join(ids * 2), json.dumps(ids)[:-2]]
+        texts += [" NaN", None]
         audited = pick([utc("2023-09-30T23:59:59.999999"), utc("2024-01-01"), utc("2024-06-29")])
         audited += timedelta(hours=12 * chance.randrange(12))
         rows.append(
             {
                 "record_id": record_id,
-                "repo": pick([*["big/mono"] * 5, *REPOS, None, "", f"rare/{chance.randrange(40)}", f"rare/{record_id}"]),
+                "repo": pick(
+                    [*["big/mono"] * 5, *REPOS, None, "", f"rare/{chance.randrange(40)}", f"rare/{record_id}"]
+                ),
                 "audited_at": audited,
                 "received_at": audited + timedelta(days=pick([0, 0, 300])),
                 "stars": pick([None, -1, 0, 99, 100, 1_000, 10_000]),
@@ -204,7 +210,8 @@ def _audit_records(chance):
 
 def _registry(chance):
     pick, releases = chance.choice, [(package, version) for package in PACKAGES for version in VERSIONS]
-    listed = [(*release, pick([None, utc("2020-01-01T06:00"), utc("2022-05-05")])) for release in chance.sample(releases, 62)]
+    dates = [None, utc("2020-01-01T06:00"), utc("2022-05-05")]
+    listed = [(*release, pick(dates)) for release in chance.sample(releases, 62)]
     edges = [(*pick(releases), *pick(releases)) for _ in range(85)]
     edges += [(*pick(releases), "hub", pick(["1.0.0", "1.0.0", None])) for _ in range(30)]
     # A long chain, and two rings that a chain of their own connects.
@@ -253,5 +260,9 @@ def tables():
         "advisory_updates": advisory_updates,
         "package_versions": package_versions,
         "package_edges": package_edges,
-        "native_replacements": [("pad", "String.prototype.padStart"), ("get", "fetch"), ("@s/clone", "structuredClone")],
+        "native_replacements": [
+            ("pad", "String.prototype.padStart"),
+            ("get", "fetch"),
+            ("@s/clone", "structuredClone"),
+        ],
     }

@@ -41,7 +41,7 @@ class Table:
 
 def read_csv(text):
     # An unclosed quote swallows the line that is added here.
-    lines = io.StringIO(text.removeprefix("﻿") + "\nend", newline="\n").readlines()
+    lines = io.StringIO(text.removeprefix("\ufeff") + "\nend", newline="\n").readlines()
     reader = csv.reader(lines)
     *records, last = [record for record in reader if lines[reader.line_num - 1].strip()]
     if last != ["end"] or not records:
@@ -100,7 +100,8 @@ def _folders(data_dir):
 
 
 def _loaded(data_dir):
-    return [(folder, name, table) for folder, tables in _folders(data_dir).items() for name, (_, table) in tables.items()]
+    folders = _folders(data_dir).items()
+    return [(folder, name, table) for folder, tables in folders for name, (_, table) in tables.items()]
 
 
 def _text(cell):
@@ -187,7 +188,7 @@ def coerce_numeric(data_dir):
         for column in set(table.columns):
             filled = [cell for cell in table.column(column) if cell is not None]
             numbers = [float(n) for n in map(_number, filled) if n is not None and math.isfinite(float(n))]
-            kind = "empty" if not filled else "text" if not numbers else "mixed" if len(numbers) < len(filled) else "numeric"
+            kind = ("mixed" if len(numbers) < len(filled) else "numeric") if numbers else "text" if filled else "empty"
             spread = (min(numbers), max(numbers), sum(numbers)) if numbers else [None] * 3
             yield folder, name, column, len(filled), len(numbers), kind, *spread
 
@@ -219,11 +220,14 @@ def report_cves_exploded(data_dir):
 
 
 def build_report(data_dir):
-    index = {(folder, name): ("source", len(table.records), SOURCE_DESCRIPTION) for folder, name, table in _loaded(data_dir)}
+    index = {
+        (folder, name): ("source", len(table.records), SOURCE_DESCRIPTION) for folder, name, table in _loaded(data_dir)
+    }
     pairs = [row[0] for row in report_cves_exploded(data_dir)]
     counts = {(folder, "cves_exploded"): pairs.count(folder) for folder in _last_with_role(data_dir, 0)}
     for folder, table in _last_with_role(data_dir, 1).items():
-        counts |= {(folder, "vuln_by_repo"): len(table.records), (folder, "top_vulnerable"): min(len(table.records), 50)}
+        counts[folder, "vuln_by_repo"] = len(table.records)
+        counts[folder, "top_vulnerable"] = min(len(table.records), 50)
     index |= {key: ("derived", count, DERIVED_DESCRIPTIONS[key[1]]) for key, count in counts.items()}
     return [(*key, *entry) for key, entry in index.items()]
 
@@ -241,4 +245,5 @@ def audit_report_bundle(data_dir):
 
 def sink_report_bundle(data_dir):
     yield _index_row("repo_catalog", read_rows(data_dir, "repo_catalog"), "full_name")
-    yield from (_index_row(name, read_rows(data_dir, name)) for name in ("repo_scopes", "advisories", "package_versions"))
+    for name in ("repo_scopes", "advisories", "package_versions"):
+        yield _index_row(name, read_rows(data_dir, name))

@@ -342,7 +342,8 @@ def native_migration_effect(data_dir):
         old, new = ({package for _, kind, package in _declared(tree) if kind == "runtime"} for tree in trees)
         dropped = sorted(native & old - new)
         sides = [
-            (*_metrics(tree), len({found for _, found in _findings(data_dir, _direct(data_dir, tree))})) for tree in trees
+            (*_metrics(tree), len({found for _, found in _findings(data_dir, _direct(data_dir, tree))}))
+            for tree in trees
         ]
         yield repo, bool(dropped), dropped, *(figure for pair in zip(*sides) for figure in pair)
 
@@ -355,7 +356,8 @@ def study_dataset(data_dir):
         findings = _findings(data_dir, set().union(*(closure[release] for release in _direct(data_dir, tree))))
         exposure = len({package for package, _ in findings}), sorted({found for _, found in findings})
         (stars, forks, size), (lines, complexity, dependencies) = catalog[repo], _metrics(tree)
-        yield repo, stars, forks, dependencies, _count(tree, "devDependencies"), *exposure, scope, size, lines, complexity
+        declared = dependencies, _count(tree, "devDependencies")
+        yield repo, stars, forks, *declared, *exposure, scope, size, lines, complexity
 
 
 def study_report(data_dir):
@@ -373,14 +375,16 @@ def scan_repo_catalog(data_dir):
         for position, item in enumerate(body["items"]):
             names = ("full_name", "html_url", "stargazers_count", "forks_count", "size")
             required = [item.get(name) for name in names] if isinstance(item, dict) else []
-            if list(map(type, required)) == [str, str, int, int, int] and all(-(2**63) <= n < 2**63 for n in required[2:]):
+            well_typed = list(map(type, required)) == [str, str, int, int, int]
+            if well_typed and all(-(2**63) <= number < 2**63 for number in required[2:]):
                 optional = (item.get(name) for name in ("language", "updated_at", "default_branch"))
                 texts = (value if isinstance(value, str) else None for value in optional)
                 yield page["response_id"], position, page["fetched_at"], *required, *texts
 
 
 def _latest_items(data_dir):
-    return {item[3]: item for item in sorted(scan_repo_catalog(data_dir), key=lambda item: (item[2], *item[:2]))}.values()
+    in_order = sorted(scan_repo_catalog(data_dir), key=lambda item: (item[2], *item[:2]))
+    return {item[3]: item for item in in_order}.values()
 
 
 def _top_items(data_dir):

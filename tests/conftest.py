@@ -1,8 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from repocensus import storage
 from repocensus.session import build_session
 from tests import awkward_data
 from tests.helpers import write_tables
@@ -57,3 +60,21 @@ def data_dir(data_set, awkward_dir, tmp_path_factory):
     if data_set == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"))
     return awkward_dir if data_set == "awkward" else str(Path(os.environ["TEST_DATA_DIR"]) / data_set)
+
+
+@pytest.fixture
+def stop_before_commit():
+    """A context in which a job fails after writing its data, just before the marker whose path holds ``name``."""
+    touch = storage.touch
+
+    @contextmanager
+    def stopping(name=""):
+        def fail(spark, path):
+            if name in path:
+                raise RuntimeError("stopped by the test")
+            touch(spark, path)
+
+        with mock.patch.object(storage, "touch", fail), pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+    return stopping

@@ -29,7 +29,12 @@ COLUMNS = {
     "repo_files": {"repo": _TEXT, "path": _TEXT, "size_bytes": _LONG, "content": _TEXT},
     "repo_archives": {"archive_id": _LONG, "repo": _TEXT, "branch": _TEXT, "fetched_at": _TIME, "content": pa.binary()},
     "repo_scopes": {"repo": _TEXT, "path_usado": _TEXT},
-    "result_files": {"file_id": _LONG, "folder": _TEXT, "file_name": _TEXT, "modified_at": _TIME, "content": pa.binary()},
+    "result_files": {
+        "file_id": _LONG,
+        **dict.fromkeys(["folder", "file_name"], _TEXT),
+        "modified_at": _TIME,
+        "content": pa.binary(),
+    },
     "audit_records": {
         "record_id": _LONG,
         "repo": _TEXT,
