@@ -6,28 +6,26 @@ Column names are data here, not schema, so no step loops over folders or files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.functions import advisory_ids, json_text
-from repocensus.functions.expressions import bind, or_zero
-from repocensus.functions.numbers import to_number
+from repocensus.functions.expressions import bind
+from repocensus.functions.numbers import to_count, to_number, vuln_ratio
 from repocensus.operators.ordering import check_limit, latest
 from repocensus.operators.vulnerability_report import (
     COLUMN_ALIASES,
     KEPT_COLUMNS,
     KEPT_REPO_COLUMNS,
     VULNERABILITY_MARK,
-    most_vulnerable_first,
-    summarize,
+    vulnerability_order,
 )
 from repocensus.sources import result_files
 
 _TABLE = ("folder", "table_name")
-_SUMMARY_COLUMNS = ("repo", "dependencies", "vulnerable_deps", "vuln_ratio")
-_PAIR_COLUMNS = ("repo", "path_usado", "cve")
 
 
 def loaded(files: DataFrame) -> DataFrame:
@@ -129,85 +127,102 @@ def _last_with(roles: DataFrame, role: str) -> DataFrame:
     return latest(roles.where(F.isnotnull(role)), ["folder"], ["file_name"])
 
 
-def _records(tables: DataFrame, **columns: Column) -> DataFrame:
-    """Each record's ``row_no`` and its cells in the columns whose names the expressions give."""
-    places = {cell: (F.array_position("columns", name) - 1).cast("int") for cell, name in columns.items()}
-    return (
-        tables.withColumns(places)
-        .select("folder", *places, F.posexplode("records").alias("row_no", "record"))
-        .selectExpr("folder", "bigint(row_no) as row_no", *(f"get(record, {cell}) as {cell}" for cell in places))
-    )
+def _over_records(convert: Callable[..., Column], *column_names: Column) -> Column:
+    """``convert(row_no, *cells)`` of each of a table's records, given its cells in the named columns."""
+    places = F.array(*(F.array_position("columns", name).cast("int") - 1 for name in column_names))
+
+    def over(at: Column) -> Column:
+        def one(record: Column, row_no: Column) -> Column:
+            cells = (F.get(record, at[number]) for number in range(len(column_names)))
+            return convert(row_no.cast("bigint").alias("row_no"), *cells)
+
+        return F.transform("records", one)
+
+    return bind(places, over)
+
+
+def _summary() -> Column:
+    """A table's summary rows, most vulnerable first. A file is one value, so sorting it needs no shuffle."""
+
+    def counted(row_no: Column, repo: Column, dependencies: Column, vulnerable: Column) -> Column:
+        return F.struct(
+            row_no,
+            json_text.as_text(repo).alias("repo"),
+            bind(json_text.as_text(dependencies), to_count).alias("dependencies"),
+            bind(json_text.as_text(vulnerable), to_count).alias("vulnerable_deps"),
+        )
+
+    def keyed(row: Column) -> Column:
+        key = vulnerability_order(row["vulnerable_deps"], row["repo"], row["dependencies"], row["row_no"])
+        ratio = vuln_ratio(row["vulnerable_deps"], row["dependencies"])
+        return F.struct(key, row.withField("vuln_ratio", ratio).alias("row"))
+
+    return F.sort_array(F.transform(_over_records(counted, *map(F.col, COLUMN_ALIASES)), keyed))["row"]
+
+
+def _pairs() -> Column:
+    """A table's records, each once per listed advisory, or once with a null ``cve``."""
+
+    def listed(row_no: Column, repo: Column, path: Column, cell: Column) -> Column:
+        ids = advisory_ids.parse_ids(json_text.elements(cell), json_text.as_text(cell))
+        kept = json_text.as_text(repo).alias("repo"), json_text.as_text(path).alias("path_usado")
+        # Zipping with a single element pads an empty list to one null.
+        padded = F.zip_with(ids, F.array(F.lit(0)), lambda cve, _: cve)
+        return F.transform(padded, lambda cve, at: F.struct(row_no, at.alias("position"), *kept, cve.alias("cve")))
+
+    repo_column = F.get(F.array_intersect("kept_columns", F.lit(list(KEPT_REPO_COLUMNS))), 0)
+    return F.flatten(_over_records(listed, repo_column, F.lit("path_usado"), F.col("list_column")))
 
 
 def ranked_summaries(roles: DataFrame, top_n: int) -> DataFrame:
-    """Each folder's vulnerability summary. A folder's window holds the records of one file, never more."""
-    records = _records(
-        _last_with(roles, "repo_column"),
-        repo=F.col("repo_column"),
-        dependencies=F.col("dependencies_column"),
-        vulnerable_deps=F.col("vulnerable_column"),
-    )
-    texts = records.withColumns({name: json_text.as_text(F.col(name)) for name in _SUMMARY_COLUMNS[:3]})
-    rank = F.row_number().over(Window.partitionBy("folder").orderBy(most_vulnerable_first("row_no")))
-    ranked = summarize(texts, ["folder", "row_no"]).withColumn("rank", rank.cast("bigint"))
-    return ranked.withColumn("in_top", F.col("rank") <= check_limit(top_n))
+    """Each folder's vulnerability summary, ranked."""
+    rows = _last_with(roles, "repo_column").select("folder", F.posexplode(_summary()))
+    return rows.selectExpr("folder", "col.*", "pos + 1L as rank", f"pos < {check_limit(top_n)} as in_top")
 
 
 def advisory_pairs(roles: DataFrame) -> DataFrame:
-    """Each folder's repositories, once per listed advisory, or once with a null ``cve``."""
-    records = _records(
-        _last_with(roles, "list_column"),
-        repo=F.get(F.array_intersect("kept_columns", F.lit(list(KEPT_REPO_COLUMNS))), 0),
-        path_usado=F.lit("path_usado"),
-        listed=F.col("list_column"),
-    )
-    ids = advisory_ids.parse_ids(json_text.elements(F.col("listed")), json_text.as_text(F.col("listed")))
-    return records.select("*", F.posexplode_outer(ids).alias("position", "cve")).select(
-        "folder",
-        "row_no",
-        or_zero("position").alias("position"),
-        *(json_text.as_text(F.col(name)).alias(name) for name in ("repo", "path_usado")),
-        "cve",
-    )
+    """Each folder's pairs of repository and advisory."""
+    return _last_with(roles, "list_column").select("folder", F.inline(_pairs()))
 
 
-def _exported_cell(cell: Column) -> Column:
-    """A cell as text, with numbers in a plain form: ' +7 ' becomes '7' and '7e0' becomes '7.0'."""
-    return bind(
-        json_text.as_text(cell),
-        lambda text: F.when(
-            F.isnotnull(to_number(text)),
-            F.coalesce(text.try_cast("bigint").cast("string"), text.try_cast("double").cast("string")),
-        ).otherwise(text),
-    )
+def _as_table(name: str, rows: str, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
+    """An array of structs in the shape of a parsed file."""
+
+    def record(row: Column) -> Column:
+        return F.array(*(json_text.tag_string(row[n]) for n in texts), *(row[n].cast("string") for n in numbers))
 
+    return F.struct(
+        F.lit(name).alias("table_name"),
+        F.lit([*texts, *numbers]).alias("columns"),
+        F.transform(F.expr(rows), record).alias("records"),
+    )
 
-def _derived_records(name: str, folders: DataFrame, rows: DataFrame, columns: Sequence[str], line_no: str) -> DataFrame:
-    fields = f"array({', '.join(f'string({column})' for column in columns)})"
-    header = folders.select("folder", F.lit(-1).alias("line_no"), F.lit(list(columns)).alias("fields")).distinct()
-    lines = header.union(rows.selectExpr("folder", line_no, fields))
-    return lines.withColumns({"table_name": F.lit(name), "origin": F.lit("derived")})
 
+def bundle_tables(tables: DataFrame, top_n: int) -> DataFrame:
+    """Every folder's tables, with their ``origin``. A derived table replaces a source of the same name.
 
-def bundle_records(tables: DataFrame, top_n: int) -> DataFrame:
-    """Header and records of every source and derived table, as ``bundles.write_csv_bundles`` takes them."""
+    In source tables, text that spells a number becomes that number.
+    """
     roles = with_roles(tables)
-    with_list, with_repo = roles.where("list_column is not null"), roles.where("repo_column is not null")
-    summaries = ranked_summaries(roles, top_n)
-    derived = (
-        _derived_records("cves_exploded", with_list, advisory_pairs(roles), _PAIR_COLUMNS, "(row_no << 32) + position")
-        .union(_derived_records("vuln_by_repo", with_repo, summaries, _SUMMARY_COLUMNS, "rank"))
-        .union(_derived_records("top_vulnerable", with_repo, summaries.where("in_top"), _SUMMARY_COLUMNS, "rank"))
+    summary_columns = ["repo"], ["dependencies", "vulnerable_deps", "vuln_ratio"]
+    from_summary = F.array(
+        _as_table("vuln_by_repo", "rows", *summary_columns),
+        _as_table("top_vulnerable", f"slice(rows, 1, {check_limit(top_n)})", *summary_columns),
+    )
+    from_pairs = F.array(_as_table("cves_exploded", "rows", ["repo", "path_usado", "cve"]))
+    summaries, pairs = (
+        _last_with(roles, role).select("folder", rows.alias("rows")).select("folder", F.inline(derived))
+        for role, rows, derived in [("repo_column", _summary(), from_summary), ("list_column", _pairs(), from_pairs)]
     )
-    taken = with_list.selectExpr("folder", "'cves_exploded' as table_name").union(
-        with_repo.selectExpr("folder", "explode(array('vuln_by_repo', 'top_vulnerable'))")
+    converted = F.transform("records", lambda record: F.transform(record, _as_number_if_spelled))
+    sources = tables.select(*_TABLE, "columns", converted.alias("records"), F.lit(False).alias("is_derived"))
+    candidates = sources.union(summaries.union(pairs).withColumn("is_derived", F.lit(True)))
+    return latest(candidates, _TABLE, ["is_derived"]).selectExpr(
+        *_TABLE, "if(is_derived, 'derived', 'source') as origin", "columns", "records"
     )
 
-    def padded(record: Column) -> Column:
-        return F.zip_with("columns", record, lambda _, cell: _exported_cell(cell))
 
-    lines = F.concat(F.array("columns"), F.transform("records", padded))
-    sources = tables.join(taken, list(_TABLE), "left_anti").select(
-        *_TABLE, F.lit("source").alias("origin"), F.posexplode(lines).alias("line_no", "fields")
-    )
-    return sources.unionByName(derived)
+def _as_number_if_spelled(cell: Column) -> Column:
+    """The digits are kept as they are, since a double would round a long id or count."""
+    text = json_text.as_string(cell)
+    return F.when(F.isnotnull(to_number(text)), F.btrim(text, F.lit(string.whitespace + "+"))).otherwise(cell)

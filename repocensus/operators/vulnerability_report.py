@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repocensus.functions import advisory_ids
-from repocensus.functions.expressions import column_named
+from repocensus.functions.expressions import ColumnOrName, column_named
 from repocensus.functions.numbers import to_count, vuln_ratio
 from repocensus.operators.ordering import descending, top_ranked
 
@@ -40,9 +40,14 @@ def summarize(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return table.select(*keep, "repo", *counts).withColumn("vuln_ratio", ratio)
 
 
+def vulnerability_order(vulnerable: ColumnOrName, repo: ColumnOrName, *tie_breaks: ColumnOrName) -> Column:
+    """A sort key: by count and not by ratio, highest first, then by repository with nulls last."""
+    return F.struct(descending(vulnerable), F.isnull(repo), repo, *tie_breaks)
+
+
 def most_vulnerable_first(*tie_breaks: str) -> Column:
-    """The sort key of a summary: by count and not by ratio, then by repository with nulls last."""
-    return F.struct(descending("vulnerable_deps"), F.isnull("repo"), "repo", "dependencies", *tie_breaks)
+    """The sort key of a summary."""
+    return vulnerability_order("vulnerable_deps", "repo", "dependencies", *tie_breaks)
 
 
 def sort_summary(summary: DataFrame, *tie_breaks: str) -> DataFrame:

@@ -9,9 +9,9 @@ from repocensus.functions.times import instant
 from repocensus.operators import audits, history
 from repocensus.operators.skew import join_hot_keys
 from repocensus.sources.keyed_table import KeyedTable
-from repocensus.sources.sinks import write_table
+from repocensus.sources.sinks import write_table, write_tables
 from repocensus.sources.tables import read_table
-from repocensus.workspace import output_folder, together
+from repocensus.workspace import output_folder
 
 __all__ = [
     "approx_advisory_reach",
@@ -40,12 +40,12 @@ def audit_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes ``clean_records``, ``quarantine`` with the rejected records as they came, and ``value_quality``.
     """
-    out, records = output_folder(spark, out_dir), _records(spark, data_dir)
-    clean, rejected, _ = together(
-        spark,
-        lambda: write_table(audits.clean_records(records), f"{out}/clean_records"),
-        lambda: write_table(audits.once_each(audits.rejected(records)), f"{out}/quarantine"),
-        lambda: write_table(audits.value_quality(audits.once_each(records)), f"{out}/value_quality"),
+    records = _records(spark, data_dir)
+    clean, rejected, _ = write_tables(
+        output_folder(spark, out_dir),
+        clean_records=audits.clean_records(records),
+        quarantine=audits.once_each(audits.rejected(records)),
+        value_quality=audits.value_quality(audits.once_each(records)),
     )
     return clean.union(audits.typed(rejected)).withColumn("accepted", F.isnotnull("repo"))
 

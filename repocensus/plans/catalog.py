@@ -9,9 +9,9 @@ from repocensus.operators import catalog
 from repocensus.operators.catalog import ARCHIVE_HOST, DEFAULT_LANGUAGE, DEFAULT_LIMIT
 from repocensus.sources import search_responses
 from repocensus.sources.keyed_table import KeyedTable
-from repocensus.sources.sinks import write_table
+from repocensus.sources.sinks import write_tables
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, output_folder
+from repocensus.workspace import materialize, output_folder
 
 __all__ = [
     "archive_url",
@@ -50,10 +50,13 @@ def scan_repo_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``search_items``, and ``quarantine`` with the unusable responses and rejected items.
     """
-    out = output_folder(spark, out_dir)
-    with cached(search_responses.parse_responses(read_table(spark, data_dir, "search_pages", spread=True))) as parsed:
-        write_table(search_responses.rejections(parsed), f"{out}/quarantine")
-        return write_table(search_responses.accepted_items(parsed).distinct(), f"{out}/search_items")
+    parsed = materialize(search_responses.parse_responses(read_table(spark, data_dir, "search_pages", spread=True)))
+    items, _ = write_tables(
+        output_folder(spark, out_dir),
+        search_items=search_responses.accepted_items(parsed).distinct(),
+        quarantine=search_responses.rejections(parsed),
+    )
+    return items
 
 
 def stored_catalog(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from repocensus.operators import catalog, code_metrics
 from repocensus.operators.catalog import DEFAULT_LANGUAGE, DEFAULT_LIMIT
 from repocensus.operators.code_metrics import DEFAULT_RULES, FileRules
-from repocensus.sources.sinks import write_csv, write_json, write_table
+from repocensus.sources.sinks import write_csv, write_json, write_table, write_tables
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, output_folder
+from repocensus.workspace import materialize, output_folder, together
 
 __all__ = [
     "approx_complexity_quantiles",
@@ -64,9 +64,13 @@ def collect_summary(
     out = output_folder(spark, out_dir)
     top = catalog.most_starred(repos_in_language(spark, data_dir, language), limit)
     files = catalog.prune_to_repos(_files(spark, data_dir), top)
-    with cached(code_metrics.measure_files(files).drop("manifest")) as measured:
-        write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files")
-        return publish_summary(catalog.most_starred(code_metrics.with_totals(top, measured), limit), out)
+    measured = materialize(code_metrics.measure_files(files).drop("manifest"))
+    summary, _ = together(
+        spark,
+        lambda: publish_summary(catalog.most_starred(code_metrics.with_totals(top, measured), limit), out),
+        lambda: write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files"),
+    )
+    return summary
 
 
 def repo_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,11 +78,14 @@ def repo_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``repo_metrics`` and ``unanalysed_files``.
     """
-    out = output_folder(spark, out_dir)
     repos = catalog.popularity(read_table(spark, data_dir, "repo_catalog"))
-    with cached(code_metrics.measure_files(_files(spark, data_dir)).drop("manifest")) as measured:
-        write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files")
-        return write_table(code_metrics.with_totals(repos, measured), f"{out}/repo_metrics")
+    measured = materialize(code_metrics.measure_files(_files(spark, data_dir)).drop("manifest"))
+    metrics, _ = write_tables(
+        output_folder(spark, out_dir),
+        repo_metrics=code_metrics.with_totals(repos, measured),
+        unanalysed_files=code_metrics.unanalysed_files(measured),
+    )
+    return metrics
 
 
 def metric_series(spark: SparkSession, data_dir: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus.operators import libraries, manifests, registry
-from repocensus.sources.sinks import write_table
+from repocensus.sources.sinks import write_tables
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, output_folder
+from repocensus.workspace import materialize, output_folder
 
 __all__ = [
     "dependency_bundles",
@@ -59,10 +59,13 @@ def manifest_dependencies(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Writes ``dependencies`` and ``invalid_manifests``.
     """
-    out = output_folder(spark, out_dir)
-    with cached(parsed_manifests(spark, data_dir)) as parsed:
-        write_table(manifests.invalid_manifests(parsed), f"{out}/invalid_manifests")
-        return write_table(manifests.declared_dependencies(parsed), f"{out}/dependencies")
+    parsed = materialize(parsed_manifests(spark, data_dir))
+    declared, _ = write_tables(
+        output_folder(spark, out_dir),
+        dependencies=manifests.declared_dependencies(parsed),
+        invalid_manifests=manifests.invalid_manifests(parsed),
+    )
+    return declared
 
 
 def resolve_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

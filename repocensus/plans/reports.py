@@ -11,7 +11,7 @@ from repocensus.operators.vulnerability_report import COLUMN_ALIASES, DEFAULT_TO
 from repocensus.plans.catalog import project_repo_descriptor
 from repocensus.sources import bundles, datasets, raw_files, result_files, sinks
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, materialize, output_folder
+from repocensus.workspace import materialize, output_folder, together
 
 __all__ = [
     "audit_report_bundle",
@@ -133,30 +133,40 @@ def report_cves_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_folders.advisory_pairs(_vulnerability_tables(spark, data_dir))
 
 
-def _report_on_files(files: DataFrame, out_dir: str, top_n: int) -> DataFrame:
-    with cached(result_files.load_tables(files)) as parsed:
-        sinks.write_table(results_folders.errors(parsed), f"{out_dir}/errors")
-        return bundles.write_csv_bundles(results_folders.bundle_records(results_folders.loaded(parsed), top_n), out_dir)
+def _report_on_files(files: DataFrame, out_dir: str, top_n: int, file_format: str) -> DataFrame:
+    parsed = materialize(result_files.load_tables(files))
+    tables = results_folders.loaded(parsed)
+    index, _ = together(
+        files.sparkSession,
+        lambda: bundles.write_folder_bundles(results_folders.bundle_tables(tables, top_n), out_dir, file_format),
+        lambda: sinks.write_table(results_folders.errors(parsed), f"{out_dir}/errors"),
+    )
+    return index
 
 
 def build_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, top_n: int = DEFAULT_TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    top_n: int = DEFAULT_TOP_N,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Turn every stored results folder into a bundle of cleaned and derived CSV tables.
+    """Turn every stored results folder into a bundle of cleaned and derived tables.
 
-    Writes ``tables``, ``index``, and ``errors`` with the unreadable files and the folders without CSV or JSON.
+    Writes ``tables``, as one Parquet dataset or as a CSV file per table, their ``index``, and ``errors`` with the
+    unreadable files and the folders without CSV or JSON.
     """
-    return _report_on_files(_result_files(spark, data_dir), output_folder(spark, out_dir), top_n)
+    return _report_on_files(_result_files(spark, data_dir), output_folder(spark, out_dir), top_n, file_format)
 
 
 def report_on_folders(
-    spark: SparkSession, folders: str, out_dir: str | None = None, top_n: int = DEFAULT_TOP_N
+    spark: SparkSession, folders: str, out_dir: str | None = None, top_n: int = DEFAULT_TOP_N, file_format: str = "csv"
 ) -> DataFrame:
     """``build_report`` for a folder of loose CSV and JSON files, or for all folders that a glob matches."""
     files = raw_files.read_results_folders(spark, folders)
     if files.where(result_files.has_suffix()).isEmpty():
         raise FileNotFoundError(f"No CSV or JSON file in {folders}")
-    return _report_on_files(files, output_folder(spark, out_dir), top_n)
+    return _report_on_files(files, output_folder(spark, out_dir), top_n, file_format)
 
 
 def report_on_datasets(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from repocensus.operators import advisories, ecosystem, installs, manifests, registry
 from repocensus.plans.dependencies import parsed_manifests, resolve_version_ranges
 from repocensus.sources.keyed_table import KeyedTable
-from repocensus.sources.sinks import write_table
+from repocensus.sources.sinks import write_table, write_tables
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, materialize, output_folder, together
+from repocensus.workspace import materialize, output_folder, together
 
 __all__ = [
     "advisory_alias_groups",
@@ -59,11 +59,13 @@ def match_advisories(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Writes ``findings``, and ``unresolved_dependencies`` with those that couldn't be checked.
     """
-    out = output_folder(spark, out_dir)
-    with cached(resolve_version_ranges(spark, data_dir)) as resolved:
-        write_table(registry.unresolved(resolved), f"{out}/unresolved_dependencies")
-        found = advisories.findings(resolved.drop("path", "spec"), _advisories(spark, data_dir))
-        return write_table(found.distinct(), f"{out}/findings")
+    resolved = materialize(resolve_version_ranges(spark, data_dir))
+    findings, _ = write_tables(
+        output_folder(spark, out_dir),
+        findings=advisories.findings(resolved.drop("path", "spec"), _advisories(spark, data_dir)).distinct(),
+        unresolved_dependencies=registry.unresolved(resolved),
+    )
+    return findings
 
 
 def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

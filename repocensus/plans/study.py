@@ -32,7 +32,7 @@ from repocensus.plans.code import repos_in_language
 from repocensus.sources import bundles
 from repocensus.sources.sinks import read_json, write_json, write_table
 from repocensus.sources.tables import read_table
-from repocensus.workspace import cached, materialize, output_folder, together
+from repocensus.workspace import materialize, output_folder, together
 
 __all__ = [
     "complexity_regression",
@@ -76,14 +76,14 @@ def study_dataset(
     measured = materialize(join_hot_keys(in_scope, repos, ["repo"], "left_semi"))
 
     declared = manifests.declared_dependencies(code_metrics.valid_manifests(measured))
-    with cached(registry.resolve_versions(declared, read_table(spark, data_dir, "package_versions"))) as resolved:
-        direct, edges, *_ = together(
-            spark,
-            lambda: materialize(registry.direct_releases(resolved, "repo", "kind")),
-            lambda: ecosystem.release_edges(read_table(spark, data_dir, "package_edges")),
-            lambda: write_table(registry.unresolved(resolved), f"{out}/unresolved_dependencies"),
-            lambda: write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files"),
-        )
+    resolved = registry.resolve_versions(declared, read_table(spark, data_dir, "package_versions"))
+    direct, edges, *_ = together(
+        spark,
+        lambda: materialize(registry.direct_releases(resolved, "repo", "kind")),
+        lambda: ecosystem.release_edges(read_table(spark, data_dir, "package_edges")),
+        lambda: write_table(registry.unresolved(resolved), f"{out}/unresolved_dependencies"),
+        lambda: write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files"),
+    )
 
     metrics = code_metrics.scoped_totals(repos, measured, scopes)
     dataset = installs.with_vulnerabilities(metrics, direct, edges, read_table(spark, data_dir, "advisories"))

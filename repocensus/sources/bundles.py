@@ -1,17 +1,19 @@
-"""Bundles for a BI tool: one dataset per table under ``tables``, and an ``index`` that describes them."""
+"""Bundles for a BI tool: the exported ``tables``, and an ``index`` that describes them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repocensus.functions import csv_text
+from repocensus.functions import csv_text, json_text
+from repocensus.functions.numbers import finite
 from repocensus.functions.text import matches
-from repocensus.sources import sinks
-from repocensus.workspace import cached, together
+from repocensus.sources import result_files, sinks
+from repocensus.storage import literal
+from repocensus.workspace import materialize, together
 
 SOURCE_DESCRIPTION = "A result table as reported, with tidied headers and numbers."
 DERIVED_DESCRIPTIONS = {
@@ -66,20 +68,57 @@ def _file_name(name: str) -> Column:
     return F.when(matches(name, r"[a-z\d][a-z\d_.-]{0,59}"), F.col(name)).otherwise(hashed)
 
 
-def write_csv_bundles(records: DataFrame, out_dir: str) -> DataFrame:
-    """Write the tables of any number of folders in one job, a CSV file each, and return the index.
+def _write_csv_files(tables: DataFrame, path: str) -> None:
+    def line(cells: Column) -> Column:
+        return csv_text.join_fields(F.zip_with("columns", cells, lambda _, cell: json_text.as_text(cell)))
 
-    ``records`` holds ``folder``, ``table_name``, ``origin``, ``line_no`` and the array ``fields``. Each table's
-    first line is its header. The stored index also gives each table's ``location`` below ``out_dir``.
+    lines = F.concat(F.array(csv_text.join_fields(F.col("columns"))), F.transform("records", line))
+    files = tables.select(
+        _file_name("folder").alias("bundle"), _file_name("table_name").alias("table"), F.array_join(lines, "\n")
+    )
+    # Creating the files is what takes time, so all cores get some however few bytes they hold.
+    writer = files.repartition(tables.sparkSession.sparkContext.defaultParallelism).write.partitionBy("bundle", "table")
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
+
+
+def _write_cells(tables: DataFrame, path: str) -> None:
+    cell = F.col("cell")
+    number = finite(F.when(json_text.kind_of(cell) == "number", cell.cast("double")))
+    cells = result_files.cells(tables, "folder", "table_name")
+    sinks.write_table(cells.withColumns({"value": json_text.as_text(cell), "number": number}).drop("cell"), path)
+
+
+def write_folder_bundles(tables: DataFrame, out_dir: str, file_format: str) -> DataFrame:
+    """Write the bundles of any number of folders in one job and return their index.
+
+    ``tables`` is ``results_folders.bundle_tables``. With 'csv', each table becomes a file of its own, whose
+    ``location`` the stored index gives. With 'parquet', all become one dataset of cells in which ``folder`` and
+    ``table_name`` name a table; that spares the file system millions of tiny files, and ``read_bundled_table``
+    gives any of them back with its own columns.
     """
-    lines = records.withColumn("line", csv_text.join_fields(F.col("fields"))).drop("fields")
-    names = {"bundle": _file_name("folder"), "table": _file_name("table_name")}
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(lines.repartition(tasks, "folder", "table_name")) as lines:
-        in_order = lines.withColumns(names).sortWithinPartitions(*names, "line_no").select(*names, "line")
-        in_order.write.partitionBy(*names).option("partitionOverwriteMode", "static").mode("overwrite").text(
-            f"{out_dir}/tables"
-        )
-        index = lines.groupBy("folder", "table_name", "origin").agg(F.expr("count(*) - 1 as row_count"))
-        location = F.format_string("tables/bundle=%s/table=%s", *names.values()).alias("location")
-        return sinks.write_table(index.select("*", _description(), location), f"{out_dir}/index").drop("location")
+    writers = {"csv": _write_csv_files, "parquet": _write_cells}
+    if file_format not in writers:
+        raise ValueError(f"Bundles of many folders are written as {' or '.join(writers)}, not as {file_format}")
+    location = F.lit("tables")
+    if file_format == "csv":
+        location = F.format_string("tables/bundle=%s/table=%s", _file_name("folder"), _file_name("table_name"))
+
+    tables = materialize(tables)
+    writers[file_format](tables, f"{out_dir}/tables")
+    index = tables.selectExpr("folder", "table_name", "origin", "bigint(size(records)) as row_count")
+    stored = sinks.write_table(index.select("*", _description(), location.alias("location")), f"{out_dir}/index")
+    return stored.drop("location")
+
+
+def read_bundled_table(spark: SparkSession, out_dir: str, folder: str, table_name: str) -> DataFrame:
+    """One table of the bundles written as 'parquet', in order. Columns of nothing but numbers are doubles."""
+    cells = spark.read.parquet(literal(f"{out_dir}/tables"))
+    cells = cells.where((F.col("folder") == folder) & (F.col("table_name") == table_name))
+    best_kind = F.expr("if(count(number) = count(value), 'number', 'value')")
+    header = cells.groupBy("column_no", "column_name").agg(best_kind)
+    columns = [
+        F.expr(f"max({kind}) filter (where column_no = {number})").alias(name)
+        for number, name, kind in sorted(header.collect())
+    ]
+    records = cells.where("row_no is not null").groupBy("row_no").agg(F.struct(*columns).alias("record"))
+    return records.orderBy("row_no").select("record.*")

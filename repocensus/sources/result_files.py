@@ -169,11 +169,12 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 def cells(tables: DataFrame, *keep: str) -> DataFrame:
     """One row per cell, null ones too: ``row_no``, ``column_no``, ``column_name`` and ``cell``.
 
-    A table without records gives one row per column, with a null ``row_no``.
+    A table without records gives one row per column, with a null ``row_no``, and one without columns gives one
+    row per record, with a null ``column_no``.
     """
     return (
         tables.select(*keep, "columns", F.posexplode_outer("records").alias("row_no", "record"))
-        .select(*keep, "row_no", "record", F.posexplode("columns").alias("column_no", "column_name"))
+        .select(*keep, "row_no", "record", F.posexplode_outer("columns").alias("column_no", "column_name"))
         .select(*keep, "row_no", "column_no", "column_name", F.get("record", "column_no").alias("cell"))
         .withColumn("row_no", F.col("row_no").cast("bigint"))
     )

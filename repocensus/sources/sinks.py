@@ -7,6 +7,7 @@ hold, so that later steps build on the output instead of computing it again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from repocensus.functions.expressions import column_named
 from repocensus.functions.numbers import finite
 from repocensus.storage import literal
+from repocensus.workspace import together
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _CSV = {
@@ -68,6 +70,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """``write_table`` for several tables at the same time, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    return together(spark, *(partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()))
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """UTF-8 CSV with a header in every part. Only empty text and NaN don't survive: both read back as null."""
     flat = _convert_columns(rows, rows.schema, _portable)

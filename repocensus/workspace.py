@@ -71,7 +71,7 @@ def together(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataF
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in executor storage while several outputs are written from them."""
+    """Keep ``rows`` in executor storage for a moment. Unlike ``materialize``, this leaves nothing behind."""
     rows.persist()
     try:
         yield rows

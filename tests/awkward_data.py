@@ -132,7 +132,7 @@ def _result_files():
     many = "".join(f"r{n % 7},{n % 5},{n % 3}\n" for n in range(60))
     folders = {
         "plain": {
-            "summary.csv": '﻿ a ,b,a,\r\n1,"x,""y""\nz",3,4\r\n\r\n  \n5\n1,2,3,4,\n'
+            "summary.csv": '\ufeff a ,b,a,\r\n1,"x,""y""\nz",3,4\r\n\r\n  \n5\n1,2,3,4,\n'
             'NA,"null", NA,5" disk\n"a"b,7e0',
             "summary.JSON": "[{}]",
             "dependencies_cve.csv": "Repo,deps,vuln\n" + many,
@@ -156,7 +156,11 @@ def _result_files():
             "scalar.json": "42",
             "hollow.json": '{"z": [], "b": [{"a": 2}]}',
         },
-        "headers": {"cve.csv": "repo,Repo,cves,path_usado\n", "cves_exploded.json": '{"a": 1}'},
+        "headers": {
+            "cve.csv": "repo,Repo,cves,path_usado\n",
+            "cves_exploded.json": '{"a": 1}',
+            "no_columns.json": "[{}, {}]",
+        },
         "broken": {
             "open.csv": 'a,b\n1,"never closed\n',
             "latin.csv": "é".encode("latin-1"),

@@ -5,10 +5,12 @@ import json
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from repocensus import cli
 from repocensus.jobs import all_jobs
 from repocensus.plans import audits, catalog, code, dependencies, downloads, ingest, reports, security, study
+from repocensus.sources import bundles
 from tests.brute_force import trees
 from tests.helpers import assert_same_rows, run_sql, source_file, tuples, utc, write_tables, zipped
 
@@ -137,9 +139,24 @@ def test_measuring_archives_goes_on_where_it_stopped(spark, awkward_dir, tmp_pat
     assert listing(tmp_path) == before
 
 
-def test_every_table_of_a_report_reads_back(spark, awkward_dir, sample_dir, tmp_path):
-    reports.build_report(spark, sample_dir, tmp_path)
-    reports.build_report(spark, awkward_dir, tmp_path, top_n=3)
+def test_every_table_of_a_parquet_report_reads_back(spark, awkward_dir, tmp_path):
+    index = reports.build_report(spark, awkward_dir, tmp_path)
+    counted = stored(spark, tmp_path / "tables").groupBy("folder", "table_name").agg(F.count_distinct("row_no"))
+    assert {row for row in tuples(counted) if row[2]} == {(*row[:2], row[3]) for row in tuples(index) if row[3]}
+
+    summary = bundles.read_bundled_table(spark, tmp_path, "plain", "summary")
+    assert summary.columns == ["a", "b", "a", ""]
+    assert tuple(summary.first()) == ("1", 'x,"y"\nz', "3", "4")
+    top = bundles.read_bundled_table(spark, tmp_path, "plain", "top_vulnerable")
+    assert top.first().asDict() == {"repo": "r0", "dependencies": 0.0, "vulnerable_deps": 2.0, "vuln_ratio": None}
+    no_records = bundles.read_bundled_table(spark, tmp_path, "headers", "cve")
+    assert no_records.columns == ["repo", "Repo", "cves", "path_usado"]
+    assert bundles.read_bundled_table(spark, tmp_path, "headers", "no_columns").count() == 2
+
+
+def test_every_table_of_a_csv_report_reads_back(spark, awkward_dir, sample_dir, tmp_path):
+    reports.build_report(spark, sample_dir, tmp_path, file_format="csv")
+    reports.build_report(spark, awkward_dir, tmp_path, top_n=3, file_format="csv")
 
     exported = {}
     for entry in stored(spark, tmp_path / "index").collect():
@@ -150,7 +167,7 @@ def test_every_table_of_a_report_reads_back(spark, awkward_dir, sample_dir, tmp_
         ["1", 'x,"y"\nz', "3", "4"],
         ["5", "", "", ""],
         ["", "", " NA", '5" disk'],
-        ["ab", "7.0", "", ""],
+        ["ab", "7e0", "", ""],
     ]
     assert exported["plain", "top_vulnerable"][1] == exported["plain", "vuln_by_repo"][1][:3]
     errors = set(tuples(stored(spark, tmp_path / "errors")))
