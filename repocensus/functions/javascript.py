@@ -108,24 +108,41 @@ def mask(text: str, jsx: bool = True, keep_strings: bool = False) -> str:
         code.append(token)
 
 
-# A member chain is one token, so that '.catch' is no keyword. A line break is a token only where it may stand
-# for an omitted semicolon.
-_TOKEN = re.compile(
-    r"""[ ]?( [\w$#@]++(?:\.[\w$#]++)*+ | [(){};,] | \.\.\. | (?:\.|\?\.(?!\d))\s*[\w$#]* | "" | =>
-            | (?:&&|\|\||\?\?)=? | \S
-            | (?:(?<=[\w$)\]}"!])|(?<=\+\+|--)) \n (?=[\w$#@"!~]|\+\+|--)
-              (?!(?:in|instanceof|as|satisfies|extends|implements)(?![\w$])|!=) )""",
+# The token for a line break that may stand for an omitted semicolon. Masked code has no backticks of its own.
+_BREAK = "`"
+_BREAK_BETWEEN_STATEMENTS = re.compile(
+    r"""\n (?: (?<=[\w$)\]}"!]\n) | (?<=\+\+\n|--\n) )
+           (?=[\w$#@"!~]|\+\+|--) (?!(?:in|instanceof|as|satisfies|extends|implements)(?![\w$])|!=)""",
     re.X,
 )
+_GAP_AFTER_DOT = re.compile(r"\.\s(?<!\.\.\.\s)\s*")
+_OPERATOR = re.compile(r"(=>?|&&=?|\|\|=?|\?\?=?|\?(?!\.(?!\d))|\.\.\.|\+|-|\*|/|%|&|\||\^|!|~|<|>)")
+# Most brackets hold neither a decision nor parameters, and need not be followed. Types would make that harder to tell.
+_PLAIN_BRACKETS = (re.compile(r"\[[^][(){}?&|=]*+\]"), re.compile(r"\([^][(){}?&|=]*+\)(?=[;,.)\]])"))
+_PUNCTUATION = {mark: f" {mark} " for mark in (*"(){}[];,:", '""')}
+
 _CLOSERS = {"(": ")", "[": "]", "{": "}", "<": ">"}
 _BRANCHES = frozenset("if for while case catch".split())
 _DECLARATIONS = frozenset("const let var".split())
-_ENDS_ARROW = _BRANCHES | _DECLARATIONS | {",", ";", ":", "\n", ")", "]", "}", "return"}
+_ENDS_ARROW = _BRANCHES | _DECLARATIONS | {",", ";", ":", _BREAK, ")", "]", "}", "return"}
 _UNFINISHED = _BEFORE_OPERAND | _DECLARATIONS
 _BEFORE_OBJECT = _UNFINISHED | {*"([,:?=+-*/%&|^!~<>", *"... && || ?? &&= ||= ??=".split()}
 _TYPE_PREFIXES = frozenset("| & - abstract asserts infer keyof new readonly typeof unique import".split())
 
 
+def _tokens(code: str) -> list[str]:
+    """Masked code as tokens. A member chain stays whole, so that '.catch' is no keyword.
+
+    Setting tokens apart with spaces and then splitting is several times faster than matching each of them.
+    """
+    code = "\n".join(filter(None, map(str.strip, code.split("\n"))))
+    code = _BREAK_BETWEEN_STATEMENTS.sub(f" {_BREAK} ", _GAP_AFTER_DOT.sub(".", code))
+    code = " ".join(_OPERATOR.split(code))
+    for mark, spaced in _PUNCTUATION.items():
+        code = code.replace(mark, spaced)
+    return code.split()
+
+
 def _is_name(token: str) -> bool:
     return token[:1].isalnum() or token[:1] in ("_", "$", '"')
 
@@ -210,18 +227,17 @@ class _FunctionFinder:
 
     def run(self) -> list[int]:
         """A step returns the position to resume at if it has read ahead."""
-        steps, resume = _TYPESCRIPT_STEPS if self.typescript else _STEPS, 0
-        for at, token in enumerate(self.tokens):
+        steps, tokens, resume = _TYPESCRIPT_STEPS if self.typescript else _STEPS, self.tokens, 0
+        for at, token in enumerate(tokens):
             if token not in steps or at < resume:
                 continue
-            if token == "\n" and at > resume and self.tokens[at - 1] in _UNFINISHED:
+            if token == _BREAK and at > resume and tokens[at - 1] in _UNFINISHED:
                 continue
-            while self.scope.kind == "arrow" and token in _ENDS_ARROW:
-                if token == ":" and self.scope.open_conditionals:
-                    break
-                self.scope = self.scope.outer
+            scope = self.scope
+            while scope.kind == "arrow" and token in _ENDS_ARROW and not (token == ":" and scope.open_conditionals):
+                scope = self.scope = scope.outer
             if step := steps[token]:
-                resume = step(self, self.scope, at) or resume
+                resume = step(self, scope, at) or resume
         return [tally[0] for tally in self.tallies]
 
     def open_bracket(self, scope: _Scope, at: int) -> None:
@@ -305,7 +321,7 @@ _STEPS = {
     **dict.fromkeys(_ENDS_ARROW),
     **dict.fromkeys("([", _FunctionFinder.open_bracket),
     **dict.fromkeys("]}", _FunctionFinder.close),
-    **dict.fromkeys(";\n", _FunctionFinder.end_of_statement),
+    **dict.fromkeys((";", _BREAK), _FunctionFinder.end_of_statement),
     **dict.fromkeys(("&&", "||"), _FunctionFinder.logical_operator),
     **dict.fromkeys(_BRANCHES, _FunctionFinder.branch_keyword),
     **dict.fromkeys(_DECLARATIONS, _FunctionFinder.variable_keyword),
@@ -326,5 +342,6 @@ _TYPESCRIPT_STEPS = {
 
 def function_complexities(code: str, typescript: bool = False) -> list[int]:
     """The cyclomatic complexity (McCabe, 1976) of each function in masked code, in the order they start."""
-    lines = "\n".join(filter(None, map(str.strip, code.split("\n"))))
-    return _FunctionFinder(_TOKEN.findall(lines), typescript).run()
+    for brackets in () if typescript else _PLAIN_BRACKETS:
+        code = brackets.sub('""', code)
+    return _FunctionFinder(_tokens(code), typescript).run()

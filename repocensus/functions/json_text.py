@@ -102,10 +102,14 @@ def elements(value: Column) -> Column:
 def entries(value: Column) -> Column:
     """The (key, value) entries of an object, of repeated keys the last; null for any other value."""
 
+    def first_of_each_key(in_order: Column) -> Column:
+        firsts = F.filter(in_order, lambda entry, at: ~entry["key"].eqNullSafe(F.get(in_order, at - 1)["key"]))
+        return firsts["pair"]
+
     def last_of_each_key(pairs: Column) -> Column:
-        keys, count = pairs["key"], F.array_size(pairs)
-        unrepeated = F.filter(pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, count), pair["key"]))
-        return F.when(F.array_size(F.array_distinct(keys)) == count, pairs).otherwise(unrepeated)
+        last_first = F.transform(pairs, lambda pair, at: F.struct(pair["key"].alias("key"), -at, pair.alias("pair")))
+        has_repeats = F.array_size(F.array_distinct(pairs["key"])) < F.array_size(pairs)
+        return F.when(has_repeats, bind(F.sort_array(last_first), first_of_each_key)).otherwise(pairs)
 
     members = F.from_json(F.when(is_object(value), value), "map<string, string>")
     return bind(F.map_entries(members), last_of_each_key)

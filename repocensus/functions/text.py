@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from repocensus.functions.expressions import ColumnOrName
 
-# The look-behind keeps a long run of inner white space from being scanned once per character.
-_SURROUNDING_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: ColumnOrName) -> Column:
     """Remove surrounding Unicode white space, no-break spaces included."""
-    return F.regexp_replace(text, _SURROUNDING_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def unquote(text: ColumnOrName) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,8 @@ from repocensus.operators.ordering import latest
 RECORD_ORDER = ("audited_at", "record_id")
 COUNT_COLUMNS = ("dependencies", "dev_dependencies", "vulnerable_deps")
 FIGURES = ("stars", "forks", *COUNT_COLUMNS, "size_kb", "lines_of_code", "avg_complexity")
-CLEAN_COLUMNS = (
-    "record_id",
-    "repo",
-    "audited_at",
-    "stars",
-    "forks",
-    *COUNT_COLUMNS,
-    "ids",
-    "size_kb",
-    "lines_of_code",
-    "avg_complexity",
-)
+ID_COLUMNS = ("cves_array", "cves")
+CLEAN_COLUMNS = ("stars", "forks", *COUNT_COLUMNS, "ids", "size_kb", "lines_of_code", "avg_complexity")
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of about 0.8%.
 REPO_SKETCH_BITS = 14
@@ -32,11 +24,18 @@ REPO_SKETCH_BITS = 14
 
 def listed_ids() -> Column:
     """A record's advisory ids in their reported order, repeats included."""
-    return advisory_ids.parse_ids(F.col("cves_array"), F.col("cves"))
+    return advisory_ids.parse_ids(*map(F.col, ID_COLUMNS))
 
 
 def once_each(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(["record_id"])
+    """Drop the copies. Whole rows can be hashed where picking one per id would sort; a stream remembers only ids."""
+    return records.dropDuplicates(["record_id"]) if records.isStreaming else records.distinct()
+
+
+def narrowed(records: DataFrame, *columns: str) -> DataFrame:
+    """Raw records with only their identity and the raw form of the named clean columns."""
+    raw = (source for name in columns for source in (ID_COLUMNS if name == "ids" else [name]))
+    return records.select("record_id", "repo", "audited_at", *raw)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -48,41 +47,47 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("repo is null").withColumn("problem", F.lit("no repository"))
 
 
-def _with_valid_figures(records: DataFrame) -> DataFrame:
-    def valid(name: str) -> Column:
-        if name in COUNT_COLUMNS:
-            return F.when(~is_negative(name), to_whole_number(F.col(name)))
-        return F.when(F.col(name) >= 0, finite(name))
-
-    return records.withColumns({name: valid(name) for name in FIGURES})
+def _valid_figure(name: str) -> Column:
+    if name in COUNT_COLUMNS:
+        return F.when(~is_negative(name), to_whole_number(F.col(name)))
+    return F.when(F.col(name) >= 0, finite(name))
 
 
 def typed(records: DataFrame) -> DataFrame:
-    """Records with a sorted set of ``ids`` and with null, never 0, for figures that are missing or impossible."""
-    return _with_valid_figures(records).withColumn("ids", advisory_ids.id_set(listed_ids())).select(*CLEAN_COLUMNS)
+    """``narrowed`` records with a sorted set of ``ids``, and null, never 0, for missing or impossible figures."""
+    converted = {name: _valid_figure(name) for name in records.columns if name in FIGURES}
+    if "cves" in records.columns:
+        converted["cves"] = advisory_ids.id_set(listed_ids())
+    return records.withColumns(converted).withColumnRenamed("cves", "ids").drop("cves_array")
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """The accepted records, typed and once each: the base of all statistics."""
-    return typed(once_each(accepted(records)))
+    return typed(once_each(narrowed(accepted(records), *columns)))
+
+
+def last_records(records: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, **periods: Column) -> DataFrame:
+    """Each repository's last clean record, or its last one in each of the ``periods``. Only those are parsed."""
+    candidates = narrowed(accepted(records), *columns).withColumns(periods)
+    return typed(latest(candidates, ["repo", *periods], RECORD_ORDER))
+
+
+def latest_records(records: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Each repository's current state: its last clean record, with the number of ``advisories`` for its ids."""
+    counted = ("bigint(size(ids)) as advisories" if name == "ids" else name for name in columns)
+    return last_records(records, columns).selectExpr("repo", "record_id", "audited_at", *counted)
 
 
 def value_quality(records: DataFrame) -> DataFrame:
     """For each figure, how many records lack it and how many give a value that can't be used."""
-    given = records.withColumns({f"{name}_given": F.isnotnull(name) for name in FIGURES})
+    flaws = (F.when(F.isnull(name), "missing").when(F.isnull(_valid_figure(name)), "invalid") for name in FIGURES)
+    flawed = records.select("record_id", *flaws).toDF("record_id", *FIGURES).distinct()
     counts = (
-        F.expr(f"""struct('{name}' as column_name, count_if(not {name}_given) as missing,
-                          count_if({name}_given and {name} is null) as invalid)""")
+        F.expr(f"""struct('{name}' as column_name, count_if({name} = 'missing') as missing,
+                          count_if({name} = 'invalid') as invalid)""")
         for name in FIGURES
     )
-    return _with_valid_figures(given).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-
-
-def latest_records(records: DataFrame) -> DataFrame:
-    """Each repository's newest record, typed, with its number of ``advisories``. Only the winners are parsed."""
-    newest = typed(latest(accepted(records).drop("received_at", "path_usado"), ["repo"], RECORD_ORDER))
-    columns = ["bigint(size(ids)) as advisories" if name == "ids" else name for name in CLEAN_COLUMNS if name != "repo"]
-    return newest.selectExpr("repo", *columns)
+    return flawed.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def mentions(typed_records: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def mentions(typed_records: DataFrame) -> DataFrame:
 def id_dimension(records: DataFrame) -> DataFrame:
     """Every reported id with its scheme and year, and the records and repositories that list it."""
     by_id = (
-        mentions(typed(once_each(records)))
+        mentions(typed(once_each(narrowed(records, "ids"))))
         .groupBy("advisory_id", "repo")
         .count()
         .groupBy("advisory_id")

@@ -2,70 +2,84 @@
 
 None has a depth limit. Each pass makes several hops in one Spark query and is then written to the shared
 folder, which cuts the lineage and lets the job survive lost executors. Whatever flows towards a hub is merged
-in every task before the shuffle.
+in every task before the shuffle. Hops are written in SQL because Spark then analyses a pass once, instead of
+once for every method call.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocensus.operators.skew import join_hot_keys
+from repocensus.operators.skew import fits_broadcast, join_hot_keys
 from repocensus.workspace import materialize, materialize_observed
 
 HOPS_PER_PASS = 4
+MAX_EDGES_PER_TASK = 200_000
+
+# Every value stays where it is, and one that is still unsent is also offered to the node's targets. As in
+# join_hot_keys, the hash lets Spark split up a hub; it also keeps a value that was sent from meeting the edges.
+_OFFERS = """
+    SELECT {runs} inline(array(struct(node, value, false AS unsent),
+                               struct(target AS node, {sent} AS value, true AS unsent)))
+    FROM ({values}) LEFT JOIN {{edges}}
+    ON unsent AND node = source AND xxhash64(node, unsent) = xxhash64(source, true)
+"""
+_MERGED_OFFERS = """
+    SELECT {runs} node, {best} AS value, {best} IS DISTINCT FROM {best_sent} AS unsent
+    FROM ({offers}) WHERE node IS NOT NULL GROUP BY {runs} node
+"""
+_PAGE_RANK_HOP = """
+    SELECT node, max(received) + sum(arrived) AS received, sum(arrived) AS unsent
+    FROM (SELECT stack(2, node, received, 0D, target, 0D, unsent * share) AS (node, received, arrived)
+          FROM ({amounts}) LEFT JOIN {{edges}} ON node = source AND xxhash64(node) = xxhash64(source))
+    WHERE node IS NOT NULL GROUP BY node
+"""
 
 
 def reverse(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("target as source", "source as target")
 
 
-def _hops(
-    values: DataFrame, edges: DataFrame, per: Sequence[str], sent: Column, merged: Column, count: int
-) -> list[DataFrame]:
-    """What arrives at each node after 1, 2, ... ``count`` hops."""
-    # The next hop's join would add this filter anyway; stating it lets Spark reuse each hop's shuffle.
-    outgoing = edges.where("target is not null").withColumnRenamed("source", "node")
-    arrivals = []
-    for _ in range(count):
-        messages = join_hot_keys(values, outgoing, ["node"]).select(*per, "target", sent.alias("value"))
-        values = messages.groupBy(*per, "target").agg(merged).toDF(*per, "node", "value")
-        arrivals.append(values)
-    return arrivals
-
-
-def propagate(
-    start: DataFrame,
-    edges: DataFrame,
-    *,
-    sent: Column | None = None,
-    merge: Callable[[Column], Column] = F.min,
-) -> DataFrame:
+def propagate(start: DataFrame, edges: DataFrame, *, sent: str = "value", merge: str = "min({})") -> DataFrame:
     """Send each node's value along its edges, merging what arrives, until no value changes any more.
 
-    ``start`` has one row per ``node`` with its ``value``; any other columns name separate runs over the same
-    edges. ``sent`` is what crosses an edge, in terms of ``value`` and ``target``. The aggregate ``merge`` must
-    not mind order or repeats, as a minimum or a set union doesn't. ``edges`` is read in every pass, so it should
-    be materialized. Only values that changed are sent again.
+    ``start`` has rows of ``node`` and ``value``; any other columns name separate runs over the same edges.
+    ``sent`` is the SQL of what crosses an edge, in terms of ``value`` and ``target``. ``merge`` is an aggregate of
+    ``{}`` that minds neither order nor repeats, such as a minimum or a set union. ``edges`` is read in every pass,
+    so it should be materialized.
+
+    A pass works only on the unsent values and on what they reach; the others join in at its end. If the edges are
+    measured to fit a broadcast, the runs are dealt out once per pass and its hops need no shuffle between them.
     """
+    spark = start.sparkSession
     per = [name for name in start.columns if name not in ("node", "value")]
-    value = F.col("value")
-    known = unsent = start.select(*per, "node", "value")
+    runs = "".join(f"{name}, " for name in per)
+    merges = {"best": merge.format("value"), "best_sent": merge.format("if(unsent, null, value)")}
+
+    values, hops = "SELECT * FROM {known} WHERE unsent", HOPS_PER_PASS
+    if fits_broadcast(edges):
+        edges, hops = F.broadcast(edges), 2 * HOPS_PER_PASS
+        if per:
+            tasks = spark.sparkContext.defaultParallelism
+            values = f"SELECT /*+ REPARTITION({tasks}, {', '.join(per)}) */ * FROM ({values})"
+    for _ in range(hops):
+        offers = _OFFERS.format(runs=runs, sent=sent, values=values)
+        values = _MERGED_OFFERS.format(runs=runs, offers=offers, **merges)
+    offers += f"UNION ALL SELECT {runs} node, value, unsent FROM {{known}} WHERE NOT unsent"
+    first_pass, later_pass = values, _MERGED_OFFERS.format(runs=runs, offers=offers, **merges)
+
+    merged = spark.sql(first_pass, known=start.withColumn("unsent", F.lit(True)), edges=edges)
     while True:
-        *forwarded, last = _hops(unsent, edges, per, value if sent is None else sent, merge(value), HOPS_PER_PASS)
-        settled = reduce(DataFrame.union, forwarded, known).withColumn("forwarded", value)
-        merged = (
-            settled.unionByName(last, allowMissingColumns=True)
-            .groupBy(*per, "node")
-            .agg(merge(value).alias("value"), (~merge(value).eqNullSafe(merge(F.col("forwarded")))).alias("unsent"))
-        )
-        table, counts = materialize_observed(merged, unsent=F.count_if("unsent"))
-        known, unsent = table.drop("unsent"), table.where("unsent").drop("unsent")
+        known, counts = materialize_observed(merged, unsent=F.count_if("unsent"))
         if not counts["unsent"]:
-            return known
+            return known.drop("unsent")
+        merged = spark.sql(later_pass, known=known, edges=edges)
 
 
 def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -73,7 +87,7 @@ def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     Origins that agree in their other columns are searched together, and those columns are kept.
     """
-    reached = propagate(origins.withColumn("value", F.lit(0)), edges, sent=F.col("value") + 1)
+    reached = propagate(origins.distinct().withColumn("value", F.lit(0)), edges, sent="value + 1")
     return reached.withColumnRenamed("value", "depth")
 
 
@@ -105,29 +119,69 @@ def _smallest_relatives(edges: DataFrame) -> DataFrame:
     )
 
 
-def cycle_groups(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that lies on a cycle, with the smallest node of its strongly connected component as ``group``.
-
-    All nodes of a component have the same smallest ancestor and the same smallest descendant. Where those two
-    are one node, that node's component is complete. Edges whose ends disagree are on no cycle, and the search is
-    repeated on the edges that remain.
+def _visit(start: int, neighbours: Mapping[int, list[int]], seen: set[int]) -> Iterator[int]:
+    """The unseen nodes that ``start`` leads to, each after all those it leads to in turn."""
+    path = [(None, iter([start]))]
+    while path:
+        following = next((node for node in path[-1][1] if node not in seen), None)
+        if following is not None:
+            seen.add(following)
+            path.append((following, iter(neighbours[following])))
+        elif (finished := path.pop()[0]) is not None:
+            yield finished
+
+
+def _components_of_part(edges: pa.Table) -> pa.Table:
+    """Kosaraju's two searches, for a part of the graph that has been counted and found small enough for a task."""
+    successors, predecessors = defaultdict(list), defaultdict(list)
+    for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
+        successors[source].append(target)
+        predecessors[target].append(source)
+    visited, assigned = set(), set()
+    by_finish = [node for start in list(successors) for node in _visit(start, successors, visited)]
+    components = (list(_visit(start, predecessors, assigned)) for start in reversed(by_finish))
+    members = [(node, component[0]) for component in components if len(component) > 1 for node in component]
+    return pa.Table.from_struct_array(pa.array(members, pa.struct({"number": pa.int64(), "component": pa.int64()})))
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """The ``number`` of each node in a strongly connected ``component`` of several. Nodes must be integers.
+
+    All nodes of a component have the same smallest ancestor and the same smallest descendant, so those two cut
+    the graph into parts that share no cycle. Where they are one node, the part is that node's component. Other
+    parts are searched side by side in tasks if they are small, and otherwise cut again.
     """
-    found = edges.where("source = target").selectExpr("source as node", "source as group")
-    edges = edges.where("source != target")
+    part, found = ["ancestor", "descendant"], []
     while True:
         edges = materialize(_trim(edges))
         labels = _smallest_relatives(edges)
-        agreeing = join_hot_keys(
-            join_hot_keys(edges, labels.withColumnRenamed("node", "source"), ["source"]),
-            labels.withColumnRenamed("node", "target"),
-            ["target", "ancestor", "descendant"],
-            "left_semi",
-        )
-        agreeing, counts = materialize_observed(agreeing, undecided=F.expr("count_if(ancestor != descendant)"))
-        found = found.union(agreeing.where("ancestor = descendant").select("source", "ancestor"))
-        if not counts["undecided"]:
-            return found.groupBy("node").agg(F.min("group").alias("group"))
-        edges = agreeing.where("ancestor != descendant").select("source", "target")
+        labelled = join_hot_keys(edges, labels.withColumnRenamed("node", "source"), ["source"])
+        inner = materialize(join_hot_keys(labelled, labels.withColumnRenamed("node", "target"), ["target", *part]))
+
+        undecided = inner.where("ancestor != descendant")
+        large_parts = undecided.groupBy(*part).count().where(F.col("count") > MAX_EDGES_PER_TASK)
+        in_small_parts = join_hot_keys(undecided, large_parts, part, "left_anti")
+        found.append(in_small_parts.groupBy(*part).applyInArrow(_components_of_part, "number long, component long"))
+        found.append(inner.where("ancestor = descendant").select("source", "ancestor"))
+        if large_parts.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        edges = join_hot_keys(undecided, large_parts, part, "left_semi").select("source", "target")
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that lies on a cycle, with the smallest node of its strongly connected component as ``group``."""
+    # Numbers are cheaper to compare than names, and in hash order they cut a long chain of cycles evenly.
+    nodes = edges.groupBy(F.col("source").alias("node")).agg(F.expr("bool_or(source = target) as has_loop"))
+    nodes = materialize(nodes.sortWithinPartitions(F.hash("node")).withColumn("number", F.monotonically_increasing_id()))
+    for end in ("source", "target"):
+        numbers = nodes.selectExpr(f"node as {end}", "number")
+        edges = join_hot_keys(edges, numbers, [end]).withColumn(end, F.col("number")).drop("number")
+
+    members = nodes.join(_components(edges.where("source != target")), "number", "left")
+    members = members.where("has_loop or component is not null")
+    members = materialize(members.selectExpr("node", "coalesce(component, number) as component"))
+    groups = members.groupBy("component").agg(F.min("node").alias("group"))
+    return join_hot_keys(members, groups, ["component"]).drop("component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -171,17 +225,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     edges = materialize(join_hot_keys(edges, shares, ["source"]))
-    received = unsent = nodes.select("node", F.lit(1.0).alias("value"))
+    one_pass = "SELECT * FROM {amounts}"
+    for _ in range(2 * HOPS_PER_PASS):
+        one_pass = _PAGE_RANK_HOP.format(amounts=one_pass)
+
+    amounts = nodes.selectExpr("node", "1D as received", "1D as unsent")
     while True:
-        *forwarded, last = _hops(unsent, edges, [], F.expr("value * share"), F.sum("value"), 2 * HOPS_PER_PASS)
-        totals = (
-            reduce(DataFrame.union, forwarded, received)
-            .unionByName(last.withColumn("unsent", F.col("value")), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.sum("unsent").alias("unsent"))
-        )
-        table, figures = materialize_observed(totals, total=F.sum("value"), largest=F.max("unsent"))
+        amounts = nodes.sparkSession.sql(one_pass, amounts=amounts, edges=edges)
+        amounts, figures = materialize_observed(amounts, total=F.sum("received"), largest=F.max("unsent"))
         if (figures["largest"] or 0) <= tolerance:
-            return table.select("node", (F.col("value") / F.lit(figures["total"])).alias("score"))
-        received = table.drop("unsent")
-        unsent = table.where("unsent is not null").selectExpr("node", "unsent as value")
+            return amounts.select("node", (F.col("received") / F.lit(figures["total"])).alias("score"))

@@ -1,4 +1,4 @@
-"""How repositories change from audit to audit. All inputs are ``audits.clean_records``.
+"""How repositories change from audit to audit. Inputs named ``records`` are raw study records.
 
 One repository may hold a large share of the records, so its history is never put into a single task: it is
 either cut into slices or first reduced to a few rows.
@@ -10,59 +10,79 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repocensus.functions.times import days_between, utc_month
+from repocensus.operators import audits
 from repocensus.operators.audits import RECORD_ORDER
-from repocensus.operators.ordering import SLICE, in_sequence, latest, slice_in_order
+from repocensus.operators.ordering import SLICE, in_sequence, slice_in_order
 from repocensus.workspace import materialize_observed
 
 STATE_COLUMNS = ("dependencies", "vulnerable_deps", "ids")
 _COMPARED_FIGURES = ("dependencies", "vulnerable_deps", "lines_of_code", "size_kb", "avg_complexity")
 
 
-def _in_order(clean: DataFrame, value: Column, following: Column) -> DataFrame:
-    records = slice_in_order(clean.select("repo", *RECORD_ORDER, value), "repo", *RECORD_ORDER)
-    return in_sequence(records, ["repo"], RECORD_ORDER, following=following)
+def _sliced_clean(records: DataFrame, *columns: str) -> DataFrame:
+    distinct = audits.once_each(audits.narrowed(audits.accepted(records), *columns))
+    return slice_in_order(distinct, "repo", *RECORD_ORDER, then=audits.typed)
 
 
-def _runs(clean: DataFrame, labels: Column) -> DataFrame:
-    """One row per longest run of a repository's consecutive records that all carry the same ``label``.
+def _join_adjacent(pieces: DataFrame, within: str) -> DataFrame:
+    """Join the pieces of a run that follow each other directly, among those with the same value of ``within``.
 
-    Along such a run, a record's position among all records and its position among those with the label grow in
-    step, so their difference tells the runs apart.
+    Along a run, a piece's position and the audits in the pieces before it grow in step, so their difference tells
+    the runs apart.
     """
-    records = _in_order(clean, labels.alias("labels"), F.col("audited_at"))
-    labelled = records.selectExpr(
-        "repo", *RECORD_ORDER, SLICE, "position as among_all", "following as next_audit", "explode(labels) as label"
-    )
+    audits_so_far = F.sum("audits").over(Window.partitionBy("repo", within, "label").orderBy("position"))
     return (
-        in_sequence(labelled, ["repo", "label"], RECORD_ORDER)
-        .groupBy("repo", "label", F.expr("among_all - position as run"))
+        pieces.withColumn("run", F.col("position") + F.col("audits") - audits_so_far)
+        .groupBy("repo", within, "label", "run")
         .agg(
-            F.expr("min_by(record_id, position) as first_record_id"),
-            F.expr("min(audited_at) as opened_at"),
-            F.expr("count(*) as audits"),
-            F.expr("max_by(next_audit, position) as closed_at"),
+            F.expr("min(position) as position"),
+            F.expr("bool_or(at_cut) as at_cut"),
+            F.expr("min_by(first_record_id, position) as first_record_id"),
+            F.expr("min(opened_at) as opened_at"),
+            F.expr("sum(audits) as audits"),
+            F.expr("max_by(closed_at, position) as closed_at"),
         )
-        .drop("run")
+        .drop(within, "run")
+    )
+
+
+def _runs(sliced: DataFrame, labels: Column) -> DataFrame:
+    """One row per longest run of a repository's consecutive records that all carry the same ``label``.
+
+    Runs are found within each slice first. Only those that touch a cut, at most two per slice and label, are
+    then brought together.
+    """
+    position, in_slice = F.col("position"), Window.partitionBy("repo", SLICE)
+    at_cut = (position == F.min(position).over(in_slice)) | (position == F.max(position).over(in_slice))
+    single_records = (
+        in_sequence(sliced, ["repo"], RECORD_ORDER, following=F.col("audited_at"))
+        .withColumns({"at_cut": at_cut, "audits": F.lit(1)})
+        .withColumn("label", F.explode(labels))
+        .withColumnsRenamed({"record_id": "first_record_id", "audited_at": "opened_at", "following": "closed_at"})
     )
+    pieces = _join_adjacent(single_records, SLICE).withColumn("alone", F.when(~F.col("at_cut"), position))
+    return _join_adjacent(pieces, "alone").drop("position", "at_cut")
 
 
 def validity_periods(clean: DataFrame) -> DataFrame:
     """The periods during which a repository's counts and advisories stayed the same; the last one is open."""
-    return _runs(clean, F.array(F.struct(*STATE_COLUMNS))).selectExpr(
+    return _runs(slice_in_order(clean, "repo", *RECORD_ORDER), F.array(F.struct(*STATE_COLUMNS))).selectExpr(
         "repo", "first_record_id as record_id", "label.*", "opened_at as valid_from", "closed_at as valid_to", "audits"
     )
 
 
-def exposure_episodes(clean: DataFrame) -> DataFrame:
+def exposure_episodes(records: DataFrame) -> DataFrame:
     """The spans during which a repository reported an advisory in every audit."""
-    episodes = _runs(clean, F.col("ids")).withColumnRenamed("label", "advisory_id")
+    episodes = _runs(_sliced_clean(records, "ids"), F.col("ids")).withColumnRenamed("label", "advisory_id")
     return episodes.withColumn("days_open", days_between("opened_at", "closed_at"))
 
 
-def reduction_effect(clean: DataFrame) -> DataFrame:
+def reduction_effect(records: DataFrame) -> DataFrame:
     """Mean changes between consecutive audits, by whether the dependencies fell, stayed or rose."""
-    figures = F.expr("struct(dependencies, size(ids) as advisories, lines_of_code, avg_complexity) as earlier")
-    changes = _in_order(clean, figures, F.col("earlier")).selectExpr(
+    figures = F.expr("struct(dependencies, size(ids) as advisories, lines_of_code, avg_complexity)")
+    sliced = _sliced_clean(records, "dependencies", "ids", "lines_of_code", "avg_complexity")
+    pairs = in_sequence(sliced.withColumn("earlier", figures), ["repo"], RECORD_ORDER, following=F.col("earlier"))
+    changes = pairs.selectExpr(
         "repo",
         *(
             f"following.{name} - earlier.{name} as {name}"
@@ -84,13 +104,13 @@ def reduction_effect(clean: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_diff(clean: DataFrame, cut_off: Column) -> DataFrame:
+def snapshot_diff(records: DataFrame, cut_off: Column) -> DataFrame:
     """Each repository's last record before the cut-off against its last one from then on."""
-    record, order = F.struct(*_COMPARED_FIGURES, "ids"), F.struct(*RECORD_ORDER)
-    is_before = F.col("audited_at") < cut_off
-    sides = clean.groupBy("repo").agg(
-        F.max_by(record, F.when(is_before, order)).alias("before"),
-        F.max_by(record, F.when(~is_before, order)).alias("after"),
+    compared = (*_COMPARED_FIGURES, "ids")
+    lasts = audits.last_records(records, compared, is_before=F.col("audited_at") < cut_off)
+    record, is_before = F.struct(*compared), F.col("is_before")
+    sides = lasts.groupBy("repo").agg(
+        F.max(F.when(is_before, record)).alias("before"), F.max(F.when(~is_before, record)).alias("after")
     )
     return sides.selectExpr(
         "repo",
@@ -101,16 +121,17 @@ def snapshot_diff(clean: DataFrame, cut_off: Column) -> DataFrame:
     )
 
 
-def monthly_trend(clean: DataFrame) -> DataFrame:
+def monthly_trend(records: DataFrame) -> DataFrame:
     """Exposure of all repositories in every UTC month, each repository counted by its last known state.
 
     States are added up by the span of months for which they hold before they are carried forward, so that step
     grows with the calendar and not with the number of repositories.
     """
-    month = utc_month("audited_at").alias("since")
-    records = clean.select("repo", *RECORD_ORDER, month, "dependencies", F.size("ids").alias("advisories"))
-    states = latest(records, ["repo", "since"], RECORD_ORDER).withColumn(
-        "until", F.add_months(F.lead("since").over(Window.partitionBy("repo").orderBy("since")), -1)
+    next_since = F.lead("since").over(Window.partitionBy("repo").orderBy("since"))
+    states = (
+        audits.last_records(records, ["dependencies", "ids"], since=utc_month("audited_at"))
+        .withColumn("advisories", F.size("ids"))
+        .withColumn("until", F.add_months(next_since, -1))
     )
     spans = states.groupBy("since", "until").agg(
         F.expr("count(*) as repos"),

@@ -26,7 +26,7 @@ from repocensus.workspace import materialize
 def _reached(direct: DataFrame, edges: DataFrame) -> DataFrame:
     """Each row of ``direct`` once per ``node`` that its release installs, itself included, with the ``depth``."""
     starts = direct.withColumn("origin", release_node())
-    closure = graph.distances(starts.select("origin").distinct().withColumn("node", F.col("origin")), edges)
+    closure = graph.distances(starts.selectExpr("origin", "origin as node"), edges)
     return join_hot_keys(starts, closure, ["origin"])
 
 

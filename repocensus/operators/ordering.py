@@ -6,7 +6,7 @@ or cut it into slices that are numbered separately and then stitched together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -53,12 +53,14 @@ def descending(count: ColumnOrName) -> Column:
     return F.bitwise_not(count)
 
 
-def slice_in_order(rows: DataFrame, *order: str) -> DataFrame:
+def slice_in_order(rows: DataFrame, *order: str, then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Cut the sorted rows into consecutive slices of about equal size, numbered in the column ``SLICE``.
 
-    The cuts come from a sample, so the result is materialized for all its readers to see the same ones.
+    The cuts come from a sample, so the result is materialized for all its readers to see the same ones. Sampling
+    computes ``rows`` a second time; costly work on each row therefore belongs in ``then``, which runs afterwards.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    sliced = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return materialize(then(sliced) if then else sliced)
 
 
 def in_sequence(

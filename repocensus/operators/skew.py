@@ -6,6 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 100
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are small enough for every executor to hold, unless the session forbids broadcasts."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    [size] = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
 
 def join_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution can always split. ``rows``' columns come first.

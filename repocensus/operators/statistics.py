@@ -23,6 +23,7 @@ CORRELATED_PAIRS = (
     ("dev_dependencies", "stars"),
     ("stars", "vulnerable_deps"),
 )
+SUMMED_FIGURES = ("avg_complexity", "lines_of_code", "size_kb", "dependencies")
 
 # Lower bound -> label.
 STAR_BANDS = {0: "0-99", 100: "100-999", 1_000: "1000-9999", 10_000: "10000+"}
@@ -45,8 +46,8 @@ def exposure_by_dependencies(current: DataFrame) -> DataFrame:
 
 def sums_by_repo(clean: DataFrame) -> DataFrame:
     """Each repository's plain sums of complexity, lines, size and dependencies over all its records."""
-    figures = ("avg_complexity", "lines_of_code", "size_kb", "dependencies")
-    return clean.groupBy("repo").agg(F.count("*").alias("records"), *(F.sum(n).alias(f"sum_{n}") for n in figures))
+    sums = (F.sum(name).alias(f"sum_{name}") for name in SUMMED_FIGURES)
+    return clean.groupBy("repo").agg(F.count("*").alias("records"), *sums)
 
 
 def with_age(records: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "audit_records")
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.clean_records(_records(spark, data_dir))
+def _clean_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.clean_records(_records(spark, data_dir), ["ids"])
 
 
 def audit_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,9 +45,10 @@ def audit_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None
         output_folder(spark, out_dir),
         clean_records=audits.clean_records(records),
         quarantine=audits.once_each(audits.rejected(records)),
-        value_quality=audits.value_quality(audits.once_each(records)),
+        value_quality=audits.value_quality(records),
     )
-    return clean.union(audits.typed(rejected)).withColumn("accepted", F.isnotnull("repo"))
+    everything = clean.union(audits.typed(audits.narrowed(rejected, *audits.CLEAN_COLUMNS)))
+    return everything.withColumn("accepted", F.isnotnull("repo"))
 
 
 def classify_advisory_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +93,10 @@ def merge_into_history(arrivals: DataFrame, out_dir: str) -> None:
     """
     spark = arrivals.sparkSession
     states = _stored_states(spark, out_dir)
-    added = states.replace(audits.clean_records(arrivals).select("repo", *audits.RECORD_ORDER, *history.STATE_COLUMNS))
-    concerned = join_hot_keys(states.read(), added.select("repo").distinct(), ["repo"], "left_semi")
+    is_first = not states.exists()
+    added = states.replace(audits.clean_records(arrivals, history.STATE_COLUMNS))
+    repos = added.select("repo").distinct()
+    concerned = added if is_first else join_hot_keys(states.read(), repos, ["repo"], "left_semi")
     stored_history(spark, out_dir).replace(history.validity_periods(concerned))
 
 
@@ -114,27 +117,27 @@ def audit_history_merge(
 
 def snapshot_diff(spark: SparkSession, data_dir: str, cut_off: str = "2024-01-01") -> DataFrame:
     """Each repository's metrics and advisories before and after a cut-off time."""
-    return history.snapshot_diff(_clean(spark, data_dir), instant(cut_off))
+    return history.snapshot_diff(_records(spark, data_dir), instant(cut_off))
 
 
 def exposure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each repository stayed exposed to each advisory."""
-    return history.exposure_episodes(_clean(spark, data_dir))
+    return history.exposure_episodes(_records(spark, data_dir))
 
 
 def exposure_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure of all repositories month by month, carrying each one's last known state forward."""
-    return history.monthly_trend(_clean(spark, data_dir))
+    return history.monthly_trend(_records(spark, data_dir))
 
 
 def dependency_reduction_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to advisories, size and complexity when repositories drop, keep or add dependencies."""
-    return history.reduction_effect(_clean(spark, data_dir))
+    return history.reduction_effect(_records(spark, data_dir))
 
 
 def approx_advisory_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many repositories have ever reported each advisory."""
-    return audits.advisory_reach(_clean(spark, data_dir))
+    return audits.advisory_reach(_clean_ids(spark, data_dir))
 
 
 def approx_exposed_repos_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,4 +146,4 @@ def approx_exposed_repos_rollup(spark: SparkSession, data_dir: str, out_dir: str
     Writes ``monthly_sketches``, from which alone the longer periods are answered.
     """
     path = f"{output_folder(spark, out_dir)}/monthly_sketches"
-    return audits.period_estimates(write_table(audits.monthly_sketches(_clean(spark, data_dir)), path))
+    return audits.period_estimates(write_table(audits.monthly_sketches(_clean_ids(spark, data_dir)), path))

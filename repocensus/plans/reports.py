@@ -188,13 +188,14 @@ def report_on_datasets(
 
 def clean_id_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied ids of the study records that list them as an array."""
-    records = audits.once_each(_records(spark, data_dir).where("cves_array is not null"))
+    records = audits.once_each(_records(spark, data_dir).select("record_id", "cves_array").dropna())
     return records.select("record_id", advisory_ids.clean_id_array(F.col("cves_array")).alias("ids"))
 
 
 def parse_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study record's advisory ids, whether they came as an array, as a list in text or comma-separated."""
-    return audits.once_each(_records(spark, data_dir)).select("record_id", audits.listed_ids().alias("ids"))
+    records = audits.once_each(_records(spark, data_dir).select("record_id", *audits.ID_COLUMNS))
+    return records.select("record_id", audits.listed_ids().alias("ids"))
 
 
 def cves_exploded(spark: SparkSession, data_dir: str) -> DataFrame:

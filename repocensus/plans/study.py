@@ -53,8 +53,12 @@ DATASET_SCHEMA = """
     cves array<string>, path_usado string, size_kb bigint, lines_of_code bigint, avg_complexity double"""
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.latest_records(read_table(spark, data_dir, "audit_records"))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "audit_records")
+
+
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return audits.latest_records(_records(spark, data_dir), columns)
 
 
 def _one_row(spark: SparkSession, figures: dict) -> DataFrame:
@@ -126,23 +130,23 @@ def study_report(
 
 def dependency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How exposure to known advisories varies with a repository's number of dependencies."""
-    return statistics.exposure_by_dependencies(_current(spark, data_dir))
+    return statistics.exposure_by_dependencies(_current(spark, data_dir, "dependencies", "ids"))
 
 
 def size_complexity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's sums of complexity, lines, size and dependencies over all its audits."""
-    return statistics.sums_by_repo(audits.clean_records(read_table(spark, data_dir, "audit_records")))
+    return statistics.sums_by_repo(audits.clean_records(_records(spark, data_dir), statistics.SUMMED_FIGURES))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How popularity, dependencies, vulnerabilities and code metrics move together across repositories."""
-    return statistics.correlations(_current(spark, data_dir))
+    return statistics.correlations(_current(spark, data_dir, *audits.CLEAN_COLUMNS))
 
 
 def popularity_maturity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more popular or older repositories are less exposed, with subtotals."""
     repos = read_table(spark, data_dir, "repo_catalog")
-    return statistics.exposure_by_popularity_and_age(_current(spark, data_dir), repos)
+    return statistics.exposure_by_popularity_and_age(_current(spark, data_dir, "dependencies", "ids"), repos)
 
 
 def exposure_trend_exceptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,8 +154,8 @@ def exposure_trend_exceptions(spark: SparkSession, data_dir: str, out_dir: str |
 
     Writes the fitted line as ``trend.json``.
     """
-    known = _current(spark, data_dir).select("repo", "dependencies", "advisories").where("dependencies is not null")
-    points = materialize(known)
+    current = _current(spark, data_dir, "dependencies", "ids")
+    points = materialize(current.select("repo", "dependencies", "advisories").where("dependencies is not null"))
     trend = models.fit_trend(points)
     write_json(_one_row(spark, asdict(trend)), f"{output_folder(spark, out_dir)}/trend.json")
     return models.against_trend(points, trend)
@@ -159,7 +163,7 @@ def exposure_trend_exceptions(spark: SparkSession, data_dir: str, out_dir: str |
 
 def complexity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether repositories with more dependencies have more complex code once their size is accounted for."""
-    fit = models.fit_complexity(_current(spark, data_dir))
+    fit = models.fit_complexity(_current(spark, data_dir, *models.REGRESSORS, "avg_complexity"))
     figures = _one_row(spark, {**fit.coefficients, "n": fit.repos, "r_squared": fit.r_squared})
     terms = ", ".join(f"'{term}', double({term})" for term in fit.coefficients)
     return figures.selectExpr(
@@ -177,7 +181,7 @@ def exposure_classifier(
     Writes ``model``, ``scores`` from the saved model, and their ``quality.json``.
     """
     out = output_folder(spark, out_dir)
-    clean = audits.clean_records(read_table(spark, data_dir, "audit_records"))
+    clean = audits.clean_records(_records(spark, data_dir))
     aged = statistics.with_age(clean, read_table(spark, data_dir, "repo_catalog"))
     examples, is_earlier = materialize(models.exposure_examples(aged)), F.col("audited_at") < instant(cut_off)
 
@@ -195,6 +199,7 @@ def repo_profile_clusters(
 
     Writes each cluster's size and centre as ``clusters.json``.
     """
-    assigned = models.assign_clusters(models.profile_points(_current(spark, data_dir)), clusters)
+    points = models.profile_points(_current(spark, data_dir, *models.PROFILE_INPUTS))
+    assigned = models.assign_clusters(points, clusters)
     centres = write_json(models.cluster_centres(assigned), f"{output_folder(spark, out_dir)}/clusters.json")
     return models.centre_distances(assigned, centres)

@@ -115,7 +115,7 @@ def read_bundled_table(spark: SparkSession, out_dir: str, folder: str, table_nam
     cells = spark.read.parquet(literal(f"{out_dir}/tables"))
     cells = cells.where((F.col("folder") == folder) & (F.col("table_name") == table_name))
     best_kind = F.expr("if(count(number) = count(value), 'number', 'value')")
-    header = cells.groupBy("column_no", "column_name").agg(best_kind)
+    header = cells.where("column_no is not null").groupBy("column_no", "column_name").agg(best_kind)
     columns = [
         F.expr(f"max({kind}) filter (where column_no = {number})").alias(name)
         for number, name, kind in sorted(header.collect())

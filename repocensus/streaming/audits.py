@@ -45,7 +45,7 @@ def stream_daily_exposure(
     schema = "day date, audits bigint, exposed_audits bigint, advisories bigint, max_vulnerable_deps bigint"
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/daily_exposure", schema, ("day",))
     days = (
-        audits.clean_records(_arrivals(spark, data_dir, pace))
+        audits.clean_records(_arrivals(spark, data_dir, pace), ["ids", "vulnerable_deps"])
         .select(utc_day("audited_at").alias("day"), F.size("ids").alias("advisories"), "vulnerable_deps")
         .groupBy("day")
         .agg(
@@ -66,7 +66,7 @@ def stream_first_sightings(
     schema = "repo string, advisory_id string, first_seen_at timestamp, last_seen_at timestamp, audits bigint"
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/sightings", schema, ("repo", "advisory_id"))
     sightings = (
-        audits.mentions(audits.clean_records(_arrivals(spark, data_dir, pace)))
+        audits.mentions(audits.clean_records(_arrivals(spark, data_dir, pace), ["ids"]))
         .groupBy("repo", "advisory_id")
         .agg(
             F.expr("min(audited_at) as first_seen_at"),
