@@ -112,6 +112,7 @@ def mask(text: str, jsx: bool = True, keep_strings: bool = False) -> str:
 _BREAK = "`"
 _BREAK_BETWEEN_STATEMENTS = re.compile(
     r"""\n (?: (?<=[\w$)\]}"!]\n) | (?<=\+\+\n|--\n) )
+           (?<!(?<![\w$.])function\n) (?<!\sextends\n) (?<!\simplements\n)
            (?=[\w$#@"!~]|\+\+|--) (?!(?:in|instanceof|as|satisfies|extends|implements)(?![\w$])|!=)""",
     re.X,
 )
@@ -201,7 +202,7 @@ def _after_type_syntax(tokens: list[str], at: int) -> int:
 
 @dataclass(slots=True)
 class _Scope:
-    """An open bracket, or the body of an arrow function."""
+    """An open bracket, or the body of an arrow function that has no braces."""
 
     kind: str
     # The complexity so far of the function that the scope lies in, shared by all its scopes.
@@ -261,21 +262,25 @@ class _FunctionFinder:
             no_operand = inner.annotated or tokens[at - 1] == "(" and tokens[at - 2] in ("?", "async")
             if declared or no_operand or not scope.open_conditionals:
                 body = _after_type(tokens, body + 1)
-        if tokens[body] == "=>":
-            kind = "arrow"
-        elif tokens[body] == "{" and (declared or scope.kind in ("object", "class") and not scope.heading):
-            kind, scope.heading = "block", ""
+        if tokens[body] == "{" and (declared or scope.kind in ("object", "class") and not scope.heading):
+            scope.heading = ""
+        elif tokens[body] == "=>":
+            body += 1
         else:
             return None
         tally = [1 + scope.tally[0] - inner.tally_before]
         scope.tally[0] = inner.tally_before
         self.tallies.insert(inner.functions_before, tally)
-        self.scope = _Scope(kind, tally, scope)
-        return body + 1
+        return self.enter_body(scope, tally, body)
 
-    def arrow_of_one_name(self, scope: _Scope, at: int) -> None:
+    def arrow_of_one_name(self, scope: _Scope, at: int) -> int:
         self.tallies.append([1])
-        self.scope = _Scope("arrow", self.tallies[-1], scope)
+        return self.enter_body(scope, self.tallies[-1], at + 1)
+
+    def enter_body(self, scope: _Scope, tally: list[int], at: int) -> int:
+        is_block = self.tokens[at] == "{"
+        self.scope = _Scope("block" if is_block else "arrow", tally, scope)
+        return at + is_block
 
     def logical_operator(self, scope: _Scope, at: int) -> None:
         scope.tally[0] += 1

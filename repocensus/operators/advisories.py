@@ -127,3 +127,20 @@ def alias_groups(advisories: DataFrame) -> DataFrame:
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_hot_keys(grouped, sizes, ["group_id"]).select("advisory_id", "group_id", "group_size", "has_entry")
+
+
+def distinct_flaws(records: DataFrame, groups: DataFrame) -> DataFrame:
+    """How many flaws the ``ids`` of each repository's one record name, given the ``alias_groups``.
+
+    An id that the advisories don't know is taken for a flaw of its own.
+    """
+    reported = records.selectExpr("repo", "explode_outer(ids) as advisory_id")
+    return (
+        join_hot_keys(reported, groups, ["advisory_id"], "left")
+        .groupBy("repo")
+        .agg(
+            F.expr("count(advisory_id) as reported_ids"),
+            F.expr("count(distinct coalesce(group_id, advisory_id)) as flaws"),
+            F.expr("count(advisory_id) - count(group_id) as unknown_ids"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.functions.text import equals_ignoring_case
+from repocensus.functions.times import days_between
 from repocensus.operators.ordering import check_limit, latest, top_per_group
 
 DEFAULT_LANGUAGE = "javascript"
@@ -67,6 +68,21 @@ def latest_items(items: DataFrame) -> DataFrame:
     return latest(items, ["name"], ITEM_ORDER)
 
 
+def star_growth(items: DataFrame) -> DataFrame:
+    """The stars that each repository gained between the first and the last time that the search listed it."""
+    sighting = F.struct(*ITEM_ORDER, "stars")
+    spans = items.groupBy("name").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    gained = F.try_subtract("last.stars", "first.stars")
+    return spans.select(
+        "name",
+        F.col("first.fetched_at").alias("first_seen_at"),
+        F.col("last.fetched_at").alias("last_seen_at"),
+        "last.stars",
+        gained.alias("stars_gained"),
+        F.try_divide(gained, days_between("first.fetched_at", "last.fetched_at")).alias("stars_per_day"),
+    )
+
+
 def items_as_catalog(items: DataFrame) -> DataFrame:
     """Search items under the catalog's column names."""
     return items.selectExpr(

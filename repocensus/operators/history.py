@@ -13,6 +13,7 @@ from repocensus.functions.times import days_between, utc_month
 from repocensus.operators import audits
 from repocensus.operators.audits import RECORD_ORDER
 from repocensus.operators.ordering import SLICE, in_sequence, slice_in_order
+from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize_observed
 
 STATE_COLUMNS = ("dependencies", "vulnerable_deps", "ids")
@@ -39,6 +40,7 @@ def _join_adjacent(pieces: DataFrame, within: str) -> DataFrame:
             F.expr("bool_or(at_cut) as at_cut"),
             F.expr("min_by(first_record_id, position) as first_record_id"),
             F.expr("min(opened_at) as opened_at"),
+            F.expr("max(last_seen_at) as last_seen_at"),
             F.expr("sum(audits) as audits"),
             F.expr("max_by(closed_at, position) as closed_at"),
         )
@@ -56,7 +58,7 @@ def _runs(sliced: DataFrame, labels: Column) -> DataFrame:
     at_cut = (position == F.min(position).over(in_slice)) | (position == F.max(position).over(in_slice))
     single_records = (
         in_sequence(sliced, ["repo"], RECORD_ORDER, following=F.col("audited_at"))
-        .withColumns({"at_cut": at_cut, "audits": F.lit(1)})
+        .withColumns({"at_cut": at_cut, "audits": F.lit(1), "last_seen_at": F.col("audited_at")})
         .withColumn("label", F.explode(labels))
         .withColumnsRenamed({"record_id": "first_record_id", "audited_at": "opened_at", "following": "closed_at"})
     )
@@ -71,10 +73,30 @@ def validity_periods(clean: DataFrame) -> DataFrame:
     )
 
 
+def _episodes(records: DataFrame) -> DataFrame:
+    return _runs(_sliced_clean(records, "ids"), F.col("ids")).withColumnRenamed("label", "advisory_id")
+
+
 def exposure_episodes(records: DataFrame) -> DataFrame:
     """The spans during which a repository reported an advisory in every audit."""
-    episodes = _runs(_sliced_clean(records, "ids"), F.col("ids")).withColumnRenamed("label", "advisory_id")
-    return episodes.withColumn("days_open", days_between("opened_at", "closed_at"))
+    return _episodes(records).drop("last_seen_at").withColumn("days_open", days_between("opened_at", "closed_at"))
+
+
+def remediation_curve(records: DataFrame, severities: DataFrame) -> DataFrame:
+    """The share of exposure episodes that is ``still_open`` at the end of each week of their life, by severity.
+
+    This is the estimate of Kaplan and Meier (1958): an episode that is open at the last audit counts as at risk
+    until then, where a mean of the closed ones would forget it. The windows hold one row per week.
+    """
+    rated = join_hot_keys(_episodes(records), severities, ["advisory_id"], "left").fillna({"severity": "unknown"})
+    week = F.floor(days_between("opened_at", F.coalesce("closed_at", "last_seen_at")) / 7) + 1
+    weekly = rated.groupBy("severity", week.alias("week")).agg(
+        F.count("*").alias("ending"), F.count("closed_at").alias("closed")
+    )
+    weeks = Window.partitionBy("severity")
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(weeks.orderBy("week"))
+    weekly = weekly.withColumn("at_risk", F.sum("ending").over(weeks.orderBy(F.desc("week"))))
+    return weekly.select("severity", "week", "at_risk", "closed", still_open.alias("still_open"))
 
 
 def reduction_effect(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repocensus.functions import advisory_ids, json_text
 from repocensus.functions.expressions import bind
 from repocensus.functions.numbers import to_count, to_number, vuln_ratio
-from repocensus.operators.ordering import check_limit, latest
+from repocensus.operators.ordering import check_limit, in_sequence, latest, slice_in_order
 from repocensus.operators.vulnerability_report import (
     COLUMN_ALIASES,
     KEPT_COLUMNS,
@@ -25,6 +25,9 @@ from repocensus.operators.vulnerability_report import (
 )
 from repocensus.sources import result_files
 
+SUMMARY_TABLE = "summary"
+SUMMARY_FIGURES = ("size_kb", "lines_of_code", "avg_complexity", "dependencies")
+
 _TABLE = ("folder", "table_name")
 
 
@@ -32,9 +35,9 @@ def loaded(files: DataFrame) -> DataFrame:
     return files.where("status = 'loaded'")
 
 
-def vulnerability_files(files: DataFrame) -> DataFrame:
-    """The raw files that could become vulnerability tables, so that no others need to be parsed."""
-    return files.where(F.col("file_name").rlike(f"(?i){VULNERABILITY_MARK}"))
+def files_named(files: DataFrame, word: str) -> DataFrame:
+    """The raw files whose name holds the word in any case, so that no others need to be parsed."""
+    return files.where(F.col("file_name").rlike(f"(?i){word}"))
 
 
 def errors(files: DataFrame) -> DataFrame:
@@ -185,6 +188,25 @@ def advisory_pairs(roles: DataFrame) -> DataFrame:
     return _last_with(roles, "list_column").select("folder", F.inline(_pairs()))
 
 
+def summary_drift(tables: DataFrame) -> DataFrame:
+    """The change in each repository's figures from each run's summary to the next one that lists it.
+
+    Runs are ordered by the ``modified_at`` of their summaries. Where one lists a repository twice, the last counts.
+    """
+
+    def reported(row_no: Column, repo: Column, *cells: Column) -> Column:
+        figures = (to_number(json_text.as_text(cell)).alias(name) for name, cell in zip(SUMMARY_FIGURES, cells))
+        return F.struct(row_no, json_text.as_text(repo).alias("repo"), *figures)
+
+    run_order = ("modified_at", "folder")
+    records = F.inline(_over_records(reported, *map(F.lit, ("repo", *SUMMARY_FIGURES))))
+    listed = tables.where(F.col("table_name") == SUMMARY_TABLE).select(*run_order, records).where("repo is not null")
+    runs = slice_in_order(latest(listed, ["repo", "folder"], ["row_no"]), "repo", *run_order)
+    pairs = in_sequence(runs, ["repo"], run_order, following=F.struct("folder", *SUMMARY_FIGURES))
+    deltas = (f"following.{name} - {name} as {name}_delta" for name in SUMMARY_FIGURES)
+    return pairs.where("following is not null").selectExpr("repo", "folder", "following.folder as next_folder", *deltas)
+
+
 def _as_table(name: str, rows: str, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
     """An array of structs in the shape of a parsed file."""
 

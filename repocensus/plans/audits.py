@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus.functions.times import instant
-from repocensus.operators import audits, history
+from repocensus.operators import advisories, audits, history
 from repocensus.operators.skew import join_hot_keys
 from repocensus.sources.keyed_table import KeyedTable
 from repocensus.sources.sinks import write_table, write_tables
@@ -14,6 +14,7 @@ from repocensus.sources.tables import read_table
 from repocensus.workspace import output_folder
 
 __all__ = [
+    "alias_adjusted_exposure",
     "approx_advisory_reach",
     "approx_exposed_repos_rollup",
     "audit_history_merge",
@@ -23,6 +24,7 @@ __all__ = [
     "exposure_episodes",
     "exposure_trend_monthly",
     "latest_audits",
+    "remediation_curve",
     "snapshot_diff",
 ]
 
@@ -56,6 +58,12 @@ def classify_advisory_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.id_dimension(_records(spark, data_dir))
 
 
+def alias_adjusted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flaws in each repository's newest audit, with a CVE and a GHSA id of the same flaw counted once."""
+    groups = advisories.alias_groups(read_table(spark, data_dir, "advisories"))
+    return advisories.distinct_flaws(audits.last_records(_records(spark, data_dir), ["ids"]), groups)
+
+
 def stored_latest_audits(spark: SparkSession, out_dir: str) -> KeyedTable:
     schema = """repo string, record_id bigint, audited_at timestamp, stars bigint, forks bigint, dependencies bigint,
                 dev_dependencies bigint, vulnerable_deps bigint, advisories bigint, size_kb bigint,
@@ -125,6 +133,12 @@ def exposure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.exposure_episodes(_records(spark, data_dir))
 
 
+def remediation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly repositories get rid of advisories of each severity, week by week."""
+    severities = advisories.severities(read_table(spark, data_dir, "advisories"))
+    return history.remediation_curve(_records(spark, data_dir), severities)
+
+
 def exposure_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure of all repositories month by month, carrying each one's last known state forward."""
     return history.monthly_trend(_records(spark, data_dir))

@@ -19,10 +19,15 @@ __all__ = [
     "filter_language",
     "project_repo_descriptor",
     "scan_repo_catalog",
+    "star_growth",
     "top_repos_by_stars",
 ]
 
 
+def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_responses.parse_responses(read_table(spark, data_dir, "search_pages", spread=True))
+
+
 def filter_language(spark: SparkSession, data_dir: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """The catalog rows of one language."""
     return catalog.in_language(read_table(spark, data_dir, "repo_catalog"), language)
@@ -50,7 +55,7 @@ def scan_repo_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``search_items``, and ``quarantine`` with the unusable responses and rejected items.
     """
-    parsed = materialize(search_responses.parse_responses(read_table(spark, data_dir, "search_pages", spread=True)))
+    parsed = materialize(_parsed_responses(spark, data_dir))
     items, _ = write_tables(
         output_folder(spark, out_dir),
         search_items=search_responses.accepted_items(parsed).distinct(),
@@ -59,6 +64,11 @@ def scan_repo_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     return items
 
 
+def star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each repository in the saved search responses gains or loses stars."""
+    return catalog.star_growth(search_responses.accepted_items(_parsed_responses(spark, data_dir)))
+
+
 def stored_catalog(spark: SparkSession, out_dir: str) -> KeyedTable:
     schema = """full_name string, html_url string, language string, stargazers_count bigint, forks_count bigint,
                 size bigint, updated_at string, default_branch string, fetched_at timestamp"""
@@ -71,8 +81,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Keeps ``catalog``, and returns it with each row's ``action`` relative to the input catalog.
     """
     original = read_table(spark, data_dir, "repo_catalog")
-    parsed = search_responses.parse_responses(read_table(spark, data_dir, "search_pages", spread=True))
-    found = catalog.items_as_catalog(catalog.latest_items(search_responses.accepted_items(parsed)))
+    items = search_responses.accepted_items(_parsed_responses(spark, data_dir))
+    found = catalog.items_as_catalog(catalog.latest_items(items))
 
     stored = stored_catalog(spark, output_folder(spark, out_dir))
     if not stored.exists():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repocensus.functions import advisory_ids, json_text, numbers
 from repocensus.operators import audits, cleaning, results_folders, vulnerability_report
-from repocensus.operators.vulnerability_report import COLUMN_ALIASES, DEFAULT_TOP_N
+from repocensus.operators.vulnerability_report import COLUMN_ALIASES, DEFAULT_TOP_N, VULNERABILITY_MARK
 from repocensus.plans.catalog import project_repo_descriptor
 from repocensus.sources import bundles, datasets, raw_files, result_files, sinks
 from repocensus.sources.tables import read_table
@@ -38,6 +38,7 @@ __all__ = [
     "sink_report_bundle",
     "sort_by_vulnerable",
     "stringify_for_export",
+    "summary_drift",
     "to_count",
     "top_vulnerable",
     "vuln_by_repo",
@@ -54,7 +55,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vulnerability_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = results_folders.vulnerability_files(_result_files(spark, data_dir))
+    files = results_folders.files_named(_result_files(spark, data_dir), VULNERABILITY_MARK)
     return results_folders.with_roles(results_folders.loaded(result_files.load_tables(files)))
 
 
@@ -133,6 +134,13 @@ def report_cves_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_folders.advisory_pairs(_vulnerability_tables(spark, data_dir))
 
 
+def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each repository's reported figures moved from run to run, which also shows a change in how they are taken."""
+    files = results_folders.files_named(_result_files(spark, data_dir), results_folders.SUMMARY_TABLE)
+    times = read_table(spark, data_dir, "result_files").select("file_id", "modified_at")
+    return results_folders.summary_drift(results_folders.loaded(result_files.load_tables(files)).join(times, "file_id"))
+
+
 def _report_on_files(files: DataFrame, out_dir: str, top_n: int, file_format: str) -> DataFrame:
     parsed = materialize(result_files.load_tables(files))
     tables = results_folders.loaded(parsed)

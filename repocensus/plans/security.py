@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repocensus.operators import advisories, ecosystem, installs, manifests, registry
+from repocensus.operators import advisories, ecosystem, installs, libraries, manifests, registry
 from repocensus.plans.dependencies import parsed_manifests, resolve_version_ranges
 from repocensus.sources.keyed_table import KeyedTable
 from repocensus.sources.sinks import write_table, write_tables
@@ -22,6 +22,7 @@ __all__ = [
     "match_advisories",
     "native_migration_savings",
     "package_criticality",
+    "removable_dependencies",
     "transitive_dependencies",
     "upgrade_recommendations",
     "vulnerability_rollup",
@@ -111,6 +112,16 @@ def vulnerable_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return installs.root_causes(*_audit_inputs(spark, data_dir))
 
 
+def removable_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runtime dependencies that bring in advisories although no source file imports them: the cheapest fixes.
+
+    Development dependencies are left out, since tools are run rather than imported.
+    """
+    runtime = manifests.declared_dependencies(parsed_manifests(spark, data_dir)).where("kind = 'runtime'")
+    unused = libraries.usage(read_table(spark, data_dir, "repo_files", spread=True), runtime).where("status = 'unused'")
+    return vulnerable_root_causes(spark, data_dir).join(unused, ["repo", "package"], "left_semi")
+
+
 def native_migration_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases and advisories that each repository would shed by replacing libraries with built-ins."""
     replacements = read_table(spark, data_dir, "native_replacements")

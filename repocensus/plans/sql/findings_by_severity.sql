@@ -1,13 +1,7 @@
--- uses: all_findings
-WITH levels AS (
-    SELECT advisory_id, max(list_position(['low', 'moderate', 'high', 'critical'], lower(severity))) AS level
-    FROM advisories
-    GROUP BY advisory_id
-),
-rated AS (
-    SELECT repo, advisory_id, coalesce(['low', 'moderate', 'high', 'critical'][level], 'unknown') AS s, kind AS k,
-           if(depth = 0, 'direct', 'transitive') AS r
-    FROM all_findings JOIN levels USING (advisory_id)
+-- uses: all_findings, advisory_severities
+WITH rated AS (
+    SELECT repo, advisory_id, severity AS s, kind AS k, if(depth = 0, 'direct', 'transitive') AS r
+    FROM all_findings JOIN advisory_severities USING (advisory_id)
 )
 SELECT coalesce(s, 'all') AS severity, coalesce(k, 'all') AS kind, coalesce(r, 'all') AS reach,
        count(*) AS findings, count(DISTINCT repo) AS repos, count(DISTINCT advisory_id) AS advisories

@@ -171,6 +171,9 @@ def _result_files():
             "two.json": "{} {}",
             "null.json": None,
         },
+        "run 1": {"summary.csv": "repo,lines_of_code,size_kb\na,1,5\nb,unknown,6\na,2,7\n,3,8\nc,4,9"},
+        "run 2": {"summary.json": '[{"repo": "a", "lines_of_code": "7"}, {"repo": "b", "size_kb": 1.5}, {}]'},
+        "run 3": {"summary.csv": "size_kb, repo \n1,c\n2,a", "old_summary.csv": "repo\nb"},
         "barren": {"chart.png": b"\x89PNG"},
     }
     files = [(folder, name, content) for folder, named in folders.items() for name, content in named.items()]

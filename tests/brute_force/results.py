@@ -10,6 +10,7 @@ from collections import defaultdict
 from contextlib import suppress
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import pairwise
 
 from repocensus.functions.csv_text import MISSING_VALUES
 from repocensus.sources.bundles import DERIVED_DESCRIPTIONS, SOURCE_DESCRIPTION
@@ -219,6 +220,21 @@ def report_cves_exploded(data_dir):
                 yield folder, row_no, position, _text(repo), _text(path), cve
 
 
+def summary_drift(data_dir):
+    times = {row["file_id"]: row["modified_at"] for row in read_rows(data_dir, "result_files")}
+    runs = defaultdict(dict)
+    for folder, tables in _folders(data_dir).items():
+        file_id, table = tables.get("summary", (None, Table([], [])))
+        columns = map(table.column, ("repo", "size_kb", "lines_of_code", "avg_complexity", "dependencies"))
+        for repo, *cells in zip(*columns):
+            runs[_text(repo)][times[file_id], folder] = list(map(_number, cells))
+    runs.pop(None, None)
+    for repo, figures in runs.items():
+        for one, following in pairwise(sorted(figures)):
+            pairs = zip(figures[one], figures[following])
+            yield repo, one[1], following[1], *(None if None in pair else float(pair[1] - pair[0]) for pair in pairs)
+
+
 def build_report(data_dir):
     index = {
         (folder, name): ("source", len(table.records), SOURCE_DESCRIPTION) for folder, name, table in _loaded(data_dir)

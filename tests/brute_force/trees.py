@@ -210,6 +210,13 @@ def library_usage(data_dir):
             yield repo, package, imported[package], status
 
 
+def removable_dependencies(data_dir):
+    unused = {row[:2] for row in library_usage(data_dir) if row[3] == "unused"}
+    runtime = {(row[0], row[3]) for row in tuples(run_sql(data_dir, "manifest_dependencies")) if row[2] == "runtime"}
+    removable = unused & runtime
+    return [row for row in tuples(run_sql(data_dir, "vulnerable_root_causes")) if row[:2] in removable]
+
+
 def _unzip(content):
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
@@ -387,6 +394,16 @@ def _latest_items(data_dir):
     return {item[3]: item for item in in_order}.values()
 
 
+def star_growth(data_dir):
+    sightings = defaultdict(list)
+    for response_id, position, fetched_at, name, _, stars, *_ in scan_repo_catalog(data_dir):
+        sightings[name].append((fetched_at, response_id, position, stars))
+    for name, seen in sightings.items():
+        (first_at, *_, first_stars), (last_at, *_, stars) = min(seen), max(seen)
+        days = (last_at - first_at).total_seconds() / 86_400
+        yield name, first_at, last_at, stars, stars - first_stars, (stars - first_stars) / days if days else None
+
+
 def _top_items(data_dir):
     rivals = (item for item in _latest_items(data_dir) if (item[8] or "").lower() == "javascript")
     return sorted(rivals, key=lambda item: (-item[5], item[3]))[:5]

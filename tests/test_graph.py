@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from repocensus.operators import graph
+from repocensus.operators import graph, skew
 from repocensus.workspace import materialize
 from tests.helpers import assert_same_rows
 
@@ -28,14 +28,18 @@ def pairs():
     return [*tangle, *tangle[:5], (3, 3), (50, 51), (51, 50), (51, 52), (52, 53), (53, 52), (53, 1)]
 
 
-def test_distances(spark, pairs):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0], ids=["few edges", "many edges"])
+def test_distances(spark, pairs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     origins = spark.range(60).selectExpr("int(id) as origin", "int(id) as node")
     expected = [(start, *reached) for start in range(60) for reached in depths_from(start, pairs).items()]
     assert max(depth for _, _, depth in expected) > 2 * graph.HOPS_PER_PASS
     assert_same_rows(graph.distances(origins, as_edges(spark, pairs)), expected)
 
 
-def test_cycle_groups(spark, pairs):
+@pytest.mark.parametrize("edges_per_task", [graph.MAX_EDGES_PER_TASK, 2], ids=["small parts", "large parts"])
+def test_cycle_groups(spark, pairs, monkeypatch, edges_per_task):
+    monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", edges_per_task)
     reach = {node: depths_from(node, pairs) for node in range(60)}
     groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
     expected = [(node, min(group)) for node, group in groups.items() if len(group) > 1 or (node, node) in pairs]

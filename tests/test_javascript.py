@@ -84,6 +84,9 @@ def test_code_lines(text, lines, line_end):
         ("f = () => a < b ? <B /> : c > d && e", [3]),
         ("function f() { if (a) { g(x => { while (b", [2, 2]),
         ("function f(a, b", []),
+        ("function\n/* name: */\nf\n(a) { a || b }", [2]),
+        ("class A extends\n B { m() {} }", [1]),
+        ("function f() { const g = () => {}\n [a ? b : c].forEach(g) }", [2, 1]),
     ],
 )
 def test_function_complexities(text, complexities, path):
@@ -109,6 +112,7 @@ def test_function_complexities(text, complexities, path):
         ("const f = (): (() => void) => g, h = (): (A | B) => a || b", [1, 2]),
         ("const f = a ? (b: B): C => b && c : (): void => {}", [2, 1]),
         ("const f: <T>(a: T) => T = a => a", [1]),
+        ("type T<S> = S extends\n A | ((a) => B)\n ? C : D", []),
         ("class A { constructor(private a: A, @Inject() b?: B) {} @On('x') m(): void {} }", [1, 1]),
         ("function f() { switch (a) { case g(b): return { m(): void {} } } }", [2, 1]),
         ("function f(a: typeof import('x').y, b: `k${K}`): asserts a is B { enum E { A } }", [1]),
