@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from repocensus.jobs import all_jobs, summary_of
 from repocensus.session import build_session
 from repocensus.sources.sinks import WRITERS
@@ -46,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
     try:
         result = job(build_session(), **arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
         WRITERS[save_as](result, f"{save}/{job.__name__}.{save_as}")

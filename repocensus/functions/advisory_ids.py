@@ -15,6 +15,7 @@ _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 # Most lists hold nothing but plainly quoted ids, and need no JSON parser.
 _TIDY_ID = r"[\w-]++"
 _TIDY_LIST = rf"""\[(?: *+(?:"{_TIDY_ID}"|'{_TIDY_ID}')(?:,|(?=\])))*+ *+\]"""
+_ONLY_STRINGS_AND_NULLS = rf"\[(?:{_STRING}|null|None|[\s,])*+\]"
 _COULD_BE_LITERAL = r"""(?s)\[\s*+(?:[-\d"'\[{]|true|false|null|None|(?=\])).*\]"""
 _LITERAL_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -61,7 +62,9 @@ def _list_literal(text: Column) -> Column:
     def first_if_whole(parsed: Column) -> Column:
         pair = parsed["pair"]
         whole = F.isnull(parsed["malformed"]) & (F.get(pair, 1) == F.array(seal))
-        return F.when(whole, _stripped_and_filled(F.zip_with(F.get(pair, 0), _spellings(text), spelled)))
+        as_written = F.zip_with(F.get(pair, 0), _spellings(text), spelled)
+        values = F.when(matches(text, _ONLY_STRINGS_AND_NULLS), F.get(pair, 0)).otherwise(as_written)
+        return F.when(whole, _stripped_and_filled(values))
 
     parsed = F.from_json(wrapped, "pair array<array<string>>, malformed string", _LITERAL_OPTIONS)
     return F.when(matches(text, _COULD_BE_LITERAL), bind(parsed, first_if_whole))

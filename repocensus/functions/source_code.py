@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,21 +33,22 @@ _NO_CALL = rf"function\b[\s*]*+[\w$]*+|(?:if|for|while|switch|catch|return)\b|{_
 _NEXT_CALLEE = rf'\G(?:[^\p{{L}}\d_$#."]++|{_STRING}|{_NO_CALL})*+({_CHAIN})'
 
 
+def _scan(content: str | None, extension: str, with_functions: bool) -> dict:
+    if content is None:
+        return {}
+    try:
+        code = javascript.mask(content, jsx=extension != "ts")
+        complexities = javascript.function_complexities(code, extension in ("ts", "tsx")) if with_functions else None
+    except Exception as error:
+        # Whatever one strange file provokes must not cost the results of all the others.
+        return {"problem": f"{type(error).__name__}: {error}"}
+    return {"code_lines": len(_CODE_LINE.findall(code)), "complexities": complexities}
+
+
 def scan_batch(paths: pa.Array, contents: pa.Array, with_functions: pa.Array) -> pa.Array:
-    """The executor's side of ``scan_source``."""
-    results = []
-    for path, content, wanted in zip(paths.to_pylist(), contents.to_pylist(), with_functions.to_pylist()):
-        if content is None:
-            results.append((None, None, None))
-            continue
-        try:
-            code = javascript.mask(content, jsx=not path.endswith(".ts"))
-            typescript = path.endswith((".ts", ".tsx"))
-            complexities = javascript.function_complexities(code, typescript) if wanted else None
-            results.append((len(_CODE_LINE.findall(code)), complexities, None))
-        except Exception as error:
-            results.append((None, None, f"{type(error).__name__}: {error}"))
-    return pa.array(results, _SCAN_TYPE)
+    """The executor's side of ``scan_source``. Copies of a file, such as checked-in libraries, are scanned once."""
+    extensions = (path.rpartition(".")[2] for path in paths.to_pylist())
+    return pa.array(list(map(cache(_scan), contents.to_pylist(), extensions, with_functions.to_pylist())), _SCAN_TYPE)
 
 
 def scan_source(path: Column, content: Column, with_functions: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repocensus.functions.text import equals_ignoring_case
 from repocensus.functions.times import days_between
 from repocensus.operators.ordering import check_limit, latest, top_per_group
+from repocensus.operators.skew import fits_broadcast
 
 DEFAULT_LANGUAGE = "javascript"
 DEFAULT_LIMIT = 5
@@ -15,9 +16,8 @@ ARCHIVE_HOST = "https://codeload.github.com"
 DEFAULT_BRANCH = "main"
 ITEM_ORDER = ("fetched_at", "response_id", "position")
 
-# Up to this many repository names are written into a scan's filter; up to the second, they are broadcast.
+# Up to this many repository names are written into a scan's filter.
 MAX_PUSHED_NAMES = 1_000
-MAX_BROADCAST_NAMES = 500_000
 
 
 def in_language(repos: DataFrame, language: str) -> DataFrame:
@@ -108,6 +108,6 @@ def prune_to_repos(rows: DataFrame, repos: DataFrame) -> DataFrame:
     first = [row.repo for row in names.take(MAX_PUSHED_NAMES + 1)]
     if len(first) <= MAX_PUSHED_NAMES:
         return rows.where(F.col("repo").isin(first))
-    if names.limit(MAX_BROADCAST_NAMES + 1).count() <= MAX_BROADCAST_NAMES:
+    if fits_broadcast(names):
         return rows.join(F.broadcast(names), "repo", "left_semi").select(rows.columns)
     return rows

@@ -16,7 +16,7 @@ from repocensus.functions import paths, source_code
 from repocensus.functions.expressions import or_zero
 from repocensus.operators import manifests
 from repocensus.operators.ordering import top_per_group
-from repocensus.operators.skew import join_hot_keys
+from repocensus.operators.skew import fits_broadcast, join_hot_keys
 from repocensus.workspace import materialize
 
 SUMMARY_METRICS = ("lines_of_code", "avg_complexity", "dependencies")
@@ -38,6 +38,10 @@ class FileRules:
         fits = F.col("size_bytes") <= self.max_complexity_bytes
         return paths.has_extension(F.col("path"), self.complexity_extensions) & fits
 
+    def suffixes(self) -> tuple[str, ...]:
+        """How the names end of all files whose content is needed."""
+        return *self.line_extensions, *self.complexity_extensions, paths.MANIFEST_NAME
+
 
 DEFAULT_RULES = FileRules()
 
@@ -141,6 +145,13 @@ def in_scope(files: DataFrame, scopes: DataFrame) -> DataFrame:
     return scoped.where(paths.is_within(F.col("path"), F.col("path_usado"))).drop("path_usado")
 
 
+def measure_in_scope(files: DataFrame, scopes: DataFrame) -> DataFrame:
+    """``measure_files`` within the scopes. Other files are dropped first, unless that would shuffle their content."""
+    if fits_broadcast(scopes):
+        return measure_files(in_scope(files, F.broadcast(scopes)))
+    return in_scope(measure_files(files), scopes)
+
+
 def scoped_totals(repos: DataFrame, measured_in_scope: DataFrame, scopes: DataFrame) -> DataFrame:
     """Add to each repository its scope and the metrics of the files within."""
     subjects = repos.join(clean_scopes(scopes), "repo", "left")

@@ -154,7 +154,7 @@ def repo_avg_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoped_repo_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository measured only within the folder chosen for the study, so that monorepos compare fairly."""
     scopes = read_table(spark, data_dir, "repo_scopes")
-    measured = code_metrics.in_scope(code_metrics.measure_files(_files(spark, data_dir)), scopes)
+    measured = code_metrics.measure_in_scope(_files(spark, data_dir), scopes)
     repos = read_table(spark, data_dir, "repo_catalog").selectExpr("full_name as repo")
     return code_metrics.scoped_totals(repos, measured, scopes)
 

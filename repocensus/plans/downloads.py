@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repocensus.functions.paths import MANIFEST_NAME
 from repocensus.operators import catalog, code_metrics, migration
 from repocensus.operators.catalog import DEFAULT_LANGUAGE, DEFAULT_LIMIT
-from repocensus.operators.code_metrics import SUMMARY_METRICS
+from repocensus.operators.code_metrics import DEFAULT_RULES, SUMMARY_METRICS
 from repocensus.operators.skew import join_hot_keys
 from repocensus.plans.code import publish_summary
 from repocensus.sources import archives, search_responses
@@ -35,10 +37,14 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repo_archives", spread=True)
 
 
-def measure_readable(downloads: DataFrame, readable: DataFrame) -> DataFrame:
-    """Add to each row of ``readable`` the summary metrics of its archive."""
-    measured = code_metrics.measure_files(archives.source_files(downloads, readable), ["archive_id"])
-    return code_metrics.with_totals(readable, measured, ["archive_id"])
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "repo_archives").select("repo", *ARCHIVE_ORDER)
+
+
+def measure_readable(downloads: DataFrame, readable: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:
+    """Add to each row of ``readable`` the metrics of its archive."""
+    files = archives.source_files(downloads, readable, DEFAULT_RULES.suffixes())
+    return code_metrics.with_totals(readable, code_metrics.measure_files(files, ["archive_id"]), ["archive_id"], metrics)
 
 
 def scan_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,9 +94,7 @@ def stored_archive_metrics(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def _measure_all(downloads: DataFrame) -> DataFrame:
     checked = materialize(archives.check(downloads).drop("fetched_at"))
-    readable = checked.where("problem is null")
-    measured = code_metrics.measure_files(archives.source_files(downloads, readable), ["archive_id"])
-    results = code_metrics.with_totals(readable, measured, ["archive_id"], ("files", *SUMMARY_METRICS))
+    results = measure_readable(downloads, checked.where("problem is null"), ("files", *SUMMARY_METRICS))
     results = results.unionByName(checked.where("problem is not null"), allowMissingColumns=True)
     return results.withColumn("status", F.expr("if(problem is null, 'ok', 'unreadable')"))
 
@@ -126,10 +130,6 @@ def measure_archives_resumable(spark: SparkSession, data_dir: str, out_dir: str
     return measure_archives(spark, data_dir, out, steps=1)
 
 
-def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "repo_archives").select("repo", *ARCHIVE_ORDER)
-
-
 def _new_archives(downloads: DataFrame, listing: DataFrame, stored: KeyedTable) -> tuple[DataFrame, int]:
     """Each listed repository's newest readable archive, unless the table already reflects it, and their number."""
     newer = stored.newer_than_stored(listing, ARCHIVE_ORDER)
@@ -188,23 +188,23 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str
     return summary.read().drop("fetched_at")
 
 
-def _before_and_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _before_and_after(spark: SparkSession, data_dir: str, suffixes: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """The repositories that have both a stored tree and a readable archive, and their files on both sides."""
     downloads = _archives(spark, data_dir)
     stored_repos = read_table(spark, data_dir, "repo_files").select("repo").distinct()
     chosen = materialize(archives.newest_readable(archives.check(downloads)).join(stored_repos, "repo", "left_semi"))
     before = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), chosen)
-    return chosen, migration.side_by_side(before, archives.source_files(downloads, chosen))
+    return chosen, migration.side_by_side(before, archives.source_files(downloads, chosen, suffixes))
 
 
 def dependency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies that each repository added, removed or re-versioned since its tree was stored."""
-    repos, files = _before_and_after(spark, data_dir)
+    repos, files = _before_and_after(spark, data_dir, (MANIFEST_NAME,))
     return migration.dependency_changes(repos, files, read_table(spark, data_dir, "native_replacements"))
 
 
 def native_migration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories measured before and after, marking those that dropped libraries with a native replacement."""
-    repos, files = _before_and_after(spark, data_dir)
+    repos, files = _before_and_after(spark, data_dir, DEFAULT_RULES.suffixes())
     lookups = (read_table(spark, data_dir, name) for name in ("native_replacements", "package_versions", "advisories"))
     return migration.migration_effect(repos, files, *lookups)

@@ -208,8 +208,8 @@ def parse_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cves_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advisory id of every study record on a row of its own."""
-    kept = ["record_id", "repo", "path_usado"]
-    return vulnerability_report.explode_ids(_records(spark, data_dir), audits.listed_ids(), kept)
+    records = read_table(spark, data_dir, "audit_records", spread=True)
+    return vulnerability_report.explode_ids(records, audits.listed_ids(), ["record_id", "repo", "path_usado"])
 
 
 def to_count(spark: SparkSession, data_dir: str) -> DataFrame:

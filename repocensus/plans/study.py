@@ -76,7 +76,7 @@ def study_dataset(
     out = output_folder(spark, out_dir)
     repos, scopes = repos_in_language(spark, data_dir, language), read_table(spark, data_dir, "repo_scopes")
     files = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), repos)
-    in_scope = code_metrics.in_scope(code_metrics.measure_files(files), scopes)
+    in_scope = code_metrics.measure_in_scope(files, scopes)
     measured = materialize(join_hot_keys(in_scope, repos, ["repo"], "left_semi"))
 
     declared = manifests.declared_dependencies(code_metrics.valid_manifests(measured))
@@ -146,7 +146,7 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_maturity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more popular or older repositories are less exposed, with subtotals."""
     repos = read_table(spark, data_dir, "repo_catalog")
-    return statistics.exposure_by_popularity_and_age(_current(spark, data_dir, "dependencies", "ids"), repos)
+    return statistics.exposure_by_popularity_and_age(_current(spark, data_dir, "stars", "dependencies", "ids"), repos)
 
 
 def exposure_trend_exceptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

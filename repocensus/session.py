@@ -10,6 +10,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs come back to more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes to a session, and looking there for them slows down every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_DEFAULTS = {
@@ -19,6 +23,8 @@ SQL_DEFAULTS = {
     # One monorepo or one library can hold a third of a join's rows; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from repocensus.operators.ordering import latest
 
 ARCHIVE_ORDER = ("fetched_at", "archive_id")
+ANY_SUFFIX = ("",)
 
-_MEMBERS_DDL = "archive_id bigint, repo string, path string, data binary, problem string"
+_MEMBERS_DDL = "archive_id bigint, repo string, path string, size_bytes bigint, data binary, problem string"
 _MEMBER_TYPE = pa.struct(
-    {"archive_id": pa.int64(), "repo": pa.string(), "path": pa.string(), "data": pa.binary(), "problem": pa.string()}
+    {
+        "archive_id": pa.int64(),
+        "repo": pa.string(),
+        "path": pa.string(),
+        "size_bytes": pa.int64(),
+        "data": pa.binary(),
+        "problem": pa.string(),
+    }
 )
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
@@ -42,54 +50,63 @@ def _problems(contents: pa.Array) -> pa.Array:
     return pa.array([_problem(content.as_py()) for content in contents], pa.string())
 
 
-def _files(content: bytes) -> Iterator[tuple[str, bytes]]:
-    """Path and bytes of each file below the archive's first top-level folder; of equal names the last."""
+def _files(content: bytes, suffixes: tuple[str, ...]) -> Iterator[tuple[str, int, bytes | None]]:
+    """Path, size and bytes of each file below the archive's first top-level folder; of equal names the last."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = {member.filename: member for member in archive.infolist()}
         root = next((name[: name.index("/") + 1] for name in members if "/" in name), "")
         for name, member in members.items():
             if name.startswith(root) and not name.endswith("/"):
-                yield name.removeprefix(root), archive.read(member)
+                data = archive.read(member) if name.endswith(suffixes) else None
+                yield name.removeprefix(root), member.file_size if data is None else len(data), data
 
 
-def _members(batches: Iterator[pa.RecordBatch], verify: bool) -> Iterator[tuple]:
+def _members(batches: Iterator[pa.RecordBatch], verify: bool, suffixes: tuple[str, ...]) -> Iterator[tuple]:
     for batch in batches:
         for row in zip(*batch.columns):
             archive_id, repo, content = (value.as_py() for value in row)
             if verify and (problem := _problem(content)):
-                yield archive_id, repo, "", None, problem
+                yield archive_id, repo, "", None, None, problem
             else:
-                yield from ((archive_id, repo, path, data, None) for path, data in _files(content))
+                yield from ((archive_id, repo, *file, None) for file in _files(content, suffixes))
 
 
 def _in_batches(members: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for member in members:
         rows.append(member)
-        size += len(member[3] or b"")
+        *_, data, _ = member
+        size += len(data or b"")
         if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, _MEMBER_TYPE))
             rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _MEMBER_TYPE))
 
 
-def unpack(archives: DataFrame, verify: bool = True) -> DataFrame:
+def unpack(archives: DataFrame, verify: bool = True, suffixes: tuple[str, ...] = ANY_SUFFIX) -> DataFrame:
     """One row per file, with ``status`` 'text' or 'binary', and one 'unreadable' row per broken archive.
 
     ``content`` is the file's text, or null if it isn't UTF-8. Files leave an archive one at a time, so memory
     holds the packed archive and one batch. ``verify`` may be turned off for archives known to be readable.
+    A file with none of the ``suffixes`` is listed as 'skipped', without being decompressed.
     """
     members = archives.select("archive_id", "repo", "content").mapInArrow(
-        lambda batches: _in_batches(_members(batches, verify)), _MEMBERS_DDL
+        lambda batches: _in_batches(_members(batches, verify, suffixes)), _MEMBERS_DDL
     )
     text = F.col("data").cast("string")
+    status = (
+        F.when(F.isnotnull("problem"), "unreadable")
+        .when(F.isnull("data"), "skipped")
+        .when(F.is_valid_utf8(text), "text")
+        .otherwise("binary")
+    )
     return members.select(
         "archive_id",
         "repo",
         "path",
-        F.octet_length("data").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         F.sha2("data", 256).alias("content_sha256"),
-        F.when(F.isnull("data"), "unreadable").when(F.is_valid_utf8(text), "text").otherwise("binary").alias("status"),
+        status.alias("status"),
         F.try_validate_utf8(text).alias("content"),
         "problem",
     )
@@ -106,11 +123,14 @@ def newest_readable(checked: DataFrame) -> DataFrame:
     return latest(checked.where("problem is null").drop("problem"), ["repo"], ARCHIVE_ORDER)
 
 
-def source_files(archives: DataFrame, readable: DataFrame) -> DataFrame:
-    """The files of the archives whose ids are in ``readable``, in the shape of the source table.
+def source_files(archives: DataFrame, readable: DataFrame, suffixes: tuple[str, ...] = ANY_SUFFIX) -> DataFrame:
+    """The files of the archives whose ids are in ``readable``, with content if they have one of the ``suffixes``.
 
-    Archive sizes differ by orders of magnitude, so the files are spread evenly before anyone analyses them.
+    Archive sizes differ by orders of magnitude, so the files are spread evenly before anyone analyses them. The
+    number of tasks is stated because Spark would choose it by bytes, of which few make much work here.
     """
+    spark = archives.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     chosen = archives.join(readable.select("archive_id"), "archive_id", "left_semi")
-    files = unpack(chosen, verify=False).select("archive_id", "repo", "path", "size_bytes", "content")
-    return files.repartition("archive_id", "repo", "path")
+    files = unpack(chosen, verify=False, suffixes=suffixes).drop("content_sha256", "status", "problem")
+    return files.repartition(tasks, "archive_id", "path")

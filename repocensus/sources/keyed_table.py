@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus import storage
-from repocensus.operators.skew import join_hot_keys
+from repocensus.operators.skew import MAX_BROADCAST_BYTES, fits_broadcast, join_hot_keys
 
 _MARKER = "_COMMITTED"
 
@@ -44,6 +44,10 @@ class KeyedTable:
         if changes:
             changed = self._scan(changes)
             last_writes = changed.groupBy(*self.key).agg(F.max("_write").alias("_write"))
+            # Spark would find out that the changed keys are few only after it had shuffled the whole table.
+            is_large = storage.size_in_bytes(self.spark, storage.literal(whole)) > MAX_BROADCAST_BYTES
+            if is_large and fits_broadcast(last_writes):
+                last_writes = F.broadcast(last_writes)
             if len(changes) > 1:
                 changed = join_hot_keys(changed, last_writes, [*self.key, "_write"], "left_semi")
             rows = join_hot_keys(rows, last_writes, self.key, "left_anti").unionByName(changed.where("not _deleted"))

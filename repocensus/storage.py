@@ -23,10 +23,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of everything below a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """Size of the files that match a pattern, and of everything below the folders that do."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    matches = file_system.globStatus(hadoop_path) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def literal(path: str) -> str:

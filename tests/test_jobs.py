@@ -2,6 +2,8 @@
 
 import csv
 import json
+import re
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -265,3 +267,8 @@ def test_the_command_line_reports_a_missing_folder(spark, tmp_path, capsys):
 def test_the_command_line_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in all_jobs())
+
+
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == sorted(all_jobs())

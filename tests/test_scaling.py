@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from repocensus import workspace
 from repocensus.jobs import all_jobs
-from repocensus.operators import catalog, ordering
+from repocensus.operators import catalog, code_metrics, ordering, skew
 from repocensus.operators.skew import join_hot_keys
+from repocensus.sources import keyed_table
 from repocensus.sources.tables import read_table
 from tests.helpers import AS_IF_LARGE, assert_same_rows, settings, tuples
 
@@ -60,17 +61,36 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
 
 @pytest.mark.parametrize(
     ("pushed", "broadcast", "in_plan"),
-    [(5, 5, r"PushedFilters: \[In\(repo"), (1, 5, "BroadcastHashJoin"), (1, 1, r"PushedFilters: \[\]")],
+    [(5, 500, r"PushedFilters: \[In\(repo"), (1, 500, "BroadcastHashJoin"), (1, 1, r"PushedFilters: \[\]")],
 )
 def test_repositories_are_pruned_as_their_number_allows(spark, awkward_dir, monkeypatch, pushed, broadcast, in_plan):
     monkeypatch.setattr(catalog, "MAX_PUSHED_NAMES", pushed)
-    monkeypatch.setattr(catalog, "MAX_BROADCAST_NAMES", broadcast)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast)
     files = read_table(spark, awkward_dir, "repo_files")
     pruned = catalog.prune_to_repos(files, spark.createDataFrame([("a/one",), ("b/two",)], "repo string"))
     assert re.search(in_plan, plan_of(pruned))
     assert_same_rows(pruned, files if broadcast < 2 else files.where("repo in ('a/one', 'b/two')"))
 
 
+def test_scopes_apply_before_the_analysis_only_if_they_fit_a_broadcast(spark, awkward_dir, monkeypatch):
+    files, scopes = (read_table(spark, awkward_dir, name) for name in ("repo_files", "repo_scopes"))
+    early = code_metrics.measure_in_scope(files, scopes)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    late = code_metrics.measure_in_scope(files, scopes)
+    assert ["Join" in plan_of(rows).split("ArrowEvalPython")[0] for rows in (early, late)] == [False, True]
+    assert_same_rows(early, late)
+
+
+def test_a_large_keyed_table_is_read_without_being_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_BYTES", 0)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "id bigint, version int", ("id",))
+    table.overwrite(spark.range(3).withColumn("version", F.lit(1)))
+    table.replace(spark.range(1).withColumn("version", F.lit(2)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "BroadcastHashJoin" in plan_of(table.read())
+        assert_same_rows(table.read(), [(0, 2), (1, 1), (2, 1)])
+
+
 @pytest.mark.parametrize(
     ("job", "python_stages"),
     [
