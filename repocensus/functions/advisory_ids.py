@@ -15,8 +15,9 @@ _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 # Most lists hold nothing but plainly quoted ids, and need no JSON parser.
 _TIDY_ID = r"[\w-]++"
 _TIDY_LIST = rf"""\[(?: *+(?:"{_TIDY_ID}"|'{_TIDY_ID}')(?:,|(?=\])))*+ *+\]"""
-_ONLY_STRINGS_AND_NULLS = rf"\[(?:{_STRING}|null|None|[\s,])*+\]"
 _COULD_BE_LITERAL = r"""(?s)\[\s*+(?:[-\d"'\[{]|true|false|null|None|(?=\])).*\]"""
+# From an element nested deeper than this, non-strings are spelled as the JSON parser writes them.
+_SPELLED_DEPTH = 12
 _LITERAL_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
@@ -35,17 +36,10 @@ def clean_id_array(ids: Column) -> Column:
 
 def _spellings(literal: Column) -> Column:
     """The top-level elements of a well-formed list literal, each exactly as it is written."""
-    tokens = F.regexp_extract_all(F.substr(literal, F.lit(2)), F.lit(rf"(?s){_STRING}|\w++|."), 0)
-
-    def read(state: Column, token: Column) -> Column:
-        depth, done, pending = state["depth"], state["done"], state["pending"]
-        nested = depth + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        closed = F.struct(depth.alias("depth"), F.array_append(done, pending).alias("done"), F.expr("'' pending"))
-        extended = F.struct(nested.alias("depth"), done.alias("done"), F.concat(pending, token).alias("pending"))
-        return F.when((depth == 0) & token.isin(",", "]"), closed).otherwise(extended)
-
-    start = F.expr("struct(0 depth, cast(array() as array<string>) done, '' pending)")
-    return F.aggregate(tokens, start, read)["done"]
+    nested = _STRING
+    for _ in range(_SPELLED_DEPTH):
+        nested = rf"""{_STRING}|[\[{{](?:[^\[\]{{}}"']++|{nested})*+[\]}}]"""
+    return F.regexp_extract_all(literal, F.lit(rf"\G[\[,]\s*+([\w.+-]++|{nested})\s*+"), 1)
 
 
 def _list_literal(text: Column) -> Column:
@@ -57,14 +51,12 @@ def _list_literal(text: Column) -> Column:
     wrapped = F.concat(F.lit('{"pair":['), as_json, F.lit(',["'), seal, F.lit('"]]}'))
 
     def spelled(value: Column, spelling: Column) -> Column:
-        return F.when(F.isnull(value) | spelling.rlike(r"""\A\s*["']"""), value).otherwise(spelling)
+        return F.when(F.isnotnull(value) & spelling.rlike(r"""\A[^"']"""), spelling).otherwise(value)
 
     def first_if_whole(parsed: Column) -> Column:
         pair = parsed["pair"]
         whole = F.isnull(parsed["malformed"]) & (F.get(pair, 1) == F.array(seal))
-        as_written = F.zip_with(F.get(pair, 0), _spellings(text), spelled)
-        values = F.when(matches(text, _ONLY_STRINGS_AND_NULLS), F.get(pair, 0)).otherwise(as_written)
-        return F.when(whole, _stripped_and_filled(values))
+        return F.when(whole, _stripped_and_filled(F.zip_with(F.get(pair, 0), _spellings(text), spelled)))
 
     parsed = F.from_json(wrapped, "pair array<array<string>>, malformed string", _LITERAL_OPTIONS)
     return F.when(matches(text, _COULD_BE_LITERAL), bind(parsed, first_if_whole))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, dropwhile, islice
 
 _BEFORE_OPERAND = frozenset("await case default delete in instanceof new of return throw typeof void yield".split())
@@ -28,32 +29,52 @@ _REGEX_LITERAL = re.compile(r"/(?:[^\\/\[\n]+|\\.?|\[(?:[^\\\]\n]+|\\.?)*+\]?)*+
 _TYPE_PARAMETERS = re.compile(r"<(?:const\s+)?([\w$]+)(?:\s*[,=]|\s+extends\s|(>\s*\())")
 _LAST_WORD_REVERSED = re.compile(r"[\w$]*(?:\.(?!\.)|#)?")
 _MARKUP_LINE = re.compile(r"\S[^\n]*")
-
-
-def _expects_operand(code: list[str]) -> bool:
-    """Whether a value may start after ``code``; only there do '/' and '<' open a regular expression and JSX."""
-    backwards = dropwhile(str.isspace, chain.from_iterable(map(reversed, reversed(code))))
-    last = next(backwards, ";")
-    depth = last == ")"
-    while depth and (char := next(backwards, None)):
-        depth += (char == ")") - (char == "(")
-    before = "".join(islice(backwards, 12))
-    if last == ")":
-        return _LAST_WORD_REVERSED.match(before.lstrip()).group()[::-1] in ("if", "for", "while", "with")
-    if last.isalnum() or last in "_$":
-        word = _LAST_WORD_REVERSED.match(last + before).group()[::-1]
-        return word in _BEFORE_OPERAND or word in ("do", "else")
-    if last == "!":
-        return before[:1].isspace() or _expects_operand([before[::-1]])
-    return last not in '"]' and last + before[:1] not in ("++", "--")
-
-
-def _opens_element(text: str, at: int, code: list[str]) -> bool:
-    """Whether the '<' at ``at`` starts JSX rather than a comparison or the parameters of a generic function."""
-    if not _expects_operand(code):
-        return False
-    generic = _TYPE_PARAMETERS.match(text, at)
-    return not generic or bool(generic[2]) and text.find(f"</{generic[1]}>", at) >= 0
+_PARENTHESIS = re.compile(r"\(|\)|(?<![\w$#.])(?:if|for|while|with)\s*\(")
+_CLOSING_TAG = re.compile(r"</([\w$]+)>")
+
+
+class _Context:
+    """What the ``code`` masked so far says about the next character. No question reads the same text twice."""
+
+    def __init__(self, text: str, code: list[str]) -> None:
+        self.text, self.code = text, code
+        self.pieces_read = 0
+        self.open_parentheses: list[str] = []
+
+    @cached_property
+    def last_closing_tags(self) -> dict[str, int]:
+        return {tag[1]: tag.start() for tag in _CLOSING_TAG.finditer(self.text)}
+
+    def ends_with_condition(self) -> bool:
+        """Whether the last parenthesis closed the head of a statement, as in ``if (a)``."""
+        opener, opened = "(", self.open_parentheses
+        for mark in _PARENTHESIS.findall("".join(self.code[self.pieces_read :])):
+            if mark == ")":
+                opener = opened.pop() if opened else "("
+            else:
+                opened.append(mark)
+        self.pieces_read = len(self.code)
+        return opener != "("
+
+    def expects_operand(self) -> bool:
+        """Whether a value may start here; only then do '/' and '<' open a regular expression and JSX."""
+        backwards = dropwhile(str.isspace, chain.from_iterable(map(reversed, reversed(self.code))))
+        last, before = next(backwards, ";"), "".join(islice(backwards, 12))
+        if last == ")":
+            return self.ends_with_condition()
+        if last.isalnum() or last in "_$":
+            word = _LAST_WORD_REVERSED.match(last + before).group()[::-1]
+            return word in _BEFORE_OPERAND or word in ("do", "else")
+        if last == "!":
+            return before[:1].isspace() or _Context(self.text, [before[::-1]]).expects_operand()
+        return last not in '"]' and last + before[:1] not in ("++", "--")
+
+    def opens_element(self, at: int) -> bool:
+        """Whether the '<' at ``at`` starts JSX rather than a comparison or the parameters of a generic function."""
+        if not self.expects_operand():
+            return False
+        generic = _TYPE_PARAMETERS.match(self.text, at)
+        return not generic or bool(generic[2]) and self.last_closing_tags.get(generic[1], 0) > at
 
 
 def mask(text: str, jsx: bool = True, keep_strings: bool = False) -> str:
@@ -67,6 +88,7 @@ def mask(text: str, jsx: bool = True, keep_strings: bool = False) -> str:
     if text.startswith("#!"):
         text = "//" + text
     code, modes, at = [], ["code"], 0
+    context = _Context(text, code)
     while True:
         mode = modes[-1]
         stop = _STOPS[mode].search(text, at)
@@ -84,10 +106,10 @@ def mask(text: str, jsx: bool = True, keep_strings: bool = False) -> str:
             kept = token[1:-1].replace('"', "'") if keep_strings and stop.lastindex else ""
             token = f'"{kept}"\n' if "\n" in token else f'"{kept}"'
         elif token == "/":
-            if _expects_operand(code):
+            if context.expects_operand():
                 token, at = '""', _REGEX_LITERAL.match(text, at - 1).end()
         elif token == "<":
-            if mode == "children" or jsx and _opens_element(text, at - 1, code):
+            if mode == "children" or jsx and context.opens_element(at - 1):
                 modes.append("tag")
                 token = "[_"
         elif token == ">":
@@ -123,6 +145,7 @@ _PLAIN_BRACKETS = (re.compile(r"\[[^][(){}?&|=]*+\]"), re.compile(r"\([^][(){}?&
 _PUNCTUATION = {mark: f" {mark} " for mark in (*"(){}[];,:", '""')}
 
 _CLOSERS = {"(": ")", "[": "]", "{": "}", "<": ">"}
+_NO_TYPE = frozenset((*_CLOSERS.values(), "&&", "||"))
 _BRANCHES = frozenset("if for while case catch".split())
 _DECLARATIONS = frozenset("const let var".split())
 _ENDS_ARROW = _BRANCHES | _DECLARATIONS | {",", ";", ":", _BREAK, ")", "]", "}", "return"}
@@ -152,16 +175,23 @@ def _after_group(tokens: list[str], start: int) -> int:
     """The position after the bracketed part of a type at ``start``, or ``start`` if there is none."""
     if tokens[start] not in _CLOSERS:
         return start
-    depth, conditional, angled = 0, False, tokens[start] == "<"
+    opened, conditional, angled = [], False, tokens[start] == "<"
     for at in range(start, len(tokens)):
         token = tokens[at]
-        depth += (token in _CLOSERS) - (token in (")", "]", "}", ">"))
         conditional |= token == "extends"
-        if not depth:
-            return at + 1 if token == _CLOSERS[tokens[start]] else start
-        if token in ("&&", "||") or angled and depth == 1 and (token == ";" or token == "?" and not conditional):
-            return start
-    return start if angled else len(tokens) - 1
+        if token in _CLOSERS:
+            opened.append(at)
+        elif token == _CLOSERS[tokens[opened[-1]]]:
+            if opened.pop() == start:
+                return at + 1
+        elif not token and not angled:
+            return at
+        elif token in _NO_TYPE or angled and len(opened) == 1 and (token == ";" or token == "?" and not conditional):
+            break
+    # Each '<' that is still open has turned out to be a comparison, and needn't be looked into again.
+    for at in opened:
+        tokens[at] = tokens[at].replace("<", "-")
+    return start
 
 
 def _after_type(tokens: list[str], at: int) -> int:

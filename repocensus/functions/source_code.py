@@ -105,7 +105,7 @@ def package_bindings(code: ColumnOrName) -> Column:
         package = _package_named_in(statement).alias("package")
         return F.transform(names, lambda name: F.struct(name.alias("name"), package))
 
-    return F.array_distinct(F.flatten(F.transform(_outside_strings(code, _MODULE_BINDING), bindings)))
+    return F.flatten(F.transform(_outside_strings(code, _MODULE_BINDING), bindings))
 
 
 def callees(code: ColumnOrName) -> Column:
@@ -121,16 +121,21 @@ def usage_signs(code: ColumnOrName) -> Column:
     other 'call' is named by what it calls.
     """
 
-    def signs_of_calls(bindings: Column) -> Column:
+    def as_columns(bindings: Column) -> Column:
+        return F.struct(bindings["name"].alias("names"), bindings["package"].alias("packages"))
+
+    def signs_of_calls(bound: Column) -> Column:
         def sign_of(callee: Column) -> Column:
-            binding = F.array_position(bindings["name"], F.substring_index(callee, ".", 1)).cast("int")
-            package = F.get(bindings["package"], binding - 1)
-            return F.when(F.isnull(package), _sign("call", callee)).otherwise(_sign("library call", package))
+            def by_package(package: Column) -> Column:
+                return F.when(F.isnull(package), _sign("call", callee)).otherwise(_sign("library call", package))
+
+            place = F.array_position(bound["names"], F.substring_index(callee, ".", 1)).cast("int")
+            return bind(F.get(bound["packages"], place - 1), by_package)
 
         return F.transform(callees(code), sign_of)
 
     imports = F.transform(referenced_packages(code), lambda package: _sign("import", package))
-    return F.concat(imports, bind(package_bindings(code), signs_of_calls))
+    return F.concat(imports, bind(bind(package_bindings(code), as_columns), signs_of_calls))
 
 
 def _sign(sign: str, name: Column) -> Column:

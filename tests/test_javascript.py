@@ -1,5 +1,7 @@
 """The scanner, against answers worked out by hand and against programs generated together with their answers."""
 
+import time
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -194,6 +196,18 @@ def test_any_text_can_be_scanned(pieces, separator, path):
     assert all(complexity >= 1 for complexity in result["complexities"])
 
 
+@pytest.mark.parametrize(
+    ("start", "piece", "path"), [("(", ")/1", "a.js"), ("", "a<b,", "a.ts"), ("", "f=<T>(a)=>a;", "a.tsx")]
+)
+def test_looking_around_does_not_make_long_files_quadratic(start, piece, path):
+    def seconds(repeats):
+        began = time.process_time()
+        scan(start * repeats + piece * repeats, path)
+        return time.process_time() - began
+
+    assert seconds(50_000) < 30 * seconds(5_000) + 0.5
+
+
 def test_a_failure_is_confined_to_its_file(monkeypatch):
     def mask(text, jsx):
         return {"good": "a"}[text]
