@@ -9,7 +9,7 @@ once for every method call.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -20,32 +20,37 @@ from repocensus.operators.skew import fits_broadcast, join_hot_keys
 from repocensus.workspace import materialize, materialize_observed
 
 HOPS_PER_PASS = 4
+HOPS_PER_CHEAP_PASS = 8
 MAX_EDGES_PER_TASK = 200_000
 
-# Every value stays where it is, and one that is still unsent is also offered to the node's targets. As in
-# join_hot_keys, the hash lets Spark split up a hub; it also keeps a value that was sent from meeting the edges.
-_OFFERS = """
-    SELECT {runs} inline(array(struct(node, value, false AS unsent),
-                               struct(target AS node, {sent} AS value, true AS unsent)))
-    FROM ({values}) LEFT JOIN {{edges}}
-    ON unsent AND node = source AND xxhash64(node, unsent) = xxhash64(source, true)
-"""
-_MERGED_OFFERS = """
-    SELECT {runs} node, {best} AS value, {best} IS DISTINCT FROM {best_sent} AS unsent
-    FROM ({offers}) WHERE node IS NOT NULL GROUP BY {runs} node
-"""
-_PAGE_RANK_HOP = """
-    SELECT node, max(received) + sum(arrived) AS received, sum(arrived) AS unsent
-    FROM (SELECT stack(2, node, received, 0D, target, 0D, unsent * share) AS (node, received, arrived)
-          FROM ({amounts}) LEFT JOIN {{edges}} ON node = source AND xxhash64(node) = xxhash64(source))
-    WHERE node IS NOT NULL GROUP BY node
-"""
-
 
 def reverse(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("target as source", "source as target")
 
 
+def _pass_sql(per: Sequence[str], sent: str, merge: str, hops: int) -> str:
+    """The ``{moving}`` values after some hops along the ``{edges}``, merged with the ``{settled}`` ones.
+
+    In a hop every value stays where it is, and one that is ``unsent`` is also offered to its node's targets. As in
+    ``join_hot_keys``, the hash lets Spark split up a hub; it also keeps values that were sent from meeting its edges.
+    """
+    runs = "".join(f"{name}, " for name in per)
+    best, best_sent = merge.format("value"), merge.format("if(unsent, null, value)")
+    values = "SELECT * FROM {moving}"
+    for hop in range(1, hops + 1):
+        offers = f"""
+            SELECT {runs} inline(array(struct(node, value, false AS unsent),
+                                       struct(target AS node, {sent} AS value, true AS unsent)))
+            FROM ({values}) LEFT JOIN {{edges}}
+            ON unsent AND node = source AND xxhash64(node, unsent) = xxhash64(source, true)"""
+        if hop == hops:
+            offers += f" UNION ALL SELECT {runs} node, value, unsent FROM {{settled}}"
+        values = f"""
+            SELECT {runs} node, {best} AS value, {best} IS DISTINCT FROM {best_sent} AS unsent
+            FROM ({offers}) WHERE node IS NOT NULL GROUP BY {runs} node"""
+    return values
+
+
 def propagate(start: DataFrame, edges: DataFrame, *, sent: str = "value", merge: str = "min({})") -> DataFrame:
     """Send each node's value along its edges, merging what arrives, until no value changes any more.
 
@@ -59,27 +64,19 @@ def propagate(start: DataFrame, edges: DataFrame, *, sent: str = "value", merge:
     """
     spark = start.sparkSession
     per = [name for name in start.columns if name not in ("node", "value")]
-    runs = "".join(f"{name}, " for name in per)
-    merges = {"best": merge.format("value"), "best_sent": merge.format("if(unsent, null, value)")}
-
-    values, hops = "SELECT * FROM {known} WHERE unsent", HOPS_PER_PASS
-    if fits_broadcast(edges):
-        edges, hops = F.broadcast(edges), 2 * HOPS_PER_PASS
-        if per:
-            tasks = spark.sparkContext.defaultParallelism
-            values = f"SELECT /*+ REPARTITION({tasks}, {', '.join(per)}) */ * FROM ({values})"
-    for _ in range(hops):
-        offers = _OFFERS.format(runs=runs, sent=sent, values=values)
-        values = _MERGED_OFFERS.format(runs=runs, offers=offers, **merges)
-    offers += f"UNION ALL SELECT {runs} node, value, unsent FROM {{known}} WHERE NOT unsent"
-    first_pass, later_pass = values, _MERGED_OFFERS.format(runs=runs, offers=offers, **merges)
-
-    merged = spark.sql(first_pass, known=start.withColumn("unsent", F.lit(True)), edges=edges)
+    is_small = fits_broadcast(edges)
+    edges, hops = (F.broadcast(edges), HOPS_PER_CHEAP_PASS) if is_small else (edges, HOPS_PER_PASS)
+    one_pass = _pass_sql(per, sent, merge, hops)
+
+    known = start.withColumn("unsent", F.lit(True))
     while True:
+        moving = known.where("unsent")
+        if is_small and per:
+            moving = moving.repartition(spark.sparkContext.defaultParallelism, *per)
+        merged = spark.sql(one_pass, moving=moving, settled=known.where("not unsent"), edges=edges)
         known, counts = materialize_observed(merged, unsent=F.count_if("unsent"))
         if not counts["unsent"]:
             return known.drop("unsent")
-        merged = spark.sql(later_pass, known=known, edges=edges)
 
 
 def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -170,9 +167,10 @@ def _components(edges: DataFrame) -> DataFrame:
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Each ``node`` that lies on a cycle, with the smallest node of its strongly connected component as ``group``."""
-    # Numbers are cheaper to compare than names, and in hash order they cut a long chain of cycles evenly.
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.expr("bool_or(source = target) as has_loop"))
-    nodes = materialize(nodes.sortWithinPartitions(F.hash("node")).withColumn("number", F.monotonically_increasing_id()))
+    # Numbers are cheaper to compare than names, and in hash order they cut a long chain of cycles evenly.
+    in_hash_order = nodes.sortWithinPartitions(F.hash("node"))
+    nodes = materialize(in_hash_order.withColumn("number", F.monotonically_increasing_id()))
     for end in ("source", "target"):
         numbers = nodes.selectExpr(f"node as {end}", "number")
         edges = join_hot_keys(edges, numbers, [end]).withColumn(end, F.col("number")).drop("number")
@@ -226,8 +224,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     edges = materialize(join_hot_keys(edges, shares, ["source"]))
     one_pass = "SELECT * FROM {amounts}"
-    for _ in range(2 * HOPS_PER_PASS):
-        one_pass = _PAGE_RANK_HOP.format(amounts=one_pass)
+    for _ in range(HOPS_PER_CHEAP_PASS):
+        one_pass = f"""
+            SELECT node, max(received) + sum(arrived) AS received, sum(arrived) AS unsent
+            FROM (SELECT stack(2, node, received, 0D, target, 0D, unsent * share) AS (node, received, arrived)
+                  FROM ({one_pass}) LEFT JOIN {{edges}} ON node = source AND xxhash64(node) = xxhash64(source))
+            WHERE node IS NOT NULL GROUP BY node"""
 
     amounts = nodes.selectExpr("node", "1D as received", "1D as unsent")
     while True:

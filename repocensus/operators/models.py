@@ -131,7 +131,7 @@ class Quality:
 
 
 def assess(scored: DataFrame) -> Quality:
-    """Judge the scores from a histogram of fixed size, which needs no global sort."""
+    """Rate the scores from a histogram of fixed size, which needs no global sort."""
     bins = scored.groupBy(F.floor(F.col("probability") * _SCORE_BINS)).agg(
         F.expr("count_if(exposed)"), F.expr("count_if(not exposed)"), F.expr("sum(pow(probability - int(exposed), 2))")
     )

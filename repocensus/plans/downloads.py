@@ -44,7 +44,8 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_readable(downloads: DataFrame, readable: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:
     """Add to each row of ``readable`` the metrics of its archive."""
     files = archives.source_files(downloads, readable, DEFAULT_RULES.suffixes())
-    return code_metrics.with_totals(readable, code_metrics.measure_files(files, ["archive_id"]), ["archive_id"], metrics)
+    measured = code_metrics.measure_files(files, ["archive_id"])
+    return code_metrics.with_totals(readable, measured, ["archive_id"], metrics)
 
 
 def scan_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -82,7 +82,8 @@ def test_id_texts(check):
 def test_very_long_values_do_not_overflow_the_stack(check):
     ids, escaped = [f"ID-{n}" for n in range(30_000)], '"\\' * 100_000
     check(advisory_ids.parse_id_text, {str(ids): ids, json.dumps([escaped, None]): [escaped]})
-    check(advisory_ids.parse_id_text, {str([*ids, [1, 2]]): [*ids, "[1, 2]"], "[" * 41 + "]" * 41: ["[" * 40 + "]" * 40]})
+    check(advisory_ids.parse_id_text, {str([*ids, [1, 2]]): [*ids, "[1, 2]"]})
+    check(advisory_ids.parse_id_text, {"[" * 41 + "]" * 41: ["[" * 40 + "]" * 40]})
     document = json.dumps({"a": escaped})
     check(lambda text: json_text.as_string(json_text.strict_object(text, ["a"])["a"]), {document: escaped})
     check(csv_text.split_fields, {'"' + escaped.replace('"', '""') + '",b': [escaped, "b"]})
