@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from repocensus import storage
 
 
-def _read_files(spark: SparkSession, pattern: str) -> DataFrame:
-    if next(storage.glob_descending(spark, pattern), None) is None:
-        raise FileNotFoundError(f"Nothing found at {pattern}")
-    return spark.read.format("binaryFile").load(pattern).withColumn("id", F.xxhash64("path", "modificationTime"))
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    if found := list(storage.glob_descending(spark, str(pattern))):
+        return found
+    raise FileNotFoundError(f"Nothing found at {pattern}")
+
+
+def _read_files(spark: SparkSession, folders: list[str], **options: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(list(map(storage.literal, folders)), **options)
+    return files.withColumn("id", F.xxhash64("path", "modificationTime"))
 
 
 def read_results_folders(spark: SparkSession, folders: str) -> DataFrame:
     """The files directly in a results folder, or in each folder that a glob matches, as ``result_files``."""
-    return _read_files(spark, folders).select(
+    return _read_files(spark, _folders(spark, folders)).select(
         F.col("id").alias("file_id"),
         F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -31,7 +36,7 @@ def read_results_folders(spark: SparkSession, folders: str) -> DataFrame:
 
 def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Search responses saved as ``<folder>/*.json``, as ``search_pages``."""
-    return _read_files(spark, f"{folder}/*.json").select(
+    return _read_files(spark, _folders(spark, folder), pathGlobFilter="*.json").select(
         F.col("id").alias("response_id"),
         F.col("modificationTime").alias("fetched_at"),
         F.lit(200).alias("http_status"),
@@ -40,12 +45,14 @@ def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_downloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives saved as ``<folder>/<owner>/<name>/<branch>.zip``, as ``repo_archives``."""
-    layout = r"([^/]+/[^/]+)/([^/]+)\.zip\z"
-    return _read_files(spark, f"{folder}/*/*/*.zip").select(
+    """Archives saved as ``<folder>/<owner>/<name>/<branch>.zip``, as ``repo_archives``. A branch may hold '/'."""
+    [root] = _folders(spark, storage.literal(str(folder)))
+    files = _read_files(spark, [root], pathGlobFilter="*.zip", recursiveFileLookup="true")
+    below_root, layout = F.substr("path", F.lit(len(root) + 1)), r"\A/?([^/]+/[^/]+)/(.+)\.zip\z"
+    return files.where(below_root.rlike(layout)).select(
         F.col("id").alias("archive_id"),
-        F.regexp_extract("path", layout, 1).alias("repo"),
-        F.regexp_extract("path", layout, 2).alias("branch"),
+        F.regexp_extract(below_root, layout, 1).alias("repo"),
+        F.regexp_extract(below_root, layout, 2).alias("branch"),
         F.col("modificationTime").alias("fetched_at"),
         "content",
     )

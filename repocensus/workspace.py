@@ -5,6 +5,7 @@ Everything that one application leaves there lies below ``repocensus-<applicatio
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from repocensus import storage
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 4
 
@@ -40,7 +43,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir``, or a new working folder if the caller names none."""
-    return str(out_dir).rstrip("/") if out_dir else new_folder(spark, "output")
+    folder = str(out_dir).rstrip("/") if out_dir else new_folder(spark, "output")
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import uuid
 import warnings
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -134,6 +135,12 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def side_by_side(run, cases):
+    """The finished future of ``run(case)`` for each case. On little data, one job alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -8,7 +8,39 @@ import numpy as np
 import pytest
 
 from repocensus.plans import audits, security, study
-from tests.helpers import AS_IF_LARGE, assert_same_rows, read_rows, run_sql, settings, tuples, utc, write_tables
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    read_rows,
+    run_sql,
+    settings,
+    side_by_side,
+    tuples,
+    utc,
+    write_tables,
+)
+
+ESTIMATES = (
+    security.package_criticality,
+    security.approx_install_footprint,
+    audits.approx_advisory_reach,
+    audits.approx_exposed_repos_rollup,
+)
+MODELS = (study.exposure_classifier, study.repo_profile_clusters, study.exposure_trend_exceptions)
+
+
+@pytest.fixture(scope="session")
+def out_dir(data_set, tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, data_dir, out_dir):
+    def run(job):
+        return job(spark, data_dir, out_dir) if job in MODELS else job(spark, data_dir)
+
+    outcomes = side_by_side(run, ESTIMATES + MODELS)
+    return lambda job: outcomes[job].result()
 
 
 def written(folder):
@@ -29,9 +61,9 @@ def assert_estimates(estimated, exact, exact_columns, share):
         assert estimates[exact_columns:] == pytest.approx(figures[exact_columns:], rel=share)
 
 
-def test_distinct_repositories(spark, data_dir):
-    assert_estimates(audits.approx_advisory_reach(spark, data_dir), run_sql(data_dir, "exact_advisory_reach"), 2, 0.05)
-    rollup = audits.approx_exposed_repos_rollup(spark, data_dir)
+def test_distinct_repositories(result_of, data_dir):
+    assert_estimates(result_of(audits.approx_advisory_reach), run_sql(data_dir, "exact_advisory_reach"), 2, 0.05)
+    rollup = result_of(audits.approx_exposed_repos_rollup)
     assert_estimates(rollup, run_sql(data_dir, "exact_exposed_repos_rollup"), 2, 0.05)
 
 
@@ -43,9 +75,9 @@ def test_monthly_sketches_stay_small_and_accurate_for_many_repositories(spark, t
     assert all(len(row.repos) < 17_000 for row in spark.read.parquet(str(tmp_path / "out/monthly_sketches")).collect())
 
 
-def test_install_footprints(spark, data_dir):
+def test_install_footprints(result_of, data_dir):
     exact = run_sql(data_dir, "exact_install_footprint")
-    assert_estimates(security.approx_install_footprint(spark, data_dir), exact, 3, 0.1)
+    assert_estimates(result_of(security.approx_install_footprint), exact, 3, 0.1)
 
 
 def test_footprints_larger_than_a_sketch_converge_on_a_cycle(spark, tmp_path):
@@ -56,7 +88,7 @@ def test_footprints_larger_than_a_sketch_converge_on_a_cycle(spark, tmp_path):
     assert_estimates(security.approx_install_footprint(spark, data), exact, 3, 0.1)
 
 
-def test_criticality_solves_the_page_rank_equations(spark, data_dir):
+def test_criticality_solves_the_page_rank_equations(result_of, data_dir):
     named = {(row["package"], row["dep_package"]) for row in read_rows(data_dir, "package_edges")}
     names = sorted({row["package"] for row in read_rows(data_dir, "package_versions")}.union(*named))
     count, number = len(names), {name: n for n, name in enumerate(names)}
@@ -66,7 +98,7 @@ def test_criticality_solves_the_page_rank_equations(spark, data_dir):
     shares = np.where(links.any(axis=0), links, 1)
     scores = np.linalg.solve(np.eye(count) - 0.85 * shares / shares.sum(axis=0), np.full(count, 0.15) / count)
 
-    found = tuples(security.package_criticality(spark, data_dir))
+    found = tuples(result_of(security.package_criticality))
     assert_estimates(found, zip(names, links.sum(axis=1), scores), 2, 0.001)
     assert sum(score for _, _, score in found) == pytest.approx(scores.sum())
 
@@ -75,7 +107,7 @@ def current(data_dir, *filled):
     return [row for row in run_sql(data_dir, "latest_audits").to_pylist() if None not in map(row.get, filled)]
 
 
-def test_trend_exceptions(spark, data_dir, tmp_path):
+def test_trend_exceptions(result_of, data_dir, out_dir):
     rows = current(data_dir, "dependencies")
     x, y = (np.array([row[name] for row in rows]) for name in ("dependencies", "advisories"))
     intercept, slope = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), y)[0]
@@ -84,8 +116,8 @@ def test_trend_exceptions(spark, data_dir, tmp_path):
     verdicts = np.select([residuals > limit, residuals < -limit], ["riskier", "safer"], "typical")
     expected = zip((row["repo"] for row in rows), *(column.tolist() for column in (x, y, y - residuals, verdicts)))
 
-    assert_same_rows(study.exposure_trend_exceptions(spark, data_dir, tmp_path), expected)
-    [trend] = written(tmp_path / "trend.json")
+    assert_same_rows(result_of(study.exposure_trend_exceptions), expected)
+    [trend] = written(out_dir / "trend.json")
     assert (trend["intercept"], trend["slope"]) == pytest.approx((intercept, slope))
 
 
@@ -162,20 +194,20 @@ def test_the_classifier_beats_its_baselines_without_seeing_later_labels(spark, t
     assert probabilities("relabelled", relabelled) == pytest.approx(found)
 
 
-def test_the_classifier_scores_every_later_record(spark, data_dir):
+def test_the_classifier_scores_every_later_record(result_of, data_dir):
     clean = run_sql(data_dir, "clean_records").to_pylist()
     cut_off = utc("2024-07-01")
     later = [(row["record_id"], row["repo"], bool(row["ids"])) for row in clean if row["audited_at"] >= cut_off]
-    scores = study.exposure_classifier(spark, data_dir).where("probability between 0 and 1")
+    scores = result_of(study.exposure_classifier).where("probability between 0 and 1")
     assert_same_rows(scores.drop("probability"), later)
 
 
-def test_profile_clusters(spark, data_dir, tmp_path):
+def test_profile_clusters(result_of, data_dir, out_dir):
     inputs = ["stars", "lines_of_code", "dependencies", "avg_complexity"]
     rows = sorted(current(data_dir, *inputs), key=lambda row: (row["lines_of_code"], row["repo"]))
-    found = {repo: rest for repo, *rest in tuples(study.repo_profile_clusters(spark, data_dir, tmp_path))}
+    found = {repo: rest for repo, *rest in tuples(result_of(study.repo_profile_clusters))}
     assert sorted(found) == sorted(row["repo"] for row in rows)
-    assert sum(cluster["repos"] for cluster in written(tmp_path / "clusters.json")) == len(rows)
+    assert sum(cluster["repos"] for cluster in written(out_dir / "clusters.json")) == len(rows)
     if not rows:
         return
 

@@ -1,13 +1,11 @@
 """Every job with an exact result, against its restatement in SQL or else in plain Python."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from repocensus import restatements
 from repocensus.jobs import all_jobs
 from tests.brute_force import results, trees
-from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, settings, side_by_side
 
 JOBS = all_jobs()
 IN_SQL = sorted(set(JOBS) & set(restatements.names()))
@@ -16,13 +14,8 @@ IN_PYTHON = {name: getattr(module, name) for module in (trees, results) for name
 
 @pytest.fixture(scope="session")
 def outcomes(spark, data_set, data_dir):
-    """The result of each job. They run side by side, since on little data one job leaves most cores idle."""
-
-    def run(name):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    with settings(spark, AS_IF_LARGE if data_set == "awkward" else {}), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in [*IN_SQL, *IN_PYTHON]}
+    with settings(spark, AS_IF_LARGE if data_set == "awkward" else {}):
+        return side_by_side(lambda name: JOBS[name](spark, data_dir).toArrow(), [*IN_SQL, *IN_PYTHON])
 
 
 @pytest.mark.parametrize("name", IN_SQL)

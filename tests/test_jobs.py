@@ -53,7 +53,7 @@ def test_downloads_go_from_loose_files_to_a_report(spark, tmp_path):
     files = {
         "responses/1.json": json.dumps({"items": [item | {"full_name": f"o/{name}"} for name in "ab"]}).encode(),
         "zips/o/a/main.zip": zipped(("a/_x.js", "f = x => x || 1"), ("a/package.json", '{"dependencies": [1]}')),
-        "zips/o/b/main.zip": b"no archive",
+        "zips/o/b/release/2.zip": b"no archive",
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True)

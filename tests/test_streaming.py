@@ -1,44 +1,61 @@
 """Streams give the same table however their input is batched, ordered, repeated or interrupted."""
 
 import random
+from unittest import mock
 
 import pytest
 
+from repocensus import storage
 from repocensus.jobs import all_jobs
 from repocensus.streaming.runner import Pace
 from tests.brute_force import trees
-from tests.helpers import assert_same_rows, run_sql, write_tables
-
-
-@pytest.mark.parametrize(
-    ("name", "table", "quarantined"),
-    [
-        ("stream_latest_vuln_by_repo", "audit_records", True),
-        ("stream_daily_exposure", "audit_records", False),
-        ("stream_first_sightings", "audit_records", False),
-        ("stream_repo_metrics", "repo_archives", True),
-        ("stream_star_leaderboard", "search_pages", True),
-        ("stream_advisory_alerts", "advisory_updates", False),
-    ],
-)
-def test_batches_and_restarts_change_nothing(
-    spark, awkward_dir, awkward_tables, tmp_path, stop_before_commit, name, table, quarantined
-):
-    rows = random.Random(1).sample(awkward_tables[table], len(awkward_tables[table]))
-    data, out = write_tables(tmp_path / "data", **awkward_tables | {table: rows[::3]}), tmp_path / "out"
-
-    def catch_up():
-        return all_jobs()[name](spark, data, out, Pace(files_per_batch=1))
-
-    catch_up()
-    write_tables(data, **{table: rows[1::3]})
-    with stop_before_commit():
-        catch_up()
-    write_tables(data, **{table: rows[2::3] + rows[::6]})
+from tests.helpers import assert_same_rows, run_sql, side_by_side, write_tables
+
+SOURCES = {
+    "stream_latest_vuln_by_repo": "audit_records",
+    "stream_daily_exposure": "audit_records",
+    "stream_first_sightings": "audit_records",
+    "stream_repo_metrics": "repo_archives",
+    "stream_star_leaderboard": "search_pages",
+    "stream_advisory_alerts": "advisory_updates",
+}
+WITH_QUARANTINE = ("stream_latest_vuln_by_repo", "stream_repo_metrics", "stream_star_leaderboard")
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("streams")
+
+
+@pytest.fixture(scope="module")
+def sittings(spark, awkward_tables, folder):
+    """Each stream runs three times, on a third more of its shuffled rows. The second time it can't commit."""
+
+    def catch_up(arriving, **other_tables):
+        def run(name):
+            rows = awkward_tables[SOURCES[name]]
+            arrivals = {SOURCES[name]: arriving(random.Random(1).sample(rows, len(rows)))}
+            data = write_tables(folder / name / "data", **other_tables | arrivals)
+            return all_jobs()[name](spark, data, folder / name / "out", Pace(files_per_batch=1))
+
+        return side_by_side(run, SOURCES)
+
+    first = catch_up(lambda rows: rows[::3], **awkward_tables)
+    with mock.patch.object(storage, "touch", side_effect=RuntimeError("stopped by the test")):
+        stopped = catch_up(lambda rows: rows[1::3])
+    return first, stopped, catch_up(lambda rows: rows[2::3] + rows[::6])
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_batches_and_restarts_change_nothing(spark, awkward_dir, folder, sittings, name):
+    first, stopped, last = (sitting[name] for sitting in sittings)
+    first.result()
+    with pytest.raises(Exception, match="stopped by the test"):
+        stopped.result()
 
     expected = getattr(trees, name)(awkward_dir) if hasattr(trees, name) else run_sql(awkward_dir, name)
-    assert_same_rows(catch_up(), expected)
-    if quarantined:
-        [folder] = out.glob("*_quarantine")
-        assert not spark.read.parquet(str(folder)).where("problem is not null").isEmpty()
+    assert_same_rows(last.result(), expected)
+    if name in WITH_QUARANTINE:
+        [quarantine] = (folder / name / "out").glob("*_quarantine")
+        assert not spark.read.parquet(str(quarantine)).where("problem is not null").isEmpty()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
