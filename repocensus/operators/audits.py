@@ -11,6 +11,7 @@ from repocensus.functions import advisory_ids
 from repocensus.functions.numbers import finite, is_negative, to_whole_number
 from repocensus.functions.times import utc_month
 from repocensus.operators.ordering import latest
+from repocensus.operators.skew import drop_streamed_copies
 
 RECORD_ORDER = ("audited_at", "record_id")
 COUNT_COLUMNS = ("dependencies", "dev_dependencies", "vulnerable_deps")
@@ -29,7 +30,7 @@ def listed_ids() -> Column:
 
 def once_each(records: DataFrame) -> DataFrame:
     """Drop the copies. Whole rows can be hashed where picking one per id would sort; a stream remembers only ids."""
-    return records.dropDuplicates(["record_id"]) if records.isStreaming else records.distinct()
+    return drop_streamed_copies(records, "record_id") if records.isStreaming else records.distinct()
 
 
 def narrowed(records: DataFrame, *columns: str) -> DataFrame:

@@ -10,6 +10,8 @@ search runs backwards from the affected releases, which are few.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,14 @@ def _affected(direct: DataFrame, edges: DataFrame, advisories: DataFrame) -> Dat
     return affected.select(release_node().alias("node"), "advisory_id")
 
 
-def _exposed(direct: DataFrame, edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each row of ``direct`` once per group of ``targets`` that its release installs, with the least ``depth``."""
-    tainted = graph.distances(targets, graph.reverse(edges))
+def exposures(direct: DataFrame, edges: DataFrame, advisories: DataFrame, by: Sequence[str] = RELEASE) -> DataFrame:
+    """Each row of ``direct`` once per ``advisory_id`` that its release brings in, with the least ``depth``.
+
+    The affected releases are told apart ``by`` their ``vulnerable_package`` and ``vulnerable_version``. The fewer
+    of the two that are asked for, the more searches run as one.
+    """
+    origins = _affected(direct, edges, advisories).selectExpr("*", *(f"node.{n} as vulnerable_{n}" for n in by))
+    tainted = graph.distances(origins, graph.reverse(edges))
     return join_hot_keys(direct.withColumn("node", release_node()), tainted, ["node"]).drop("node")
 
 
@@ -48,13 +55,10 @@ def installed_releases(direct: DataFrame, edges: DataFrame) -> DataFrame:
     return reached.groupBy("repo", "kind", *RELEASE).agg(F.min("depth").alias("depth"))
 
 
-def with_vulnerabilities(repos: DataFrame, direct: DataFrame, edges: DataFrame, advisories: DataFrame) -> DataFrame:
-    """Add to each repository the number of its vulnerable packages and the list of their advisories."""
-    targets = _affected(direct, edges, advisories).withColumn("vulnerable", F.col("node.package"))
-    by_package = (
-        _exposed(direct, edges, targets)
-        .groupBy("repo", "vulnerable", "advisory_id")
-        .agg(F.expr("min(depth) = 0 as is_direct"), F.expr("bool_or(kind = 'runtime') as is_runtime"))
+def with_vulnerabilities(repos: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Add to each repository its number of vulnerable packages and their advisories, from ``exposures`` by package."""
+    by_package = exposed.groupBy("repo", F.col("vulnerable_package").alias("vulnerable"), "advisory_id").agg(
+        F.expr("min(depth) = 0 as is_direct"), F.expr("bool_or(kind = 'runtime') as is_runtime")
     )
     # These sets can't outgrow the advisory table, however large the repository.
     by_repo = by_package.groupBy("repo").agg(
@@ -67,13 +71,10 @@ def with_vulnerabilities(repos: DataFrame, direct: DataFrame, edges: DataFrame,
     return repos.join(by_repo, "repo", "left").select(*repos.columns, *counts, or_empty("cves").alias("cves"))
 
 
-def severity_cube(direct: DataFrame, edges: DataFrame, advisories: DataFrame) -> DataFrame:
-    """Findings by severity, kind of dependency and directness, with every subtotal shown as 'all'."""
-    targets = _affected(direct, edges, advisories).withColumn("vulnerable", F.col("node"))
-    findings = (
-        _exposed(direct, edges, targets)
-        .groupBy("repo", "kind", "vulnerable", "advisory_id")
-        .agg(F.expr("if(min(depth) = 0, 'direct', 'transitive') as reach"))
+def severity_cube(exposed: DataFrame, advisories: DataFrame) -> DataFrame:
+    """The findings among ``exposures`` by severity, kind and directness, with every subtotal shown as 'all'."""
+    findings = exposed.groupBy("repo", "kind", "vulnerable_package", "vulnerable_version", "advisory_id").agg(
+        F.expr("if(min(depth) = 0, 'direct', 'transitive') as reach")
     )
     rated = join_hot_keys(findings, severities(advisories), ["advisory_id"])
     dimensions = ["severity", "kind", "reach"]
@@ -95,9 +96,8 @@ def severity_cube(direct: DataFrame, edges: DataFrame, advisories: DataFrame) ->
     )
 
 
-def blast_radius(direct: DataFrame, edges: DataFrame, advisories: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How many repositories, and with how many stars, each advisory reaches."""
-    exposed = _exposed(direct, edges, _affected(direct, edges, advisories))
+def blast_radius(exposed: DataFrame, advisories: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many repositories, and with how many stars, each advisory reaches according to ``exposures``."""
     by_repo = exposed.groupBy("advisory_id", "repo").agg(F.min("depth").alias("depth"))
     reach = (
         join_hot_keys(by_repo, popularity(catalog), ["repo"], "left")
@@ -113,9 +113,8 @@ def blast_radius(direct: DataFrame, edges: DataFrame, advisories: DataFrame, cat
     return everyone.fillna(0, ["repos", "direct_repos", "stars"])
 
 
-def root_causes(direct: DataFrame, edges: DataFrame, advisories: DataFrame) -> DataFrame:
-    """The advisories that each direct package brings into a repository, and how many no other one does."""
-    exposed = _exposed(direct, edges, _affected(direct, edges, advisories))
+def root_causes(exposed: DataFrame) -> DataFrame:
+    """The advisories that each direct package of ``exposures`` brings in, and how many no other one does."""
     causes = materialize(exposed.groupBy("repo", "package", "advisory_id").agg(F.min("depth").alias("depth")))
     sharing = causes.groupBy("repo", "advisory_id").agg(F.count("*").alias("packages"))
     return (

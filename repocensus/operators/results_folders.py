@@ -24,6 +24,7 @@ from repocensus.operators.vulnerability_report import (
     vulnerability_order,
 )
 from repocensus.sources import result_files
+from repocensus.workspace import materialize
 
 SUMMARY_TABLE = "summary"
 SUMMARY_FIGURES = ("size_kb", "lines_of_code", "avg_complexity", "dependencies")
@@ -236,12 +237,15 @@ def bundle_tables(tables: DataFrame, top_n: int) -> DataFrame:
         _last_with(roles, role).select("folder", rows.alias("rows")).select("folder", F.inline(derived))
         for role, rows, derived in [("repo_column", _summary(), from_summary), ("list_column", _pairs(), from_pairs)]
     )
+    derived = materialize(summaries.union(pairs).withColumn("row_count", F.expr("bigint(size(records))")))
+
+    # Only the rare sources that bear a derived table's name go through a join.
+    is_contested = F.col("table_name").isin("cves_exploded", "vuln_by_repo", "top_vulnerable")
+    unreplaced = tables.where(is_contested).join(derived, list(_TABLE), "left_anti")
     converted = F.transform("records", lambda record: F.transform(record, _as_number_if_spelled))
-    sources = tables.select(*_TABLE, "columns", converted.alias("records"), F.lit(False).alias("is_derived"))
-    candidates = sources.union(summaries.union(pairs).withColumn("is_derived", F.lit(True)))
-    return latest(candidates, _TABLE, ["is_derived"]).selectExpr(
-        *_TABLE, "if(is_derived, 'derived', 'source') as origin", "columns", "records"
-    )
+    sources = tables.where(~is_contested).unionByName(unreplaced).withColumn("records", converted)
+    sources = sources.select(*derived.columns, F.lit("source").alias("origin"))
+    return sources.union(derived.withColumn("origin", F.lit("derived")))
 
 
 def _as_number_if_spelled(cell: Column) -> Column:

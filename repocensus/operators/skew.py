@@ -1,9 +1,11 @@
-"""Joins on keys of which one, such as a monorepo or a ubiquitous library, may hold a large share of all rows."""
+"""Joining and merging on keys of which one, such as a monorepo or a ubiquitous library, may hold most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -28,3 +30,17 @@ def join_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str
     key_hash = f"xxhash64({', '.join(on)}) as _key_hash"
     joined = rows.selectExpr("*", key_hash).join(other.selectExpr("*", key_hash), ["_key_hash", *on], how)
     return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*rows.columns, *joined.columns[1:]])))
+
+
+def drop_streamed_copies(stream: DataFrame, key: str) -> DataFrame:
+    """A stream's first row of each key.
+
+    Unlike a batch, a stream would shuffle every copy to the one task that remembers the key, so each task first
+    drops those that it holds side by side.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(firsts, stream.schema).dropDuplicates([key])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocensus.operators import advisories, ecosystem, installs, libraries, manifests, registry
 from repocensus.plans.dependencies import parsed_manifests, resolve_version_ranges
+from repocensus.sources.bundles import write_bundle
 from repocensus.sources.keyed_table import KeyedTable
 from repocensus.sources.sinks import write_table, write_tables
 from repocensus.sources.tables import read_table
@@ -23,6 +24,7 @@ __all__ = [
     "native_migration_savings",
     "package_criticality",
     "removable_dependencies",
+    "security_report",
     "transitive_dependencies",
     "upgrade_recommendations",
     "vulnerability_rollup",
@@ -30,6 +32,16 @@ __all__ = [
     "vulnerable_root_causes",
 ]
 
+REPORT_DESCRIPTIONS = {
+    "audit_coverage": "How much of what each repository declares could be checked.",
+    "unresolved_dependencies": "The declarations that couldn't be checked, and so are not known to be safe.",
+    "vulnerability_rollup": "Each repository's vulnerable packages and their advisories.",
+    "findings_by_severity": "All findings by severity, kind of dependency and directness.",
+    "advisory_blast_radius": "How many repositories each advisory reaches.",
+    "vulnerable_root_causes": "The direct dependencies that bring the advisories in.",
+    "upgrade_recommendations": "The smallest safe upgrade for each vulnerable direct dependency.",
+}
+
 
 def _advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "advisories")
@@ -43,6 +55,10 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ecosystem.release_edges(read_table(spark, data_dir, "package_edges"))
 
 
+def _stored_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "repo_files").select("repo").distinct()
+
+
 def _direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(registry.direct_releases(resolve_version_ranges(spark, data_dir), "repo", "kind"))
 
@@ -51,8 +67,14 @@ def _direct_and_edges(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return together(spark, lambda: _direct(spark, data_dir), lambda: _edges(spark, data_dir))
 
 
-def _audit_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [*_direct_and_edges(spark, data_dir), _advisories(spark, data_dir)]
+def _exposures(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return installs.exposures(*_direct_and_edges(spark, data_dir), _advisories(spark, data_dir), by)
+
+
+def _manifests_and_resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    parsed = materialize(parsed_manifests(spark, data_dir))
+    resolved = registry.resolve_versions(manifests.declared_dependencies(parsed), _registry(spark, data_dir))
+    return parsed, materialize(resolved)
 
 
 def match_advisories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,9 +93,7 @@ def match_advisories(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of what each repository declares could be checked, so that no findings isn't mistaken for safe."""
-    parsed = materialize(parsed_manifests(spark, data_dir))
-    resolved = registry.resolve_versions(manifests.declared_dependencies(parsed), _registry(spark, data_dir))
-    return advisories.coverage(parsed, materialize(resolved.drop("path", "spec")), _advisories(spark, data_dir))
+    return advisories.coverage(*_manifests_and_resolved(spark, data_dir), _advisories(spark, data_dir))
 
 
 def upgrade_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,23 +113,23 @@ def transitive_dependencies(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def vulnerability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's vulnerable packages, direct, development and transitive, and their advisories."""
-    repos = read_table(spark, data_dir, "repo_files").select("repo").distinct()
-    return installs.with_vulnerabilities(repos, *_audit_inputs(spark, data_dir))
+    return installs.with_vulnerabilities(_stored_repos(spark, data_dir), _exposures(spark, data_dir, "package"))
 
 
 def findings_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All findings by severity, kind of dependency and directness, with subtotals."""
-    return installs.severity_cube(*_audit_inputs(spark, data_dir))
+    return installs.severity_cube(_exposures(spark, data_dir, "package", "version"), _advisories(spark, data_dir))
 
 
 def advisory_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repositories each advisory reaches, directly or through other libraries."""
-    return installs.blast_radius(*_audit_inputs(spark, data_dir), read_table(spark, data_dir, "repo_catalog"))
+    catalog = read_table(spark, data_dir, "repo_catalog")
+    return installs.blast_radius(_exposures(spark, data_dir), _advisories(spark, data_dir), catalog)
 
 
 def vulnerable_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct dependencies that bring in each repository's advisories, and what dropping each would remove."""
-    return installs.root_causes(*_audit_inputs(spark, data_dir))
+    return installs.root_causes(_exposures(spark, data_dir))
 
 
 def removable_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +145,34 @@ def removable_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def native_migration_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases and advisories that each repository would shed by replacing libraries with built-ins."""
     replacements = read_table(spark, data_dir, "native_replacements")
-    return installs.migration_savings(*_audit_inputs(spark, data_dir), replacements)
+    return installs.migration_savings(*_direct_and_edges(spark, data_dir), _advisories(spark, data_dir), replacements)
+
+
+def security_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Export the whole audit as one bundle, reading the source trees and searching the graph only once.
+
+    Writes ``tables`` and their ``index``, which it returns.
+    """
+    known, catalog = _advisories(spark, data_dir), read_table(spark, data_dir, "repo_catalog")
+    parsed, resolved = _manifests_and_resolved(spark, data_dir)
+    direct = materialize(registry.direct_releases(resolved, "repo", "kind"))
+    exposed, upgrades = together(
+        spark,
+        lambda: materialize(installs.exposures(direct, _edges(spark, data_dir), known)),
+        lambda: advisories.safe_upgrades(direct.drop("kind").distinct(), _registry(spark, data_dir), known),
+    )
+    tables = {
+        "audit_coverage": advisories.coverage(parsed, resolved, known),
+        "unresolved_dependencies": registry.unresolved(resolved),
+        "vulnerability_rollup": installs.with_vulnerabilities(_stored_repos(spark, data_dir), exposed),
+        "findings_by_severity": installs.severity_cube(exposed, known),
+        "advisory_blast_radius": installs.blast_radius(exposed, known, catalog),
+        "vulnerable_root_causes": installs.root_causes(exposed),
+        "upgrade_recommendations": upgrades,
+    }
+    return write_bundle({}, tables, output_folder(spark, out_dir), file_format, REPORT_DESCRIPTIONS)
 
 
 def vulnerable_paths(spark: SparkSession, data_dir: str) -> DataFrame:

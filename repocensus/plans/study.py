@@ -89,8 +89,8 @@ def study_dataset(
         lambda: write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files"),
     )
 
-    metrics = code_metrics.scoped_totals(repos, measured, scopes)
-    dataset = installs.with_vulnerabilities(metrics, direct, edges, read_table(spark, data_dir, "advisories"))
+    exposed = installs.exposures(direct, edges, read_table(spark, data_dir, "advisories"), by=["package"])
+    dataset = installs.with_vulnerabilities(code_metrics.scoped_totals(repos, measured, scopes), exposed)
     return write_json(dataset.to(StructType.fromDDL(DATASET_SCHEMA)), f"{out}/{DATASET_NAME}.json")
 
 

@@ -13,7 +13,7 @@ from repocensus.functions.numbers import finite
 from repocensus.functions.text import matches
 from repocensus.sources import result_files, sinks
 from repocensus.storage import literal
-from repocensus.workspace import materialize, together
+from repocensus.workspace import together
 
 SOURCE_DESCRIPTION = "A result table as reported, with tidied headers and numbers."
 DERIVED_DESCRIPTIONS = {
@@ -23,8 +23,8 @@ DERIVED_DESCRIPTIONS = {
 }
 
 
-def _description() -> Column:
-    derived = F.create_map(*(F.lit(text) for entry in DERIVED_DESCRIPTIONS.items() for text in entry))
+def _description(of_derived: Mapping[str, str]) -> Column:
+    derived = F.create_map(*(F.lit(text) for entry in of_derived.items() for text in entry))
     described = F.when(F.col("origin") == "derived", derived[F.col("table_name")]).otherwise(SOURCE_DESCRIPTION)
     return described.alias("description")
 
@@ -34,12 +34,18 @@ def table_location(out_dir: str, name: str) -> str:
 
 
 def write_bundle(
-    sources: Mapping[str, DataFrame], derived: Mapping[str, DataFrame], out_dir: str, file_format: str = "parquet"
+    sources: Mapping[str, DataFrame],
+    derived: Mapping[str, DataFrame],
+    out_dir: str,
+    file_format: str = "parquet",
+    descriptions: Mapping[str, str] = DERIVED_DESCRIPTIONS,
 ) -> DataFrame:
     """Write a few tables of any size and return the index. A derived table replaces a source of the same name.
 
     The index counts the rows and the distinct repositories that read back from the written files.
     """
+    if file_format not in sinks.WRITERS:
+        raise ValueError(f"A bundle is written as {' or '.join(sinks.WRITERS)}, not as {file_format}")
     tables = {**sources, **derived}
     spark = next(iter(tables.values())).sparkSession
 
@@ -56,7 +62,7 @@ def write_bundle(
         reduce(DataFrame.union, together(spark, *(partial(export, *entry) for entry in tables.items())))
         .groupBy("table_name", "origin")
         .agg(F.sum("rows").alias("row_count"), F.count_distinct("repo").alias("repos"))
-        .select("*", _description())
+        .select("*", _description(descriptions))
     )
     return sinks.write_table(index, f"{out_dir}/index")
 
@@ -103,10 +109,11 @@ def write_folder_bundles(tables: DataFrame, out_dir: str, file_format: str) -> D
     if file_format == "csv":
         location = F.format_string("tables/bundle=%s/table=%s", _file_name("folder"), _file_name("table_name"))
 
-    tables = materialize(tables)
+    index = tables.select(
+        "folder", "table_name", "origin", "row_count", _description(DERIVED_DESCRIPTIONS), location.alias("location")
+    )
     writers[file_format](tables, f"{out_dir}/tables")
-    index = tables.selectExpr("folder", "table_name", "origin", "bigint(size(records)) as row_count")
-    stored = sinks.write_table(index.select("*", _description(), location.alias("location")), f"{out_dir}/index")
+    stored = sinks.write_table(index, f"{out_dir}/index")
     return stored.drop("location")
 
 

@@ -220,6 +220,17 @@ def test_what_could_not_be_checked_is_listed(spark, awkward_dir, tmp_path):
     assert_same_rows(stored(spark, tmp_path / "unresolved_dependencies"), unresolved)
 
 
+def test_the_security_report_holds_the_results_of_the_single_jobs(spark, awkward_dir, tmp_path):
+    index = {entry.table_name: entry for entry in security.security_report(spark, awkward_dir, tmp_path).collect()}
+    assert {name: entry.description for name, entry in index.items()} == security.REPORT_DESCRIPTIONS
+    unresolved = run_sql(awkward_dir, "resolve_version_ranges")["version"].null_count
+    assert index.pop("unresolved_dependencies").row_count == unresolved
+    for name, entry in index.items():
+        expected = run_sql(awkward_dir, name)
+        assert entry.row_count == len(expected)
+        assert_same_rows(stored(spark, tmp_path / "tables" / name), expected)
+
+
 def test_a_stopped_study_goes_on_and_a_finished_one_starts_over(spark, sample_dir, tmp_path, stop_before_commit):
     with stop_before_commit("_REPORTED"):
         study.study_report(spark, sample_dir, tmp_path)
