@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 100
@@ -20,6 +21,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For joining with bulky rows, which Spark would shuffle before it found out that this side is small."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def join_hot_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution can always split. ``rows``' columns come first.
 

@@ -12,7 +12,7 @@ from repocensus.functions.paths import MANIFEST_NAME
 from repocensus.operators import catalog, code_metrics, migration
 from repocensus.operators.catalog import DEFAULT_LANGUAGE, DEFAULT_LIMIT
 from repocensus.operators.code_metrics import DEFAULT_RULES, SUMMARY_METRICS
-from repocensus.operators.skew import join_hot_keys
+from repocensus.operators.skew import broadcast_if_small, join_hot_keys
 from repocensus.plans.code import publish_summary
 from repocensus.sources import archives, search_responses
 from repocensus.sources.archives import ARCHIVE_ORDER
@@ -125,7 +125,7 @@ def measure_archives(
 
 
 def measure_archives_resumable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure every archive in two sittings: the first stops half-way and the second finishes what is left."""
+    """Rehearse a restart of ``measure_archives``: stop half-way, then start again and finish what is left."""
     out = output_folder(spark, out_dir)
     measure_archives(spark, data_dir, out, steps=2, stop_after=1)
     return measure_archives(spark, data_dir, out, steps=1)
@@ -133,8 +133,8 @@ def measure_archives_resumable(spark: SparkSession, data_dir: str, out_dir: str
 
 def _new_archives(downloads: DataFrame, listing: DataFrame, stored: KeyedTable) -> tuple[DataFrame, int]:
     """Each listed repository's newest readable archive, unless the table already reflects it, and their number."""
-    newer = stored.newer_than_stored(listing, ARCHIVE_ORDER)
-    checked = archives.check(downloads.join(newer.select("archive_id"), "archive_id", "left_semi"))
+    newer = stored.newer_than_stored(listing, ARCHIVE_ORDER).select("archive_id")
+    checked = archives.check(downloads.join(broadcast_if_small(newer), "archive_id", "left_semi"))
     chosen, counts = materialize_observed(archives.newest_readable(checked), archives=F.count("*"))
     return chosen, counts["archives"]
 

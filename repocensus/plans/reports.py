@@ -137,8 +137,7 @@ def report_cves_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each repository's reported figures moved from run to run, which also shows a change in how they are taken."""
     files = results_folders.files_named(_result_files(spark, data_dir), results_folders.SUMMARY_TABLE)
-    times = read_table(spark, data_dir, "result_files").select("file_id", "modified_at")
-    return results_folders.summary_drift(results_folders.loaded(result_files.load_tables(files)).join(times, "file_id"))
+    return results_folders.summary_drift(results_folders.loaded(result_files.load_tables(files)))
 
 
 def _report_on_files(files: DataFrame, out_dir: str, top_n: int, file_format: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus import storage
-from repocensus.operators.skew import MAX_BROADCAST_BYTES, fits_broadcast, join_hot_keys
+from repocensus.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_small, fits_broadcast, join_hot_keys
 
 _MARKER = "_COMMITTED"
 
@@ -20,7 +20,7 @@ class KeyedTable:
     """A folder of numbered writes: one with the whole table, then some that each replace the rows of some keys.
 
     A write counts only once its marker file exists, so a stopped job leaves the table as it was, and an update
-    costs what it changes rather than the size of the table. After ``max_changes`` updates the table is written
+    writes only what it changes rather than the whole table. After ``max_changes`` updates the table is written
     whole again; earlier writes are then unused and may be removed by whoever owns the folder. A key may have
     any number of rows but can't be null. Only one job may write at a time.
     """
@@ -44,10 +44,8 @@ class KeyedTable:
         if changes:
             changed = self._scan(changes)
             last_writes = changed.groupBy(*self.key).agg(F.max("_write").alias("_write"))
-            # Spark would find out that the changed keys are few only after it had shuffled the whole table.
-            is_large = storage.size_in_bytes(self.spark, storage.literal(whole)) > MAX_BROADCAST_BYTES
-            if is_large and fits_broadcast(last_writes):
-                last_writes = F.broadcast(last_writes)
+            if self._is_large():
+                last_writes = broadcast_if_small(last_writes)
             if len(changes) > 1:
                 changed = join_hot_keys(changed, last_writes, [*self.key, "_write"], "left_semi")
             rows = join_hot_keys(rows, last_writes, self.key, "left_anti").unionByName(changed.where("not _deleted"))
@@ -77,7 +75,10 @@ class KeyedTable:
         """The rows whose key is new, or that come strictly after its stored rows by the ``order`` columns."""
         if not self.exists():
             return rows
-        stored = self.read().groupBy(*self.key).agg(F.max(F.struct(*order)).alias("_stored"))
+        stored, keys = self.read(), rows.select(*self.key)
+        if self._is_large() and fits_broadcast(keys):
+            stored = stored.join(F.broadcast(keys), list(self.key), "left_semi")
+        stored = stored.groupBy(*self.key).agg(F.max(F.struct(*order)).alias("_stored"))
         is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
         return join_hot_keys(rows, stored, self.key, "left").where(is_newer).drop("_stored")
 
@@ -85,6 +86,10 @@ class KeyedTable:
         """Store those of the rows, one version per key, that are newer than the stored ones, and return them."""
         return self.replace(self.newer_than_stored(rows, order))
 
+    def _is_large(self) -> bool:
+        """Whether sparing the table a shuffle is worth measuring the other side of a join."""
+        return sum(storage.size_in_bytes(self.spark, storage.literal(w)) for w in self._writes()) > MAX_BROADCAST_BYTES
+
     def _writes(self) -> list[str]:
         """The folders that make up the table, starting with the latest whole write."""
         folders = []

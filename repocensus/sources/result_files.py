@@ -27,7 +27,7 @@ _TABLE_TYPE = pa.struct(
         "problem": pa.string(),
     }
 )
-_FILE_COLUMNS = ("file_id", "folder", "file_name")
+_FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at")
 
 
 class _Number(str):

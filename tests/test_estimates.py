@@ -202,6 +202,20 @@ def test_the_classifier_scores_every_later_record(result_of, data_dir):
     assert_same_rows(scores.drop("probability"), later)
 
 
+def test_the_classifier_holds_up_on_the_later_records(result_of, data_set, data_dir):
+    if not data_set.startswith("sf"):
+        pytest.skip("only in the sample data does exposure depend on the inputs")
+    probability = {row[0]: row[3] for row in tuples(result_of(study.exposure_classifier))}
+    clean = run_sql(data_dir, "clean_records").to_pylist()
+    later = [row for row in clean if row["record_id"] in probability]
+    earlier_share = np.mean([bool(row["ids"]) for row in clean if row["record_id"] not in probability])
+    found = np.array([probability[row["record_id"]] for row in later])
+    labels = np.array([bool(row["ids"]) for row in later])
+    by_dependencies = np.array([row["dependencies"] or 0 for row in later])
+    assert area_under_roc(found, labels) > area_under_roc(by_dependencies, labels) - 0.02
+    assert np.mean((found - labels) ** 2) < np.mean((earlier_share - labels) ** 2)
+
+
 def test_profile_clusters(result_of, data_dir, out_dir):
     inputs = ["stars", "lines_of_code", "dependencies", "avg_complexity"]
     rows = sorted(current(data_dir, *inputs), key=lambda row: (row["lines_of_code"], row["repo"]))

@@ -89,6 +89,8 @@ def test_a_large_keyed_table_is_read_without_being_shuffled(spark, tmp_path, mon
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "BroadcastHashJoin" in plan_of(table.read())
         assert_same_rows(table.read(), [(0, 2), (1, 1), (2, 1)])
+        offered = spark.range(4).withColumn("version", F.lit(2))
+        assert_same_rows(table.newer_than_stored(offered, ["version"]), [(1, 2), (2, 2), (3, 2)])
 
 
 @pytest.mark.parametrize(
