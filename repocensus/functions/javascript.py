@@ -27,43 +27,54 @@ _STOPS = {
 }
 _REGEX_LITERAL = re.compile(r"/(?:[^\\/\[\n]+|\\.?|\[(?:[^\\\]\n]+|\\.?)*+\]?)*+(?:/[\w$]*)?")
 _TYPE_PARAMETERS = re.compile(r"<(?:const\s+)?([\w$]+)(?:\s*[,=]|\s+extends\s|(>\s*\())")
+# Enough characters to hold any keyword.
+_LOOK_BACK = 12
 _LAST_WORD_REVERSED = re.compile(r"[\w$]*(?:\.(?!\.)|#)?")
 _MARKUP_LINE = re.compile(r"\S[^\n]*")
-_PARENTHESIS = re.compile(r"\(|\)|(?<![\w$#.])(?:if|for|while|with)\s*\(")
+_PARENTHESIS = re.compile(r"[()]")
 _CLOSING_TAG = re.compile(r"</([\w$]+)>")
 
 
+def _last_word(reversed_code: str) -> str:
+    """The word with which some code ends, with the dot before it if it names a member."""
+    return _LAST_WORD_REVERSED.match(reversed_code).group()[::-1]
+
+
 class _Context:
-    """What the ``code`` masked so far says about the next character. No question reads the same text twice."""
+    """What the ``code`` masked so far says about the next character, found without ever rereading all of it."""
 
     def __init__(self, text: str, code: list[str]) -> None:
         self.text, self.code = text, code
         self.pieces_read = 0
-        self.open_parentheses: list[str] = []
+        self.open_parentheses: list[re.Match] = []
 
     @cached_property
     def last_closing_tags(self) -> dict[str, int]:
         return {tag[1]: tag.start() for tag in _CLOSING_TAG.finditer(self.text)}
 
-    def ends_with_condition(self) -> bool:
-        """Whether the last parenthesis closed the head of a statement, as in ``if (a)``."""
-        opener, opened = "(", self.open_parentheses
-        for mark in _PARENTHESIS.findall("".join(self.code[self.pieces_read :])):
-            if mark == ")":
-                opener = opened.pop() if opened else "("
-            else:
+    def before_parentheses(self) -> str:
+        """The few characters before the parentheses with which the code ends."""
+        head, _, inside = self.code[-1].rpartition("(")
+        if inside.count(")") == 1 and head.strip():
+            return head[-_LOOK_BACK:]
+        opener, opened = None, self.open_parentheses
+        for mark in _PARENTHESIS.finditer("".join(self.code[self.pieces_read :])):
+            if mark[0] == "(":
                 opened.append(mark)
+            else:
+                opener = opened.pop() if opened else None
         self.pieces_read = len(self.code)
-        return opener != "("
+        return opener.string[max(0, opener.start() - _LOOK_BACK) : opener.start()] if opener else ""
 
     def expects_operand(self) -> bool:
         """Whether a value may start here; only then do '/' and '<' open a regular expression and JSX."""
         backwards = dropwhile(str.isspace, chain.from_iterable(map(reversed, reversed(self.code))))
-        last, before = next(backwards, ";"), "".join(islice(backwards, 12))
+        last = next(backwards, ";")
         if last == ")":
-            return self.ends_with_condition()
+            return _last_word(self.before_parentheses().rstrip()[::-1]) in ("if", "for", "while", "with")
+        before = "".join(islice(backwards, _LOOK_BACK))
         if last.isalnum() or last in "_$":
-            word = _LAST_WORD_REVERSED.match(last + before).group()[::-1]
+            word = _last_word(last + before)
             return word in _BEFORE_OPERAND or word in ("do", "else")
         if last == "!":
             return before[:1].isspace() or _Context(self.text, [before[::-1]]).expects_operand()
@@ -157,7 +168,7 @@ _TYPE_PREFIXES = frozenset("| & - abstract asserts infer keyof new readonly type
 def _tokens(code: str) -> list[str]:
     """Masked code as tokens. A member chain stays whole, so that '.catch' is no keyword.
 
-    Setting tokens apart with spaces and then splitting is several times faster than matching each of them.
+    Setting tokens apart with spaces and then splitting is faster than matching each of them.
     """
     code = "\n".join(filter(None, map(str.strip, code.split("\n"))))
     code = _BREAK_BETWEEN_STATEMENTS.sub(f" {_BREAK} ", _GAP_AFTER_DOT.sub(".", code))
