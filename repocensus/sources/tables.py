@@ -54,8 +54,12 @@ def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False
     shuffled across them, after any filters; a large one is never shuffled.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if not spread:
-        return table
+    return spread_if_small(table, path) if spread else table
+
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """The table read from ``path``, shuffled across all cores if it is too small for a scan to occupy them."""
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     too_small = len(table.inputFiles()) < cores and storage.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES
     return table.repartition(cores) if too_small else table
