@@ -5,7 +5,7 @@ Ragged data is kept as one flat array and its ``bounds``: row ``i`` is ``flat[bo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -118,18 +118,20 @@ def fold_windows(values: np.ndarray, width: int, combine: Callable = hash_pairs)
     return values
 
 
-def shard_of(values: np.ndarray, shards: int) -> np.ndarray:
-    return (scramble(values) % np.uint64(shards)).astype(np.int64)
+def in_lots(items: Iterable, weigh: Callable, weight: int) -> Iterator[list]:
+    """Consecutive items in lists that end as soon as they have the given weight."""
+    lot, total = [], 0
+    for item in items:
+        lot.append(item)
+        total += weigh(item)
+        if total >= weight:
+            yield lot
+            lot, total = [], 0
+    if total:
+        yield lot
 
 
-def pack_shards(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per ``shard``, with a list of its entries per column: far cheaper to shuffle than a row per entry."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(changes(shard[order]))
-    bounds = np.append(starts, len(order))
-    lists = {name: to_lists(values[order], bounds) for name, values in columns.items()}
-    return pa.record_batch({"shard": shard[order[starts]], **lists})
-
-
-def unpack_shard(rows: pa.Table, *columns: str) -> list[np.ndarray]:
-    return [from_lists(rows[name])[0] for name in columns]
+def gather(parts: Iterable[Sequence[np.ndarray]], rows: int) -> Iterator[list[np.ndarray]]:
+    """Join consecutive sets of columns into ones of about so many rows, none of them empty."""
+    for lot in in_lots(parts, lambda columns: len(columns[0]), rows):
+        yield [np.concatenate(column) for column in zip(*lot)]
