@@ -3,8 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from repocensus.llm import corpus, exact_dedup, html_extraction, language, mixing, packing
+from pyspark.sql import functions as F
+
+from repocensus.llm import (
+    chat,
+    corpus,
+    embedding_dedup,
+    exact_dedup,
+    html_extraction,
+    language,
+    minhash_dedup,
+    mixing,
+    packing,
+    substring_dedup,
+    toxicity,
+)
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 2048
@@ -17,6 +30,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the embeddings that have a cosine of 0.95 or more, keeping the smallest id of each component."""
+    return embedding_dedup.near_duplicate_vectors(corpus.read(spark, data_dir, "embeddings", spread=False), 0.95)
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation once per participant, with its mask as JSON and the tokens that are trained on."""
+    rendered = chat.rotate_perspectives(corpus.read(spark, data_dir, "conversations", spread=False))
+    return chat.with_token_masks(rendered).selectExpr(
+        *rendered.drop("mask").columns,
+        "to_json(mask) as mask",
+        "size(input_ids) as n_tokens",
+        "size(array_remove(loss_mask, false)) as n_trained_tokens",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages of 50 words or more that an earlier document has, and digest the words that are left."""
+    cut = substring_dedup.remove_repeated_passages(corpus.read(spark, data_dir, "documents"), 50)
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*+| \s++", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ at most in the case of A to Z, keeping the largest id of each group."""
     return exact_dedup.exact_duplicates(corpus.read(spark, data_dir, "documents"))
@@ -32,6 +68,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_extraction.extract_main_text(corpus.read(spark, data_dir, "pages"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the documents that share 80% of their four-word shingles, keeping the smallest id of each component."""
+    return minhash_dedup.near_duplicates(corpus.read(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
+
+
 def production_mix(docs: DataFrame) -> mixing.Mix:
     """Half as many words again as there are, in two epochs at most, with the sources weighing 3, 1, 2 in turn."""
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), budget_ratio=1.5, max_epochs=2)
@@ -40,3 +81,17 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the production mix takes from every document."""
     return production_mix(corpus.read(spark, data_dir, "documents")).documents
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity without the labels of the fifth marked ``held_out``."""
+    labels, held_out = corpus.read(spark, data_dir, "labels", spread=False), corpus.in_fold(5, 0)
+    scored = toxicity.score_toxicity(corpus.read(spark, data_dir, "documents"), labels.where(~held_out))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        "predicted",
+        F.expr("get(evidence, 0).doc_id as nearest_example"),
+        F.expr("get(evidence, 0).cosine as nearest_cosine"),
+    )
