@@ -1,6 +1,4 @@
-import os
 from contextlib import contextmanager
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -8,7 +6,7 @@ import pytest
 from repocensus import storage
 from repocensus.session import build_session
 from tests import awkward_data
-from tests.helpers import write_tables
+from tests.helpers import sample_folder, write_tables
 
 
 def pytest_addoption(parser):
@@ -42,7 +40,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +57,7 @@ def awkward_dir(tmp_path_factory, awkward_tables):
 def data_dir(data_set, awkward_dir, tmp_path_factory):
     if data_set == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"))
-    return awkward_dir if data_set == "awkward" else str(Path(os.environ["TEST_DATA_DIR"]) / data_set)
+    return awkward_dir if data_set == "awkward" else sample_folder(data_set)
 
 
 @pytest.fixture

@@ -2,17 +2,20 @@
 
 import io
 import math
+import os
 import uuid
 import warnings
 import zipfile
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from repocensus import restatements
 
@@ -66,6 +69,12 @@ COLUMNS = {
 }
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data, such as sf0.001.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -153,5 +162,20 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_run(spark):
+    """A list that, once the block has ended, holds the physical plan of every query that ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        return (listed.apply(at) for at in reversed(range(listed.size())))
+
+    plans, last = [], next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    plans += (run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last, executions()))
+
+
 # Small inputs take the paths of large ones under these: many partitions, and shuffles instead of broadcasts.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
