@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 2048
 
 
+def sql_for(name: str) -> str:
+    """The named query restated by brute force in DuckDB's SQL, as a second opinion on small tables."""
+    return files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a network that has seen none of the quarter marked ``held_out``."""
     docs, held_out = corpus.read(spark, data_dir, "documents"), corpus.in_fold(4, 2)
