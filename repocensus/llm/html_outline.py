@@ -46,6 +46,7 @@ class Container:
     first: int
     stop: int = 0
     score: float = 0.0
+    has_title: bool = False
 
     @property
     def path(self) -> str:
@@ -130,6 +131,8 @@ class Outline:
             self._furniture.append(len(self._open))
         self._open.append(tag)
         self._open_count[tag] += 1
+        if tag == "h1" and not self._furniture and len(self._around) > 1:
+            self._around[-1].has_title = True
         if tag in _CONTAINERS:
             classes = sorted(set(re.sub(r"\d+", "", attributes.get("class", "")).lower().split()))
             steps = (*self._around[-1].steps[1 - _PATH_STEPS :], ".".join([tag, *classes]))
@@ -150,8 +153,9 @@ class Outline:
                 self._end_block()
                 container = self._around.pop()
                 container.stop = len(self.blocks)
-                # Within an article nothing decays, so that its title stays with its body.
-                self._around[-1].score += container.score * (1 if self._open_count["article"] else _LEVEL_DECAY)
+                # Nothing decays within an article or below a title, so that the title stays with the body.
+                is_whole = self._open_count["article"] or self._around[-1].has_title and closed != "article"
+                self._around[-1].score += container.score * (1 if is_whole else _LEVEL_DECAY)
 
     def best(self) -> Container:
         """The container with the highest score; of equal ones, the one that starts first."""
