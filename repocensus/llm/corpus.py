@@ -31,6 +31,20 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def draw(key: str, seed: int = 0) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the key."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
+
+
+def sample(rows: DataFrame, key: str, limit: int, count: int, seed: int = 0) -> DataFrame:
+    """At most ``limit`` of about ``count`` rows, drawn by their unique ``key``.
+
+    With a limit alone, every task would send that many rows to a single one. So a filter first leaves not many more.
+    """
+    likely = rows.where(draw(key, seed) * count < 1.25 * limit + 50)
+    return likely.orderBy(draw(key, seed), key).limit(limit)
+
+
 def take(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Each document as often as the expression ``copies`` over ``decisions`` says, with the document columns.
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocensus.llm import arrays, multi_index, shards
+from repocensus.llm import arrays, corpus, multi_index, shards
 from repocensus.operators.graph import connected_groups
 from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize
@@ -111,7 +111,7 @@ def _search(
     if usual is None:
         return distinct.sparkSession.createDataFrame([], schema)
     width, count = usual
-    sample = distinct.where(F.size("embedding") == width).orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_sample)
+    sample = corpus.sample(distinct.where(F.size("embedding") == width), "id", max_sample, count, seed)
     sample = multi_index.unit_rows(_matrix(sample.select("embedding").toArrow()["embedding"]), width)
     random = np.random.default_rng(seed)
     grid = multi_index.train_grid(sample, min(math.ceil(math.sqrt(count / cell_size)), len(sample)), random)

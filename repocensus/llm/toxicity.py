@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from repocensus.llm import arrays
 from repocensus.llm.block_max import BlockMaxIndex
-from repocensus.llm.corpus import texts
+from repocensus.llm.corpus import sample, texts
 from repocensus.workspace import materialize, materialize_observed
 
 _STEM_LENGTHS = (4, 5, 6)
@@ -96,13 +96,12 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tupl
     """Distinct labelled texts, ``per_class`` at most of either kind, and the share of all labels that are toxic."""
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
-    marked, found = materialize_observed(marked, toxic=F.count_if("toxic"), all=F.count("*"))
-    toxic, clean = (
-        marked.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for kind in ("toxic", "not toxic")
-    )
-    sample = docs.join(F.broadcast(toxic.union(clean)), "doc_id")
-    distinct = sample.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    return materialize(distinct), (found["toxic"] + 0.5) / (found["all"] + 2)
+    marked, counts = materialize_observed(marked, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
+    toxic = sample(marked.where("toxic"), "doc_id", per_class, counts["toxic"])
+    clean = sample(marked.where("not toxic"), "doc_id", per_class, counts["clean"])
+    drawn = docs.join(F.broadcast(toxic.union(clean)), "doc_id")
+    distinct = drawn.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return materialize(distinct), (counts["toxic"] + 0.5) / (counts["toxic"] + counts["clean"] + 2)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
