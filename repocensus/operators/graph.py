@@ -8,47 +8,61 @@ once for every method call.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocensus.operators.skew import fits_broadcast, join_hot_keys
+from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize, materialize_observed
 
-HOPS_PER_PASS = 4
-HOPS_PER_CHEAP_PASS = 8
-MAX_EDGES_PER_TASK = 200_000
+HOPS_PER_PASS = 6
 
 
 def reverse(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("target as source", "source as target")
 
 
-def _pass_sql(per: Sequence[str], sent: str, merge: str, hops: int) -> str:
-    """The ``{moving}`` values after some hops along the ``{edges}``, merged with the ``{settled}`` ones.
+def _pass_sql(per: Sequence[str], sent: str, merge: str) -> str:
+    """The ``{known}`` values that change when the ``{frontier}`` makes some hops along the ``{edges}``, and new ones.
 
-    In a hop every value stays where it is, and one that is ``unsent`` is also offered to its node's targets. As in
-    ``join_hot_keys``, the hash lets Spark split up a hub; it also keeps values that were sent from meeting its edges.
+    A hop is an inner join, in which Spark can split a hub on either side; as in ``join_hot_keys``, the hash sees to
+    it that it may. A value is ``unsent`` if the last hop added to it.
     """
     runs = "".join(f"{name}, " for name in per)
-    best, best_sent = merge.format("value"), merge.format("if(unsent, null, value)")
-    values = "SELECT * FROM {moving}"
-    for hop in range(1, hops + 1):
-        offers = f"""
-            SELECT {runs} inline(array(struct(node, value, false AS unsent),
-                                       struct(target AS node, {sent} AS value, true AS unsent)))
-            FROM ({values}) LEFT JOIN {{edges}}
-            ON unsent AND node = source AND xxhash64(node, unsent) = xxhash64(source, true)"""
-        if hop == hops:
-            offers += f" UNION ALL SELECT {runs} node, value, unsent FROM {{settled}}"
-        values = f"""
-            SELECT {runs} node, {best} AS value, {best} IS DISTINCT FROM {best_sent} AS unsent
-            FROM ({offers}) WHERE node IS NOT NULL GROUP BY {runs} node"""
-    return values
+    hop, offers = "SELECT * FROM {frontier}", [f"SELECT {runs} node, value, 0 AS hop FROM {{known}}"]
+    for number in range(1, HOPS_PER_PASS + 1):
+        hop = f"""
+            SELECT {runs} node, {merge.format("value")} AS value
+            FROM (SELECT {runs} target AS node, {sent} AS value
+                  FROM ({hop}) JOIN {{edges}} ON node = source AND xxhash64(node) = xxhash64(source))
+            GROUP BY {runs} node"""
+        offers.append(f"SELECT *, {number} FROM ({hop})")
+    best, known, sent_on = (merge.format(f"if(hop <= {n}, value, null)") for n in (HOPS_PER_PASS, 0, HOPS_PER_PASS - 1))
+    return f"""
+        SELECT {runs} node, best AS value, best IS DISTINCT FROM sent_on AS unsent
+        FROM (SELECT {runs} node, {best} AS best, {known} AS known, {sent_on} AS sent_on
+              FROM ({" UNION ALL ".join(offers)}) GROUP BY {runs} node)
+        WHERE best IS DISTINCT FROM known"""
+
+
+def _runs(values: DataFrame) -> list[str]:
+    return [name for name in values.columns if name not in ("node", "value")]
+
+
+def _changes(start: DataFrame, edges: DataFrame, sent: str, merge: str) -> DataFrame:
+    """The start, and each value that a pass of ``propagate`` changes. A pass writes only those."""
+    one_pass = _pass_sql(_runs(start), sent, merge)
+    # Spark would add this filter only where a hop feeds the next, and then no longer see that both uses are one.
+    edges = edges.where("source is not null and target is not null")
+    known = frontier = materialize(start)
+    while True:
+        changed = start.sparkSession.sql(one_pass, frontier=frontier, known=known, edges=edges)
+        changed, counts = materialize_observed(changed, unsent=F.count_if("unsent"))
+        known, frontier = known.unionByName(changed.drop("unsent")), changed.where("unsent")
+        if not counts["unsent"]:
+            return known
 
 
 def propagate(start: DataFrame, edges: DataFrame, *, sent: str = "value", merge: str = "min({})") -> DataFrame:
@@ -58,33 +72,18 @@ def propagate(start: DataFrame, edges: DataFrame, *, sent: str = "value", merge:
     ``sent`` is the SQL of what crosses an edge, in terms of ``value`` and ``target``. ``merge`` is an aggregate of
     ``{}`` that minds neither order nor repeats, such as a minimum or a set union. ``edges`` is read in every pass,
     so it should be materialized.
-
-    A pass works only on the unsent values and on what they reach; the others join in at its end. If the edges are
-    measured to fit a broadcast, the runs are dealt out once per pass and its hops need no shuffle between them.
     """
-    spark = start.sparkSession
-    per = [name for name in start.columns if name not in ("node", "value")]
-    is_small = fits_broadcast(edges)
-    edges, hops = (F.broadcast(edges), HOPS_PER_CHEAP_PASS) if is_small else (edges, HOPS_PER_PASS)
-    one_pass = _pass_sql(per, sent, merge, hops)
-
-    known = start.withColumn("unsent", F.lit(True))
-    while True:
-        moving = known.where("unsent")
-        if is_small and per:
-            moving = moving.repartition(spark.sparkContext.defaultParallelism, *per)
-        merged = spark.sql(one_pass, moving=moving, settled=known.where("not unsent"), edges=edges)
-        known, counts = materialize_observed(merged, unsent=F.count_if("unsent"))
-        if not counts["unsent"]:
-            return known.drop("unsent")
+    versions = _changes(start, edges, sent, merge).groupBy(*_runs(start), "node")
+    return versions.agg(F.expr(merge.format("value")).alias("value"))
 
 
 def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from the origins' nodes, with the fewest edges needed as ``depth``.
 
-    Origins that agree in their other columns are searched together, and those columns are kept.
+    Origins that agree in their other columns are searched together, and those columns are kept. The search is
+    breadth-first, so a depth is final when it is found and each row is written once.
     """
-    reached = propagate(origins.distinct().withColumn("value", F.lit(0)), edges, sent="value + 1")
+    reached = _changes(origins.distinct().withColumn("value", F.lit(0)), edges, "value + 1", "min({})")
     return reached.withColumnRenamed("value", "depth")
 
 
@@ -116,53 +115,24 @@ def _smallest_relatives(edges: DataFrame) -> DataFrame:
     )
 
 
-def _visit(start: int, neighbours: Mapping[int, list[int]], seen: set[int]) -> Iterator[int]:
-    """The unseen nodes that ``start`` leads to, each after all those it leads to in turn."""
-    path = [(None, iter([start]))]
-    while path:
-        following = next((node for node in path[-1][1] if node not in seen), None)
-        if following is not None:
-            seen.add(following)
-            path.append((following, iter(neighbours[following])))
-        elif (finished := path.pop()[0]) is not None:
-            yield finished
-
-
-def _components_of_part(edges: pa.Table) -> pa.Table:
-    """Kosaraju's two searches, for a part of the graph that has been counted and found small enough for a task."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
-        successors[source].append(target)
-        predecessors[target].append(source)
-    visited, assigned = set(), set()
-    by_finish = [node for start in list(successors) for node in _visit(start, successors, visited)]
-    components = (list(_visit(start, predecessors, assigned)) for start in reversed(by_finish))
-    members = [(node, component[0]) for component in components if len(component) > 1 for node in component]
-    return pa.Table.from_struct_array(pa.array(members, pa.struct({"number": pa.int64(), "component": pa.int64()})))
-
-
 def _components(edges: DataFrame) -> DataFrame:
     """The ``number`` of each node in a strongly connected ``component`` of several. Nodes must be integers.
 
     All nodes of a component have the same smallest ancestor and the same smallest descendant, so those two cut
-    the graph into parts that share no cycle. Where they are one node, the part is that node's component. Other
-    parts are searched side by side in tasks if they are small, and otherwise cut again.
+    the graph into parts that share no cycle. Where they are one node, the part is that node's component. The other
+    parts are trimmed and cut again, side by side, until none is left.
     """
-    part, found = ["ancestor", "descendant"], []
+    found = [edges.limit(0).toDF("number", "component")]
     while True:
-        edges = materialize(_trim(edges))
+        edges, counts = materialize_observed(_trim(edges), edges=F.count("*"))
+        if not counts["edges"]:
+            return reduce(DataFrame.union, found).distinct()
         labels = _smallest_relatives(edges)
         labelled = join_hot_keys(edges, labels.withColumnRenamed("node", "source"), ["source"])
-        inner = materialize(join_hot_keys(labelled, labels.withColumnRenamed("node", "target"), ["target", *part]))
-
-        undecided = inner.where("ancestor != descendant")
-        large_parts = undecided.groupBy(*part).count().where(F.col("count") > MAX_EDGES_PER_TASK)
-        in_small_parts = join_hot_keys(undecided, large_parts, part, "left_anti")
-        found.append(in_small_parts.groupBy(*part).applyInArrow(_components_of_part, "number long, component long"))
+        at_target = labels.withColumnRenamed("node", "target")
+        inner = materialize(join_hot_keys(labelled, at_target, at_target.columns))
         found.append(inner.where("ancestor = descendant").select("source", "ancestor"))
-        if large_parts.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        edges = join_hot_keys(undecided, large_parts, part, "left_semi").select("source", "target")
+        edges = inner.where("ancestor != descendant").select("source", "target")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -224,7 +194,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     edges = materialize(join_hot_keys(edges, shares, ["source"]))
     one_pass = "SELECT * FROM {amounts}"
-    for _ in range(HOPS_PER_CHEAP_PASS):
+    for _ in range(HOPS_PER_PASS):
         one_pass = f"""
             SELECT node, max(received) + sum(arrived) AS received, sum(arrived) AS unsent
             FROM (SELECT stack(2, node, received, 0D, target, 0D, unsent * share) AS (node, received, arrived)

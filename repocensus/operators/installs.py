@@ -132,9 +132,10 @@ def migration_savings(direct: DataFrame, edges: DataFrame, advisories: DataFrame
     """Each repository's releases and advisories with and without its replaceable direct dependencies."""
     marked = join_hot_keys(direct, replacements, ["package"], "left")
     replaced = marked.where("native_api is not null").groupBy("repo").agg(sorted_set("package").alias("replaced"))
+    marked = materialize(join_hot_keys(marked, replaced, ["repo"], "left_semi"))
     installed = _reached(marked, edges).groupBy("repo", "node").agg(F.expr("bool_or(native_api is null) as stays"))
     flaws = (
-        join_hot_keys(installed, _affected(direct, edges, advisories), ["node"])
+        join_hot_keys(installed, _affected(marked, edges, advisories), ["node"])
         .groupBy("repo", "advisory_id")
         .agg(F.bool_or("stays").alias("stays"))
     )

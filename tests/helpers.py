@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 import uuid
 import warnings
 import zipfile
@@ -173,9 +174,21 @@ def plans_run(spark):
         return (listed.apply(at) for at in reversed(range(listed.size())))
 
     plans, last = [], next((execution.executionId() for execution in executions()), -1)
-    yield plans
+    with settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield plans
     plans += (run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last, executions()))
 
 
+def steps_of(plans, kind):
+    """The descriptions, with their input columns, of all steps of one kind in ``plans_run``."""
+    return [step for plan in plans for step in re.findall(rf"^\(\d+\) {kind}\b.*(?:\n.+)+", plan, re.MULTILINE)]
+
+
 # Small inputs take the paths of large ones under these: many partitions, and shuffles instead of broadcasts.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# And under these, a key with some ten thousand rows counts as hot.
+AS_IF_SKEWED = AS_IF_LARGE | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "64",
+}

@@ -5,9 +5,9 @@ from unittest import mock
 
 import pytest
 
-from repocensus.operators import graph, skew
+from repocensus.operators import graph
 from repocensus.workspace import materialize
-from tests.helpers import assert_same_rows
+from tests.helpers import AS_IF_LARGE, AS_IF_SKEWED, assert_same_rows, settings
 
 
 def as_edges(spark, pairs):
@@ -28,18 +28,27 @@ def pairs():
     return [*tangle, *tangle[:5], (3, 3), (50, 51), (51, 50), (51, 52), (52, 53), (53, 52), (53, 1)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0], ids=["few edges", "many edges"])
-def test_distances(spark, pairs, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["few edges", "many edges"])
+def test_distances_are_written_once_each(spark, pairs, session):
     origins = spark.range(60).selectExpr("int(id) as origin", "int(id) as node")
     expected = [(start, *reached) for start in range(60) for reached in depths_from(start, pairs).items()]
-    assert max(depth for _, _, depth in expected) > 2 * graph.HOPS_PER_PASS
-    assert_same_rows(graph.distances(origins, as_edges(spark, pairs)), expected)
+    assert max(depth for _, _, depth in expected) > max(8, graph.HOPS_PER_PASS)
+    with settings(spark, session):
+        found = graph.distances(origins, as_edges(spark, pairs))
+    assert_same_rows(found, expected)
+    assert spark.read.parquet(*found.inputFiles()).count() == len(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [graph.MAX_EDGES_PER_TASK, 2], ids=["small parts", "large parts"])
-def test_cycle_groups(spark, pairs, monkeypatch, edges_per_task):
-    monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", edges_per_task)
+def test_no_task_gets_the_whole_of_a_hub(spark):
+    edges = spark.range(1, 240_001, numPartitions=8).selectExpr("if(id % 3 = 0, 0, -id) as source", "id as target")
+    start = spark.range(-50, 1).selectExpr("id as node", "-1 as value")
+    with settings(spark, AS_IF_SKEWED):
+        reached = graph.propagate(start, edges, sent="spark_partition_id()").where("node > 0 and node % 3 = 0")
+    per_task = [count for _, count in reached.groupBy("value").count().collect()]
+    assert sum(per_task) == 80_000 and max(per_task) <= 20_000
+
+
+def test_cycle_groups(spark, pairs):
     reach = {node: depths_from(node, pairs) for node in range(60)}
     groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
     expected = [(node, min(group)) for node, group in groups.items() if len(group) > 1 or (node, node) in pairs]
