@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repocensus.functions.text import equals_ignoring_case
 from repocensus.functions.times import days_between
 from repocensus.operators.ordering import check_limit, latest, top_per_group
-from repocensus.operators.skew import fits_broadcast
+from repocensus.operators.skew import broadcast_if_small, join_hot_keys
 
 DEFAULT_LANGUAGE = "javascript"
 DEFAULT_LIMIT = 5
@@ -99,15 +99,12 @@ def items_as_catalog(items: DataFrame) -> DataFrame:
 
 
 def prune_to_repos(rows: DataFrame, repos: DataFrame) -> DataFrame:
-    """Drop bulky rows of other repositories before they are analysed, if that can be done without a shuffle.
+    """The rows of the given repositories, so that no others are analysed.
 
-    A short list of names goes into the scan, which then skips whole row groups, and a longer one is broadcast.
-    Beyond that, all rows are kept: their small results are cheaper to join than their content.
+    A short list of names goes into the scan, which then skips whole row groups; any other is joined.
     """
     names = repos.select("repo")
     first = [row.repo for row in names.take(MAX_PUSHED_NAMES + 1)]
     if len(first) <= MAX_PUSHED_NAMES:
         return rows.where(F.col("repo").isin(first))
-    if fits_broadcast(names):
-        return rows.join(F.broadcast(names), "repo", "left_semi").select(rows.columns)
-    return rows
+    return join_hot_keys(rows, broadcast_if_small(names), ["repo"], "left_semi")

@@ -16,7 +16,7 @@ from repocensus.functions import paths, source_code
 from repocensus.functions.expressions import or_zero
 from repocensus.operators import manifests
 from repocensus.operators.ordering import top_per_group
-from repocensus.operators.skew import fits_broadcast, join_hot_keys
+from repocensus.operators.skew import broadcast_if_small, join_hot_keys
 from repocensus.workspace import materialize
 
 SUMMARY_METRICS = ("lines_of_code", "avg_complexity", "dependencies")
@@ -146,10 +146,8 @@ def in_scope(files: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def measure_in_scope(files: DataFrame, scopes: DataFrame) -> DataFrame:
-    """``measure_files`` within the scopes. Other files are dropped first, unless that would shuffle their content."""
-    if fits_broadcast(scopes):
-        return measure_files(in_scope(files, F.broadcast(scopes)))
-    return in_scope(measure_files(files), scopes)
+    """``measure_files`` within the scopes. Other files are dropped before they are analysed."""
+    return measure_files(in_scope(files, broadcast_if_small(scopes)))
 
 
 def scoped_totals(repos: DataFrame, measured_in_scope: DataFrame, scopes: DataFrame) -> DataFrame:

@@ -101,8 +101,7 @@ def select_repo_files(
 ) -> DataFrame:
     """The files of a language's most-starred repositories, without their content."""
     top = catalog.most_starred(repos_in_language(spark, data_dir, language), limit)
-    files = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files"), top)
-    return _listing(files.join(top, "repo", "left_semi"))
+    return _listing(catalog.prune_to_repos(read_table(spark, data_dir, "repo_files"), top))
 
 
 def filter_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

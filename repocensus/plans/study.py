@@ -26,7 +26,6 @@ from repocensus.operators import (
 )
 from repocensus.operators.catalog import DEFAULT_LANGUAGE
 from repocensus.operators.ordering import with_rank
-from repocensus.operators.skew import join_hot_keys
 from repocensus.operators.vulnerability_report import DEFAULT_TOP_N
 from repocensus.plans.code import repos_in_language
 from repocensus.sources import bundles
@@ -76,20 +75,21 @@ def study_dataset(
     out = output_folder(spark, out_dir)
     repos, scopes = repos_in_language(spark, data_dir, language), read_table(spark, data_dir, "repo_scopes")
     files = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), repos)
-    in_scope = code_metrics.measure_in_scope(files, scopes)
-    measured = materialize(join_hot_keys(in_scope, repos, ["repo"], "left_semi"))
+    measured, edges = together(
+        spark,
+        lambda: materialize(code_metrics.measure_in_scope(files, scopes)),
+        lambda: ecosystem.release_edges(read_table(spark, data_dir, "package_edges")),
+    )
 
     declared = manifests.declared_dependencies(code_metrics.valid_manifests(measured))
-    resolved = registry.resolve_versions(declared, read_table(spark, data_dir, "package_versions"))
-    direct, edges, *_ = together(
+    resolved = materialize(registry.resolve_versions(declared, read_table(spark, data_dir, "package_versions")))
+    direct = registry.direct_releases(resolved, "repo", "kind")
+    exposed, *_ = together(
         spark,
-        lambda: materialize(registry.direct_releases(resolved, "repo", "kind")),
-        lambda: ecosystem.release_edges(read_table(spark, data_dir, "package_edges")),
+        lambda: installs.exposures(direct, edges, read_table(spark, data_dir, "advisories"), by=["package"]),
         lambda: write_table(registry.unresolved(resolved), f"{out}/unresolved_dependencies"),
         lambda: write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files"),
     )
-
-    exposed = installs.exposures(direct, edges, read_table(spark, data_dir, "advisories"), by=["package"])
     dataset = installs.with_vulnerabilities(code_metrics.scoped_totals(repos, measured, scopes), exposed)
     return write_json(dataset.to(StructType.fromDDL(DATASET_SCHEMA)), f"{out}/{DATASET_NAME}.json")
 
