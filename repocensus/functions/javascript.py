@@ -7,9 +7,10 @@ Neither builds a syntax tree, so cut-off and otherwise invalid files are measure
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, dropwhile, islice
+from itertools import chain, groupby, repeat
 
 _BEFORE_OPERAND = frozenset("await case default delete in instanceof new of return throw typeof void yield".split())
 
@@ -22,22 +23,53 @@ _STOPS = {
     "hole": _NESTED_CODE_STOPS,
     "braces": _NESTED_CODE_STOPS,
     "template": re.compile(r"\\.|`|\$\{", re.S),
-    "tag": re.compile(rf"""{_COMMENT}|"[^"]*"?|'[^']*'?|<[^<>]*>|\{{|/>|>""", re.S),
+    "tag": re.compile(rf"""{_COMMENT}|"[^"]*"?|'[^']*'?|<|\{{|/>|>""", re.S),
     "children": re.compile(r"\{|</[^>]*>|<"),
 }
 _REGEX_LITERAL = re.compile(r"/(?:[^\\/\[\n]+|\\.?|\[(?:[^\\\]\n]+|\\.?)*+\]?)*+(?:/[\w$]*)?")
 _TYPE_PARAMETERS = re.compile(r"<(?:const\s+)?([\w$]+)(?:\s*[,=]|\s+extends\s|(>\s*\())")
-# Enough characters to hold any keyword.
-_LOOK_BACK = 12
-_LAST_WORD_REVERSED = re.compile(r"[\w$]*(?:\.(?!\.)|#)?")
 _MARKUP_LINE = re.compile(r"\S[^\n]*")
-_PARENTHESIS = re.compile(r"[()]")
+_BRACKET = re.compile(r"[(){}]")
+_ANGLE = re.compile(r"=>|<|>")
 _CLOSING_TAG = re.compile(r"</([\w$]+)>")
 
 
-def _last_word(reversed_code: str) -> str:
-    """The word with which some code ends, with the dot before it if it names a member."""
-    return _LAST_WORD_REVERSED.match(reversed_code).group()[::-1]
+def _is_word_part(char: str) -> bool:
+    return char.isalnum() or char in "_$#."
+
+
+def _backwards(chars: Iterator[str]) -> Iterator[str]:
+    """The words and marks of code that is read from its end, and then semicolons. A member chain is one word.
+
+    A '!' right after other code is left out. Whether it negates or asserts a value, what may follow stays the same.
+    """
+    after_bang = False
+    for is_word, run in groupby(chars, _is_word_part):
+        if is_word:
+            _, spread, word = "".join(run)[::-1].rpartition("...")
+            yield word or spread
+            after_bang = False
+            continue
+        for char in run:
+            if char.isspace() and after_bang:
+                yield "!"
+            elif not char.isspace() and char != "!":
+                yield char
+            after_bang = char == "!"
+    yield from repeat(";")
+
+
+def _before(text: str, end: int) -> Iterator[str]:
+    return _backwards(map(text.__getitem__, reversed(range(end))))
+
+
+def _after_type_arguments(text: str, start: int) -> int:
+    depth = 0
+    for angle in _ANGLE.finditer(text, start):
+        depth += (angle[0] == "<") - (angle[0] == ">")
+        if not depth:
+            return angle.end()
+    return len(text)
 
 
 class _Context:
@@ -46,39 +78,48 @@ class _Context:
     def __init__(self, text: str, code: list[str]) -> None:
         self.text, self.code = text, code
         self.pieces_read = 0
-        self.open_parentheses: list[re.Match] = []
+        # Places, as a text and a position in it, of the open brackets and of the start of the last closed one.
+        self.opened = [("", 0)]
+        self.closed = self.opened[0]
 
     @cached_property
     def last_closing_tags(self) -> dict[str, int]:
         return {tag[1]: tag.start() for tag in _CLOSING_TAG.finditer(self.text)}
 
-    def before_parentheses(self) -> str:
-        """The few characters before the parentheses with which the code ends."""
-        head, _, inside = self.code[-1].rpartition("(")
-        if inside.count(")") == 1 and head.strip():
-            return head[-_LOOK_BACK:]
-        opener, opened = None, self.open_parentheses
-        for mark in _PARENTHESIS.finditer("".join(self.code[self.pieces_read :])):
-            if mark[0] == "(":
-                opened.append(mark)
-            else:
-                opener = opened.pop() if opened else None
+    def follow_brackets(self) -> None:
+        unread, opened = "".join(self.code[self.pieces_read :]), self.opened
         self.pieces_read = len(self.code)
-        return opener.string[max(0, opener.start() - _LOOK_BACK) : opener.start()] if opener else ""
+        for mark in _BRACKET.finditer(unread):
+            if mark[0] in "({":
+                opened.append((unread, mark.start()))
+            else:
+                self.closed = opened.pop() if len(opened) > 1 else opened[0]
+
+    def before_brackets(self, opener: str, closer: str) -> Iterator[str]:
+        """What precedes the brackets with which the code ends."""
+        head, _, inside = self.code[-1].rpartition(opener)
+        if inside.count(closer) == 1 and head.strip():
+            return _before(head, len(head))
+        self.follow_brackets()
+        return _before(*self.closed)
 
     def expects_operand(self) -> bool:
         """Whether a value may start here; only then do '/' and '<' open a regular expression and JSX."""
-        backwards = dropwhile(str.isspace, chain.from_iterable(map(reversed, reversed(self.code))))
-        last = next(backwards, ";")
+        earlier = _backwards(chain.from_iterable(map(reversed, reversed(self.code))))
+        last = next(earlier)
         if last == ")":
-            return _last_word(self.before_parentheses().rstrip()[::-1]) in ("if", "for", "while", "with")
-        before = "".join(islice(backwards, _LOOK_BACK))
-        if last.isalnum() or last in "_$":
-            word = _last_word(last + before)
-            return word in _BEFORE_OPERAND or word in ("do", "else")
-        if last == "!":
-            return before[:1].isspace() or _Context(self.text, [before[::-1]]).expects_operand()
-        return last not in '"]' and last + before[:1] not in ("++", "--")
+            before = self.before_brackets("(", ")")
+            return (word := next(before)) in ("if", "for", "while", "with") or (word, next(before)) == ("await", "for")
+        if last == "}":
+            return (mark := next(self.before_brackets("{", "}"))) not in _BEFORE_OBJECT or mark in (":", ">")
+        if last == "of":
+            self.follow_brackets()
+            return next(_before(*self.opened[-1])) in ("for", "await") and next(earlier) not in {*_BEFORE_OBJECT, ";"}
+        if last in ("+", "-"):
+            return next(earlier) != last
+        if _is_word_part(last[0]):
+            return last in _BEFORE_OPERAND or last in ("do", "else", "...")
+        return last not in '"]'
 
     def opens_element(self, at: int) -> bool:
         """Whether the '<' at ``at`` starts JSX rather than a comparison or the parameters of a generic function."""
@@ -119,6 +160,8 @@ def mask(text: str, jsx: bool = True, keep_strings: bool = False) -> str:
         elif token == "/":
             if context.expects_operand():
                 token, at = '""', _REGEX_LITERAL.match(text, at - 1).end()
+        elif token == "<" and mode == "tag":
+            token, at = " ", _after_type_arguments(text, at - 1)
         elif token == "<":
             if mode == "children" or jsx and context.opens_element(at - 1):
                 modes.append("tag")
@@ -162,6 +205,7 @@ _DECLARATIONS = frozenset("const let var".split())
 _ENDS_ARROW = _BRANCHES | _DECLARATIONS | {",", ";", ":", _BREAK, ")", "]", "}", "return"}
 _UNFINISHED = _BEFORE_OPERAND | _DECLARATIONS
 _BEFORE_OBJECT = _UNFINISHED | {*"([,:?=+-*/%&|^!~<>", *"... && || ?? &&= ||= ??=".split()}
+_AFTER_TYPE_ARGUMENTS = frozenset((*"({[,;)]}", "", "extends", "implements"))
 _TYPE_PREFIXES = frozenset("| & - abstract asserts infer keyof new readonly typeof unique import".split())
 
 
@@ -234,7 +278,7 @@ def _after_type_syntax(tokens: list[str], at: int) -> int:
     """The position after the cast, type arguments or type alias at ``at``; ``at`` if it is ordinary code."""
     if tokens[at] == "<":
         end = _after_group(tokens, at)
-        return end if tokens[end] in ("(", "{", "extends", "implements") or tokens[at - 1] in _BEFORE_OBJECT else at
+        return end if tokens[end] in _AFTER_TYPE_ARGUMENTS or tokens[at - 1] in _BEFORE_OBJECT else at
     if tokens[at] == "type":
         end = _after_type(tokens, at + 1) if _is_name(tokens[at + 1]) else at
         return _after_type(tokens, end + 1) if tokens[end] == "=" else at
@@ -256,6 +300,8 @@ class _Scope:
     heading: str = ""
     open_conditionals: int = 0
     annotated: bool = False
+    # Whether the statement has had its '='. Before that, a '?' in a class marks an optional member.
+    assigning: bool = False
 
 
 class _FunctionFinder:
@@ -288,6 +334,8 @@ class _FunctionFinder:
     def open_brace(self, scope: _Scope, at: int) -> None:
         if scope.heading == "class":
             kind, scope.heading = "class", ""
+        elif self.tokens[at - 2 : at] in (["+", "+"], ["-", "-"]):
+            kind = "block"
         else:
             kind = "object" if self.tokens[at - 1] in _BEFORE_OBJECT else "block"
         self.scope = _Scope(kind, scope.tally, scope)
@@ -332,7 +380,9 @@ class _FunctionFinder:
         scope.heading = ""
 
     def question_mark(self, scope: _Scope, at: int) -> None:
-        if self.tokens[at + 1] not in (":", ")", ",", ";", "="):
+        if self.tokens[at + 1] not in (":", ")", ",", ";", "=") and (
+            scope.kind != "class" or scope.assigning or not self.typescript
+        ):
             scope.tally[0] += 1
             scope.open_conditionals += 1
 
@@ -356,8 +406,11 @@ class _FunctionFinder:
     def variable_keyword(self, scope: _Scope, at: int) -> None:
         scope.heading = "variable" if scope.kind == "block" else ""
 
+    def equals_sign(self, scope: _Scope, at: int) -> None:
+        scope.assigning = True
+
     def end_of_statement(self, scope: _Scope, at: int) -> None:
-        scope.heading = ""
+        scope.heading, scope.assigning = "", False
 
     def type_syntax(self, scope: _Scope, at: int) -> int:
         return _after_type_syntax(self.tokens, at)
@@ -382,6 +435,7 @@ _STEPS = {
 _TYPESCRIPT_STEPS = {
     **_STEPS,
     **dict.fromkeys(("<", "as", "satisfies", "type"), _FunctionFinder.type_syntax),
+    "=": _FunctionFinder.equals_sign,
     "interface": _FunctionFinder.class_keyword,
 }
 

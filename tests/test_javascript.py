@@ -37,6 +37,16 @@ def scan(text, path="a.js"):
         ("(a) / 2 /* c\nd */", 1),
         ("a++ / 2 /* c\nd */", 1),
         ("a.return / 2 /* c\nd */", 1),
+        ("x = 1./2 /* c\nd */", 1),
+        ("x = {} / 2 /* c\nd */", 1),
+        ("f({a: {b: ''}} / 2) /* c\nd */", 1),
+        ("x = of / 2 /* c\nd */", 1),
+        ("for (x = of / 2;;) /* c\nd */", 1),
+        ("for (const [x] of /[/*]/.exec(a))\nb", 2),
+        ("for await (x of y) /[/*]/.test(x)\nb", 2),
+        ("if (a) {} /[/*]/.test(b)\nc", 2),
+        ("x = [.../[/*]/.exec(a)]\nb", 2),
+        ("if (a) !/[/*]/.test(b)\nc", 2),
         ("x = /[/*]/\nb", 2),
         ("x = /[\"'`]\\//\nb", 2),
         ("if (f(a)) /[/*]/.test(b)\nc", 2),
@@ -86,6 +96,9 @@ def test_code_lines(text, lines, line_end):
         ("f = () => a < b ? <B /> : c > d && e", [3]),
         ("function f() { if (a) { g(x => { while (b", [2, 2]),
         ("function f(a, b", []),
+        ("function f(){ a++\n{ if (b) {} } }", [2]),
+        (f"function f(){{ if{' ' * 200}(a) /x||y/.test(b) }}", [2]),
+        (f"function f(){{ if{' /**/' * 20}(g('')) /x||y/.test(b) }}", [2]),
         ("function\n/* name: */\nf\n(a) { a || b }", [2]),
         ("class A extends\n B { m() {} }", [1]),
         ("function f() { const g = () => {}\n [a ? b : c].forEach(g) }", [2, 1]),
@@ -113,6 +126,11 @@ def test_function_complexities(text, complexities, path):
         ("const f = async <T,>(a: Map<A, B[]>): Promise<T> => a ? b : c", [2]),
         ("const f = (): (() => void) => g, h = (): (A | B) => a || b", [1, 2]),
         ("const f = a ? (b: B): C => b && c : (): void => {}", [2, 1]),
+        ("interface I { m?(): () => void }", []),
+        ("function f(){ interface I { m?(): void; n?<T>(a: T): T } return 1 }", [1]),
+        ("function f(){ class A { x = a ? (b) : c; m?(): void; n?() {} } }", [2, 1]),
+        ("const B = styled.div<{ on: () => void }>`${p => p.a ? 1 : 2}`", [2]),
+        ("interface A extends B<() => void>, C {}", []),
         ("const f: <T>(a: T) => T = a => a", [1]),
         ("type T<S> = S extends\n A | ((a) => B)\n ? C : D", []),
         ("class A { constructor(private a: A, @Inject() b?: B) {} @On('x') m(): void {} }", [1, 1]),
@@ -124,6 +142,12 @@ def test_types_hold_no_functions_or_decisions(text, complexities, path):
     assert scan(text, path)["complexities"] == complexities
 
 
+@pytest.mark.parametrize("argument", ["Map<a,b>", "{ on: () => Set<a> }"])
+def test_the_type_arguments_of_an_element_may_nest(argument):
+    text = f"const A = () => <List<{argument}> x={{y => y||z}} />; function g(){{ a&&b }}"
+    assert scan(text, "a.tsx")["complexities"] == [1, 2, 2]
+
+
 def test_angle_brackets_are_casts_in_files_without_jsx():
     assert scan("function f() { return <() => void>a || <B>b }", "a.ts")["complexities"] == [2]
 
@@ -197,7 +221,8 @@ def test_any_text_can_be_scanned(pieces, separator, path):
 
 
 @pytest.mark.parametrize(
-    ("start", "piece", "path"), [("(", ")/1", "a.js"), ("", "a<b,", "a.ts"), ("", "f=<T>(a)=>a;", "a.tsx")]
+    ("start", "piece", "path"),
+    [("(", ")/1", "a.js"), ("(", ")/[]", "a.js"), ("={", "}/1", "a.js"), ("", "a<b,", "a.ts"), ("", "f=<T>(a)=>a;", "a.tsx")],
 )
 def test_looking_around_does_not_make_long_files_quadratic(start, piece, path):
     def seconds(repeats):
