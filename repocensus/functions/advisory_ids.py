@@ -16,8 +16,8 @@ _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _TIDY_ID = r"[\w-]++"
 _TIDY_LIST = rf"""\[(?: *+(?:"{_TIDY_ID}"|'{_TIDY_ID}')(?:,|(?=\])))*+ *+\]"""
 _COULD_BE_LITERAL = r"""(?s)\[\s*+(?:[-\d"'\[{]|true|false|null|None|(?=\])).*\]"""
-# From an element nested deeper than this, non-strings are spelled as the JSON parser writes them.
-_SPELLED_DEPTH = 12
+# A well-formed literal holds no raw control character, so this one can mark where its elements end.
+_SEPARATOR = "\x01"
 _LITERAL_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
@@ -36,10 +36,17 @@ def clean_id_array(ids: Column) -> Column:
 
 def _spellings(literal: Column) -> Column:
     """The top-level elements of a well-formed list literal, each exactly as it is written."""
-    nested = _STRING
-    for _ in range(_SPELLED_DEPTH):
-        nested = rf"""{_STRING}|[\[{{](?:[^\[\]{{}}"']++|{nested})*+[\]}}]"""
-    return F.regexp_extract_all(literal, F.lit(rf"\G[\[,]\s*+([\w.+-]++|{nested})\s*+"), 1)
+
+    def read(seen: Column, token: Column) -> Column:
+        depth = seen["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        separated = F.regexp_replace(token, rf"""\G((?:{_STRING}|[^"',]++)*+),""", f"$1{_SEPARATOR}")
+        text = F.concat(seen["text"], F.when(depth == 0, separated).otherwise(token))
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    inside = F.substr(literal, F.lit(2), F.length(literal) - 2)
+    tokens = F.regexp_extract_all(inside, F.lit(rf"""[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"']++)++"""), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.split(F.aggregate(tokens, start, read)["text"], _SEPARATOR)
 
 
 def _list_literal(text: Column) -> Column:
@@ -51,7 +58,7 @@ def _list_literal(text: Column) -> Column:
     wrapped = F.concat(F.lit('{"pair":['), as_json, F.lit(',["'), seal, F.lit('"]]}'))
 
     def spelled(value: Column, spelling: Column) -> Column:
-        return F.when(F.isnotnull(value) & spelling.rlike(r"""\A[^"']"""), spelling).otherwise(value)
+        return F.when(F.isnotnull(value) & spelling.rlike(r"""\A\s*+[^"']"""), spelling).otherwise(value)
 
     def first_if_whole(parsed: Column) -> Column:
         pair = parsed["pair"]

@@ -79,6 +79,11 @@ def test_id_texts(check):
     check(advisory_ids.parse_id_text, cases)
 
 
+def test_numbers_keep_their_spelling_after_any_depth_of_nesting(check):
+    deep = "[" * 50 + '1.0,  {"a,": 2}' + "]" * 50
+    check(advisory_ids.parse_id_text, {f"[{deep}, 1.50 ,\n'a,b', 1e2,]": [deep, "1.50", "a,b", "1e2"]})
+
+
 def test_very_long_values_do_not_overflow_the_stack(check):
     ids, escaped = [f"ID-{n}" for n in range(30_000)], '"\\' * 100_000
     check(advisory_ids.parse_id_text, {str(ids): ids, json.dumps([escaped, None]): [escaped]})
