@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from repocensus.functions import javascript
-from repocensus.functions.expressions import ColumnOrName, bind
+from repocensus.functions.expressions import ColumnOrName
 
 _SCAN_DDL = "code_lines bigint, complexities array<int>, problem string"
 _SCAN_TYPE = pa.struct({"code_lines": pa.int64(), "complexities": pa.list_(pa.int32()), "problem": pa.string()})
+_WITHOUT_JSX = (".ts", ".mts", ".cts")
 
 # A line of masked text is code if it holds more than white space, masked literals and these punctuation marks.
 _CODE_LINE = re.compile(r'[^\s"(),:;\[\]{}][^\n]*')
@@ -22,15 +23,22 @@ _NAME = r"[\p{L}_$][\p{L}\d_$]*+"
 _NOT_A_MEMBER = r"(?<![\p{L}\d_$#])(?<![^.]\.)"
 _STRING = r'"[^"]*+"'
 _LOADED_MODULE = rf"(?:require|import)\s*+\(\s*+{_STRING}\s*+,?\s*+\)"
+_MEMBERS = rf"(?:\s*+\??\.\s*+{_NAME})*+"
+_ARGUMENTS_START = r"\s*+(?:\?\.)?\("
+_REQUIRED_CALLEE = rf"require\s*+\(\s*+{_STRING}\s*+\){_MEMBERS}(?={_ARGUMENTS_START})"
 _MODULE_REFERENCE = rf"(?=[fir]){_NOT_A_MEMBER}(?:(?:from|import)\s*+{_STRING}|{_LOADED_MODULE})"
+_DESTRUCTURING = r'(?:const|let|var)\s*+[\[{][^\[\]{}"=]*+'
 _MODULE_BINDING = (
     rf"(?=[cilv]){_NOT_A_MEMBER}(?:import\b(?:(?!\bfrom\b)[^\";()=])*+from\s*+{_STRING}"
-    rf"|(?:const|let|var|import)\b\s*+(?:{_NAME}|\{{[^{{}}\"]*+\}})\s*+=\s*+(?:await\s++)?{_LOADED_MODULE})"
+    rf"|(?:const|let|var|import)\b\s*+(?:{_NAME}|\{{[^{{}}\"]*+\}})\s*+=\s*+(?:await\s++)?"
+    rf"(?!{_REQUIRED_CALLEE}){_LOADED_MODULE})"
 )
-_BOUND_NAME = rf"{_NOT_A_MEMBER}(?!(?:const|let|var|import|require|await|type|as|from)\b){_NAME}(?!\s*+:|\s++as\b)"
+_DECLARATION = rf"(?=[cflv]){_NOT_A_MEMBER}(?:(?:function|class|const|let|var)\b[\s*]*+{_NAME}|{_DESTRUCTURING})"
+_KEYWORD = r"(?:function|class|const|let|var|import|require|await|type|as|from)\b"
+_BOUND_NAME = rf"{_NOT_A_MEMBER}(?!{_KEYWORD}){_NAME}(?!\s*+:|\s++as\b)"
 _CHAIN = r"[\p{L}\d_$#.]++"
 _NO_CALL = rf"function\b[\s*]*+[\w$]*+|(?:if|for|while|switch|catch|return)\b|{_CHAIN}(?!\s*+\((?![^()]*+\)\s*+\{{))"
-_NEXT_CALLEE = rf'\G(?:[^\p{{L}}\d_$#."]++|{_STRING}|{_NO_CALL})*+({_CHAIN})'
+_NEXT_CALLEE = rf'\G(?:[^\p{{L}}\d_$#."]++|{_STRING}|{_REQUIRED_CALLEE}|{_NO_CALL})*+({_CHAIN})'
 
 
 def _scan(content: str | None, extension: str, with_functions: bool) -> dict:
@@ -69,7 +77,7 @@ def physical_lines(content: Column) -> Column:
 
 def _bare(paths: pa.Array, contents: pa.Array) -> pa.Array:
     files = zip(paths.to_pylist(), contents.to_pylist())
-    masked = [text and javascript.mask(text, jsx=not path.endswith(".ts"), keep_strings=True) for path, text in files]
+    masked = [text and javascript.mask(text, not path.endswith(_WITHOUT_JSX), keep_strings=True) for path, text in files]
     return pa.array(masked, pa.string())
 
 
@@ -114,42 +122,27 @@ def callees(code: ColumnOrName) -> Column:
     return F.regexp_extract_all(plain, F.lit(_NEXT_CALLEE), 1)
 
 
-def usage_signs(code: ColumnOrName) -> Column:
-    """A file's imports and calls as (``sign``, ``name``) pairs.
-
-    An 'import' and a 'library call', which goes through an imported name, are named by their package. Any
-    other 'call' is named by what it calls.
-    """
-
-    def as_columns(bindings: Column) -> Column:
-        return F.struct(bindings["name"].alias("names"), bindings["package"].alias("packages"))
-
-    def signs_of_calls(bound: Column) -> Column:
-        def sign_of(callee: Column) -> Column:
-            def by_package(package: Column) -> Column:
-                return F.when(F.isnull(package), _sign("call", callee)).otherwise(_sign("library call", package))
-
-            place = F.array_position(bound["names"], F.substring_index(callee, ".", 1)).cast("int")
-            return bind(F.get(bound["packages"], place - 1), by_package)
-
-        return F.transform(callees(code), sign_of)
-
-    imports = F.transform(referenced_packages(code), lambda package: _sign("import", package))
-    return F.concat(imports, bind(bind(package_bindings(code), as_columns), signs_of_calls))
+def packages_called_at_once(code: ColumnOrName) -> Column:
+    """The package of each call like ``require('p')(a)`` or ``require('p').f(a)``, which ``callees`` leaves out."""
+    return F.transform(_outside_strings(code, f"(?=r){_NOT_A_MEMBER}{_REQUIRED_CALLEE}"), _package_named_in)
 
 
-def _sign(sign: str, name: Column) -> Column:
-    return F.struct(F.lit(sign).alias("sign"), name.alias("name"))
+def declared_names(code: ColumnOrName) -> Column:
+    """The distinct names of the file's own functions, classes and variables, in whatever scope."""
+    declarations = F.array_join(_outside_strings(code, _DECLARATION), ";")
+    return F.array_distinct(F.regexp_extract_all(declarations, F.lit(_BOUND_NAME), 0))
 
 
-def built_in_names(callee: Column) -> Column:
+def built_in_names(callee: Column, is_declared: Column) -> Column:
     """The names under which a call could be meant for a built-in, to be compared with ``call_name``.
 
-    'window.Promise.all' gives 'Promise', 'Promise.all' and, as a method of some value, '.all'.
+    'window.Promise.all' gives 'Promise', 'Promise.all' and, as a method of some value, '.all'. Only the last holds
+    if the callee starts with a name that the file has declared.
     """
     path = F.regexp_replace(callee, r"\A(?:globalThis|window|self|global)\.|\.(?:call|apply)\z", "")
     method = F.when(F.contains(path, F.lit(".")), F.concat(F.lit("."), F.substring_index(path, ".", -1)))
-    return F.array_distinct(F.array(*(F.substring_index(path, ".", parts) for parts in (1, 2, 3)), method))
+    as_global = (F.when(~is_declared, F.substring_index(path, ".", parts)) for parts in (1, 2, 3))
+    return F.array_distinct(F.array(*as_global, method))
 
 
 def call_name(built_in: ColumnOrName) -> Column:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repocensus.functions import source_code
+from repocensus.functions import paths, source_code
 from repocensus.functions.expressions import sorted_set
 from repocensus.functions.source_code import built_in_names, call_name
 from repocensus.operators.catalog import popularity
-from repocensus.operators.code_metrics import DEFAULT_RULES, FileRules
 from repocensus.operators.ordering import descending, with_rank
 from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize
 
+SOURCE_EXTENSIONS = (".js", ".jsx", ".mjs", ".cjs", ".ts", ".tsx", ".mts", ".cts")
+
 # A bundle must occur in this many manifests, and in at least one of every so many.
 MIN_BUNDLE_BASKETS = 3
 BUNDLE_ONE_IN = 200
@@ -88,15 +89,15 @@ def bundles(declared: DataFrame, min_baskets: int = MIN_BUNDLE_BASKETS, one_in:
     )
 
 
-def _bare_sources(files: DataFrame, rules: FileRules) -> DataFrame:
-    sources = files.where(rules.for_complexity() & F.isnotnull("content"))
+def _bare_sources(files: DataFrame) -> DataFrame:
+    sources = files.where(paths.has_extension(F.col("path"), SOURCE_EXTENSIONS) & F.isnotnull("content"))
     return sources.select("repo", "path", source_code.bare_code(F.col("path"), F.col("content")).alias("code"))
 
 
-def usage(files: DataFrame, declared: DataFrame, rules: FileRules = DEFAULT_RULES) -> DataFrame:
-    """Each package that a repository imports or declares: 'used', 'unused' or 'undeclared'."""
+def usage(files: DataFrame, declared: DataFrame) -> DataFrame:
+    """Each package that a repository declares or that its source files import: 'used', 'unused' or 'undeclared'."""
     imported = (
-        _bare_sources(files, rules)
+        _bare_sources(files)
         .select("repo", "path", source_code.referenced_packages("code").alias("packages"))
         .dropDuplicates(["repo", "path"])
         .selectExpr("repo", "explode(packages) as package", "true as imported")
@@ -108,38 +109,68 @@ def usage(files: DataFrame, declared: DataFrame, rules: FileRules = DEFAULT_RULE
     )
 
 
-def native_adoption(
-    files: DataFrame, declared: DataFrame, replacements: DataFrame, rules: FileRules = DEFAULT_RULES
-) -> DataFrame:
+def _usage_signs(files: DataFrame) -> DataFrame:
+    """How many ``times`` each ``repo`` shows a ``sign`` of using some ``name``, in any number of rows.
+
+    An 'import' and a 'library call' are named by their package, and any other 'call' by each built-in it could mean.
+    """
+    parsed = _bare_sources(files).select(
+        "repo",
+        "path",
+        source_code.referenced_packages("code").alias("imports"),
+        source_code.packages_called_at_once("code").alias("called_at_once"),
+        source_code.package_bindings("code").alias("bindings"),
+        source_code.declared_names("code").alias("declared"),
+        source_code.callees("code").alias("callees"),
+    )
+    parsed = materialize(parsed.dropDuplicates(["repo", "path"]))
+    names = (
+        parsed.selectExpr("repo", "path", "inline(bindings)")
+        .union(parsed.selectExpr("repo", "path", "explode(declared)", "''"))
+        .groupBy("repo", "path", "name")
+        .agg(F.max("package").alias("package"))
+    )
+    calls = parsed.selectExpr("repo", "path", "explode(callees) as callee").groupBy("repo", "path", "callee").count()
+    calls = calls.withColumn("name", F.substring_index("callee", ".", 1)).join(names, ["repo", "path", "name"], "left")
+    is_imported, built_ins = F.col("package") != "", built_in_names(F.col("callee"), F.isnotnull("package"))
+    return (
+        calls.select(
+            "repo",
+            F.when(is_imported, "library call").otherwise("call").alias("sign"),
+            F.explode(F.when(is_imported, F.array("package")).otherwise(built_ins)).alias("name"),
+            F.col("count").alias("times"),
+        )
+        .union(parsed.selectExpr("repo", "'library call'", "explode(called_at_once)", "1"))
+        .union(parsed.selectExpr("repo", "'import'", "explode(imports)", "1"))
+    )
+
+
+def native_adoption(files: DataFrame, declared: DataFrame, replacements: DataFrame) -> DataFrame:
     """For each repository and replaceable library, the calls to the library and to its native replacement.
 
     A library call goes through a name that the file imports from the library, as in ``pad(...)`` or
-    ``pad.left(...)``. Any other call is native if it names the built-in or one of its members (``fetch(...)``,
-    ``Promise.all(...)``) or, for a prototype method, calls a method of that name (``text.padStart(...)``).
+    ``pad.left(...)``, or straight through ``require``. Any other call is native if it names the built-in or one of
+    its members (``fetch(...)``, ``Promise.all(...)``) and the file declares no such name itself, or if it calls a
+    method named like a built-in one (``text.padStart(...)``). Source files of any size are read.
     """
-    name = F.col("name")
-    in_code = (
-        _bare_sources(files, rules)
-        .select("repo", "path", F.posexplode(source_code.usage_signs("code")).alias("place", "found"))
-        .select("repo", "path", "place", "found.*")
-        .withColumn("name", F.explode(F.when(F.col("sign") == "call", built_in_names(name)).otherwise(F.array(name))))
-    )
-    signs = in_code.union(declared.selectExpr("repo", "path", "0", "'declaration'", "package"))
+    signs = _usage_signs(files).union(declared.selectExpr("repo", "'declaration'", "package", "1"))
     meanings = replacements.withColumn("called", call_name("native_api")).selectExpr(
         "package",
         "native_api",
         "stack(4, 'declaration', package, 'import', package, 'library call', package, 'call', called) as (sign, name)",
     )
-    # Repeated files are dropped only now, when few signs are left.
+
+    def times(sign: str) -> Column:
+        return F.sum(F.when(F.col("sign") == sign, F.col("times")).otherwise(0))
+
     counted = (
         join_hot_keys(signs, meanings, ["sign", "name"])
-        .distinct()
         .groupBy("repo", "package", "native_api")
         .agg(
-            F.expr("bool_or(sign = 'declaration') as declared"),
-            F.expr("count_if(sign = 'import') as importing_files"),
-            F.expr("count_if(sign = 'library call') as library_calls"),
-            F.expr("count_if(sign = 'call') as native_calls"),
+            (times("declaration") > 0).alias("declared"),
+            times("import").alias("importing_files"),
+            times("library call").alias("library_calls"),
+            times("call").alias("native_calls"),
         )
     )
     return counted.selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus.operators import libraries, manifests, registry
+from repocensus.operators.code_metrics import DEFAULT_RULES
 from repocensus.sources.sinks import write_tables
 from repocensus.sources.tables import read_table
 from repocensus.workspace import materialize, output_folder
@@ -93,8 +94,9 @@ def dependency_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def library_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The libraries that each repository's code imports against those it declares."""
-    return libraries.usage(read_table(spark, data_dir, "repo_files", spread=True), _declared(spark, data_dir))
+    """The libraries that each repository's measured source files import against those it declares."""
+    measured = read_table(spark, data_dir, "repo_files", spread=True).where(DEFAULT_RULES.for_complexity())
+    return libraries.usage(measured, _declared(spark, data_dir))
 
 
 def native_api_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

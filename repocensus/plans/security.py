@@ -135,11 +135,15 @@ def vulnerable_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def removable_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runtime dependencies that bring in advisories although no source file imports them: the cheapest fixes.
 
-    Development dependencies are left out, since tools are run rather than imported.
+    Source files of every kind and size count. Development dependencies and their advisories are left out, since
+    tools are run rather than imported.
     """
-    runtime = manifests.declared_dependencies(parsed_manifests(spark, data_dir)).where("kind = 'runtime'")
+    declared = manifests.declared_dependencies(parsed_manifests(spark, data_dir)).where("kind = 'runtime'")
+    runtime = materialize(registry.resolve_versions(declared, _registry(spark, data_dir)))
     unused = libraries.usage(read_table(spark, data_dir, "repo_files", spread=True), runtime).where("status = 'unused'")
-    return vulnerable_root_causes(spark, data_dir).join(unused, ["repo", "package"], "left_semi")
+    direct = registry.direct_releases(runtime, "repo", "kind")
+    exposed = installs.exposures(direct, _edges(spark, data_dir), _advisories(spark, data_dir), by=())
+    return installs.root_causes(exposed).join(unused, ["repo", "package"], "left_semi")
 
 
 def native_migration_savings(spark: SparkSession, data_dir: str) -> DataFrame:

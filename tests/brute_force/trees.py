@@ -211,10 +211,28 @@ def library_usage(data_dir):
 
 
 def removable_dependencies(data_dir):
-    unused = {row[:2] for row in library_usage(data_dir) if row[3] == "unused"}
-    runtime = {(row[0], row[3]) for row in tuples(run_sql(data_dir, "manifest_dependencies")) if row[2] == "runtime"}
-    removable = unused & runtime
-    return [row for row in tuples(run_sql(data_dir, "vulnerable_root_causes")) if row[:2] in removable]
+    needs, flaws = defaultdict(set), defaultdict(set)
+    for edge in read_rows(data_dir, "package_edges"):
+        needs[edge["package"], edge["version"]].add((edge["dep_package"], edge["dep_version"]))
+    for hit in run_sql(data_dir, "affected_releases").to_pylist():
+        flaws[hit["package"], hit["version"]].add(hit["advisory_id"])
+
+    depths = defaultdict(lambda: defaultdict(dict))
+    for repo, _, kind, package, _, version in tuples(run_sql(data_dir, "resolve_version_ranges")):
+        seen, level, depth = set(), {(package, version)}, 0
+        while level and kind == "runtime":
+            for flaw in set().union(*(flaws[release] for release in level)):
+                depths[repo][package][flaw] = min(depth, depths[repo][package].get(flaw, depth))
+            seen |= level
+            level, depth = set().union(*(needs[release] for release in level)) - seen, depth + 1
+
+    for repo, by_package in depths.items():
+        files = ((path, content) for path, (_, content) in _stored_trees(data_dir)[repo].items() if content)
+        imported = {name for file in files if re.search(r"\.([cm][jt]s|[jt]sx?)\Z", file[0]) for name in _imports(*file)}
+        sharing = Counter(flaw for found in by_package.values() for flaw in found)
+        for package, found in by_package.items():
+            if package not in imported:
+                yield repo, package, len(found), sum(sharing[flaw] == 1 for flaw in found), min(found.values())
 
 
 def _unzip(content):
