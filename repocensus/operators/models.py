@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.functions.numbers import variance
+from repocensus.operators.ordering import with_rank
 from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize
 
@@ -31,7 +32,6 @@ PROFILE_INPUTS = ("stars", "lines_of_code", "dependencies", "avg_complexity")
 
 # Relative differences below this are taken for rounding error.
 _ROUNDING = 1e-11
-_SCORE_BINS = 10_000
 
 
 @dataclass(frozen=True)
@@ -131,14 +131,14 @@ class Quality:
 
 
 def assess(scored: DataFrame) -> Quality:
-    """Rate the scores from a histogram of fixed size, which needs no global sort."""
-    bins = scored.groupBy(F.floor(F.col("probability") * _SCORE_BINS)).agg(
-        F.expr("count_if(exposed)"), F.expr("count_if(not exposed)"), F.expr("sum(pow(probability - int(exposed), 2))")
+    """Rate the scores. The area is the exact share of exposed and clear pairs in the right order, ties counting half."""
+    levels = scored.groupBy("probability").agg(F.expr("count_if(exposed) exposed"), F.expr("count_if(not exposed) clear"))
+    figures = with_rank(materialize(levels), F.col("probability"), weight="clear").selectExpr(
+        "coalesce(sum(exposed + clear), 0)",
+        "try_divide(sum(exposed * (rank - 1 + clear / 2)), double(sum(exposed)) * sum(clear))",
+        "sum(exposed * pow(1 - probability, 2) + clear * pow(probability, 2)) / sum(exposed + clear)",
     )
-    _, exposed, clear, errors = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 4).T
-    records, pairs = int(exposed.sum() + clear.sum()), exposed.sum() * clear.sum()
-    area = float(exposed @ (clear.cumsum() - clear / 2) / pairs) if pairs else None
-    return Quality(records, area, float(errors.sum() / records) if records else None)
+    return Quality(*figures.first())
 
 
 def profile_points(current: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from repocensus.operators import models
 from repocensus.plans import audits, security, study
 from tests.helpers import (
     AS_IF_LARGE,
@@ -241,3 +242,9 @@ def test_equal_profiles_share_a_cluster(spark, tmp_path):
     rows = study.repo_profile_clusters(spark, write_tables(tmp_path, audit_records=records)).collect()
     assert len({(int(row.repo[1:]) % 2, row.cluster) for row in rows}) == 2
     assert [row.distance for row in rows] == pytest.approx([0] * 30)
+
+
+def test_the_area_under_the_curve_is_exact_however_close_the_scores(spark):
+    scored = [(0.5, False), (0.500001, True), (0.500001, False), (0.500002, True), (0.500003, False)]
+    quality = models.assess(spark.createDataFrame(scored, "probability double, exposed boolean"))
+    assert (quality.records, quality.area_under_roc) == (5, pytest.approx(3.5 / 6))
