@@ -16,6 +16,7 @@ from repocensus.operators import graph
 from repocensus.operators.ordering import in_sequence, latest, slice_in_order
 from repocensus.operators.registry import RELEASE, by_release_line, plain_releases
 from repocensus.operators.skew import join_hot_keys
+from repocensus.workspace import materialize
 
 SEVERITIES = ("low", "moderate", "high", "critical")
 REVISION_ORDER = ("modified_at", "update_id")
@@ -54,6 +55,14 @@ def severities(advisories: DataFrame) -> DataFrame:
     return advisories.groupBy("advisory_id").agg(severity.alias("severity"))
 
 
+def severities_with_aliases(advisories: DataFrame) -> DataFrame:
+    """``severities`` for aliases too: an id that isn't rated itself has the highest rating of the same flaw."""
+    own = severities(advisories).where("severity != 'unknown'")
+    ids = materialize(alias_groups(advisories).join(own, "advisory_id", "left"))
+    of_flaw = severities(ids.selectExpr("group_id as advisory_id", "severity")).toDF("group_id", "of_flaw")
+    return join_hot_keys(ids, of_flaw, ["group_id"]).selectExpr("advisory_id", "coalesce(severity, of_flaw) as severity")
+
+
 def coverage(manifests: DataFrame, resolved: DataFrame, advisories: DataFrame) -> DataFrame:
     """How much of what each repository declares could be checked, and the resulting ``verdict``."""
     affected = affected_releases(resolved, advisories).select(*RELEASE, F.lit(True).alias("hit")).distinct()

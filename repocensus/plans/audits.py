@@ -135,7 +135,7 @@ def exposure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remediation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly repositories get rid of advisories of each severity, week by week."""
-    severities = advisories.severities(read_table(spark, data_dir, "advisories"))
+    severities = advisories.severities_with_aliases(read_table(spark, data_dir, "advisories"))
     return history.remediation_curve(_records(spark, data_dir), severities)
 
 
