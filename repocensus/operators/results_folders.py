@@ -16,6 +16,7 @@ from repocensus.functions import advisory_ids, json_text
 from repocensus.functions.expressions import bind
 from repocensus.functions.numbers import to_count, to_number, vuln_ratio
 from repocensus.operators.ordering import check_limit, in_sequence, latest, slice_in_order
+from repocensus.operators.skew import broadcast_if_small
 from repocensus.operators.vulnerability_report import (
     COLUMN_ALIASES,
     KEPT_COLUMNS,
@@ -128,7 +129,9 @@ def with_roles(tables: DataFrame) -> DataFrame:
 
 def _last_with(roles: DataFrame, role: str) -> DataFrame:
     """In each folder, the table with the greatest file name among those that have a column for the role."""
-    return latest(roles.where(F.isnotnull(role)), ["folder"], ["file_name"])
+    able = roles.where(F.isnotnull(role))
+    chosen = able.groupBy("folder").agg(F.max_by("file_id", "file_name").alias("file_id")).select("file_id")
+    return able.join(broadcast_if_small(chosen), "file_id", "left_semi")
 
 
 def _over_records(convert: Callable[..., Column], *column_names: Column) -> Column:

@@ -141,7 +141,7 @@ def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_on_files(files: DataFrame, out_dir: str, top_n: int, file_format: str) -> DataFrame:
-    parsed = materialize(result_files.load_tables(files))
+    parsed = result_files.load_tables(files)
     tables = results_folders.loaded(parsed)
     index, _ = together(
         files.sparkSession,
@@ -156,12 +156,12 @@ def build_report(
     data_dir: str,
     out_dir: str | None = None,
     top_n: int = DEFAULT_TOP_N,
-    file_format: str = "parquet",
+    file_format: str = "csv",
 ) -> DataFrame:
     """Turn every stored results folder into a bundle of cleaned and derived tables.
 
-    Writes ``tables``, as one Parquet dataset or as a CSV file per table, their ``index``, and ``errors`` with the
-    unreadable files and the folders without CSV or JSON.
+    Writes ``tables``, each as a CSV file of its own, their ``index`` with those files' locations, and ``errors``
+    with the unreadable files and the folders without CSV or JSON. As 'parquet', all tables are one dataset of cells.
     """
     return _report_on_files(_result_files(spark, data_dir), output_folder(spark, out_dir), top_n, file_format)
 

@@ -17,6 +17,8 @@ from repocensus.functions import csv_text, json_text
 from repocensus.functions.expressions import bind
 from repocensus.functions.json_text import STRING_TAG
 from repocensus.functions.text import is_filled, matches, strip
+from repocensus.operators.skew import broadcast_if_small
+from repocensus.workspace import materialize
 
 _TABLE_DDL = "columns array<string>, records array<array<string>>, envelope_key string, problem string"
 _TABLE_TYPE = pa.struct(
@@ -140,26 +142,26 @@ def load_tables(files: DataFrame) -> DataFrame:
     """Every file with its ``table_name``, its ``row_count`` and a ``status``.
 
     The status is 'ignored' unless the name is a stem and a CSV or JSON suffix, 'unreadable' if the file has a
-    problem, 'replaced' if a readable file of the same stem has a greater name, and otherwise 'loaded'.
+    problem, 'replaced' if a readable file of the same stem has a greater name, and otherwise 'loaded'. Files are
+    parsed once, into a table, and which of them are replaced is decided without their records.
     """
     content, is_json = F.col("content"), has_suffix("json")
     table = F.when(has_suffix("csv"), _from_csv(content)).otherwise(_from_json(F.when(is_json, content)))
     stem = F.nullif(F.regexp_extract("file_name", r"(?i)\A([^/]+)\.(?:csv|json)\z", 1), F.lit(""))
     readable = F.isnotnull("table_name") & F.isnull("problem")
+    parsed = _parsed(files, table).withColumn("table_name", stem)
+    parsed = materialize(parsed.withColumn("row_count", F.when(readable, F.array_size("records")).cast("bigint")))
+
     # Only the spellings of two suffixes can share a stem, so these windows hold a few rows each.
-    same_stem = Window.partitionBy("folder", F.coalesce("table_name", "file_name"))
+    rival = F.lead("file_name").over(Window.partitionBy("folder", "table_name").orderBy("file_name"))
+    replaced = parsed.where(readable).select("file_id", F.isnotnull(rival).alias("replaced")).where("replaced")
     status = (
         F.when(F.isnull("table_name"), "ignored")
         .when(~readable, "unreadable")
-        .when(F.col("file_name") < F.max(F.when(readable, F.col("file_name"))).over(same_stem), "replaced")
+        .when(F.col("replaced"), "replaced")
         .otherwise("loaded")
     )
-    return (
-        _parsed(files, table)
-        .withColumn("table_name", stem)
-        .withColumn("row_count", F.when(readable, F.array_size("records")).cast("bigint"))
-        .withColumn("status", status)
-    )
+    return parsed.join(broadcast_if_small(replaced), "file_id", "left").select(*parsed.columns, status.alias("status"))
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
