@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from repocensus import storage
 from repocensus.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_small, fits_broadcast, join_hot_keys
 
-_MARKER = "_COMMITTED"
+
+def _number(write: str) -> int:
+    return int(write.partition("-")[0])
 
 
 @dataclass(frozen=True)
@@ -21,8 +24,11 @@ class KeyedTable:
 
     A write counts only once its marker file exists, so a stopped job leaves the table as it was, and an update
     writes only what it changes rather than the whole table. After ``max_changes`` updates the table is written
-    whole again; earlier writes are then unused and may be removed by whoever owns the folder. A key may have
-    any number of rows but can't be null. Only one job may write at a time.
+    whole again. The writes before that stay for as many further ones, for those who are still reading them. Then
+    this object removes the ones that it made itself; those of earlier runs are left to whoever owns the folder.
+    Markers lie in ``_commits`` under consecutive numbers and must stay: they are looked up, never listed.
+
+    A key may have any number of rows but can't be null. Only one job may write at a time.
     """
 
     spark: SparkSession
@@ -30,6 +36,9 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     max_changes: int = 16
+    _current: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
+    # This object's own writes, each with the number of the write that superseded it, if one has.
+    _own: dict[str, int | None] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -88,27 +97,50 @@ class KeyedTable:
 
     def _is_large(self) -> bool:
         """Whether sparing the table a shuffle is worth measuring the other side of a join."""
-        return sum(storage.size_in_bytes(self.spark, storage.literal(w)) for w in self._writes()) > MAX_BROADCAST_BYTES
+        return sum(storage.size_in_bytes(self.spark, self._folder(w)) for w in self._writes()) > MAX_BROADCAST_BYTES
+
+    def _folder(self, write: str) -> str:
+        return storage.literal(f"{self.path}/{write}")
+
+    def _committed(self, number: int) -> str | None:
+        markers = storage.glob_descending(self.spark, f"{storage.literal(self.path)}/_commits/{number}/*")
+        return next((marker.rpartition("/")[2] for marker in markers), None)
 
     def _writes(self) -> list[str]:
-        """The folders that make up the table, starting with the latest whole write."""
-        folders = []
-        for marker in storage.glob_descending(self.spark, f"{storage.literal(self.path)}/*/{_MARKER}"):
-            folders.append(marker.removesuffix(f"/{_MARKER}"))
-            if folders[-1].endswith("-whole"):
-                break
-        return folders[::-1]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        """The names of the writes that make up the table, starting with the latest whole one."""
+        current = self._current
+        if not current and self._committed(0):
+            beyond = 1
+            while self._committed(beyond):
+                beyond *= 2
+            number = bisect_left(range(beyond), True, beyond // 2, key=lambda number: not self._committed(number))
+            while not (current and current[0].endswith("-whole")):
+                number -= 1
+                current.insert(0, self._committed(number))
+        while current and (write := self._committed(_number(current[-1]) + 1)):
+            current[:] = [write] if write.endswith("-whole") else [*current, write]
+        return current.copy()
+
+    def _scan(self, writes: list[str]) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _write bigint"
-        if not folders:
+        if not writes:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*map(storage.literal, folders))
+        return self.spark.read.schema(schema).parquet(*map(self._folder, writes))
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         writes = self._writes()
-        number = int(writes[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if writes else 0
-        folder = f"{self.path}/{number:010d}-{uuid.uuid4().hex}-{kind}"
-        rows.withColumn("_write", F.lit(number).cast("bigint")).write.parquet(folder)
-        storage.touch(self.spark, f"{folder}/{_MARKER}")
-        return self._scan([folder]).where("not _deleted").drop("_write", "_deleted")
+        number = _number(writes[-1]) + 1 if writes else 0
+        write = f"{number:010d}-{uuid.uuid4().hex}-{kind}"
+        rows.withColumn("_write", F.lit(number).cast("bigint")).write.parquet(f"{self.path}/{write}")
+        storage.touch(self.spark, f"{self.path}/_commits/{number}/{write}")
+        self._retire_own_writes(number, supersede=kind == "whole")
+        self._own[write] = None
+        return self._scan([write]).where("not _deleted").drop("_write", "_deleted")
+
+    def _retire_own_writes(self, number: int, supersede: bool) -> None:
+        for write, superseded_by in list(self._own.items()):
+            if superseded_by is None and supersede:
+                self._own[write] = number
+            elif superseded_by is not None and number - superseded_by >= self.max_changes:
+                storage.remove(self.spark, f"{self.path}/{write}")
+                del self._own[write]

@@ -42,6 +42,12 @@ def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
 
 
+def remove(spark: SparkSession, own_path: str) -> None:
+    """Remove a folder that this application has made."""
+    file_system, hadoop_path = _resolve(spark, own_path)
+    file_system.delete(hadoop_path, True)
+
+
 def remove_at_exit(spark: SparkSession, own_path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, hadoop_path = _resolve(spark, own_path)
