@@ -15,11 +15,8 @@ _TREE = ("repo", "side")
 
 
 def side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The files of both trees in one table, told apart by ``side``, so that one pass analyses both."""
-    first, second = (
-        files.select("repo", F.lit(side).alias("side"), "path", "size_bytes", "content")
-        for side, files in zip(SIDES, (before, after))
-    )
+    """What is known of the files of both trees in one table, with the columns of ``before`` and a ``side``."""
+    first, second = (rows.select(*before.columns, F.lit(side).alias("side")) for side, rows in zip(SIDES, (before, after)))
     return first.union(second)
 
 
@@ -43,9 +40,8 @@ def file_changes(before: DataFrame, after: DataFrame, replaced: DataFrame) -> Da
     )
 
 
-def dependency_changes(repos: DataFrame, files: DataFrame, replacements: DataFrame) -> DataFrame:
-    """The declarations of ``repos`` that were added, removed or given another version between the sides."""
-    parsed = join_hot_keys(manifests.parse_manifests(files, _TREE), repos, ["repo"], "left_semi")
+def dependency_changes(parsed: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The declarations that were added, removed or given another version between the sides' parsed manifests."""
     keys = ("repo", "path", "kind", "package")
     compared = (
         manifests.declared_dependencies(parsed)
@@ -61,10 +57,9 @@ def dependency_changes(repos: DataFrame, files: DataFrame, replacements: DataFra
 
 
 def migration_effect(
-    repos: DataFrame, files: DataFrame, replacements: DataFrame, releases: DataFrame, known_advisories: DataFrame
+    repos: DataFrame, measured: DataFrame, replacements: DataFrame, releases: DataFrame, known_advisories: DataFrame
 ) -> DataFrame:
     """Metrics and direct advisories of ``repos`` on both sides, and the replaceable libraries they ``dropped``."""
-    measured = materialize(code_metrics.measure_files(files, _TREE))
     declared = manifests.declared_dependencies(code_metrics.valid_manifests(measured, _TREE))
     dropped = (
         join_hot_keys(declared.where("kind = 'runtime'"), replacements, ["package"], "left_semi")

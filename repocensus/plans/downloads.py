@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repocensus.functions.paths import MANIFEST_NAME
-from repocensus.operators import catalog, code_metrics, migration
+from repocensus.functions.paths import MANIFEST_NAME, is_manifest
+from repocensus.operators import catalog, code_metrics, manifests, migration
 from repocensus.operators.catalog import DEFAULT_LANGUAGE, DEFAULT_LIMIT
 from repocensus.operators.code_metrics import DEFAULT_RULES, SUMMARY_METRICS
-from repocensus.operators.skew import broadcast_if_small, join_hot_keys
+from repocensus.operators.skew import join_hot_keys
 from repocensus.plans.code import publish_summary
 from repocensus.sources import archives, search_responses
-from repocensus.sources.archives import ARCHIVE_ORDER
+from repocensus.sources.archives import ARCHIVE_ORDER, ARCHIVE_TREE
 from repocensus.sources.keyed_table import KeyedTable
 from repocensus.sources.sinks import write_table
 from repocensus.sources.tables import read_path, read_table, table_path
-from repocensus.workspace import materialize, materialize_observed, output_folder
+from repocensus.workspace import materialize, output_folder
 
 __all__ = [
     "collect_summary_from_downloads",
@@ -41,11 +42,14 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repo_archives").select("repo", *ARCHIVE_ORDER)
 
 
-def measure_readable(downloads: DataFrame, readable: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:
-    """Add to each row of ``readable`` the metrics of its archive."""
-    files = archives.source_files(downloads, readable, DEFAULT_RULES.suffixes())
-    measured = code_metrics.measure_files(files, ["archive_id"])
-    return code_metrics.with_totals(readable, measured, ["archive_id"], metrics)
+def measuring(downloads: DataFrame) -> archives.Reader:
+    """A reader that reduces every file to its measures."""
+    return archives.Reader(downloads, partial(code_metrics.measure_files, tree=ARCHIVE_TREE), DEFAULT_RULES.suffixes())
+
+
+def archive_totals(measured: archives.Reading, metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:
+    """The chosen archives with their metrics."""
+    return code_metrics.with_totals(measured.chosen, measured.files, ["archive_id"], metrics)
 
 
 def scan_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,8 +73,8 @@ def collect_summary_from_downloads(
     """The summary of a language's most-starred repositories, from saved search responses and archives alone.
 
     A repository without a readable archive keeps its place, with null metrics. The two paths override the data
-    folder's tables. Writes ``summary.csv``, ``summary.json`` and ``checked_archives``, which gives the problem
-    of each unreadable one.
+    folder's tables. Writes ``summary.csv``, ``summary.json`` and ``checked_archives``, which lists those that had
+    to be opened and the problem of each unreadable one.
     """
     out = output_folder(spark, out_dir)
     responses = read_path(spark, responses_path or table_path(data_dir, "search_pages"), "search_pages", spread=True)
@@ -81,9 +85,9 @@ def collect_summary_from_downloads(
     top = materialize(catalog.most_starred(candidates, limit))
 
     downloads = catalog.prune_to_repos(downloads, top)
-    checked = write_table(archives.check(downloads), f"{out}/checked_archives")
-    measured = measure_readable(downloads, archives.newest_readable(checked))
-    summary = top.join(measured, "repo", "left").select(*top.columns, *SUMMARY_METRICS, "archive_id")
+    measured = measuring(downloads).read_newest(downloads.select("repo", *ARCHIVE_ORDER))
+    write_table(measured.tried, f"{out}/checked_archives")
+    summary = top.join(archive_totals(measured), "repo", "left").select(*top.columns, *SUMMARY_METRICS, "archive_id")
     return publish_summary(catalog.most_starred(summary, limit), out)
 
 
@@ -93,10 +97,10 @@ def stored_archive_metrics(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/archive_metrics", schema, ("archive_id",))
 
 
-def _measure_all(downloads: DataFrame) -> DataFrame:
-    checked = materialize(archives.check(downloads).drop("fetched_at"))
-    results = measure_readable(downloads, checked.where("problem is null"), ("files", *SUMMARY_METRICS))
-    results = results.unionByName(checked.where("problem is not null"), allowMissingColumns=True)
+def _measure_all(downloads: DataFrame, listing: DataFrame) -> DataFrame:
+    measured = measuring(downloads).read_all(listing)
+    results = archive_totals(measured, ("files", *SUMMARY_METRICS))
+    results = results.unionByName(measured.tried.where("problem is not null"), allowMissingColumns=True)
     return results.withColumn("status", F.expr("if(problem is null, 'ok', 'unreadable')"))
 
 
@@ -112,31 +116,25 @@ def measure_archives(
     results = stored_archive_metrics(spark, output_folder(spark, out_dir))
     pending = _listing(spark, data_dir)
     if results.exists():
-        finished = results.read().select("archive_id")
-        pending, downloads = (rows.join(finished, "archive_id", "left_anti") for rows in (pending, downloads))
+        pending = materialize(pending.join(results.read(), "archive_id", "left_anti"))
 
     starts = pending.agg(F.percentile_approx("archive_id", [step / steps for step in range(steps)])).first()[0]
     # The outer ranges are open, so every id falls into one however rough the quantiles are.
     bounds = [None, *sorted(set(starts))[1:], None] if starts else []
     for low, high in islice(pairwise(bounds), stop_after):
-        batch = downloads if low is None else downloads.where(F.col("archive_id") >= low)
-        results.replace(_measure_all(batch if high is None else batch.where(F.col("archive_id") < high)))
+        in_step = F.lit(True) if low is None else F.col("archive_id") >= low
+        in_step &= F.lit(True) if high is None else F.col("archive_id") < high
+        results.replace(_measure_all(downloads.where(in_step), pending.where(in_step)))
     return results.read().drop("problem")
 
 
-def measure_archives_resumable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse a restart of ``measure_archives``: stop half-way, then start again and finish what is left."""
+def measure_archives_resumable(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 6
+) -> DataFrame:
+    """Rehearse a restart of ``measure_archives``: stop after half of the ``steps``, then start again for the rest."""
     out = output_folder(spark, out_dir)
-    measure_archives(spark, data_dir, out, steps=2, stop_after=1)
-    return measure_archives(spark, data_dir, out, steps=1)
-
-
-def _new_archives(downloads: DataFrame, listing: DataFrame, stored: KeyedTable) -> tuple[DataFrame, int]:
-    """Each listed repository's newest readable archive, unless the table already reflects it, and their number."""
-    newer = stored.newer_than_stored(listing, ARCHIVE_ORDER).select("archive_id")
-    checked = archives.check(downloads.join(broadcast_if_small(newer), "archive_id", "left_semi"))
-    chosen, counts = materialize_observed(archives.newest_readable(checked), archives=F.count("*"))
-    return chosen, counts["archives"]
+    measure_archives(spark, data_dir, out, steps, stop_after=steps // 2)
+    return measure_archives(spark, data_dir, out, steps - steps // 2)
 
 
 def stored_trees(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -155,57 +153,74 @@ def source_tree_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
         trees.overwrite(read_table(spark, data_dir, "repo_files").dropDuplicates(["repo", "path"]))
     before = trees.read().where("path is not null")
 
-    downloads = _archives(spark, data_dir)
-    chosen, count = _new_archives(downloads, _listing(spark, data_dir), trees)
+    reader = archives.Reader(_archives(spark, data_dir), digest=lambda files: files)
+    _, chosen, files = reader.read_newest(trees.newer_than_stored(_listing(spark, data_dir), ARCHIVE_ORDER))
     after = before.limit(0)
-    if count:
-        files = archives.source_files(downloads, chosen).drop("archive_id")
-        after = trees.replace(files.unionByName(chosen, allowMissingColumns=True)).where("path is not null")
+    if not chosen.isEmpty():
+        replaced = trees.replace(files.drop("archive_id").unionByName(chosen, allowMissingColumns=True))
+        after = replaced.where("path is not null")
     return migration.file_changes(before, after, chosen)
 
 
-def stored_summary(spark: SparkSession, out_dir: str) -> KeyedTable:
+def stored_summary(spark: SparkSession, out_dir: str, name: str = "summary") -> KeyedTable:
     schema = """repo string, stars bigint, forks bigint, size_kb bigint, lines_of_code bigint, avg_complexity double,
                 dependencies bigint, archive_id bigint, fetched_at timestamp"""
-    return KeyedTable(spark, f"{out_dir}/summary", schema, ("repo",))
+    return KeyedTable(spark, f"{out_dir}/{name}", schema, ("repo",))
+
+
+def _follow_catalog(summary: KeyedTable, repos: DataFrame, files: DataFrame) -> None:
+    """Give the summary the catalog's rows and popularity. Only repositories that it lacks are measured."""
+    stored, is_new = summary.read(), not summary.exists()
+    missing = repos if is_new else repos.join(stored, "repo", "left_anti")
+    if is_new or not missing.isEmpty():
+        measured = code_metrics.measure_files(catalog.prune_to_repos(files, missing))
+        summary.replace(code_metrics.with_totals(missing, measured))
+    outdated = stored.select(repos.columns).subtract(repos).select("repo")
+    if not is_new and not outdated.isEmpty():
+        metrics = stored.drop(*repos.drop("repo").columns).join(outdated, "repo", "left_semi")
+        summary.replace(repos.join(metrics, "repo"), deleting=outdated)
 
 
 def summary_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the stored metrics by measuring only the catalogued repositories that have a new download.
+    """Update the stored metrics by measuring only the repositories that are new or have a new download.
 
-    Keeps ``summary``, which the first run builds from the stored source trees.
+    Keeps ``summary``, with one row for each repository that is in the catalog now. A new one starts from its stored
+    source tree.
     """
     summary = stored_summary(spark, output_folder(spark, out_dir))
     repos = catalog.popularity(read_table(spark, data_dir, "repo_catalog"))
-    if not summary.exists():
-        measured = code_metrics.measure_files(read_table(spark, data_dir, "repo_files", spread=True))
-        summary.overwrite(code_metrics.with_totals(repos, measured))
+    _follow_catalog(summary, repos, read_table(spark, data_dir, "repo_files", spread=True))
 
-    downloads = _archives(spark, data_dir)
     catalogued = join_hot_keys(_listing(spark, data_dir), repos, ["repo"], "left_semi")
-    chosen, count = _new_archives(downloads, catalogued, summary)
-    if count:
-        summary.replace(repos.join(measure_readable(downloads, chosen), "repo"))
+    measured = measuring(_archives(spark, data_dir)).read_newest(summary.newer_than_stored(catalogued, ARCHIVE_ORDER))
+    if not measured.chosen.isEmpty():
+        summary.replace(repos.join(archive_totals(measured), "repo"))
     return summary.read().drop("fetched_at")
 
 
-def _before_and_after(spark: SparkSession, data_dir: str, suffixes: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """The repositories that have both a stored tree and a readable archive, and their files on both sides."""
-    downloads = _archives(spark, data_dir)
+def _before_and_after(spark: SparkSession, data_dir: str, reader: archives.Reader) -> tuple[DataFrame, archives.Reading]:
+    """The stored files and the newest readable archive of the repositories that have both."""
     stored_repos = read_table(spark, data_dir, "repo_files").select("repo").distinct()
-    chosen = materialize(archives.newest_readable(archives.check(downloads)).join(stored_repos, "repo", "left_semi"))
-    before = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), chosen)
-    return chosen, migration.side_by_side(before, archives.source_files(downloads, chosen, suffixes))
+    after = reader.read_newest(join_hot_keys(_listing(spark, data_dir), stored_repos, ["repo"], "left_semi"))
+    return catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), after.chosen), after
 
 
 def dependency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies that each repository added, removed or re-versioned since its tree was stored."""
-    repos, files = _before_and_after(spark, data_dir, (MANIFEST_NAME,))
-    return migration.dependency_changes(repos, files, read_table(spark, data_dir, "native_replacements"))
+
+    def parse(files: DataFrame) -> DataFrame:
+        needed = files.where(is_manifest(F.col("path")) | F.isnotnull("verdict"))
+        return needed.select(*ARCHIVE_TREE, "path", manifests.parse_manifest(F.col("content")).alias("manifest"))
+
+    reader = archives.Reader(_archives(spark, data_dir), parse, (MANIFEST_NAME,))
+    before, after = _before_and_after(spark, data_dir, reader)
+    parsed = migration.side_by_side(manifests.parse_manifests(before), after.files)
+    return migration.dependency_changes(parsed, read_table(spark, data_dir, "native_replacements"))
 
 
 def native_migration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories measured before and after, marking those that dropped libraries with a native replacement."""
-    repos, files = _before_and_after(spark, data_dir, DEFAULT_RULES.suffixes())
+    before, after = _before_and_after(spark, data_dir, measuring(_archives(spark, data_dir)))
+    measured = materialize(migration.side_by_side(code_metrics.measure_files(before), after.files))
     lookups = (read_table(spark, data_dir, name) for name in ("native_replacements", "package_versions", "advisories"))
-    return migration.migration_effect(repos, files, *lookups)
+    return migration.migration_effect(after.chosen, measured, *lookups)

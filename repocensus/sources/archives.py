@@ -1,136 +1,205 @@
-"""ZIP downloads of repositories, unpacked on the executors without touching a disk."""
+"""ZIP downloads of repositories, unpacked on the executors without touching a disk.
+
+An archive is verified and unpacked in one pass, in the task that reads it, and its bytes are never shuffled.
+"""
 
 from __future__ import annotations
 
+import codecs
+import hashlib
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.operators.ordering import latest
+from repocensus.operators.skew import join_hot_keys
+from repocensus.workspace import materialize
 
 ARCHIVE_ORDER = ("fetched_at", "archive_id")
 ANY_SUFFIX = ("",)
+# What a digest of unpacked files must pass on. Only the one row that stands for a whole archive has a verdict.
+ARCHIVE_TREE = ("archive_id", "repo", "verdict")
+MAX_TEXT_BYTES = 256 * 1024 * 1024
 
-_MEMBERS_DDL = "archive_id bigint, repo string, path string, size_bytes bigint, data binary, problem string"
-_MEMBER_TYPE = pa.struct(
+_FILES_DDL = """archive_id bigint, repo string, path string, size_bytes bigint, content_sha256 string, status string,
+                content string, problem string"""
+_FILE_TYPE = pa.struct(
     {
         "archive_id": pa.int64(),
         "repo": pa.string(),
         "path": pa.string(),
         "size_bytes": pa.int64(),
-        "data": pa.binary(),
-        "problem": pa.string(),
+        **dict.fromkeys(["content_sha256", "status", "content", "problem"], pa.string()),
     }
 )
+_CHUNK_BYTES = 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
-
-
-def _problem(content: bytes | None) -> str | None:
-    """Why the bytes aren't a complete ZIP whose members all match their checksums, or None if they are."""
-    if not content:
-        return "no content"
+# The files of an archive are held back until all of it has proved sound, but no more text than this.
+_HELD_BYTES = 128 * 1024 * 1024
+_FILTER_WORDS = 1 << 20
+
+
+class _File(NamedTuple):
+    path: str
+    size_bytes: int | None = None
+    content_sha256: str | None = None
+    status: str = "skipped"
+    content: str | None = None
+    problem: str | None = None
+
+
+def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+    """A member's bytes. Its checksum is tested when they end."""
+    with archive.open(member) as data:
+        yield from iter(lambda: data.read(_CHUNK_BYTES), b"")
+
+
+def _verified_size(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> int:
+    return sum(map(len, _chunks(archive, member)))
+
+
+def _read_file(archive: zipfile.ZipFile, path: str, member: zipfile.ZipInfo) -> _File:
+    """Size, hash and kind of a member of any size, of which nothing but text that fits one value is held."""
+    digest, size, pieces, is_text = hashlib.sha256(), 0, [], True
+    decoder, fits = codecs.getincrementaldecoder("utf-8")(), member.file_size <= MAX_TEXT_BYTES
+    for chunk in _chunks(archive, member):
+        digest.update(chunk)
+        size += len(chunk)
+        try:
+            piece = decoder.decode(chunk) if is_text else ""
+        except UnicodeDecodeError:
+            is_text = False
+        if is_text and fits:
+            pieces.append(piece)
+    unfinished_character, _ = decoder.getstate()
+    if not is_text or unfinished_character:
+        return _File(path, size, digest.hexdigest(), "binary")
+    if not fits:
+        return _File(path, size, digest.hexdigest(), "text", problem="too much text for one value")
+    return _File(path, size, digest.hexdigest(), "text", "".join(pieces))
+
+
+def _files(content: bytes | None, suffixes: tuple[str, ...]) -> Iterator[_File]:
+    """A 'readable' or 'unreadable' row, then each file below the first top-level folder; of equal names the last."""
+    held, postponed, room = [_File("", status="readable")], [], _HELD_BYTES
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as data:
-                    while data.read(_BATCH_BYTES):
-                        pass
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        last = {member.filename: member for member in archive.infolist()}
+        root = next((name[: name.index("/") + 1] for name in last if "/" in name), "")
+        for member in archive.infolist():
+            name, path = member.filename, member.filename.removeprefix(root)
+            if last[name] is not member or not name.startswith(root) or name.endswith("/"):
+                _verified_size(archive, member)
+            elif not name.endswith(suffixes):
+                held.append(_File(path, _verified_size(archive, member)))
+            else:
+                file = _read_file(archive, path, member)
+                room -= len(file.content or "")
+                if file.content and room < 0:
+                    postponed.append((path, member))
+                else:
+                    held.append(file)
+    except MemoryError:
+        raise
     except Exception as error:
         # Damage surfaces as whatever the decompressor at hand raises, not only as BadZipFile.
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
-def _problems(contents: pa.Array) -> pa.Array:
-    return pa.array([_problem(content.as_py()) for content in contents], pa.string())
-
-
-def _files(content: bytes, suffixes: tuple[str, ...]) -> Iterator[tuple[str, int, bytes | None]]:
-    """Path, size and bytes of each file below the archive's first top-level folder; of equal names the last."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = {member.filename: member for member in archive.infolist()}
-        root = next((name[: name.index("/") + 1] for name in members if "/" in name), "")
-        for name, member in members.items():
-            if name.startswith(root) and not name.endswith("/"):
-                data = archive.read(member) if name.endswith(suffixes) else None
-                yield name.removeprefix(root), member.file_size if data is None else len(data), data
+        yield _File("", status="unreadable", problem=f"{type(error).__name__}: {error}" if content else "no content")
+        return
+    yield from held
+    yield from (_read_file(archive, *entry) for entry in postponed)
+
+
+def _id_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """Marks the hashes of all wanted ids, and by chance a few more. It takes 16 MB at most, however many they are."""
+    bits = wanted.selectExpr(f"pmod(xxhash64(archive_id), {64 * _FILTER_WORDS}) as bit")
+    table = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+    words, masks = (np.append(column.to_numpy(), _FILTER_WORDS) for column in table.sort_by(table.column_names[0]))
+
+    def passes(hashes: np.ndarray) -> np.ndarray:
+        word, bit = np.divmod(hashes % (64 * _FILTER_WORDS), 64)
+        place = np.searchsorted(words, word)
+        return (words[place] == word) & (masks[place] >> bit & 1 == 1)
+
+    return passes
+
+
+def _unpack(archives: DataFrame, suffixes: tuple[str, ...], passes: Callable | None = None) -> DataFrame:
+    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            batch = batch.filter(passes(batch["id_hash"].to_numpy())) if passes else batch
+            for row in zip(*batch.columns):
+                archive_id, repo, content, _ = (value.as_py() for value in row)
+                for file in _files(content, suffixes):
+                    rows.append((archive_id, repo, *file))
+                    size += len(file.content or "")
+                    if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILE_TYPE))
+                        rows, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILE_TYPE))
+
+    packed = archives.selectExpr("archive_id", "repo", "content", "xxhash64(archive_id) as id_hash")
+    return packed.mapInArrow(unpack_batches, _FILES_DDL)
+
+
+def unpack(archives: DataFrame, suffixes: tuple[str, ...] = ANY_SUFFIX) -> DataFrame:
+    """One row per file, with ``status`` 'text' or 'binary', and one 'unreadable' row per broken archive.
 
+    ``content`` is the file's text. It is null if the file isn't UTF-8, or has a ``problem`` because its text is
+    beyond ``MAX_TEXT_BYTES``. A file with none of the ``suffixes`` is only verified, and listed as 'skipped'.
+    """
+    return _unpack(archives, suffixes).where("status != 'readable'")
 
-def _members(batches: Iterator[pa.RecordBatch], verify: bool, suffixes: tuple[str, ...]) -> Iterator[tuple]:
-    for batch in batches:
-        for row in zip(*batch.columns):
-            archive_id, repo, content = (value.as_py() for value in row)
-            if verify and (problem := _problem(content)):
-                yield archive_id, repo, "", None, None, problem
-            else:
-                yield from ((archive_id, repo, *file, None) for file in _files(content, suffixes))
 
+class Reading(NamedTuple):
+    tried: DataFrame
+    """The listed archives that were opened, each with its ``problem`` if it is unreadable."""
+    chosen: DataFrame
+    """The listed archives whose files are given."""
+    files: DataFrame
+    """What the digest made of those files."""
 
-def _in_batches(members: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for member in members:
-        rows.append(member)
-        *_, data, _ = member
-        size += len(data or b"")
-        if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _MEMBER_TYPE))
-            rows, size = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _MEMBER_TYPE))
 
+class Reader(NamedTuple):
+    """Reads some of the ``archives``, which a listing of ``repo``, ``fetched_at`` and ``archive_id`` names.
 
-def unpack(archives: DataFrame, verify: bool = True, suffixes: tuple[str, ...] = ANY_SUFFIX) -> DataFrame:
-    """One row per file, with ``status`` 'text' or 'binary', and one 'unreadable' row per broken archive.
-
-    ``content`` is the file's text, or null if it isn't UTF-8. Files leave an archive one at a time, so memory
-    holds the packed archive and one batch. ``verify`` may be turned off for archives known to be readable.
-    A file with none of the ``suffixes`` is listed as 'skipped', without being decompressed.
-    """
-    members = archives.select("archive_id", "repo", "content").mapInArrow(
-        lambda batches: _in_batches(_members(batches, verify, suffixes)), _MEMBERS_DDL
-    )
-    text = F.col("data").cast("string")
-    status = (
-        F.when(F.isnotnull("problem"), "unreadable")
-        .when(F.isnull("data"), "skipped")
-        .when(F.is_valid_utf8(text), "text")
-        .otherwise("binary")
-    )
-    return members.select(
-        "archive_id",
-        "repo",
-        "path",
-        "size_bytes",
-        F.sha2("data", 256).alias("content_sha256"),
-        status.alias("status"),
-        F.try_validate_utf8(text).alias("content"),
-        "problem",
-    )
-
-
-def check(archives: DataFrame) -> DataFrame:
-    """Each archive without its content, and a ``problem`` that is null if it can be read."""
-    problem = F.arrow_udf(_problems, "string")("content")
-    return archives.select("archive_id", "repo", "fetched_at", F.explode(F.array(problem)).alias("problem"))
-
-
-def newest_readable(checked: DataFrame) -> DataFrame:
-    """Each repository's newest readable archive among the rows of ``check``."""
-    return latest(checked.where("problem is null").drop("problem"), ["repo"], ARCHIVE_ORDER)
-
-
-def source_files(archives: DataFrame, readable: DataFrame, suffixes: tuple[str, ...] = ANY_SUFFIX) -> DataFrame:
-    """The files of the archives whose ids are in ``readable``, with content if they have one of the ``suffixes``.
-
-    Archive sizes differ by orders of magnitude, so the files are spread evenly before anyone analyses them. The
-    number of tasks is stated because Spark would choose it by bytes, of which few make much work here.
+    Joining the listing to them could shuffle their bytes. So a hash filter of bounded size skips the others, the
+    ``digest`` reduces each file where it is unpacked, and only its results are kept and joined to the listing.
     """
-    spark = archives.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    chosen = archives.join(readable.select("archive_id"), "archive_id", "left_semi")
-    files = unpack(chosen, verify=False, suffixes=suffixes).drop("content_sha256", "status", "problem")
-    return files.repartition(tasks, "archive_id", "path")
+
+    archives: DataFrame
+    digest: Callable[[DataFrame], DataFrame]
+    suffixes: tuple[str, ...] = ANY_SUFFIX
+    keep: Callable[[DataFrame], DataFrame] = materialize
+
+    def read_all(self, listing: DataFrame) -> Reading:
+        verdict = F.expr("case status when 'readable' then '' when 'unreadable' then problem end")
+        files = _unpack(self.archives, self.suffixes, _id_filter(listing)).withColumn("verdict", verdict)
+        results = self.keep(self.digest(files.select(*ARCHIVE_TREE, "path", "size_bytes", "content")))
+        verdicts = results.where("verdict is not null").selectExpr("archive_id", "nullif(verdict, '') as problem")
+        tried = self.keep(listing.join(verdicts, "archive_id"))
+        chosen = tried.where("problem is null").drop("problem")
+        return Reading(tried, chosen, _files_of(chosen, results.where("verdict is null").drop("verdict")))
+
+    def read_newest(self, listing: DataFrame) -> Reading:
+        """Each repository's newest readable archive. Older ones are opened only where the newest is unreadable."""
+        first = self.read_all(latest(listing, ["repo"], ARCHIVE_ORDER))
+        failed = first.tried.where("problem is not null").selectExpr("repo", "archive_id as failed_id")
+        older = join_hot_keys(listing, failed, ["repo"]).where("archive_id != failed_id").drop("failed_id")
+        if older.isEmpty():
+            return first
+        second = self.read_all(older)
+        chosen = latest(second.chosen, ["repo"], ARCHIVE_ORDER)
+        second = Reading(second.tried, chosen, _files_of(chosen, second.files))
+        return Reading(*map(DataFrame.unionByName, first, second))
+
+
+def _files_of(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    return join_hot_keys(files, chosen, ["archive_id"], "left_semi")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus.operators import catalog
 from repocensus.operators.catalog import DEFAULT_LANGUAGE, DEFAULT_LIMIT, ITEM_ORDER
 from repocensus.operators.ordering import descending, top_ranked
-from repocensus.plans.downloads import measure_readable, stored_summary
+from repocensus.plans.downloads import archive_totals, measuring, stored_summary
 from repocensus.sources import archives, search_responses
 from repocensus.sources.keyed_table import KeyedTable
 from repocensus.sources.tables import read_table, stream_table
@@ -21,17 +23,19 @@ __all__ = ["stream_repo_metrics", "stream_star_leaderboard"]
 def stream_repo_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``summary``: each repository's metrics from its newest readable archive. Older ones aren't measured."""
-    summary = stored_summary(spark, output_folder(spark, out_dir))
+    """Keep ``live_summary``: each repository's metrics from its newest readable archive. Older ones aren't opened."""
+    summary = stored_summary(spark, output_folder(spark, out_dir), "live_summary")
 
     def store(downloads: DataFrame, batch_id: int) -> None:
         repos = catalog.popularity(read_table(spark, data_dir, "repo_catalog"))
-        with cached(archives.check(downloads)) as checked:
-            quarantine(checked.where("problem is not null"), summary.path, batch_id)
-            chosen = summary.newer_than_stored(archives.newest_readable(checked), archives.ARCHIVE_ORDER)
-            summary.replace(measure_readable(downloads, chosen).join(repos, "repo", "left"))
+        with ExitStack() as batch:
+            reader = measuring(downloads)._replace(keep=lambda rows: batch.enter_context(cached(rows)))
+            listing = reader.keep(downloads.select("repo", *archives.ARCHIVE_ORDER))
+            measured = reader.read_newest(summary.newer_than_stored(listing, archives.ARCHIVE_ORDER))
+            quarantine(measured.tried.where("problem is not null"), summary.path, batch_id)
+            summary.replace(archive_totals(measured).join(repos, "repo", "left"))
 
-    run(stream_table(spark, data_dir, "repo_archives", pace.files_per_batch, spread=True), store, summary.path, pace)
+    run(stream_table(spark, data_dir, "repo_archives", pace.files_per_batch), store, summary.path, pace)
     return summary.read()
 
 
