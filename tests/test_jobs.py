@@ -13,6 +13,7 @@ from repocensus import cli
 from repocensus.jobs import all_jobs
 from repocensus.plans import audits, catalog, code, dependencies, downloads, ingest, reports, security, study
 from repocensus.sources import bundles
+from repocensus.streaming import collection
 from tests.brute_force import trees
 from tests.helpers import assert_same_rows, run_sql, source_file, tuples, utc, write_tables, zipped
 
@@ -35,6 +36,31 @@ def listing(folder):
     return sorted(folder.rglob("*"))
 
 
+def catalog_row(name, stars):
+    return {"full_name": name, "language": "JavaScript", "stargazers_count": stars, "forks_count": 2, "size": 3}
+
+
+def manifest(repo, path="package.json", **sections):
+    return source_file(repo, path, json.dumps(sections))
+
+
+def test_metrics_that_were_worked_out_by_hand(spark, tmp_path):
+    script = """// Lines 3, 4, 6 and 8 hold code.
+
+        function half(x) {
+          if (x && x.ok) return 1./2 /* if (never)
+          || ever */
+          return `${x ? 'a' : 'b'} while`
+        }
+        const pick = list => list.find(item => /a||b/.test(item) || item)
+        """
+    typed = "interface I { m?(): () => void }\nclass C { get(a?: number): number { return a ?? 0 } }"
+    files = [source_file("r", "a.js", script), source_file("r", "b.ts", typed), source_file("r", "c.md", "if (a) {}")]
+    files += [manifest("r", dependencies={"a": "1", "b": "1"}), manifest("r", "x/package.json", dependencies={"a": "1"})]
+    data = write_tables(tmp_path, repo_catalog=[catalog_row("r", 9)], repo_files=files)
+    assert tuples(code.repo_metrics(spark, data)) == [("r", 9, 2, 3, 4, (4 + 1 + 2 + 1) / 4, 3)]
+
+
 def test_a_summary_is_published_in_both_formats_and_replaced_by_a_rerun(spark, awkward_dir, tmp_path):
     out = tmp_path / "not" / "there"
     code.collect_summary(spark, awkward_dir, out, limit=3)
@@ -96,8 +122,28 @@ def test_a_merge_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, stop_
         assert_same_rows(job(spark, awkward_dir, tmp_path), expected(awkward_dir))
 
 
+def test_a_refresh_follows_the_catalog_and_ignores_the_streams_table(spark, tmp_path):
+    files = [source_file(repo, "a.js", "a\nb") for repo in ("old", "new", "gone")]
+    archives = [(n, repo, "main", utc("2024-01-01"), zipped(("r/a.js", "a"))) for n, repo in enumerate(["old", "stray"])]
+    first, second = (
+        write_tables(tmp_path / name, repo_files=files, repo_archives=archives, repo_catalog=listed)
+        for name, listed in [
+            ("first", [catalog_row("old", 1), catalog_row("gone", 1)]),
+            ("second", [catalog_row("old", 50), catalog_row("new", 7)]),
+        ]
+    )
+    assert collection.stream_repo_metrics(spark, first, tmp_path / "out").count() == 2
+    summary = downloads.summary_incremental_refresh(spark, first, tmp_path / "out")
+    assert_same_rows(summary, [("old", 1, 2, 3, 1, 0.0, 0, 0), ("gone", 1, 2, 3, 2, 0.0, 0, None)])
+    summary = downloads.summary_incremental_refresh(spark, second, tmp_path / "out")
+    assert_same_rows(summary, [("old", 50, 2, 3, 1, 0.0, 0, 0), ("new", 7, 2, 3, 2, 0.0, 0, None)])
+    before = listing(tmp_path / "out")
+    downloads.summary_incremental_refresh(spark, second, tmp_path / "out")
+    assert listing(tmp_path / "out") == before
+
+
 def test_history_survives_a_stop_between_its_two_tables(spark, awkward_dir, tmp_path, stop_before_commit):
-    with stop_before_commit("/history/0000000001"):
+    with stop_before_commit("/history/_commits/1/"):
         audits.audit_history_merge(spark, awkward_dir, tmp_path)
     for _ in range(2):
         history = audits.audit_history_merge(spark, awkward_dir, tmp_path)
@@ -133,7 +179,7 @@ def test_measuring_archives_goes_on_where_it_stopped(spark, awkward_dir, tmp_pat
     assert 0 < downloads.measure_archives(spark, awkward_dir, tmp_path, steps=3, stop_after=1).count() < len(expected)
     assert_same_rows(downloads.measure_archives(spark, awkward_dir, tmp_path, steps=2), expected)
 
-    everything_written = stored(spark, tmp_path / "archive_metrics" / "*")
+    everything_written = stored(spark, tmp_path / "archive_metrics" / "0*")
     assert everything_written.count() == len(expected)
     assert everything_written.where("(status = 'unreadable') != (problem is not null)").isEmpty()
     before = listing(tmp_path)
@@ -141,8 +187,13 @@ def test_measuring_archives_goes_on_where_it_stopped(spark, awkward_dir, tmp_pat
     assert listing(tmp_path) == before
 
 
+def test_both_legs_of_a_restart_commit_in_several_steps(spark, awkward_dir, tmp_path):
+    downloads.measure_archives_resumable(spark, awkward_dir, tmp_path, steps=4)
+    assert len(list(tmp_path.glob("archive_metrics/_commits/*"))) == 4
+
+
 def test_every_table_of_a_parquet_report_reads_back(spark, awkward_dir, tmp_path):
-    index = reports.build_report(spark, awkward_dir, tmp_path)
+    index = reports.build_report(spark, awkward_dir, tmp_path, file_format="parquet")
     counted = stored(spark, tmp_path / "tables").groupBy("folder", "table_name").agg(F.count_distinct("row_no"))
     assert {row for row in tuples(counted) if row[2]} == {(*row[:2], row[3]) for row in tuples(index) if row[3]}
 
@@ -156,9 +207,9 @@ def test_every_table_of_a_parquet_report_reads_back(spark, awkward_dir, tmp_path
     assert bundles.read_bundled_table(spark, tmp_path, "headers", "no_columns").count() == 2
 
 
-def test_every_table_of_a_csv_report_reads_back(spark, awkward_dir, sample_dir, tmp_path):
-    reports.build_report(spark, sample_dir, tmp_path, file_format="csv")
-    reports.build_report(spark, awkward_dir, tmp_path, top_n=3, file_format="csv")
+def test_by_default_every_table_of_a_report_is_a_file_that_any_reader_takes(spark, awkward_dir, sample_dir, tmp_path):
+    reports.build_report(spark, sample_dir, tmp_path)
+    reports.build_report(spark, awkward_dir, tmp_path, top_n=3)
 
     exported = {}
     for entry in stored(spark, tmp_path / "index").collect():
@@ -264,6 +315,50 @@ def test_native_adoption_counts_calls_on_both_sides(spark, tmp_path):
     assert_same_rows(adoption.drop("native_api"), expected)
 
 
+def test_native_adoption_reads_every_source_and_knows_a_files_own_names(spark, tmp_path):
+    own = "function fetch(u) {} fetch(1); fetch(2); const { Promise } = x; new Promise(f); let s; s.padStart(1)"
+    files = [
+        source_file("at once", "a.cjs", "require('pad')(s, 2); const t = require('pad').padStart(s); t.trim()"),
+        source_file("module", "a.mjs", "import pad from 'pad'; pad(1); pad(2)"),
+        source_file("bundle", "a.js", "const pad = require('pad');" + " x = 1;" * 150_000 + "pad(1)"),
+        source_file("own", "a.js", own),
+        source_file("own", "b.js", "import fetch from './net'; fetch(1); window.fetch(2)"),
+    ]
+    replacements = [("pad", "String.prototype.padStart"), ("get", "fetch"), ("vow", "Promise")]
+    data = write_tables(tmp_path, repo_files=files, native_replacements=replacements)
+    adoption = dependencies.native_api_adoption(spark, data).select("repo", "package", "library_calls", "native_calls")
+    expected = [("at once", "pad", 2, 0), ("module", "pad", 2, 0), ("bundle", "pad", 1, 0)]
+    assert_same_rows(adoption, [*expected, ("own", "pad", 0, 1), ("own", "get", 0, 1)])
+
+
+def test_only_what_nothing_imports_and_is_vulnerable_at_runtime_is_removable(spark, tmp_path):
+    runtime = dict.fromkeys(["idle", "in-mjs", "in-cjs", "in-bundle"], "1.0.0") | {"old-in-dev": "2.0.0"}
+    files = [
+        manifest("r", dependencies=runtime),
+        manifest("r", "tools/package.json", devDependencies={"old-in-dev": "1.0.0"}),
+        source_file("r", "a.mjs", "import 'in-mjs'"),
+        source_file("r", "b.cjs", "require('in-cjs') // require('idle')"),
+        source_file("r", "c.js", "x = 1; " * 150_000 + "require('in-bundle')"),
+    ]
+    data = write_tables(tmp_path, repo_files=files, advisories=[(f"A-{name}", name, "0", "2.0.0") for name in runtime])
+    assert tuples(security.removable_dependencies(spark, data)) == [("r", "idle", 1, 1, 0)]
+
+
+def test_an_alias_has_the_severity_of_its_advisory(spark, tmp_path):
+    known = [{"advisory_id": "A", "package": "p", "severity": "HIGH", "aliases": ["B"]}]
+    record = {"record_id": 1, "repo": "r", "audited_at": utc("2024-01-01"), "cves": "B, C"}
+    curve = audits.remediation_curve(spark, write_tables(tmp_path, advisories=known, audit_records=[record]))
+    assert_same_rows(curve.select("severity", "at_risk"), [("high", 1), ("unknown", 1)])
+
+
+def test_the_advisory_feed_is_exported_as_text(spark, tmp_path):
+    affected = [{"package": "p", "introduced": "0", "fixed": None}]
+    update = (7, "A", utc("2024-01-01"), utc("2024-01-02T03:04"), False, None, affected)
+    exported = reports.stringify_for_export(spark, write_tables(tmp_path, advisory_updates=[update]))
+    times = "2024-01-01T00:00:00.000000Z", "2024-01-02T03:04:00.000000Z"
+    assert tuples(exported) == [("7", "A", *times, "false", None, '[{"package":"p","introduced":"0","fixed":null}]')]
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, awkward_dir, tmp_path):
     cli.main(["top_vulnerable", awkward_dir, "--top-n", "2", "--save", str(tmp_path), "--save-as", "csv"])
     assert [record[0] for record in csv_records(tmp_path / "top_vulnerable.csv")[1]] == ["1", "2"]

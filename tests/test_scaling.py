@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from repocensus import workspace
 from repocensus.jobs import all_jobs
-from repocensus.operators import catalog, code_metrics, ordering, skew
+from repocensus.operators import audits, catalog, code_metrics, ordering, skew
 from repocensus.operators.skew import join_hot_keys
-from repocensus.sources import keyed_table
+from repocensus.sources import keyed_table, tables
 from repocensus.sources.tables import read_table
-from tests.helpers import AS_IF_LARGE, assert_same_rows, settings, tuples
+from tests.helpers import AS_IF_LARGE, AS_IF_SKEWED, assert_same_rows, plans_run, settings, side_by_side, steps_of, tuples
 
 
 def plan_of(rows):
@@ -47,13 +47,8 @@ def test_a_negative_limit_is_rejected(spark):
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    tiny_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "64",
-    }
     rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(string(id)) payload")
-    with settings(spark, AS_IF_LARGE | tiny_thresholds):
+    with settings(spark, AS_IF_SKEWED):
         total = join_hot_keys(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.max("payload"))
         assert total.collect()[0][0] == 66_667**2 + 133_333
     assert "skew=true" in plan_of(total)
@@ -61,24 +56,24 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
 
 @pytest.mark.parametrize(
     ("pushed", "broadcast", "in_plan"),
-    [(5, 500, r"PushedFilters: \[In\(repo"), (1, 500, "BroadcastHashJoin"), (1, 1, r"PushedFilters: \[\]")],
+    [(5, 500, r"PushedFilters: \[In\(repo"), (1, 500, "BroadcastHashJoin"), (1, 1, "LeftSemi")],
 )
-def test_repositories_are_pruned_as_their_number_allows(spark, awkward_dir, monkeypatch, pushed, broadcast, in_plan):
+def test_pruning_gives_the_same_rows_at_every_size(spark, awkward_dir, monkeypatch, pushed, broadcast, in_plan):
     monkeypatch.setattr(catalog, "MAX_PUSHED_NAMES", pushed)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast)
     files = read_table(spark, awkward_dir, "repo_files")
     pruned = catalog.prune_to_repos(files, spark.createDataFrame([("a/one",), ("b/two",)], "repo string"))
     assert re.search(in_plan, plan_of(pruned))
-    assert_same_rows(pruned, files if broadcast < 2 else files.where("repo in ('a/one', 'b/two')"))
+    assert_same_rows(pruned, files.where("repo in ('a/one', 'b/two')"))
 
 
-def test_scopes_apply_before_the_analysis_only_if_they_fit_a_broadcast(spark, awkward_dir, monkeypatch):
+def test_scopes_apply_before_the_analysis_at_every_size(spark, awkward_dir, monkeypatch):
     files, scopes = (read_table(spark, awkward_dir, name) for name in ("repo_files", "repo_scopes"))
-    early = code_metrics.measure_in_scope(files, scopes)
+    few = code_metrics.measure_in_scope(files, scopes)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    late = code_metrics.measure_in_scope(files, scopes)
-    assert ["Join" in plan_of(rows).split("ArrowEvalPython")[0] for rows in (early, late)] == [False, True]
-    assert_same_rows(early, late)
+    many = code_metrics.measure_in_scope(files, scopes)
+    assert ["Join" in plan_of(rows).split("ArrowEvalPython")[0] for rows in (few, many)] == [False, False]
+    assert_same_rows(few, many)
 
 
 def test_a_large_keyed_table_is_read_without_being_shuffled(spark, tmp_path, monkeypatch):
@@ -110,9 +105,37 @@ def test_a_large_keyed_table_is_read_without_being_shuffled(spark, tmp_path, mon
     ],
 )
 def test_text_passes_through_python_at_most_once(spark, sample_dir, job, python_stages):
-    plan = plan_of(all_jobs()[job](spark, sample_dir))
-    assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == python_stages
-    assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
+    with plans_run(spark) as earlier:
+        plan = plan_of(all_jobs()[job](spark, sample_dir))
+    ran = [text.partition("\n\n")[0].partition("== Initial Plan ==")[0] for text in earlier]
+    assert len(re.findall("ArrowEvalPython|MapInArrow", "".join([*ran, plan]))) == python_stages
+    assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", "".join([*ran, plan]))
+
+
+def test_no_archive_is_ever_shuffled(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(tables, "spread_if_small", lambda table, path: table)
+    jobs = ["measure_archives", "source_tree_merge", "summary_incremental_refresh", "dependency_changes"]
+    jobs += ["native_migration_effect", "stream_repo_metrics"]
+    options = {"measure_archives": {"steps": 1}}
+    with settings(spark, AS_IF_LARGE), plans_run(spark) as plans:
+        runs = side_by_side(lambda job: all_jobs()[job](spark, sample_dir, **options.get(job, {})), jobs)
+    assert not [run.exception() for run in runs.values() if run.exception()]
+    unpacking = [plan for plan in plans if "MapInArrow" in plan]
+    assert len(unpacking) >= len(jobs)
+    for plan in unpacking:
+        packed = {re.search(r"content#\d+\b", step)[0] for step in steps_of([plan], "MapInArrow")}
+        assert not packed & set(re.findall(r"content#\d+", "".join(steps_of([plan], "Exchange"))))
+
+
+def test_rival_result_files_are_compared_without_their_records(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE), plans_run(spark) as plans:
+        all_jobs()["report_vuln_by_repo"](spark, sample_dir).collect()
+    assert steps_of(plans, "Window") and "records" not in "".join(steps_of(plans, r"(?:Window|\w+Aggregate)"))
+
+
+def test_streams_drop_repeated_records_without_python(spark, sample_dir):
+    records = audits.once_each(tables.stream_table(spark, sample_dir, "audit_records", 1))
+    assert "Arrow" not in records._jdf.queryExecution().logical().toString()
 
 
 @pytest.mark.parametrize("job", ["top_repos_by_stars", "complexity_hotspots"])
