@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Abuse is a few words in a long text, so over all words the nearest texts would merely share a language and topic.
-Texts are therefore compared on the terms that the examples show to go with toxicity. On those terms the search is
+Texts are therefore compared on the terms that the examples show to go with toxicity, and on one more that every
+word counts for, which sets a stray match in a long text apart from a pile of insults. On those terms the search is
 exact: TF-IDF vectors, with document frequencies from the whole corpus, and cosines from a ``BlockMaxIndex``.
 Neighbours vote by their closeness, and a logistic curve fitted to leave-one-out votes makes that a probability.
 
-The examples are a bounded sample, and so is all that is collected. The corpus is read in tasks and never
-shuffled.
+The examples are a bounded sample, and so is all that is collected. The corpus is read in tasks and never shuffled.
 """
 
 from __future__ import annotations
@@ -18,111 +18,45 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays
 from repocensus.llm.block_max import BlockMaxIndex
 from repocensus.llm.corpus import sample, texts
-from repocensus.workspace import materialize, materialize_observed
+from repocensus.llm.terms import telling_terms, term_vectors
+from repocensus.workspace import materialize, materialize_observed, together
 
-_STEM_LENGTHS = (4, 5, 6)
-# A term is kept if it is this many times likelier in a toxic example, and the G-test gives it p < 0.0001.
-_MIN_LIFT, _MIN_EVIDENCE = 8, 15.1
+# Stands in for the inverse document frequency of the term that every word counts for.
+ANY_WORD_WEIGHT = 2.0
 _VOTE_POWER = 3
 # The corpus's own rate votes too, like a neighbour with a cosine of 0.46. Distant neighbours can't outvote it.
 _PRIOR_VOTE = 0.1
-_BLOCK_SIZE = 512
+_BLOCK_SIZE = 1024
 
-
-def _terms(documents: pa.Array) -> tuple[arrays.Words, pa.Array, np.ndarray]:
-    """The texts' words, all terms of their vocabulary, and the word that each term is from.
-
-    A word's terms are its lower-cased runs of letters and digits, and their stems, which match other inflections.
-    """
-    words = arrays.split_words(documents)
-    spelled = pc.ascii_trim(pc.utf8_lower(words.vocabulary), ".,")
-    is_plain = pc.utf8_is_alnum(spelled).to_numpy(zero_copy_only=False)
-    runs = pc.split_pattern_regex(spelled.filter(~is_plain), r"[^\p{L}\p{M}\p{N}]+")
-    origins = np.append(np.flatnonzero(is_plain), np.flatnonzero(~is_plain)[pc.list_parent_indices(runs).to_numpy()])
-    whole = pa.concat_arrays([spelled.filter(is_plain), runs.flatten()])
-    lengths = pc.utf8_length(whole).to_numpy()
-    terms, sources = [whole.filter(lengths > 0)], [origins[lengths > 0]]
-    for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(whole.filter(lengths >= length), 0, length)
-        terms.append(pc.binary_join_element_wise(stems, "*", ""))
-        sources.append(origins[lengths >= length])
-    return words, pa.concat_arrays(terms), np.concatenate(sources)
-
-
-def _count(words: arrays.Words, terms: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of text and term number, in that order, and how often it occurs."""
-    per_word = np.bincount(sources, minlength=len(words.vocabulary))
-    used = np.flatnonzero(per_word[words.codes])
-    codes, rows = words.codes[used], np.searchsorted(words.bounds, used, "right") - 1
-    found = terms[np.argsort(sources)][arrays.ranges(arrays.bounds_of(per_word)[codes], per_word[codes])]
-    pairs, counts = np.unique(np.repeat(rows, per_word[codes]) << 32 | found, return_counts=True)
-    return pairs >> 32, pairs.astype(np.int32), counts.astype(np.int32)
-
-
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples in arrays.text_slices(batches):
-        words, terms, sources = _terms(examples["text"])
-        terms = terms.dictionary_encode()
-        rows, numbers, _ = _count(words, terms.indices.to_numpy(), sources)
-        is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[rows]
-        toxic, clean = (np.bincount(numbers[kind], minlength=len(terms.dictionary)) for kind in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
-
-
-def _term_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The rows with ``terms``, by their place in the vocabulary, and ``counts`` instead of ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(vocabulary, pa.string())
-        for some in arrays.text_slices(batches, 2 * arrays.SLICE_BYTES):
-            words, terms, sources = _terms(some["text"])
-            numbers = pc.index_in(terms, known).fill_null(-1).to_numpy()
-            owners, numbers, counts = _count(words, numbers[numbers >= 0], sources[numbers >= 0])
-            listed = partial(arrays.to_lists, bounds=np.searchsorted(owners, np.arange(len(some) + 1)))
-            yield some.drop_columns("text").append_column("terms", listed(numbers)).append_column("counts", listed(counts))
-
-    others = rows.drop("text").schema.toNullable().toDDL()
-    return rows.mapInArrow(count, f"{others}, terms array<int>, counts array<int>")
+Ragged = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""Numbers, a value for each, and the bounds of their rows."""
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
     """Distinct labelled texts, ``per_class`` at most of either kind, and the share of all labels that are toxic."""
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
-    marked, counts = materialize_observed(marked, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
-    toxic = sample(marked.where("toxic"), "doc_id", per_class, counts["toxic"])
-    clean = sample(marked.where("not toxic"), "doc_id", per_class, counts["clean"])
+    marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("label")).join(docs, "doc_id", "left_semi")
+    marked, counts = materialize_observed(marked, toxic=F.count_if("label"), clean=F.count_if(~F.col("label")))
+    toxic = sample(marked.where("label"), "doc_id", per_class, counts["toxic"])
+    clean = sample(marked.where("not label"), "doc_id", per_class, counts["clean"])
     drawn = docs.join(F.broadcast(toxic.union(clean)), "doc_id")
-    distinct = drawn.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    distinct = drawn.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
     return materialize(distinct), (counts["toxic"] + 0.5) / (counts["toxic"] + counts["clean"] + 2)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that go with toxicity most surely, by a G-test on the numbers of examples that have them."""
-    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(not toxic)").first()
-    if not toxic or not clean:
-        return []
-    counts = examples.mapInArrow(_class_counts, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    in_toxic, in_clean = F.col("toxic"), F.col("clean")
-    rate = (in_toxic + in_clean) / (toxic + clean)
-    cells = [(in_toxic, toxic * rate), (in_clean, clean * rate)]
-    cells += [(toxic - in_toxic, toxic * (1 - rate)), (clean - in_clean, clean * (1 - rate))]
-    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = counts.where((in_toxic / toxic >= _MIN_LIFT * (in_clean + 0.5) / clean) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
-
-
-def _unit_vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ragged terms and TF-IDF weights of term vectors."""
+def _unit_vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> Ragged:
+    """The terms and TF-IDF weights of ``term_vectors``. Those with any term also get the last: any word."""
     (terms, bounds), (counts, _) = arrays.from_lists(rows["terms"]), arrays.from_lists(rows["counts"])
+    has_terms = np.diff(bounds) > 0
+    terms = np.insert(terms, bounds[1:][has_terms], len(idf) - 1)
+    counts = np.insert(counts, bounds[1:][has_terms], rows["n_words"].to_numpy()[has_terms])
+    bounds = bounds + arrays.bounds_of(has_terms)
     weights, owners = (1 + np.log(counts)) * idf[terms], arrays.owners(bounds)
     return terms, weights / np.sqrt(np.bincount(owners, weights * weights))[owners], bounds
 
@@ -141,19 +75,10 @@ class _Jury:
     is_toxic: np.ndarray
     neighbours: int
     base_rate: float
-    slope: float = 1.0
-    intercept: float = 0.0
-
-    def log_odds(self, nearest: np.ndarray, cosines: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The votes of ragged neighbours."""
-        tally = partial(np.bincount, arrays.owners(bounds), minlength=len(bounds) - 1)
-        weights, is_toxic = cosines**_VOTE_POWER, self.is_toxic[nearest]
-        toxic = tally(weights * is_toxic) + _PRIOR_VOTE * self.base_rate
-        clean = tally(weights * ~is_toxic) + _PRIOR_VOTE * (1 - self.base_rate)
-        return self.slope * np.log(toxic / clean) + self.intercept
+    calibration: tuple[float, ...] = (1.0, 0.0, 0.0)
 
-    def search(self, rows: pa.Table | pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ragged nearest examples of term vectors, and their cosines."""
+    def search(self, rows: pa.Table | pa.RecordBatch, count: int) -> Ragged:
+        """The nearest examples of term vectors, and their cosines."""
         terms, weights, bounds = _unit_vectors(rows, self.idf)
         nothing = np.empty(0, np.int64), np.empty(0)
         found = [
@@ -163,38 +88,47 @@ class _Jury:
         nearest, cosines = map(np.concatenate, zip(nothing, *found))
         return nearest, cosines, arrays.bounds_of([len(examples) for examples, _ in found])
 
+    def votes(self, nearest: np.ndarray, cosines: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """What the calibration weighs: the log-odds of each vote, whether anybody voted, and whether nobody did."""
+        tally = partial(np.bincount, arrays.owners(bounds), minlength=len(bounds) - 1)
+        weights, is_toxic = cosines**_VOTE_POWER, self.is_toxic[nearest]
+        toxic, clean = tally(weights * is_toxic), tally(weights * ~is_toxic)
+        odds = (toxic + _PRIOR_VOTE * self.base_rate) / (clean + _PRIOR_VOTE * (1 - self.base_rate))
+        return np.column_stack([np.log(odds), toxic + clean > 0, toxic + clean == 0])
+
     def judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            nearest, cosines, bounds = self.search(rows, self.neighbours)
+            nearest, cosines, bounds = found = self.search(rows, self.neighbours)
             evidence = pa.StructArray.from_arrays(
                 [self.doc_ids[nearest], self.is_toxic[nearest], cosines], ["doc_id", "toxic", "cosine"]
             )
-            scored = rows.drop_columns("counts").append_column("evidence", arrays.to_lists(evidence, bounds))
-            yield scored.append_column("score", pa.array(_logistic(self.log_odds(nearest, cosines, bounds))))
+            scores = _logistic((self.votes(*found) * self.calibration).sum(axis=1))
+            scored = rows.select(["doc_id", "terms"]).append_column("score", pa.array(scores))
+            yield scored.append_column("evidence", arrays.to_lists(evidence, bounds))
 
 
 def _calibrated(jury: _Jury, examples: pa.Table) -> _Jury:
     """Platt scaling on each example's vote without itself, with the classes weighted back to the corpus's rate."""
     nearest, cosines, bounds = jury.search(examples, jury.neighbours + 1)
-    votes = jury.log_odds(nearest, cosines * (nearest != arrays.owners(bounds)), bounds)
-    features, is_toxic = np.stack([votes, np.ones_like(votes)]), jury.is_toxic
+    votes, is_toxic = jury.votes(nearest, cosines * (nearest != arrays.owners(bounds)), bounds), jury.is_toxic
     shares = np.where(is_toxic, jury.base_rate, 1 - jury.base_rate)
     weights = shares * len(votes) / np.bincount(is_toxic, minlength=2)[is_toxic.astype(int)]
-    # A unit penalty for leaving the votes as they are keeps the fit finite where they separate the classes.
-    fitted = unchanged = np.array([1.0, 0.0])
-    curvature_bound = (features * weights) @ features.T / 4 + np.eye(2)
+    # A unit penalty for not leaving the votes as they are keeps the fit finite where they separate the classes.
+    fitted = unchanged = np.array(jury.calibration)
+    curvature_bound = (votes.T * weights) @ votes / 4 + np.eye(len(fitted))
     for _ in range(500):
-        slope = features @ (weights * (_logistic(fitted @ features) - is_toxic)) + fitted - unchanged
+        slope = (weights * (_logistic(votes @ fitted) - is_toxic)) @ votes + fitted - unchanged
         fitted = fitted - np.linalg.solve(curvature_bound, slope)
-    return replace(jury, slope=fitted[0], intercept=fitted[1])
+    return replace(jury, calibration=tuple(fitted))
 
 
-def _seat_jury(examples: DataFrame, idf: np.ndarray, neighbours: int, base_rate: float) -> _Jury:
+def _seat_jury(examples: pa.Table, idf: np.ndarray, neighbours: int, base_rate: float) -> _Jury:
     # Examples with the same terms share blocks, which lets searches skip the others.
-    table = examples.orderBy("terms", "doc_id", "toxic").toArrow()
-    index = BlockMaxIndex(*_unit_vectors(table, idf), len(idf), _BLOCK_SIZE)
-    jury = _Jury(idf, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), neighbours, base_rate)
-    return _calibrated(jury, table)
+    keys = list(zip(*(examples[name].to_pylist() for name in ("terms", "n_words", "doc_id"))))
+    examples = examples.take(np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64))
+    index = BlockMaxIndex(*_unit_vectors(examples, idf), len(idf), _BLOCK_SIZE)
+    jury = _Jury(idf, index, examples["doc_id"].to_numpy(), examples["label"].to_numpy(), neighbours, base_rate)
+    return _calibrated(jury, examples)
 
 
 def score_toxicity(
@@ -203,7 +137,7 @@ def score_toxicity(
     *,
     labelled_docs: DataFrame | None = None,
     neighbours: int = 15,
-    max_examples: int = 20_000,
+    max_examples: int = 16_000,
     max_terms: int = 4_096,
 ) -> DataFrame:
     """Score rows of ``doc_id`` and ``text`` by ``labels`` of ``doc_id`` and ``toxic``.
@@ -219,15 +153,17 @@ def score_toxicity(
     """
     source = texts(docs if labelled_docs is None else labelled_docs)
     examples, base_rate = _sample_examples(source, labels, max_examples // 2)
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = telling_terms(examples, max_terms)
+    vectors, examples = together(
+        docs.sparkSession, *(partial(materialize, term_vectors(rows, vocabulary)) for rows in (texts(docs), examples))
+    )
 
-    vectors, found = materialize_observed(_term_vectors(texts(docs), vocabulary), documents=F.count("*"))
     frequencies = dict(vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    idf = 1 + np.log([(1 + found["documents"]) / (1 + frequencies.get(term, 0)) for term in range(len(vocabulary))])
+    idf = 1 + np.log1p(vectors.count()) - np.log1p([frequencies.get(term, 0) for term in range(len(vocabulary))])
+    jury = _seat_jury(examples.toArrow(), np.append(idf, ANY_WORD_WEIGHT), neighbours, base_rate)
 
-    jury = _seat_jury(materialize(_term_vectors(examples, vocabulary)), idf, neighbours, base_rate)
     evidence = "evidence array<struct<doc_id: long, toxic: boolean, cosine: double>>"
-    scored = vectors.mapInArrow(jury.judge, f"doc_id long, terms array<int>, {evidence}, score double")
+    scored = vectors.mapInArrow(jury.judge, f"doc_id long, terms array<int>, score double, {evidence}")
     spelled = F.split(F.lit(" ".join(vocabulary)), " ")
     return scored.select(
         "doc_id",

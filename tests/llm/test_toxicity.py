@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from repocensus.llm import arrays
 from repocensus.llm.block_max import BlockMaxIndex
-from repocensus.llm.toxicity import score_toxicity
+from repocensus.llm.terms import STEM_LENGTHS
+from repocensus.llm.toxicity import ANY_WORD_WEIGHT, score_toxicity
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, frame, prose
 
@@ -31,7 +32,7 @@ ODD = {
     1002: " ".join(prose(1, 200_000)) + " zog",
     1003: "«ZOG!»/vex",
     1004: "so blargesque",
-    1005: "zoggle avex",
+    1005: "ozog avex",
     1006: example(4),
 }
 
@@ -54,19 +55,20 @@ def test_awkward_documents(scored):
     assert_same_rows([(row.doc_id, row.predicted) for row in scored if row.doc_id >= 600], expected)
     by_id = {row.doc_id: row for row in scored}
     assert by_id[1000].evidence == [] and 0 < by_id[1000].score == by_id[1001].score
-    assert by_id[1003].terms == sorted(["zog", "vex"], key=by_id[1003].terms.index)
+    assert sorted(by_id[1003].terms) == ["vex", "vex*", "zog", "zog*"]
     assert by_id[1006][1:] == by_id[4][1:]
 
 
 def test_the_evidence_is_that_of_brute_force_tf_idf(scored):
     texts = {number: example(number) for number in range(600)}
     vocabulary = sorted({term for row in scored for term in row.terms})
-    frequencies = np.array([sum(term in row.terms for row in scored) for term in vocabulary])
+    idf = 1 + np.log([(1 + len(scored)) / (1 + sum(term in row.terms for row in scored)) for term in vocabulary])
 
     def vector(text):
-        stems = [f"{word[:length]}*" for word in text.split() for length in (4, 5, 6) if len(word) >= length]
+        stems = [f"{word[:length]}*" for word in text.split() for length in STEM_LENGTHS if len(word) >= length]
         counts = np.array([(text.split() + stems).count(term) for term in vocabulary])
-        weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log((1 + len(scored)) / (1 + frequencies)))
+        weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+        weights = np.append(weights, counts.any() * (1 + np.log(len(text.split()))) * ANY_WORD_WEIGHT)
         return weights / (np.linalg.norm(weights) or 1)
 
     vectors = np.array([vector(text) for text in texts.values()])
