@@ -2,8 +2,10 @@
 
 Every vector lives in its nearest cell and visits the next nearest, as many as the wanted recall takes. Spark brings
 each cell's residents and visitors together, and their exact cosines decide. The grid grows with the table, so cells
-stay small. Equal vectors go through as one, a crowded cell is cut into tiles of bounded size, and a tile returns
-one row per linked vector rather than its pairs.
+stay small. A full cell is cut into tiles of bounded size, and a tile returns one row per linked vector, not its pairs.
+
+Large groups of copies cost no more than other vectors. Equal ones go through as one. Near ones form a crowd: all
+within half the threshold's angle of one centre, and so certain to link. They are counted instead of compared.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize
 
 TILE_SIDE = 512
+_MAX_CROWDS, _MIN_SAMPLED_CROWD = 256, 8
 _IS_USABLE = """
     forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"""
 
@@ -32,18 +36,49 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return arrays.from_lists(vectors)[0].reshape(len(vectors), -1)
 
 
-def _route(batches: Iterator[pa.RecordBatch], grid: multi_index.Grid, margin: float) -> Iterator[pa.RecordBatch]:
-    """Add the ``cells`` that each vector visits, its own first. Each length of vector has cells of its own."""
-    for batch in batches:
-        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for length in np.unique(lengths).tolist():
-            alike = batch.filter(lengths == length)
-            for start in range(0, len(alike), grid.rows_at_once):
-                some = alike.slice(start, grid.rows_at_once)
-                vectors = multi_index.unit_rows(_matrix(some["embedding"]), grid.width)
-                rows, cells = multi_index.traverse(grid, vectors, margin)
-                bounds = np.searchsorted(rows, np.arange(len(some) + 1))
-                yield some.append_column("cells", arrays.to_lists(cells + (length << 40), bounds))
+class _Index(NamedTuple):
+    grid: multi_index.Grid
+    margin: float
+    centres: np.ndarray
+    crowd_cosine: float
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``cells`` that each vector visits, its own first, and its ``crowd``, which is 0 if it has none.
+
+        Each length of vector has cells of its own.
+        """
+        for batch in batches:
+            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+            for length in np.unique(lengths).tolist():
+                alike = batch.filter(lengths == length)
+                for start in range(0, len(alike), self.grid.rows_at_once):
+                    yield self._route_alike(alike.slice(start, self.grid.rows_at_once), length)
+
+    def _route_alike(self, rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        vectors = multi_index.unit_rows(_matrix(rows["embedding"]), self.grid.width)
+        owners, cells = multi_index.traverse(self.grid, vectors, self.margin)
+        cells = arrays.to_lists(cells + (length << 40), np.searchsorted(owners, np.arange(len(rows) + 1)))
+        is_within = (vectors @ self.centres.T >= self.crowd_cosine) & (length == self.grid.width)
+        crowds = np.pad(is_within, [(0, 0), (1, 0)]).argmax(axis=1)
+        return rows.append_column("cells", cells).append_column("crowd", pa.array(crowds))
+
+
+def _fit_index(sample: np.ndarray, cells: float, threshold: float, recall: float, seed: int) -> _Index:
+    random, firsts = np.random.default_rng(seed), multi_index.first_partners(sample, threshold)
+    is_copy = firsts < np.arange(len(sample))
+    # Copies would draw many centroids to one spot, and each of them would then visit all of those cells.
+    grid = multi_index.train_grid(sample[~is_copy], min(math.ceil(math.sqrt(cells)), (~is_copy).sum()), random)
+
+    # The recall must hold for the sample's real pairs, and for the hardest possible ones.
+    drawn = sample[random.integers(len(sample), size=4_000)]
+    kinds = (sample[is_copy], sample[firsts[is_copy]]), (drawn, multi_index.partners_at(drawn, threshold, random))
+    margin = max(multi_index.margin_for(grid, *pairs, recall) for pairs in kinds)
+
+    sizes, sums = np.bincount(firsts), np.zeros_like(sample)
+    np.add.at(sums, firsts, sample)
+    largest = np.argsort(-sizes, kind="stable")[:_MAX_CROWDS]
+    centres = multi_index.unit_rows(sums[largest[sizes[largest] >= _MIN_SAMPLED_CROWD]], grid.width)
+    return _Index(grid, margin, centres, math.sqrt((1 + threshold) / 2) + 1e-9)
 
 
 def _smallest_connected(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -81,17 +116,26 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _tiles(routed: DataFrame) -> DataFrame:
-    """Cut each cell's hosts and guests into parts, and pair every part of the one with every part of the other."""
+    """Cut each cell's hosts and guests into parts by crowd, and pair the parts unless they are of the same crowd."""
     visits = routed.selectExpr("*", "posexplode(cells) as (step, cell)")
-    parts = visits.groupBy("cell").agg(
-        F.expr(f"int(ceil(count_if(step = 0) / {TILE_SIDE})) as host_parts"),
-        F.expr(f"int(ceil(count(*) / {TILE_SIDE})) as guest_parts"),
+    parts = visits.groupBy("cell", "crowd").agg(
+        F.expr(f"ceil(count_if(step = 0) / {TILE_SIDE}) as hosts"), F.expr(f"ceil(count(*) / {TILE_SIDE}) as guests")
     )
-    placed = join_hot_keys(visits, parts.where("host_parts > 0"), ["cell"]).selectExpr(
-        "*", "int(pmod(xxhash64(id), host_parts)) as as_host", "int(pmod(xxhash64(id, 1), guest_parts)) as as_guest"
+    by_crowd = F.expr("map_from_entries(collect_list(struct(crowd, struct(crowd, hosts, guests)))) as parts")
+    parts = parts.groupBy("cell").agg(by_crowd).where("exists(map_values(parts), them -> them.hosts > 0)")
+    placed = join_hot_keys(visits, parts, ["cell"]).selectExpr(
+        "*",
+        "shiftleft(crowd, 32) + pmod(xxhash64(id), greatest(parts[crowd].hosts, 1)) as as_host",
+        "shiftleft(crowd, 32) + pmod(xxhash64(id, 1), parts[crowd].guests) as as_guest",
     )
-    visiting = "transform(sequence(0, host_parts - 1), part -> struct(part as host_part, as_guest as guest_part))"
-    hosting = "transform(sequence(0, guest_parts - 1), part -> struct(as_host as host_part, part as guest_part))"
+
+    def meeting(side: str, host_part: str, guest_part: str) -> str:
+        others = f"filter(map_values(parts), them -> them.{side} > 0 and (crowd = 0 or them.crowd != crowd))"
+        numbers = f"sequence(shiftleft(them.crowd, 32), shiftleft(them.crowd, 32) + them.{side} - 1)"
+        tile = f"struct({host_part} as host_part, {guest_part} as guest_part)"
+        return f"transform(flatten(transform({others}, them -> {numbers})), part -> {tile})"
+
+    visiting, hosting = meeting("hosts", "part", "as_guest"), meeting("guests", "as_host", "part")
     tiled = placed.selectExpr("*", f"inline(if(step = 0, array_union({visiting}, {hosting}), {visiting}))")
     return tiled.selectExpr(
         *routed.columns,
@@ -103,6 +147,12 @@ def _tiles(routed: DataFrame) -> DataFrame:
     )
 
 
+def _links_in_crowds(routed: DataFrame) -> DataFrame:
+    members = routed.where("crowd > 0")
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    return join_hot_keys(members, crowds, ["crowd"]).selectExpr("id", "size - copies as links", "root")
+
+
 def _search(
     distinct: DataFrame, threshold: float, recall: float, cell_size: int, max_sample: int, seed: int
 ) -> DataFrame:
@@ -113,14 +163,12 @@ def _search(
     width, count = usual
     sample = corpus.sample(distinct.where(F.size("embedding") == width), "id", max_sample, count, seed)
     sample = multi_index.unit_rows(_matrix(sample.select("embedding").toArrow()["embedding"]), width)
-    random = np.random.default_rng(seed)
-    grid = multi_index.train_grid(sample, min(math.ceil(math.sqrt(count / cell_size)), len(sample)), random)
-    margin = multi_index.margin_for(grid, sample, threshold, recall, random)
-
-    columns = distinct.schema.toNullable().toDDL()
-    routed = distinct.mapInArrow(partial(_route, grid=grid, margin=margin), f"{columns}, cells array<long>")
-    tiles, link = _tiles(materialize(routed)), partial(_link_tile, threshold=threshold)
-    return materialize(shards.apply_to_groups(tiles, ["cell", "host_part", "guest_part"], link, schema))
+    index = _fit_index(sample, count / cell_size, threshold, recall, seed)
+
+    routed = distinct.mapInArrow(index.route, f"{distinct.schema.toNullable().toDDL()}, cells array<long>, crowd long")
+    routed, link = materialize(routed), partial(_link_tile, threshold=threshold)
+    in_tiles = shards.apply_to_groups(_tiles(routed), ["cell", "host_part", "guest_part"], link, schema)
+    return materialize(in_tiles.union(_links_in_crowds(routed)))
 
 
 def near_duplicate_vectors(

@@ -89,7 +89,7 @@ def traverse(grid: Grid, vectors: np.ndarray, margin: float) -> tuple[np.ndarray
     return rows[order], cells[order]
 
 
-def margins_needed(grid: Grid, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _margins_needed(grid: Grid, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The least margin at which one vector of each pair visits the other's own cell."""
     rows, sides = np.arange(len(left)), (grid.excesses(left), grid.excesses(right))
     there, back = (
@@ -98,25 +98,27 @@ def margins_needed(grid: Grid, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return np.minimum(there, back)
 
 
-def margin_for(grid: Grid, sample: np.ndarray, threshold: float, recall: float, random: np.random.Generator) -> float:
-    """The margin that finds the ``recall`` share of pairs, for each of two kinds.
+def first_partners(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """For each unit vector, by brute force, the first one that it links to, which may be itself."""
+    rough, firsts = sample.astype(np.float32), np.empty(len(sample), np.intp)
+    for some in np.array_split(np.arange(len(sample)), min(len(sample), len(sample) ** 2 // _DISTANCES_AT_ONCE + 1)):
+        is_linked = rough[some] @ rough[: some[-1] + 1].T >= threshold
+        is_linked[np.arange(len(some)), some] = True
+        firsts[some] = is_linked.argmax(axis=1)
+    return firsts
 
-    One kind is the hardest possible: sample vectors, each with a partner made to lie exactly at the threshold. The
-    other is real: sample vectors with their farthest partner in the sample, found by brute force.
-    """
-    queries = sample[random.integers(len(sample), size=4_000)]
-    noise = random.normal(size=queries.shape)
-    noise -= queries * (noise * queries).sum(axis=1, keepdims=True)
+
+def partners_at(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """For each unit vector another in a random direction, at exactly the given cosine."""
+    noise = random.normal(size=vectors.shape)
+    noise -= vectors * (noise * vectors).sum(axis=1, keepdims=True)
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
-    partners = threshold * queries + np.sqrt(1 - threshold**2) * noise
-
-    made, real = [], []
-    for some in np.array_split(np.arange(len(queries)), len(queries) * len(sample) // _DISTANCES_AT_ONCE + 1):
-        made.append(margins_needed(grid, queries[some], partners[some]))
-        cosines = queries[some] @ sample.T
-        is_paired = (cosines >= threshold).sum(axis=1) > 1
-        farthest = np.where(cosines[is_paired] >= threshold, cosines[is_paired], np.inf).argmin(axis=1)
-        real.append(margins_needed(grid, queries[some][is_paired], sample[farthest]))
-    kinds = (np.concatenate(margins) for margins in (made, real))
+    return cosine * vectors + np.sqrt(1 - cosine**2) * noise
+
+
+def margin_for(grid: Grid, left: np.ndarray, right: np.ndarray, recall: float) -> float:
+    """The margin at which the ``recall`` share of the given pairs is found."""
+    lots = (slice(start, start + grid.rows_at_once) for start in range(0, len(left), grid.rows_at_once))
+    needed = np.concatenate([[0], *(_margins_needed(grid, left[lot], right[lot]) for lot in lots)])
     # The addition lets a vector on a border visit the cells on both sides, however its distances are rounded.
-    return max(float(np.quantile(kind, recall, method="higher")) for kind in kinds if len(kind)) + 1e-12
+    return float(np.quantile(needed, recall, method="higher")) + 1e-12

@@ -1,6 +1,9 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from repocensus.llm import embedding_dedup, multi_index
 from repocensus.llm.embedding_dedup import near_duplicate_vectors
@@ -50,17 +53,31 @@ def test_recall_against_brute_force_just_above_the_threshold(spark):
     assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum() > 0
 
 
-def test_a_crowd_is_counted_exactly_across_cells_and_tiles(spark, monkeypatch):
+def test_loose_and_tight_groups_are_counted_exactly_across_cells_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 25)
     monkeypatch.setattr(multi_index, "margin_for", lambda *_: 0.8)
     random = np.random.default_rng(1)
-    crowd = partners(unit(np.ones((200, 16))), 0.97, random)
-    vectors = random.permutation(np.vstack([crowd, crowd[:20], crowd[[0] * 60], random.normal(size=(200, 16))]))
+    loose, tight = (partners(unit(np.ones((150, 16))), cosine, random) for cosine in (0.97, 0.995))
+    apart = partners(unit(np.tile(random.normal(size=16), (80, 1))), 0.995, random)
+    groups = [loose, loose[:20], loose[[0] * 60], tight, apart, apart[:9], random.normal(size=(200, 16))]
+    vectors = random.permutation(np.vstack(groups))
     with settings(spark, AS_IF_LARGE):
         found = near_duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), cell_size=16)
         assert_same_rows(found, brute_force(vectors))
 
 
+def test_near_copies_that_are_a_third_of_all_rows_are_not_compared(spark, monkeypatch):
+    tiles = mock.Mock(wraps=embedding_dedup.shards.apply_to_groups)
+    monkeypatch.setattr(embedding_dedup, "shards", mock.Mock(apply_to_groups=tiles))
+    monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 200)
+    random = np.random.default_rng(3)
+    vectors = np.vstack([partners(unit(np.ones((3_000, 64))), 0.995, random), random.normal(size=(6_000, 64))])
+    found = near_duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist()))))
+    assert_same_rows(found, [(n, 2_999, 0, n == 0) if n < 3_000 else (n, 0, n, True) for n in range(9_000)])
+    of_copies = tiles.call_args.args[0].where("id < 3000").groupBy("cell", "host_part", "guest_part")
+    assert of_copies.agg(F.expr("some(is_host) and some(is_guest) as meet")).where("meet").isEmpty()
+
+
 @pytest.mark.parametrize("margin", [0, 0.1, 0.4, 10])
 def test_the_traversal_visits_the_nearest_cells_in_order(margin):
     random = np.random.default_rng(2)
