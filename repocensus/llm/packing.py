@@ -83,6 +83,7 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     order = ["draw", "doc_id", "piece", "ids_crc32"]
     shuffled = pieces.withColumn("draw", F.xxhash64("doc_id", "piece"))
     numbered = in_sequence(slice_in_order(shuffled, "length", *order), ["length"], order)
+    # Each pattern uses up a length, or all of it that the pattern can take, so the capacity bounds the slots.
     placed = numbered.join(F.broadcast(slots), "length").where("position >= first and position < stop")
     return placed.selectExpr(
         *pieces.columns,
@@ -103,7 +104,11 @@ def pack_documents(
     if capacity < 1:
         raise ValueError(f"A sequence must hold at least one token: {capacity}")
     pieces = token_pieces(docs, capacity, tokenizer_path=tokenizer_path, end_id=end_id, keep_ids=keep_ids)
-    return _place(materialize(pieces), capacity)
+    if not keep_ids:
+        return _place(materialize(pieces), capacity)
+    # The ids stay behind while the pieces are placed, and so are shuffled only once.
+    pieces = materialize(pieces.withColumn("row", F.expr("uuid()")))
+    return _place(pieces.drop("ids"), capacity).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
