@@ -51,12 +51,12 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tupl
 
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> Ragged:
-    """The terms and TF-IDF weights of ``term_vectors``. Those with any term also get the last: any word."""
+    """The terms and TF-IDF weights of ``term_vectors``, with the term for any word last."""
     (terms, bounds), (counts, _) = arrays.from_lists(rows["terms"]), arrays.from_lists(rows["counts"])
-    has_terms = np.diff(bounds) > 0
-    terms = np.insert(terms, bounds[1:][has_terms], len(idf) - 1)
-    counts = np.insert(counts, bounds[1:][has_terms], rows["n_words"].to_numpy()[has_terms])
-    bounds = bounds + arrays.bounds_of(has_terms)
+    n_words = rows["n_words"].to_numpy()
+    terms = np.insert(terms, bounds[1:][n_words > 0], len(idf) - 1)
+    counts = np.insert(counts, bounds[1:][n_words > 0], n_words[n_words > 0])
+    bounds = bounds + arrays.bounds_of(n_words > 0)
     weights, owners = (1 + np.log(counts)) * idf[terms], arrays.owners(bounds)
     return terms, weights / np.sqrt(np.bincount(owners, weights * weights))[owners], bounds
 
@@ -78,11 +78,11 @@ class _Jury:
     calibration: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     def search(self, rows: pa.Table | pa.RecordBatch, count: int) -> Ragged:
-        """The nearest examples of term vectors, and their cosines."""
+        """The nearest examples of term vectors, and their cosines. Texts without a telling term are all alike."""
         terms, weights, bounds = _unit_vectors(rows, self.idf)
         nothing = np.empty(0, np.int64), np.empty(0)
         found = [
-            self.index.nearest(terms[start:stop], weights[start:stop], count) if start < stop else nothing
+            self.index.nearest(terms[start:stop], weights[start:stop], count) if stop - start > 1 else nothing
             for start, stop in pairwise(bounds.tolist())
         ]
         nearest, cosines = map(np.concatenate, zip(nothing, *found))

@@ -68,12 +68,12 @@ def test_the_evidence_is_that_of_brute_force_tf_idf(scored):
         stems = [f"{word[:length]}*" for word in text.split() for length in STEM_LENGTHS if len(word) >= length]
         counts = np.array([(text.split() + stems).count(term) for term in vocabulary])
         weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
-        weights = np.append(weights, counts.any() * (1 + np.log(len(text.split()))) * ANY_WORD_WEIGHT)
+        weights = np.append(weights, (1 + np.log(len(text.split()))) * ANY_WORD_WEIGHT)
         return weights / (np.linalg.norm(weights) or 1)
 
     vectors = np.array([vector(text) for text in texts.values()])
     for row in (row for row in scored if row.doc_id in texts):
-        cosines = vectors[:400] @ vectors[row.doc_id]
+        cosines = vectors[:400] @ vectors[row.doc_id] * vectors[row.doc_id, :-1].any()
         assert [found.cosine for found in row.evidence] == pytest.approx(sorted(cosines[cosines > 0])[::-1][:5])
         assert all(found.cosine == pytest.approx(cosines[found.doc_id]) for found in row.evidence)
 
