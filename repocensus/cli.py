@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
@@ -28,10 +28,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="repocensus", description="Repository, code and dependency analytics.")
+def build_parser(jobs: Mapping[str, Callable] | None = None, program: str = "repocensus") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         command = commands.add_parser(name, help=summary_of(job), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -41,8 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
