@@ -21,6 +21,19 @@ from repocensus.llm import (
     toxicity,
 )
 
+__all__ = [
+    "chat_examples",
+    "document_languages",
+    "embedding_duplicates",
+    "exact_duplicates",
+    "near_duplicates",
+    "packed_sequences",
+    "page_texts",
+    "repeated_passages",
+    "source_mix",
+    "toxicity_scores",
+]
+
 SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 2048
 

@@ -1,5 +1,7 @@
 """The operators with production settings on the sample tables."""
 
+import runpy
+import sys
 import zlib
 from importlib.resources import files
 
@@ -73,3 +75,9 @@ def test_every_speaker_is_the_assistant_once(results, folder):
     examples = results["chat_examples"].result()
     assert_same_rows(examples.select(["conv_id", "assistant"]), speakers)
     assert all(0 < row["n_trained_tokens"] < row["n_tokens"] for row in examples.to_pylist())
+
+
+def test_the_command_line_saves_a_result(spark, results, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sys, "argv", ["repocensus.llm", "page_texts", folder, "--save", str(tmp_path)])
+    runpy.run_module("repocensus.llm", run_name="__main__")
+    assert_same_rows(pq.read_table(tmp_path / "page_texts.parquet"), results["page_texts"].result())
