@@ -68,7 +68,6 @@ def sketch_sets(sets: DataFrame, width: int) -> Sketch:
 def where_repeated(rows: DataFrame, sketch: Sketch) -> DataFrame:
     """The rows whose ``key`` has an estimate of 2 or more, among which are all that are truly repeated."""
     placed = rows.withColumn("block", F.expr(f"pmod(shiftright(key, {DEPTH * _COLUMN_BITS}), {sketch.blocks}L)"))
-    is_full = (
-        f"getbit(masks[{row}], int(pmod(shiftright(key, {row * _COLUMN_BITS}), {_COLUMNS}))) = 1" for row in range(DEPTH)
-    )
+    columns = (f"int(pmod(shiftright(key, {row * _COLUMN_BITS}), {_COLUMNS}))" for row in range(DEPTH))
+    is_full = (f"getbit(masks[{row}], {column}) = 1" for row, column in enumerate(columns))
     return join_hot_keys(placed, sketch.full, ["block"]).where(" and ".join(is_full)).select(rows.columns)

@@ -60,7 +60,10 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal_keys(batches: Iterator[pa.RecordBatch], index: HammingIndex, shard_count: int) -> Iterator[pa.RecordBatch]:
-    """Send each key to its shard once per batch. Further occurrences are known to be shared, and are spread out."""
+    """Send each key to its shard once per batch. Further occurrences are known to be shared, and are spread out.
+
+    Rows must come in a fixed order, so that a task which is run again sends every key the same way.
+    """
     step = max(1, KEYS_PER_SHARD // (index.chunks * len(index.blanks)))
     for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
         keys = index.keys(index.read(rows["signature"]))
@@ -78,7 +81,8 @@ def _shared_keys(rows: pa.Table) -> pa.Table:
 def hamming_links(signatures: DataFrame, count: int, index: HammingIndex) -> DataFrame:
     """Links that connect every two of about ``count`` rows of ``id`` and ``signature`` within the index's radius."""
     shard_count = shards.count(signatures.sparkSession, count * index.chunks * len(index.blanks) / KEYS_PER_SHARD)
-    dealt = signatures.select("id", "signature").mapInArrow(
+    in_order = signatures.select("id", "signature").sortWithinPartitions("id")
+    dealt = in_order.mapInArrow(
         partial(_deal_keys, index=index, shard_count=shard_count),
         "shard int, key array<long>, id array<long>, is_shared array<boolean>",
     )

@@ -95,7 +95,8 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, shard_count: i
     """Send each suspect window to its fingerprint's shard.
 
     One that this task already knows to be a copy goes by its document instead, and without its fingerprint. That
-    spreads a passage which very many documents have.
+    spreads a passage which very many documents have. Rows must come in a fixed order, so that a task which is run
+    again after the loss of an executor sends every window the same way.
     """
     found = (_fingerprints(rows, window) for rows in arrays.text_slices(batches))
     for high, low, doc, start in arrays.gather(found, WINDOWS_PER_SHARD):
@@ -158,8 +159,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, *, counters_per_
     suspects, found = materialize_observed(suspects, windows=F.sum(F.expr(count)))
     shard_count = shards.count(docs.sparkSession, (found["windows"] or 0) / WINDOWS_PER_SHARD)
 
-    # Both joins read the same shuffle of the texts, and hashing the small side spares sorting them.
-    suspected = docs.join(suspects.hint("shuffle_hash"), "doc_id")
+    # Both joins read the same shuffle of the texts, and hashing the small side spares sorting all of them.
+    suspected = docs.join(suspects.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
     dealt = suspected.mapInArrow(partial(_deal_windows, window=window, shard_count=shard_count), _OCCURRENCES)
     copies = shards.apply(dealt, shard_count, partial(_copies_in_shard, shard_count=shard_count), _COPIES)
     spans = shards.apply(copies, shard_count, partial(_covered_spans, window=window), _SPANS)
