@@ -33,8 +33,11 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _MENTION_WORDS = frozenset("category has no tag with without".split())
+# A header within these elements, or with these words in its name, is the article's own.
+_CONTENT_TAGS = ("article", "main", "section")
+_CONTENT_WORDS = frozenset("article entry post story".split())
 
-_LEVEL_DECAY = 0.8
+_LEVEL_DECAY = 0.6
 _PATH_STEPS = 12
 
 
@@ -65,6 +68,8 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
             words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
             if not words & _MENTION_WORDS:
                 marks |= words & _FURNITURE_WORDS
+            if words & _CONTENT_WORDS:
+                marks.discard("header")
         if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
             marks.add("hidden")
     return marks
@@ -74,7 +79,7 @@ class Outline:
     """The ``blocks`` of text outside page furniture, and the scored ``containers``, of which the page is the first.
 
     A block adds its characters outside links, less those inside, to its container. A container passes on a share
-    of its score to the one around it, so the innermost container with nearly all of the text scores highest.
+    of its score to the one around it, so the innermost container with most of the text scores highest.
     """
 
     def __init__(self, html: str):
@@ -127,7 +132,7 @@ class Outline:
 
         attributes = _attributes(markup) if markup else {}
         marks = _furniture_marks(tag, attributes)
-        if marks and tag != "main" and not (marks == {"header"} and self._open_count["article"]):
+        if marks and tag != "main" and not (marks == {"header"} and any(map(self._open_count.get, _CONTENT_TAGS))):
             self._furniture.append(len(self._open))
         self._open.append(tag)
         self._open_count[tag] += 1

@@ -36,6 +36,7 @@ def main_text(html):
         (f"<article>a<form><input>Sign up</form></article><div id=userComments><article>{STORY}</article></div>", "a"),
         (f"<header>s</header><article><header><h1>T</h1></header><div><p>{STORY}</div></article>", f"T\n{STORY}"),
         (f"<div>ab</div><div class=post><h1>T</h1><div class=body><p>{STORY}</div></div>", f"T\n{STORY}"),
+        (f"<div class=site-header>s</div><div><div class=post-header><h1>T</h1></div>{STORY}</div>", f"T\n{STORY}"),
         (f"<div><a href=1>{STORY}</a><a href=2>{STORY}</a></div><div class=x>short <a>one</a></div>", "short one"),
         ("<div class='has-sidebar'><div class='shadow loaded'>a</div></div>", "a"),
         ("<form><nav>n</nav><article>a</article></form>", "a"),
