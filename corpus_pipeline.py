@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before kept, and its result is written as Parquet to the session's
 shared folder and read again, so a lost executor never costs more than part of one stage.
+
+Every stage reads texts of any length whole, takes a null text for an empty one, leaves out rows without an id and
+turns an empty table into an empty one. Up to the mix, all columns are passed on, whatever their names, and rows that
+repeat an id are one document.
 """
 
 from __future__ import annotations
@@ -19,28 +23,34 @@ from repocensus.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the labelled documents of the data folder show to be more likely toxic than not."""
+    """Drop what the labelled documents of the data folder show to be at least as likely toxic as not."""
     labels, labelled_docs = (corpus.read(spark, sf_dir, name, spread=False) for name in ("labels", "documents"))
     return corpus.take(docs, score_toxicity(docs, labels, labelled_docs=labelled_docs), F.col("predicted") == 0)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of the texts that differ at most in the case of A to Z."""
+    """Keep the largest id of the texts that differ at most in the case of A to Z, and so one empty text."""
     return corpus.take(docs, exact_duplicates(docs), F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of the documents that are connected by sharing 80% of their five-word shingles."""
+    """Keep the smallest id of the documents that are connected by sharing 80% of their five-word shingles.
+
+    A text without words is near no other, and stays.
+    """
     return corpus.take(docs, near_duplicates(docs, shingle_words=5, threshold=0.8), F.col("kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the production mix takes it: none, one or two, under its own id."""
+    """Give each document as many rows as the production mix takes it: none, one or two, under its own id.
+
+    A text without words is never taken, and null is a source like any other.
+    """
     return corpus.take(docs, production_mix(docs).documents, F.col("copies"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences, with one result row per piece."""
+    """Place the tokens of every row, repeated ones too, in sequences, with one result row per piece."""
     return pack_documents(docs, SEQUENCE_TOKENS, keep_ids=False)
 
 
@@ -54,12 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder.
-
-    Every stage leaves out rows without an id and columns that documents don't have, reads texts of any length whole
-    and takes a null one for empty. Empty texts pass the filters as one document, which the mix doesn't take. Up to
-    the mix, rows that repeat an id are one document; packing takes every row. An empty table stays empty.
-    """
+    """Apply all stages to the ``documents`` of a data folder."""
     docs = corpus.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -9,7 +9,6 @@ from repocensus.operators.skew import broadcast_if_small
 from repocensus.sources.tables import spread_if_small, table_path
 from repocensus.workspace import materialize
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -46,16 +45,17 @@ def sample(rows: DataFrame, key: str, limit: int, count: int, seed: int = 0) ->
 
 
 def take(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
-    """Each document as often as the expression ``copies`` over ``decisions`` says, with the document columns.
+    """Each document, with all its columns, as often as the expression ``copies`` over ``decisions`` says.
 
-    Rows that repeat an id are one document, for which the least of them stands. Only those are grouped, and no
-    text is shuffled at all if the decisions are measured to fit a broadcast.
+    Rows that repeat an id are one document, for which the one that sorts first as text stands. Only those are
+    grouped, and no text is shuffled at all if the decisions are measured to fit a broadcast.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
     wanted = decisions.groupBy("doc_id").agg(F.max(copies.cast("int")).alias("copies")).where("copies > 0")
-    wanted = materialize(wanted.join(docs.groupBy("doc_id").count(), "doc_id"))
+    wanted = materialize(wanted.join(rows.groupBy("doc_id").count(), "doc_id"))
     single, repeated = (
-        docs.join(broadcast_if_small(wanted.where(condition)), "doc_id") for condition in ("count = 1", "count > 1")
+        rows.join(broadcast_if_small(wanted.where(condition).drop("count")), "doc_id")
+        for condition in ("count = 1", "count > 1")
     )
-    merged = repeated.groupBy("doc_id").agg(F.min(F.struct(*repeated.columns)).alias("row")).select("row.*")
-    return single.union(merged).withColumn("copy", F.expr("explode(sequence(1, copies))")).select(*DOCUMENT_COLUMNS)
+    merged = repeated.groupBy("doc_id", "copies").agg(F.expr("min_by(row, string(row)) as row"))
+    return single.unionByName(merged).withColumn("copy", F.expr("explode(sequence(1, copies))")).select("row.*")

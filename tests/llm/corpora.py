@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use within or return, which input tables may happen to have as well.
 CLASHING = """chunks component_id copies count digest draw group host id key kept length mask n_words part path
-    position queue rank recipe score shard size speakers start target terms weight""".split()
+    position queue rank recipe row score shard size speakers start target terms weight""".split()
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -4,8 +4,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from repocensus.llm.corpus import DOCUMENT_COLUMNS
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import CLASHING, frame, prose
 
 CLEAN = {number: " ".join(prose(number, 120)) for number in range(60)} | {60: " ".join(prose(60, 50_000))}
 # 'zog' is a made-up insult.
@@ -15,8 +14,8 @@ NEAR = {300: CLEAN[2] + " more", 301: "less " + CLEAN[2]}
 
 
 def write_folder(spark, folder, rows, labels):
-    types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
-    frame(spark, rows, **dict(zip(DOCUMENT_COLUMNS, types))).write.parquet(f"{folder}/documents.parquet")
+    columns = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
+    frame(spark, rows, **columns).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
@@ -40,7 +39,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, stage_inputs
     pieces = corpus_pipeline.run(spark, folder).collect()
 
     _, harmless, distinct, diverse, mixed = (docs.collect() for docs in stage_inputs.values())
-    assert all(set(map(tuple, docs)) <= set(rows) for docs in (harmless, distinct, diverse, mixed))
+    given = {row + ("clash",) * len(CLASHING) for row in rows}
+    assert all(set(map(tuple, docs)) <= given for docs in (harmless, distinct, diverse, mixed))
     assert sorted(row.doc_id for row in harmless) == sorted(CLEAN | EXACT | NEAR)
     assert {row.doc_id for row in set(harmless) - set(distinct)} == {1, 201}
     assert {row.doc_id for row in set(distinct) - set(diverse)} == set(NEAR)
