@@ -57,9 +57,9 @@ class Template:
 def _parts(conversations: DataFrame, max_turns: int) -> DataFrame:
     """Each ``conv_id`` and ``part`` with its ``turns`` in order, and the ``speakers`` of the whole conversation."""
     turns = conversations.where("conv_id is not null").selectExpr(
-        "conv_id",
+        "bigint(conv_id) as conv_id",
         "turn is null as is_unnumbered",
-        "turn",
+        "bigint(turn) as turn",
         f"coalesce(nullif(trim(role), ''), '{UNKNOWN_SPEAKER}') as speaker",
         "coalesce(text, '') as text",
     )
@@ -77,7 +77,9 @@ def _parts(conversations: DataFrame, max_turns: int) -> DataFrame:
     return parts.withColumn("speakers", F.expr("coalesce(speakers, array_distinct(turns.speaker))"))
 
 
-def rotate_perspectives(conversations: DataFrame, *, template: Template = Template(), max_turns: int = 256) -> DataFrame:
+def rotate_perspectives(
+    conversations: DataFrame, *, template: Template = Template(), max_turns: int = 256
+) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` once for each participant.
 
     Each ``role`` but ``system`` names a participant. Returns ``conv_id``, the ``assistant``, the ``part`` from 0,

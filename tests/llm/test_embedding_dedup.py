@@ -87,7 +87,8 @@ def test_the_traversal_visits_the_nearest_cells_in_order(margin):
     rows, cells = multi_index.traverse(grid, vectors, margin)
     for row, vector in enumerate(vectors):
         distances = np.square(centres - vector).sum(axis=1)
-        assert cells[rows == row].tolist() == [c for c in np.argsort(distances) if distances[c] <= min(distances) + margin]
+        expected = [cell for cell in np.argsort(distances) if distances[cell] <= min(distances) + margin]
+        assert cells[rows == row].tolist() == expected
 
 
 def test_an_empty_table(spark):

@@ -34,7 +34,7 @@ def test_weights_go_by_code_point_with_null_last(spark):
 
 
 def test_what_a_source_cannot_supply_goes_to_the_others_by_weight(spark):
-    docs = sourced(spark, [(n, "w " * size, source) for n, (source, size) in enumerate(zip("abcde", [10, 60, 400, 500, 30]))])
+    docs = sourced(spark, [(n, "w " * size, "abcde"[n]) for n, size in enumerate([10, 60, 400, 500, 30])])
     mixed = mix_sources(docs, weights(spark, a=5, b=2, c=1, d=3), budget_ratio=0.5, max_epochs=2).documents
     assert_same_rows(mixed.select("doc_id", "target"), enumerate([20.0, 120.0, 90.0, 270.0, 0.0]))
 

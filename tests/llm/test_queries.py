@@ -52,7 +52,7 @@ def test_held_out_toxicity(results, folder):
 
 def test_held_out_labels_change_no_score(spark, results, folder, tmp_path):
     labels = read_rows(folder, "labels")
-    flipped = [row | {"toxic": 1 - row["toxic"]} if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0 else row for row in labels]
+    flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0)} for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), results["toxicity_scores"].result())
