@@ -76,9 +76,9 @@ def physical_lines(content: Column) -> Column:
 
 
 def _bare(paths: pa.Array, contents: pa.Array) -> pa.Array:
-    files = zip(paths.to_pylist(), contents.to_pylist())
-    masked = [text and javascript.mask(text, not path.endswith(_WITHOUT_JSX), keep_strings=True) for path, text in files]
-    return pa.array(masked, pa.string())
+    has_jsx = (not path.endswith(_WITHOUT_JSX) for path in paths.to_pylist())
+    code = [text and javascript.mask(text, jsx, keep_strings=True) for text, jsx in zip(contents.to_pylist(), has_jsx)]
+    return pa.array(code, pa.string())
 
 
 def bare_code(path: Column, content: Column) -> Column:

@@ -60,7 +60,8 @@ def severities_with_aliases(advisories: DataFrame) -> DataFrame:
     own = severities(advisories).where("severity != 'unknown'")
     ids = materialize(alias_groups(advisories).join(own, "advisory_id", "left"))
     of_flaw = severities(ids.selectExpr("group_id as advisory_id", "severity")).toDF("group_id", "of_flaw")
-    return join_hot_keys(ids, of_flaw, ["group_id"]).selectExpr("advisory_id", "coalesce(severity, of_flaw) as severity")
+    rated = join_hot_keys(ids, of_flaw, ["group_id"])
+    return rated.selectExpr("advisory_id", "coalesce(severity, of_flaw) as severity")
 
 
 def coverage(manifests: DataFrame, resolved: DataFrame, advisories: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ _TREE = ("repo", "side")
 
 def side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     """What is known of the files of both trees in one table, with the columns of ``before`` and a ``side``."""
-    first, second = (rows.select(*before.columns, F.lit(side).alias("side")) for side, rows in zip(SIDES, (before, after)))
+    first, second = (
+        rows.select(*before.columns, F.lit(side).alias("side")) for side, rows in zip(SIDES, (before, after))
+    )
     return first.union(second)
 
 

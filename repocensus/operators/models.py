@@ -131,8 +131,10 @@ class Quality:
 
 
 def assess(scored: DataFrame) -> Quality:
-    """Rate the scores. The area is the exact share of exposed and clear pairs in the right order, ties counting half."""
-    levels = scored.groupBy("probability").agg(F.expr("count_if(exposed) exposed"), F.expr("count_if(not exposed) clear"))
+    """Rate the scores. The area is the exact share of exposed and clear pairs in the right order; ties count half."""
+    levels = scored.groupBy("probability").agg(
+        F.expr("count_if(exposed) as exposed"), F.expr("count_if(not exposed) as clear")
+    )
     figures = with_rank(materialize(levels), F.col("probability"), weight="clear").selectExpr(
         "coalesce(sum(exposed + clear), 0)",
         "try_divide(sum(exposed * (rank - 1 + clear / 2)), double(sum(exposed)) * sum(clear))",

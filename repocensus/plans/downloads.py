@@ -198,7 +198,9 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str
     return summary.read().drop("fetched_at")
 
 
-def _before_and_after(spark: SparkSession, data_dir: str, reader: archives.Reader) -> tuple[DataFrame, archives.Reading]:
+def _before_and_after(
+    spark: SparkSession, data_dir: str, reader: archives.Reader
+) -> tuple[DataFrame, archives.Reading]:
     """The stored files and the newest readable archive of the repositories that have both."""
     stored_repos = read_table(spark, data_dir, "repo_files").select("repo").distinct()
     after = reader.read_newest(join_hot_keys(_listing(spark, data_dir), stored_repos, ["repo"], "left_semi"))

@@ -228,7 +228,8 @@ def removable_dependencies(data_dir):
 
     for repo, by_package in depths.items():
         files = ((path, content) for path, (_, content) in _stored_trees(data_dir)[repo].items() if content)
-        imported = {name for file in files if re.search(r"\.([cm][jt]s|[jt]sx?)\Z", file[0]) for name in _imports(*file)}
+        sources = (file for file in files if re.search(r"\.([cm][jt]s|[jt]sx?)\Z", file[0]))
+        imported = {name for file in sources for name in _imports(*file)}
         sharing = Counter(flaw for found in by_package.values() for flaw in found)
         for package, found in by_package.items():
             if package not in imported:

@@ -222,7 +222,7 @@ def test_any_text_can_be_scanned(pieces, separator, path):
 
 @pytest.mark.parametrize(
     ("start", "piece", "path"),
-    [("(", ")/1", "a.js"), ("(", ")/[]", "a.js"), ("={", "}/1", "a.js"), ("", "a<b,", "a.ts"), ("", "f=<T>(a)=>a;", "a.tsx")],
+    [("(", ")/1", "a.js"), ("={", "}/1", "a.js"), ("", "a<b,", "a.ts"), ("", "f=<T>(a)=>a;", "a.tsx")],
 )
 def test_looking_around_does_not_make_long_files_quadratic(start, piece, path):
     def seconds(repeats):

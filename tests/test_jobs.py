@@ -56,7 +56,8 @@ def test_metrics_that_were_worked_out_by_hand(spark, tmp_path):
         """
     typed = "interface I { m?(): () => void }\nclass C { get(a?: number): number { return a ?? 0 } }"
     files = [source_file("r", "a.js", script), source_file("r", "b.ts", typed), source_file("r", "c.md", "if (a) {}")]
-    files += [manifest("r", dependencies={"a": "1", "b": "1"}), manifest("r", "x/package.json", dependencies={"a": "1"})]
+    files += [manifest("r", dependencies={"a": "1", "b": "1"})]
+    files += [manifest("r", "x/package.json", dependencies={"a": "1"})]
     data = write_tables(tmp_path, repo_catalog=[catalog_row("r", 9)], repo_files=files)
     assert tuples(code.repo_metrics(spark, data)) == [("r", 9, 2, 3, 4, (4 + 1 + 2 + 1) / 4, 3)]
 
@@ -124,7 +125,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, stop_
 
 def test_a_refresh_follows_the_catalog_and_ignores_the_streams_table(spark, tmp_path):
     files = [source_file(repo, "a.js", "a\nb") for repo in ("old", "new", "gone")]
-    archives = [(n, repo, "main", utc("2024-01-01"), zipped(("r/a.js", "a"))) for n, repo in enumerate(["old", "stray"])]
+    one_line = zipped(("r/a.js", "a"))
+    archives = [(n, repo, "main", utc("2024-01-01"), one_line) for n, repo in enumerate(["old", "stray"])]
     first, second = (
         write_tables(tmp_path / name, repo_files=files, repo_archives=archives, repo_catalog=listed)
         for name, listed in [

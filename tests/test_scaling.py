@@ -14,7 +14,16 @@ from repocensus.operators import audits, catalog, code_metrics, ordering, skew
 from repocensus.operators.skew import join_hot_keys
 from repocensus.sources import keyed_table, tables
 from repocensus.sources.tables import read_table
-from tests.helpers import AS_IF_LARGE, AS_IF_SKEWED, assert_same_rows, plans_run, settings, side_by_side, steps_of, tuples
+from tests.helpers import (
+    AS_IF_LARGE,
+    AS_IF_SKEWED,
+    assert_same_rows,
+    plans_run,
+    settings,
+    side_by_side,
+    steps_of,
+    tuples,
+)
 
 
 def plan_of(rows):
