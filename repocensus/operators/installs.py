@@ -32,21 +32,28 @@ def _reached(direct: DataFrame, edges: DataFrame) -> DataFrame:
     return join_hot_keys(starts, closure, ["origin"])
 
 
-def _affected(direct: DataFrame, edges: DataFrame, advisories: DataFrame) -> DataFrame:
-    """Each ``node`` that could be installed, once per ``advisory_id`` that affects it."""
-    affected = affected_releases(direct.select(*RELEASE).union(edges.select("target.*")), advisories)
-    return affected.select(release_node().alias("node"), "advisory_id")
+def _affected(releases: DataFrame, advisories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each of the releases as a ``node``, once per ``advisory_id`` that affects it."""
+    names = (F.col(name).alias(f"vulnerable_{name}") for name in by)
+    return affected_releases(releases, advisories).select(release_node().alias("node"), "advisory_id", *names)
 
 
-def exposures(direct: DataFrame, edges: DataFrame, advisories: DataFrame, by: Sequence[str] = RELEASE) -> DataFrame:
-    """Each row of ``direct`` once per ``advisory_id`` that its release brings in, with the least ``depth``.
+def tainted_releases(edges: DataFrame, advisories: DataFrame, by: Sequence[str] = RELEASE) -> DataFrame:
+    """Each ``node`` that leads to an affected dependency, once per ``advisory_id``, with the least ``depth``.
 
     The affected releases are told apart ``by`` their ``vulnerable_package`` and ``vulnerable_version``. The fewer
-    of the two that are asked for, the more searches run as one.
+    of the two that are asked for, the more searches run as one. No repository plays a part, so the search can run
+    while those are being read.
     """
-    origins = _affected(direct, edges, advisories).selectExpr("*", *(f"node.{n} as vulnerable_{n}" for n in by))
-    tainted = graph.distances(origins, graph.reverse(edges))
-    return join_hot_keys(direct.withColumn("node", release_node()), tainted, ["node"]).drop("node")
+    return graph.distances(_affected(edges.select("target.*"), advisories, by), graph.reverse(edges))
+
+
+def exposures(direct: DataFrame, tainted: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Each row of ``direct`` once per advisory that its release has or brings in, as in ``tainted_releases``."""
+    own = _affected(direct, advisories, [name for name in RELEASE if f"vulnerable_{name}" in tainted.columns])
+    found = tainted.unionByName(own.withColumn("depth", F.lit(0)))
+    nearest = found.groupBy(own.columns).agg(F.min("depth").alias("depth"))
+    return join_hot_keys(direct.withColumn("node", release_node()), nearest, ["node"]).drop("node")
 
 
 def installed_releases(direct: DataFrame, edges: DataFrame) -> DataFrame:
@@ -134,8 +141,9 @@ def migration_savings(direct: DataFrame, edges: DataFrame, advisories: DataFrame
     replaced = marked.where("native_api is not null").groupBy("repo").agg(sorted_set("package").alias("replaced"))
     marked = materialize(join_hot_keys(marked, replaced, ["repo"], "left_semi"))
     installed = _reached(marked, edges).groupBy("repo", "node").agg(F.expr("bool_or(native_api is null) as stays"))
+    installable = marked.select(*RELEASE).union(edges.select("target.*"))
     flaws = (
-        join_hot_keys(installed, _affected(marked, edges, advisories), ["node"])
+        join_hot_keys(installed, _affected(installable, advisories), ["node"])
         .groupBy("repo", "advisory_id")
         .agg(F.bool_or("stays").alias("stays"))
     )

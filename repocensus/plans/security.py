@@ -67,8 +67,13 @@ def _direct_and_edges(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return together(spark, lambda: _direct(spark, data_dir), lambda: _edges(spark, data_dir))
 
 
+def tainted_releases(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return installs.tainted_releases(_edges(spark, data_dir), _advisories(spark, data_dir), by)
+
+
 def _exposures(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
-    return installs.exposures(*_direct_and_edges(spark, data_dir), _advisories(spark, data_dir), by)
+    direct, tainted = together(spark, lambda: _direct(spark, data_dir), lambda: tainted_releases(spark, data_dir, *by))
+    return installs.exposures(direct, tainted, _advisories(spark, data_dir))
 
 
 def _manifests_and_resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -142,7 +147,7 @@ def removable_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     runtime = materialize(registry.resolve_versions(declared, _registry(spark, data_dir)))
     unused = libraries.usage(read_table(spark, data_dir, "repo_files", spread=True), runtime).where("status = 'unused'")
     direct = registry.direct_releases(runtime, "repo", "kind")
-    exposed = installs.exposures(direct, _edges(spark, data_dir), _advisories(spark, data_dir), by=())
+    exposed = installs.exposures(direct, tainted_releases(spark, data_dir), _advisories(spark, data_dir))
     return installs.root_causes(exposed).join(unused, ["repo", "package"], "left_semi")
 
 
@@ -162,11 +167,12 @@ def security_report(
     known, catalog = _advisories(spark, data_dir), read_table(spark, data_dir, "repo_catalog")
     parsed, resolved = _manifests_and_resolved(spark, data_dir)
     direct = materialize(registry.direct_releases(resolved, "repo", "kind"))
-    exposed, upgrades = together(
+    tainted, upgrades = together(
         spark,
-        lambda: materialize(installs.exposures(direct, _edges(spark, data_dir), known)),
+        lambda: tainted_releases(spark, data_dir, "package", "version"),
         lambda: advisories.safe_upgrades(direct.drop("kind").distinct(), _registry(spark, data_dir), known),
     )
+    exposed = materialize(installs.exposures(direct, tainted, known))
     tables = {
         "audit_coverage": advisories.coverage(parsed, resolved, known),
         "unresolved_dependencies": registry.unresolved(resolved),

@@ -16,7 +16,6 @@ from repocensus.operators import (
     audits,
     catalog,
     code_metrics,
-    ecosystem,
     installs,
     manifests,
     models,
@@ -28,6 +27,7 @@ from repocensus.operators.catalog import DEFAULT_LANGUAGE
 from repocensus.operators.ordering import with_rank
 from repocensus.operators.vulnerability_report import DEFAULT_TOP_N
 from repocensus.plans.code import repos_in_language
+from repocensus.plans.security import tainted_releases
 from repocensus.sources import bundles
 from repocensus.sources.sinks import read_json, write_json, write_table
 from repocensus.sources.tables import read_table
@@ -74,24 +74,25 @@ def study_dataset(
     """
     out = output_folder(spark, out_dir)
     repos, scopes = repos_in_language(spark, data_dir, language), read_table(spark, data_dir, "repo_scopes")
-    files = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), repos)
-    measured, edges = together(
-        spark,
-        lambda: materialize(code_metrics.measure_in_scope(files, scopes)),
-        lambda: ecosystem.release_edges(read_table(spark, data_dir, "package_edges")),
-    )
 
-    declared = manifests.declared_dependencies(code_metrics.valid_manifests(measured))
-    resolved = materialize(registry.resolve_versions(declared, read_table(spark, data_dir, "package_versions")))
+    def read_trees() -> tuple[DataFrame, DataFrame]:
+        files = catalog.prune_to_repos(read_table(spark, data_dir, "repo_files", spread=True), repos)
+        measured = materialize(code_metrics.measure_in_scope(files, scopes))
+        declared = manifests.declared_dependencies(code_metrics.valid_manifests(measured))
+        resolved = registry.resolve_versions(declared, read_table(spark, data_dir, "package_versions"))
+        return measured, materialize(resolved)
+
+    (measured, resolved), tainted = together(spark, read_trees, lambda: tainted_releases(spark, data_dir, "package"))
     direct = registry.direct_releases(resolved, "repo", "kind")
-    exposed, *_ = together(
+    exposed = installs.exposures(direct, tainted, read_table(spark, data_dir, "advisories"))
+    dataset = installs.with_vulnerabilities(code_metrics.scoped_totals(repos, measured, scopes), exposed)
+    written, *_ = together(
         spark,
-        lambda: installs.exposures(direct, edges, read_table(spark, data_dir, "advisories"), by=["package"]),
+        lambda: write_json(dataset.to(StructType.fromDDL(DATASET_SCHEMA)), f"{out}/{DATASET_NAME}.json"),
         lambda: write_table(registry.unresolved(resolved), f"{out}/unresolved_dependencies"),
         lambda: write_table(code_metrics.unanalysed_files(measured), f"{out}/unanalysed_files"),
     )
-    dataset = installs.with_vulnerabilities(code_metrics.scoped_totals(repos, measured, scopes), exposed)
-    return write_json(dataset.to(StructType.fromDDL(DATASET_SCHEMA)), f"{out}/{DATASET_NAME}.json")
+    return written
 
 
 def study_report(

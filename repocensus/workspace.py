@@ -67,7 +67,7 @@ def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return table, observation.get
 
 
-def together(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+def together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that one uses the cores that another leaves idle."""
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
