@@ -28,8 +28,7 @@ from repocensus.workspace import materialize
 
 TILE_SIDE = 512
 _MAX_CROWDS, _MIN_SAMPLED_CROWD = 256, 8
-_IS_USABLE = """
-    forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"""
+_IS_USABLE = "forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -187,20 +186,22 @@ def near_duplicate_vectors(
     closer ones. Codebooks and the length of the search are fitted on at most ``max_sample`` vectors; all are indexed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and neither
-    are vectors of different lengths. Rows that repeat an id are one vector, the least usable one, and one row.
+    are vectors of different lengths. Rows that repeat an id give one row, for a usable one of their vectors.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("The threshold and the recall must be above 0 and at most 1.")
-    rows = vectors.where("vec_id is not null").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    rows = materialize(rows.agg(F.expr(f"min(if({_IS_USABLE}, embedding, null)) as embedding")))
-    usable = rows.where("embedding is not null")
-    distinct = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    digest = f"if({_IS_USABLE}, array(xxhash64(embedding), xxhash64(1, embedding)), null) as digest"
+    vectors = vectors.where("vec_id is not null").selectExpr("bigint(vec_id) as vec_id", "embedding", digest)
+    members = materialize(vectors.groupBy("vec_id").agg(F.min("digest").alias("digest")))
+    classes = members.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(vectors.drop("vec_id").dropDuplicates(["digest"]).join(classes, "digest"))
 
-    found = _search(distinct, threshold, recall, cell_size, max_sample, seed)
+    found = _search(distinct.drop("digest"), threshold, recall, cell_size, max_sample, seed)
     components = connected_groups(found.selectExpr("id as source", "root as target")).withColumnRenamed("node", "id")
     links = found.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id", "left")
-    linked = join_hot_keys(usable, distinct.join(links, "id", "left"), ["embedding"]).selectExpr(
-        "vec_id", "coalesce(links, 0) + copies - 1 as n_links", "coalesce(group, id) as component_id"
-    )
-    alone = rows.where("embedding is null").selectExpr("vec_id", "0L", "vec_id as component_id")
-    return linked.union(alone).withColumn("kept", F.expr("vec_id = component_id"))
+    linked = join_hot_keys(members, distinct.drop("embedding").join(links, "id", "left"), ["digest"], "left")
+    return linked.selectExpr(
+        "vec_id",
+        "coalesce(links, 0) + coalesce(copies - 1, 0) as n_links",
+        "coalesce(group, id, vec_id) as component_id",
+    ).withColumn("kept", F.expr("vec_id = component_id"))
