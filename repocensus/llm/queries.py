@@ -38,9 +38,10 @@ SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 2048
 
 
-def sql_for(name: str) -> str:
-    """The named query restated by brute force in DuckDB's SQL, as a second opinion on small tables."""
-    return files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+def restatements() -> dict[str, str]:
+    """Some of the jobs restated by brute force in DuckDB's SQL, by name, as a second opinion on small tables."""
+    entries = files(__package__).joinpath("sql").iterdir()
+    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in entries}
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

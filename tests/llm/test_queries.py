@@ -3,7 +3,6 @@
 import runpy
 import sys
 import zlib
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -14,7 +13,7 @@ import pytest
 from repocensus.llm import queries
 from tests.helpers import assert_same_rows, read_rows, sample_folder, side_by_side
 
-RESTATED = sorted(entry.name.removesuffix(".sql") for entry in files("repocensus.llm").joinpath("sql").iterdir())
+RESTATED = sorted(queries.restatements())
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +31,7 @@ def results(spark, folder):
 def test_results_equal_their_sql(results, folder, name):
     with duckdb.connect() as connection:
         connection.register("documents", pq.read_table(f"{folder}/documents.parquet"))
-        assert_same_rows(results[name].result(), pa.table(connection.sql(queries.sql_for(name))))
+        assert_same_rows(results[name].result(), pa.table(connection.sql(queries.restatements()[name])))
 
 
 def test_held_out_languages(results, folder):
