@@ -116,25 +116,29 @@ def _files(content: bytes | None, suffixes: tuple[str, ...]) -> Iterator[_File]:
     yield from (_read_file(archive, *entry) for entry in postponed)
 
 
-def _id_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """Marks the hashes of all wanted ids, and by chance a few more. It takes 16 MB at most, however many they are."""
-    bits = wanted.selectExpr(f"pmod(xxhash64(archive_id), {64 * _FILTER_WORDS}) as bit")
-    table = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-    words, masks = (np.append(column.to_numpy(), _FILTER_WORDS) for column in table.sort_by(table.column_names[0]))
+class _IdFilter(NamedTuple):
+    """Passes the hashes of all wanted ids, and by chance a few more. It takes 16 MB at most, however many they are."""
 
-    def passes(hashes: np.ndarray) -> np.ndarray:
-        word, bit = np.divmod(hashes % (64 * _FILTER_WORDS), 64)
-        place = np.searchsorted(words, word)
-        return (words[place] == word) & (masks[place] >> bit & 1 == 1)
+    words: np.ndarray
+    masks: np.ndarray
+
+    @classmethod
+    def of(cls, wanted: DataFrame) -> _IdFilter:
+        bits = wanted.selectExpr(f"pmod(xxhash64(archive_id), {64 * _FILTER_WORDS}) as bit")
+        words = bits.groupBy(F.expr("bit div 64 as word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+        return cls(*(column.to_numpy() for column in words.toArrow().sort_by("word")))
 
-    return passes
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        word, bit = np.divmod(hashes % (64 * _FILTER_WORDS), 64)
+        place = np.searchsorted(self.words[:-1], word)
+        return (self.words[place] == word) & (self.masks[place] >> bit & 1 == 1)
 
 
-def _unpack(archives: DataFrame, suffixes: tuple[str, ...], passes: Callable | None = None) -> DataFrame:
+def _unpack(archives: DataFrame, suffixes: tuple[str, ...], wanted: _IdFilter | None = None) -> DataFrame:
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            batch = batch.filter(passes(batch["id_hash"].to_numpy())) if passes else batch
+            batch = batch.filter(wanted.passes(batch["id_hash"].to_numpy())) if wanted else batch
             for row in zip(*batch.columns):
                 archive_id, repo, content, _ = (value.as_py() for value in row)
                 for file in _files(content, suffixes):
@@ -146,6 +150,8 @@ def _unpack(archives: DataFrame, suffixes: tuple[str, ...], passes: Callable | N
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILE_TYPE))
 
     packed = archives.selectExpr("archive_id", "repo", "content", "xxhash64(archive_id) as id_hash")
+    if wanted and not len(wanted.words):
+        packed = packed.limit(0)
     return packed.mapInArrow(unpack_batches, _FILES_DDL)
 
 
@@ -181,7 +187,7 @@ class Reader(NamedTuple):
 
     def read_all(self, listing: DataFrame) -> Reading:
         verdict = F.expr("case status when 'readable' then '' when 'unreadable' then problem end")
-        files = _unpack(self.archives, self.suffixes, _id_filter(listing)).withColumn("verdict", verdict)
+        files = _unpack(self.archives, self.suffixes, _IdFilter.of(listing)).withColumn("verdict", verdict)
         results = self.keep(self.digest(files.select(*ARCHIVE_TREE, "path", "size_bytes", "content")))
         verdicts = results.where("verdict is not null").selectExpr("archive_id", "nullif(verdict, '') as problem")
         tried = self.keep(listing.join(verdicts, "archive_id"))
