@@ -111,12 +111,13 @@ class _Context:
             before = self.before_brackets("(", ")")
             return (word := next(before)) in ("if", "for", "while", "with") or (word, next(before)) == ("await", "for")
         if last == "}":
-            return (mark := next(self.before_brackets("{", "}"))) not in _BEFORE_OBJECT or mark in (":", ">")
+            # A block also follows a label, an arrow or a return type.
+            return (mark := next(self.before_brackets("{", "}"))) not in _BEFORE_OBJECT or mark in (":", ">", "void")
         if last == "of":
             self.follow_brackets()
             return next(_before(*self.opened[-1])) in ("for", "await") and next(earlier) not in {*_BEFORE_OBJECT, ";"}
         if last in ("+", "-"):
-            return next(earlier) != last
+            return not next(piece for piece in reversed(self.code) if piece.strip()).rstrip().endswith(2 * last)
         if _is_word_part(last[0]):
             return last in _BEFORE_OPERAND or last in ("do", "else", "...")
         return last not in '"]'
@@ -205,7 +206,7 @@ _DECLARATIONS = frozenset("const let var".split())
 _ENDS_ARROW = _BRANCHES | _DECLARATIONS | {",", ";", ":", _BREAK, ")", "]", "}", "return"}
 _UNFINISHED = _BEFORE_OPERAND | _DECLARATIONS
 _BEFORE_OBJECT = _UNFINISHED | {*"([,:?=+-*/%&|^!~<>", *"... && || ?? &&= ||= ??=".split()}
-_AFTER_TYPE_ARGUMENTS = frozenset((*"({[,;)]}", "", "extends", "implements"))
+_AFTER_TYPE_ARGUMENTS = frozenset((*"({[,;)]}", "", "extends", "implements", "export", "return", *_DECLARATIONS))
 _TYPE_PREFIXES = frozenset("| & - abstract asserts infer keyof new readonly typeof unique import".split())
 
 
@@ -243,6 +244,8 @@ def _after_group(tokens: list[str], start: int) -> int:
             return at
         elif token in _NO_TYPE or angled and len(opened) == 1 and (token == ";" or token == "?" and not conditional):
             break
+        elif angled and token == "=>" and tokens[at - 1] != ")":
+            break
     # Each '<' that is still open has turned out to be a comparison, and needn't be looked into again.
     for at in opened:
         tokens[at] = tokens[at].replace("<", "-")
@@ -334,7 +337,9 @@ class _FunctionFinder:
     def open_brace(self, scope: _Scope, at: int) -> None:
         if scope.heading == "class":
             kind, scope.heading = "class", ""
-        elif self.tokens[at - 2 : at] in (["+", "+"], ["-", "-"]):
+        elif self.tokens[at - 2 : at] in (["+", "+"], ["-", "-"]) or self.tokens[at - 1] == "!":
+            kind = "block"
+        elif self.tokens[at - 1] == ">" and scope.heading == "variable" and not scope.assigning:
             kind = "block"
         else:
             kind = "object" if self.tokens[at - 1] in _BEFORE_OBJECT else "block"

@@ -47,6 +47,7 @@ def scan(text, path="a.js"):
         ("if (a) {} /[/*]/.test(b)\nc", 2),
         ("x = [.../[/*]/.exec(a)]\nb", 2),
         ("if (a) !/[/*]/.test(b)\nc", 2),
+        ("x = a + +/[/*]/.test(b)\nc", 2),
         ("x = /[/*]/\nb", 2),
         ("x = /[\"'`]\\//\nb", 2),
         ("if (f(a)) /[/*]/.test(b)\nc", 2),
@@ -131,6 +132,10 @@ def test_function_complexities(text, complexities, path):
         ("function f(){ class A { x = a ? (b) : c; m?(): void; n?() {} } }", [2, 1]),
         ("const B = styled.div<{ on: () => void }>`${p => p.a ? 1 : 2}`", [2]),
         ("interface A extends B<() => void>, C {}", []),
+        ("const h = f<() => void>\nconst k = () => 1", [1]),
+        ("function f(){ g(a < b, x => x > [1].length) }", [1, 1]),
+        ("function f(){ a!\n{ if (b) {} } let c: Array<B>\n{ if (d) {} } }", [3]),
+        ("function f() { function g(): void {}\n/a||b/.test(c) }", [1, 1]),
         ("const f: <T>(a: T) => T = a => a", [1]),
         ("type T<S> = S extends\n A | ((a) => B)\n ? C : D", []),
         ("class A { constructor(private a: A, @Inject() b?: B) {} @On('x') m(): void {} }", [1, 1]),
