@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from repocensus.llm import arrays
 from repocensus.llm.tokens import Encoder, read_tokenizer
+from repocensus.llm.workers import map_batches
 from repocensus.operators.ordering import in_sequence, slice_in_order
 from repocensus.operators.skew import broadcast_if_small
 from repocensus.workspace import materialize
@@ -138,4 +139,4 @@ def with_token_masks(rendered: DataFrame, tokenizer_path: str | None = None) ->
                 yield rows.append_column("loss_mask", loss_mask)
 
     columns = rendered.schema.toNullable().toDDL()
-    return rendered.mapInArrow(tokenise, f"{columns}, input_ids array<int>, loss_mask array<boolean>")
+    return map_batches(rendered, tokenise, f"{columns}, input_ids array<int>, loss_mask array<boolean>")

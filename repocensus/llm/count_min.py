@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, shards
+from repocensus.llm.workers import map_batches
 from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize
 
@@ -58,9 +59,9 @@ def sketch_sets(sets: DataFrame, width: int) -> Sketch:
     """Count in how many rows each of their ``keys`` occurs. Keys must be well-spread hashes."""
     blocks = width // _COLUMNS + 1
     count = shards.count(sets.sparkSession, blocks / _BLOCKS_PER_SHARD)
-    partial_sketches = sets.select(F.array_distinct("keys").alias("keys")).mapInArrow(
-        partial(_partition_sketches, blocks=blocks, count=count), "shard int, counter array<int>, count array<byte>"
-    )
+    distinct = sets.select(F.array_distinct("keys").alias("keys"))
+    sketch = partial(_partition_sketches, blocks=blocks, count=count)
+    partial_sketches = map_batches(distinct, sketch, "shard int, counter array<int>, count array<byte>")
     merged = shards.apply(partial_sketches, count, partial(_merge_shard, count=count), "block long, masks array<long>")
     return Sketch(blocks, materialize(merged))
 

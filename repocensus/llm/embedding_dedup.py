@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, corpus, multi_index, shards
+from repocensus.llm.workers import map_batches
 from repocensus.operators.graph import connected_groups
 from repocensus.operators.skew import join_hot_keys
 from repocensus.workspace import materialize
@@ -164,8 +165,8 @@ def _search(
     sample = multi_index.unit_rows(_matrix(sample.select("embedding").toArrow()["embedding"]), width)
     index = _fit_index(sample, count / cell_size, threshold, recall, seed)
 
-    routed = distinct.mapInArrow(index.route, f"{distinct.schema.toNullable().toDDL()}, cells array<long>, crowd long")
-    routed, link = materialize(routed), partial(_link_tile, threshold=threshold)
+    columns = f"{distinct.schema.toNullable().toDDL()}, cells array<long>, crowd long"
+    routed, link = materialize(map_batches(distinct, index.route, columns)), partial(_link_tile, threshold=threshold)
     in_tiles = shards.apply_to_groups(_tiles(routed), ["cell", "host_part", "guest_part"], link, schema)
     return materialize(in_tiles.union(_links_in_crowds(routed)))
 

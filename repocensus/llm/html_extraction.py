@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm.html_outline import Outline
+from repocensus.llm.workers import map_batches
 from repocensus.operators.ordering import top_per_group
 from repocensus.operators.skew import broadcast_if_small
 from repocensus.workspace import materialize
@@ -41,7 +42,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def host_paths(pages: DataFrame, *, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
     """Each ``host`` with its winning ``paths``: those with enough of its votes, most first and ties by name."""
     ballots = _with_host(pages).where("host is not null").select("host", "html")
-    votes = ballots.mapInArrow(_votes, "host string, path string").where("path is not null")
+    votes = map_batches(ballots, _votes, "host string, path string").where("path is not null")
     votes = materialize(votes.groupBy("host", "path").agg(F.count("*").alias("votes")))
     leading = top_per_group(votes, ["host"], [F.desc("votes"), "path"], int(1 / min_share))
     needed = votes.groupBy("host").agg(F.greatest(F.sum("votes") * min_share, F.lit(min_votes)).alias("needed"))
@@ -81,5 +82,5 @@ def extract_main_text(pages: DataFrame, *, min_votes: int = 2, min_share: float
     """
     winners = broadcast_if_small(materialize(host_paths(pages, min_votes=min_votes, min_share=min_share)))
     guided = _with_host(pages).join(winners, "host", "left").drop("host")
-    read = guided.mapInArrow(_extract, "page_id long, url string, text string, path string, by_consensus boolean")
+    read = map_batches(guided, _extract, "page_id long, url string, text string, path string, by_consensus boolean")
     return read.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars", "path", "by_consensus")

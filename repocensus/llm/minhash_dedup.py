@@ -26,6 +26,7 @@ from repocensus.llm import arrays, shards
 from repocensus.llm.corpus import texts
 from repocensus.llm.linking import spanning_links
 from repocensus.llm.minhash import HammingIndex, hashed_shingles, numbered_shingles
+from repocensus.llm.workers import map_batches
 from repocensus.operators.graph import connected_groups
 from repocensus.operators.skew import broadcast_if_small, join_hot_keys
 from repocensus.workspace import materialize, materialize_observed
@@ -82,7 +83,8 @@ def hamming_links(signatures: DataFrame, count: int, index: HammingIndex) -> Dat
     """Links that connect every two of about ``count`` rows of ``id`` and ``signature`` within the index's radius."""
     shard_count = shards.count(signatures.sparkSession, count * index.chunks * len(index.blanks) / KEYS_PER_SHARD)
     in_order = signatures.select("id", "signature").sortWithinPartitions("id")
-    dealt = in_order.mapInArrow(
+    dealt = map_batches(
+        in_order,
         partial(_deal_keys, index=index, shard_count=shard_count),
         "shard int, key array<long>, id array<long>, is_shared array<boolean>",
     )
@@ -145,7 +147,7 @@ def near_duplicates(
         raise ValueError("Shingles need a word, and the threshold must lie within the radius of the index.")
     docs = texts(docs)
     schema = "doc_id long, n_shingles long, digest binary, signature binary"
-    signed = materialize(docs.mapInArrow(partial(_sign, width=shingle_words, index=index), schema))
+    signed = materialize(map_batches(docs, partial(_sign, width=shingle_words, index=index), schema))
     distinct = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature").agg(F.expr("min(doc_id) id"))
     distinct, found = materialize_observed(distinct, sets=F.count("*"))
 

@@ -21,6 +21,7 @@ from repocensus.llm import arrays
 from repocensus.llm.corpus import texts
 from repocensus.llm.packing_plan import Pattern, plan_sequences
 from repocensus.llm.tokens import Encoder, read_tokenizer
+from repocensus.llm.workers import map_batches
 from repocensus.operators.ordering import in_sequence, slice_in_order
 from repocensus.workspace import materialize
 
@@ -60,7 +61,7 @@ def token_pieces(
                 yield cut(rows["doc_id"], *encoded)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return texts(docs).mapInArrow(tokenise, f"{schema}, ids array<int>" if keep_ids else schema)
+    return map_batches(texts(docs), tokenise, f"{schema}, ids array<int>" if keep_ids else schema)
 
 
 def _slots(plan: Mapping[Pattern, int]) -> pa.Table:

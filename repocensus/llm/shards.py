@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from repocensus.llm import arrays
+from repocensus.llm.workers import map_batches
 
 _RESULT_BYTES = 1 << 20
 
@@ -50,7 +51,7 @@ def apply(packed: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table],
         if received := [batch for batch in batches if len(batch)]:
             yield from work(pa.Table.from_batches(received)).to_batches()
 
-    return packed.repartitionById(shards, "shard").mapInArrow(run, schema)
+    return map_batches(packed.repartitionById(shards, "shard"), run, schema)
 
 
 def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
@@ -77,4 +78,4 @@ def apply_to_groups(
         for some in arrays.in_lots(results, lambda result: result.nbytes + 1024, _RESULT_BYTES):
             yield from pa.concat_tables(some).combine_chunks().to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)

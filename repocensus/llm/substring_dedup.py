@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, count_min, shards
 from repocensus.llm.corpus import texts
+from repocensus.llm.workers import map_batches
 from repocensus.workspace import materialize_observed
 
 WINDOWS_PER_SHARD = 400_000
@@ -53,7 +54,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 def suspect_windows(docs: DataFrame, window: int, *, counters_per_key: float = 8) -> DataFrame:
     """The windows that the sketch estimates to be in several documents, as ``starts`` and ``stops`` per ``doc_id``."""
-    runs = docs.mapInArrow(partial(_anchor_runs, window=window), "doc_id long, keys array<long>, bounds array<int>")
+    runs = map_batches(docs, partial(_anchor_runs, window=window), "doc_id long, keys array<long>, bounds array<int>")
     runs, found = materialize_observed(runs, keys=F.sum(F.size("keys")))
     sketch = count_min.sketch_sets(runs.select("keys"), width=int((found["keys"] or 0) * counters_per_key))
     each = runs.select("doc_id", F.expr("inline(arrays_zip(keys, bounds, slice(bounds, 2, size(keys))))"))
@@ -161,12 +162,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, *, counters_per_
 
     # Both joins read the same shuffle of the texts, and hashing the small side spares sorting all of them.
     suspected = docs.join(suspects.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
-    dealt = suspected.mapInArrow(partial(_deal_windows, window=window, shard_count=shard_count), _OCCURRENCES)
+    dealt = map_batches(suspected, partial(_deal_windows, window=window, shard_count=shard_count), _OCCURRENCES)
     copies = shards.apply(dealt, shard_count, partial(_copies_in_shard, shard_count=shard_count), _COPIES)
     spans = shards.apply(copies, shard_count, partial(_covered_spans, window=window), _SPANS)
-    cut = docs.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        _cut_spans, f"{_SPANS}, text string, n_words long"
-    )
+    marked = docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    cut = map_batches(marked, _cut_spans, f"{_SPANS}, text string, n_words long")
     removed = "zip_with(starts, stops, (start, stop) -> named_struct('start', start, 'stop', stop))"
     return cut.selectExpr(
         "doc_id", "n_words", f"coalesce({count}, 0) as n_removed", "text", f"coalesce({removed}, array()) as removed"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays
+from repocensus.llm.workers import map_batches
 
 STEM_LENGTHS = range(3, 9)
 # A term tells if it is this many times likelier in a positive example, and the G-test gives that p < 0.001.
@@ -55,7 +56,7 @@ def _count(words: arrays.Words, terms: np.ndarray, sources: np.ndarray) -> tuple
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many ``positive`` and ``negative`` examples have each ``term`` at least so many ``times``."""
-    for examples in arrays.text_slices(batches, 2 * arrays.SLICE_BYTES):
+    for examples in arrays.text_slices(batches):
         words = arrays.split_words(examples["text"])
         terms, sources = _terms(words)
         terms = terms.dictionary_encode()
@@ -78,7 +79,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     positives, negatives = examples.selectExpr("count_if(label)", "count_if(not label)").first()
     if not positives or not negatives:
         return []
-    counts = examples.mapInArrow(_class_counts, "term string, times long, positive long, negative long")
+    counts = map_batches(examples, _class_counts, "term string, times long, positive long, negative long")
     counts = counts.groupBy("term", "times").agg(*(F.sum(name).alias(name) for name in ("positive", "negative")))
     positive, negative = F.col("positive"), F.col("negative")
     rate = (positive + negative) / (positives + negatives)
@@ -107,4 +108,4 @@ def term_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
             yield some.append_column("counts", arrays.to_lists(counts, bounds))
 
     others = rows.drop("text").schema.toNullable().toDDL()
-    return rows.mapInArrow(count, f"{others}, n_words long, terms array<int>, counts array<int>")
+    return map_batches(rows, count, f"{others}, n_words long, terms array<int>, counts array<int>")

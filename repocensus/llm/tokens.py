@@ -16,6 +16,7 @@ from repocensus.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _FRAGMENTS_PER_CALL = 2048
+_FRAGMENTS_REMEMBERED = 300_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,7 +48,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Encoder:
-    """Gives the tokenizer's own ids, several times faster, by asking it about each distinct word only once."""
+    """Gives the tokenizer's own ids, several times faster, by asking it about each common word only once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -56,6 +57,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._known = pa.array([], pa.string())
+        self._known_ids = self._encode_each(self._known)
 
     def _encode_each(self, fragments: pa.Array) -> pa.ListArray:
         found = [np.empty(0, np.int32)]
@@ -67,11 +70,20 @@ class Encoder:
         byte_bounds = arrays.bounds_of(pc.binary_length(fragments).to_numpy())
         return arrays.to_lists(ids, np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), byte_bounds))
 
+    def _look_up(self, fragments: pa.Array) -> pa.ListArray:
+        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        if len(self._known) < _FRAGMENTS_REMEMBERED:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def encode(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ragged ids of each slice of texts, without added special tokens."""
         cut = [_fragments(texts) for texts in slices]
         coded = pa.chunked_array([fragments for fragments, _ in cut], pa.string()).dictionary_encode()
-        known = self._encode_each(coded.chunk(0).dictionary if len(coded) else pa.array([], pa.string()))
+        known = self._look_up(coded.chunk(0).dictionary if len(coded) else pa.array([], pa.string()))
         codes = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
         for fragments, bounds in cut:
             ids, id_bounds = arrays.from_lists(known.take(codes[: len(fragments)]))

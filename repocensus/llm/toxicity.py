@@ -25,6 +25,7 @@ from repocensus.llm import arrays
 from repocensus.llm.block_max import BlockMaxIndex
 from repocensus.llm.corpus import sample, texts
 from repocensus.llm.terms import telling_terms, term_vectors
+from repocensus.llm.workers import map_batches
 from repocensus.workspace import materialize, materialize_observed, together
 
 # Stands in for the inverse document frequency of the term that every word counts for.
@@ -163,7 +164,7 @@ def score_toxicity(
     jury = _seat_jury(examples.toArrow(), np.append(idf, ANY_WORD_WEIGHT), neighbours, base_rate)
 
     evidence = "evidence array<struct<doc_id: long, toxic: boolean, cosine: double>>"
-    scored = vectors.mapInArrow(jury.judge, f"doc_id long, terms array<int>, score double, {evidence}")
+    scored = map_batches(vectors, jury.judge, f"doc_id long, terms array<int>, score double, {evidence}")
     spelled = F.split(F.lit(" ".join(vocabulary)), " ")
     return scored.select(
         "doc_id",

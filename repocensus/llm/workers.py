@@ -1,0 +1,37 @@
+"""Running Python on batches of rows within the little memory that an executor has besides its heap."""
+
+from __future__ import annotations
+
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with batches of ``BATCH_BYTES``, which becomes the session's size unless it has chosen one.
+
+    Spark keeps its Python workers between tasks, and each would go on holding the most memory that it ever needed.
+    So a task ends by handing back what it has freed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
