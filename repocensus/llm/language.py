@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, byte_gru
-from repocensus.llm.corpus import texts
+from repocensus.llm.corpus import draw, texts
+from repocensus.llm.workers import map_batches
 from repocensus.operators.skew import broadcast_if_small
+from repocensus.workspace import materialize_observed
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -40,14 +42,16 @@ def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndar
 
 def _training_sample(docs: DataFrame, max_examples: int, seed: int) -> pa.Table:
     """An excerpt from a random place in each sampled text. Languages are drawn by the square root of their size."""
-    labelled = texts(docs, F.col("lang").cast("string")).where("lang is not null")
-    sizes = broadcast_if_small(labelled.groupBy("lang").count())
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52))
-    start = 1 + draw % F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
-    excerpt = F.substring(F.col("text").cast("binary"), start.cast("int"), _EXCERPT_BYTES)
-    excerpts = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", excerpt.alias("text"), draw.alias("draw"))
-    ranked = excerpts.join(sizes, "lang").orderBy(F.col("draw") * F.sqrt("count"), "lang", "text")
-    return ranked.limit(max_examples).select("lang", "text").toArrow()
+    labelled = texts(docs, F.col("lang").cast("string")).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    sizes, totals = materialize_observed(labelled.groupBy("lang").count(), roots=F.sum(F.sqrt("count")))
+    start = 1 + draw("doc_id", seed + 1) * F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
+    excerpts = labelled.select(
+        "doc_id", "lang", F.substring(F.col("text").cast("binary"), start.cast("int"), _EXCERPT_BYTES).alias("text")
+    )
+    # About one row has each whole number of places, so the filter leaves the limit little to do.
+    place = draw("doc_id", seed) * F.sqrt("count") * (totals["roots"] or 0)
+    likely = excerpts.join(broadcast_if_small(sizes), "lang").where(place < 1.25 * max_examples)
+    return likely.orderBy(place, "lang", "text").limit(max_examples).select("lang", "text").toArrow()
 
 
 def train_language_model(
@@ -110,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield rows.drop_columns("text").append_column("means", means).append_column("shares", shares)
 
     flagged = texts(docs).withColumn("is_known", F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages)))
-    pooled = flagged.mapInArrow(label, "doc_id long, is_known boolean, means array<double>, shares array<double>")
+    pooled = map_batches(flagged, label, "doc_id long, is_known boolean, means array<double>, shares array<double>")
     languages, is_known, top = F.lit(model.languages).cast("array<string>"), F.col("is_known"), F.array_max("means")
     likeliest = F.element_at(languages, F.array_position("means", top).cast("int"))
     return pooled.select(
