@@ -63,11 +63,12 @@ class _Index(NamedTuple):
         return rows.append_column("cells", cells).append_column("crowd", pa.array(crowds))
 
 
-def _fit_index(sample: np.ndarray, cells: float, threshold: float, recall: float, seed: int) -> _Index:
+def _fit_index(sample: np.ndarray, count: int, cell_size: int, threshold: float, recall: float, seed: int) -> _Index:
     random, firsts = np.random.default_rng(seed), multi_index.first_partners(sample, threshold)
     is_copy = firsts < np.arange(len(sample))
     # Copies would draw many centroids to one spot, and each of them would then visit all of those cells.
-    grid = multi_index.train_grid(sample[~is_copy], min(math.ceil(math.sqrt(cells)), (~is_copy).sum()), random)
+    centroids = min(math.ceil(math.sqrt(count / cell_size)), (~is_copy).sum())
+    grid = multi_index.train_grid(sample[~is_copy], centroids, random)
 
     # The recall must hold for the sample's real pairs, and for the hardest possible ones.
     drawn = sample[random.integers(len(sample), size=4_000)]
@@ -77,7 +78,8 @@ def _fit_index(sample: np.ndarray, cells: float, threshold: float, recall: float
     sizes, sums = np.bincount(firsts), np.zeros_like(sample)
     np.add.at(sums, firsts, sample)
     largest = np.argsort(-sizes, kind="stable")[:_MAX_CROWDS]
-    centres = multi_index.unit_rows(sums[largest[sizes[largest] >= _MIN_SAMPLED_CROWD]], grid.width)
+    fills_tile = sizes[largest] >= max(_MIN_SAMPLED_CROWD, TILE_SIDE * len(sample) / count)
+    centres = multi_index.unit_rows(sums[largest[fills_tile]], grid.width)
     return _Index(grid, margin, centres, math.sqrt((1 + threshold) / 2) + 1e-9)
 
 
@@ -116,8 +118,11 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _tiles(routed: DataFrame) -> DataFrame:
-    """Cut each cell's hosts and guests into parts by crowd, and pair the parts unless they are of the same crowd."""
-    visits = routed.selectExpr("*", "posexplode(cells) as (step, cell)")
+    """Cut each cell's hosts and guests into parts by crowd, and pair the parts unless they are of the same crowd.
+
+    This is planned on ids alone. The vectors join in at the end, and are multiplied only on their way to the tiles.
+    """
+    visits = routed.selectExpr("id", "crowd", "posexplode(cells) as (step, cell)")
     parts = visits.groupBy("cell", "crowd").agg(
         F.expr(f"ceil(count_if(step = 0) / {TILE_SIDE}) as hosts"), F.expr(f"ceil(count(*) / {TILE_SIDE}) as guests")
     )
@@ -137,14 +142,8 @@ def _tiles(routed: DataFrame) -> DataFrame:
 
     visiting, hosting = meeting("hosts", "part", "as_guest"), meeting("guests", "as_host", "part")
     tiled = placed.selectExpr("*", f"inline(if(step = 0, array_union({visiting}, {hosting}), {visiting}))")
-    return tiled.selectExpr(
-        *routed.columns,
-        "cell",
-        "host_part",
-        "guest_part",
-        "step = 0 and host_part = as_host as is_host",
-        "guest_part = as_guest as is_guest",
-    )
+    roles = "step = 0 and host_part = as_host as is_host", "guest_part = as_guest as is_guest"
+    return tiled.selectExpr("id", "cell", "host_part", "guest_part", *roles).join(routed.drop("crowd"), "id")
 
 
 def _links_in_crowds(routed: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def _search(
     width, count = usual
     sample = corpus.sample(distinct.where(F.size("embedding") == width), "id", max_sample, count, seed)
     sample = multi_index.unit_rows(_matrix(sample.select("embedding").toArrow()["embedding"]), width)
-    index = _fit_index(sample, count / cell_size, threshold, recall, seed)
+    index = _fit_index(sample, count, cell_size, threshold, recall, seed)
 
     columns = f"{distinct.schema.toNullable().toDDL()}, cells array<long>, crowd long"
     routed, link = materialize(map_batches(distinct, index.route, columns)), partial(_link_tile, threshold=threshold)
