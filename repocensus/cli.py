@@ -32,7 +32,7 @@ def build_parser(jobs: Mapping[str, Callable] | None = None, program: str = "rep
     parser = argparse.ArgumentParser(prog=program, description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted((jobs or all_jobs()).items()):
-        command = commands.add_parser(name, help=summary_of(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=summary_of(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)

@@ -377,6 +377,13 @@ def test_the_command_line_lists_every_job():
     assert all(name in text for name in all_jobs())
 
 
+def test_a_jobs_summary_may_hold_a_percentage():
+    def job(spark, data_dir):
+        """Keep 80% of the rows."""
+
+    assert "80% of" in cli.build_parser({"job": job}).format_help()
+
+
 def test_the_documentation_lists_every_job():
     text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert sorted(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == sorted(all_jobs())
