@@ -1,8 +1,11 @@
 """Near-duplicate vectors by an inverted multi-index (see ``multi_index``).
 
 Every vector lives in its nearest cell and visits the next nearest, as many as the wanted recall takes. Spark brings
-each cell's residents and visitors together, and their exact cosines decide. The grid grows with the table, so cells
-stay small. A full cell is cut into tiles of bounded size, and a tile returns one row per linked vector, not its pairs.
+each cell's residents and visitors together. The grid grows with the table, so cells stay small. A full cell is cut
+into tiles of bounded size, and a tile returns one row per vector, not its pairs.
+
+Visits are made by short codes (see ``vector_codes``), which lose no link. A vector follows its code only to the tiles
+where that has found a possible partner, and there the exact cosines decide.
 
 Large groups of copies cost no more than other vectors. Equal ones go through as one. Near ones form a crowd: all
 within half the threshold's angle of one centre, and so certain to link. They are counted instead of compared.
@@ -21,15 +24,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocensus.llm import arrays, corpus, multi_index, shards
+from repocensus.llm import arrays, corpus, multi_index, shards, vector_codes
 from repocensus.llm.workers import map_batches
 from repocensus.operators.graph import connected_groups
-from repocensus.operators.skew import join_hot_keys
-from repocensus.workspace import materialize
+from repocensus.operators.skew import broadcast_if_small, join_hot_keys
+from repocensus.workspace import materialize, materialize_observed
 
 TILE_SIDE = 512
 _MAX_CROWDS, _MIN_SAMPLED_CROWD = 256, 8
 _IS_USABLE = "forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
+_DIGEST = "struct(xxhash64(embedding) as high, xxhash64(1, embedding) as low, size(embedding) as width) as digest"
+_TILE = ("cell", "host_part", "guest_part")
+_LINKS = "id long, links long, root long"
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -43,9 +49,9 @@ class _Index(NamedTuple):
     crowd_cosine: float
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the ``cells`` that each vector visits, its own first, and its ``crowd``, which is 0 if it has none.
+        """Replace each vector by the ``cells`` that it visits, its own first, its ``crowd``, ``code`` and ``error``.
 
-        Each length of vector has cells of its own.
+        Each length of vector has cells of its own. The crowd is 0 for a vector that has none.
         """
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
@@ -55,12 +61,15 @@ class _Index(NamedTuple):
                     yield self._route_alike(alike.slice(start, self.grid.rows_at_once), length)
 
     def _route_alike(self, rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
-        vectors = multi_index.unit_rows(_matrix(rows["embedding"]), self.grid.width)
+        given = _matrix(rows["embedding"])
+        vectors = multi_index.unit_rows(given, self.grid.width)
         owners, cells = multi_index.traverse(self.grid, vectors, self.margin)
         cells = arrays.to_lists(cells + (length << 40), np.searchsorted(owners, np.arange(len(rows) + 1)))
         is_within = (vectors @ self.centres.T >= self.crowd_cosine) & (length == self.grid.width)
         crowds = np.pad(is_within, [(0, 0), (1, 0)]).argmax(axis=1)
-        return rows.append_column("cells", cells).append_column("crowd", pa.array(crowds))
+        codes, errors = vector_codes.encode(multi_index.unit_rows(given, length))
+        columns = [rows["id"], rows["digest"], cells, crowds, codes, errors]
+        return pa.record_batch(columns, ["id", "digest", "cells", "crowd", "code", "error"])
 
 
 def _fit_index(sample: np.ndarray, count: int, cell_size: int, threshold: float, recall: float, seed: int) -> _Index:
@@ -94,6 +103,17 @@ def _smallest_connected(ids: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return ids[roots]
 
 
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The hosts and guests whose codes show that they might link here, without those codes."""
+    ids, errors, is_host, is_guest = (tile[name].to_numpy() for name in ("id", "error", "is_host", "is_guest"))
+    rough = vector_codes.decode(tile["code"].combine_chunks())
+    hosts, guests = np.flatnonzero(is_host), np.flatnonzero(is_guest)
+    might_link = vector_codes.may_reach(threshold, rough[guests] @ rough[hosts].T, errors[guests, None] + errors[hosts])
+    might_link &= ids[guests, None] != ids[hosts]
+    wanted = np.union1d(guests[might_link.any(axis=1)], hosts[might_link.any(axis=0)])
+    return tile.drop_columns(["code", "error"]).take(wanted)
+
+
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Each linked vector's ``id``, its number of ``links`` here, and the smallest id connected to it as ``root``."""
     ids, copies, is_host, is_guest = (tile[name].to_numpy() for name in ("id", "copies", "is_host", "is_guest"))
@@ -120,7 +140,7 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 def _tiles(routed: DataFrame) -> DataFrame:
     """Cut each cell's hosts and guests into parts by crowd, and pair the parts unless they are of the same crowd.
 
-    This is planned on ids alone. The vectors join in at the end, and are multiplied only on their way to the tiles.
+    This is planned on ids alone, so that what a tile needs to know of them is multiplied only on its way there.
     """
     visits = routed.selectExpr("id", "crowd", "posexplode(cells) as (step, cell)")
     parts = visits.groupBy("cell", "crowd").agg(
@@ -143,7 +163,17 @@ def _tiles(routed: DataFrame) -> DataFrame:
     visiting, hosting = meeting("hosts", "part", "as_guest"), meeting("guests", "as_host", "part")
     tiled = placed.selectExpr("*", f"inline(if(step = 0, array_union({visiting}, {hosting}), {visiting}))")
     roles = "step = 0 and host_part = as_host as is_host", "guest_part = as_guest as is_guest"
-    return tiled.selectExpr("id", "cell", "host_part", "guest_part", *roles).join(routed.drop("crowd"), "id")
+    return tiled.selectExpr("id", *_TILE, *roles)
+
+
+def _links_in_tiles(routed: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    screen, link = (partial(step, threshold=threshold) for step in (_screen_tile, _link_tile))
+    tiles = _tiles(routed)
+    coded = tiles.join(routed.select("id", "code", "error"), "id")
+    candidates = materialize(shards.apply_to_groups(coded, _TILE, screen, tiles.schema.toNullable().toDDL()))
+    wanted = vectors.join(broadcast_if_small(candidates.select("id")), "id", "left_semi")
+    details = wanted.join(routed.select("id", "digest", "copies", "cells"), ["id", "digest"]).dropDuplicates(["id"])
+    return shards.apply_to_groups(candidates.join(details.drop("digest"), "id"), _TILE, link, _LINKS)
 
 
 def _links_in_crowds(routed: DataFrame) -> DataFrame:
@@ -152,22 +182,21 @@ def _links_in_crowds(routed: DataFrame) -> DataFrame:
     return join_hot_keys(members, crowds, ["crowd"]).selectExpr("id", "size - copies as links", "root")
 
 
-def _search(
-    distinct: DataFrame, threshold: float, recall: float, cell_size: int, max_sample: int, seed: int
-) -> DataFrame:
-    schema = "id long, links long, root long"
-    usual = distinct.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if usual is None:
-        return distinct.sparkSession.createDataFrame([], schema)
-    width, count = usual
-    sample = corpus.sample(distinct.where(F.size("embedding") == width), "id", max_sample, count, seed)
-    sample = multi_index.unit_rows(_matrix(sample.select("embedding").toArrow()["embedding"]), width)
-    index = _fit_index(sample, count, cell_size, threshold, recall, seed)
+def _sample(vectors: DataFrame, classes: DataFrame, limit: int, seed: int) -> tuple[np.ndarray, int]:
+    """At most ``limit`` different unit vectors of the usual length, and how many there are of that length."""
+    width, count = classes.groupBy("digest.width").count().orderBy(F.desc("count"), "width").first()
+    drawn = corpus.sample(classes.where(F.col("digest.width") == width), "id", limit, count, seed)
+    rows = vectors.join(F.broadcast(drawn), ["id", "digest"], "left_semi").dropDuplicates(["id"]).drop("digest")
+    return multi_index.unit_rows(_matrix(rows.toArrow().sort_by("id")["embedding"]), width), count
 
-    columns = f"{distinct.schema.toNullable().toDDL()}, cells array<long>, crowd long"
-    routed, link = materialize(map_batches(distinct, index.route, columns)), partial(_link_tile, threshold=threshold)
-    in_tiles = shards.apply_to_groups(_tiles(routed), ["cell", "host_part", "guest_part"], link, schema)
-    return materialize(in_tiles.union(_links_in_crowds(routed)))
+
+def _search(vectors: DataFrame, classes: DataFrame, index: _Index, threshold: float) -> DataFrame:
+    """Vectors are routed where they lie, so only their codes are stored."""
+    keys = vectors.select("id", "digest").schema.toNullable().toDDL()
+    schema = f"{keys}, cells array<long>, crowd long, code binary, error float"
+    routed = map_batches(vectors.where(_IS_USABLE), index.route, schema).dropDuplicates(["id", "digest"])
+    routed = materialize(routed.join(classes, ["id", "digest"]))
+    return materialize(_links_in_tiles(routed, vectors, threshold).union(_links_in_crowds(routed)))
 
 
 def near_duplicate_vectors(
@@ -190,16 +219,20 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("The threshold and the recall must be above 0 and at most 1.")
-    digest = f"if({_IS_USABLE}, array(xxhash64(embedding), xxhash64(1, embedding)), null) as digest"
-    vectors = vectors.where("vec_id is not null").selectExpr("bigint(vec_id) as vec_id", "embedding", digest)
-    members = materialize(vectors.groupBy("vec_id").agg(F.min("digest").alias("digest")))
-    classes = members.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(vectors.drop("vec_id").dropDuplicates(["digest"]).join(classes, "digest"))
-
-    found = _search(distinct.drop("digest"), threshold, recall, cell_size, max_sample, seed)
+    vectors = vectors.where("vec_id is not null").selectExpr("bigint(vec_id) as id", "embedding", _DIGEST)
+    usable_digest = F.expr(f"min(if({_IS_USABLE}, digest, null)) as digest")
+    members = materialize(vectors.groupBy(F.col("id").alias("vec_id")).agg(usable_digest))
+    classes = members.dropna().groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    classes, counts = materialize_observed(classes, classes=F.count("*"))
+
+    if counts["classes"]:
+        index = _fit_index(*_sample(vectors, classes, max_sample, seed), cell_size, threshold, recall, seed)
+        found = _search(vectors, classes, index, threshold)
+    else:
+        found = vectors.sparkSession.createDataFrame([], _LINKS)
     components = connected_groups(found.selectExpr("id as source", "root as target")).withColumnRenamed("node", "id")
     links = found.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id", "left")
-    linked = join_hot_keys(members, distinct.drop("embedding").join(links, "id", "left"), ["digest"], "left")
+    linked = join_hot_keys(members, classes.join(links, "id", "left"), ["digest"], "left")
     return linked.selectExpr(
         "vec_id",
         "coalesce(links, 0) + coalesce(copies - 1, 0) as n_links",

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from repocensus.llm import embedding_dedup, multi_index
+from repocensus.llm import embedding_dedup, multi_index, vector_codes
 from repocensus.llm.embedding_dedup import near_duplicate_vectors
 from tests.helpers import AS_IF_LARGE, assert_same_rows, settings
 from tests.llm.corpora import components, frame
@@ -31,6 +31,14 @@ def brute_force(vectors):
     return [(row, int(linked[row].sum()) - 1, smallest[row], smallest[row] == row) for row in smallest]
 
 
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """A function that gives the rows which were screened by their codes, and those which were then verified."""
+    tiles = mock.Mock(wraps=embedding_dedup.shards.apply_to_groups)
+    monkeypatch.setattr(embedding_dedup, "shards", mock.Mock(apply_to_groups=tiles))
+    return lambda: [call.args[0] for call in tiles.call_args_list]
+
+
 def test_awkward_vectors(spark):
     unusable = [None, [], [0, 0, 0], [0, -0.0, 0], [1, None, 0], [1, np.nan, 0], [1, np.nan, 0], [-np.inf, 1, 0]]
     rows = list(enumerate([[1, 0, 0], [1, 0, 0], [1e300, 1e299, 0], [1e-300, 0, 0], [-1, 0, 0], [1, 0], [2, 0]], 1))
@@ -66,16 +74,37 @@ def test_loose_and_tight_groups_are_counted_exactly_across_cells_and_tiles(spark
         assert_same_rows(found, brute_force(vectors))
 
 
-def test_near_copies_that_are_a_third_of_all_rows_are_not_compared(spark, monkeypatch):
-    tiles = mock.Mock(wraps=embedding_dedup.shards.apply_to_groups)
-    monkeypatch.setattr(embedding_dedup, "shards", mock.Mock(apply_to_groups=tiles))
+def test_near_copies_that_are_a_third_of_all_rows_are_not_compared(spark, monkeypatch, sent_to_tiles):
     monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 200)
     random = np.random.default_rng(3)
     vectors = np.vstack([partners(unit(np.ones((3_000, 64))), 0.995, random), random.normal(size=(6_000, 64))])
     found = near_duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist()))))
     assert_same_rows(found, [(n, 2_999, 0, n == 0) if n < 3_000 else (n, 0, n, True) for n in range(9_000)])
-    of_copies = tiles.call_args.args[0].where("id < 3000").groupBy("cell", "host_part", "guest_part")
-    assert of_copies.agg(F.expr("some(is_host) and some(is_guest) as meet")).where("meet").isEmpty()
+    for rows in sent_to_tiles():
+        of_copies = rows.where("id < 3000").groupBy("cell", "host_part", "guest_part")
+        assert of_copies.agg(F.expr("some(is_host) and some(is_guest) as meet")).where("meet").isEmpty()
+
+
+def test_only_vectors_with_a_possible_partner_go_to_tiles_where_exact_cosines_decide(spark, sent_to_tiles):
+    random = np.random.default_rng(4)
+    bases = unit(random.normal(size=(400, 64)))
+    vectors = np.vstack([bases, partners(bases[:20], 0.95 + 1e-9, random), partners(bases[20:40], 0.95 - 1e-9, random)])
+    rows = list(enumerate(vectors.tolist()))
+    assert_same_rows(near_duplicate_vectors(embeddings(spark, rows + rows[:5]), cell_size=500), brute_force(vectors))
+    screened, verified = sent_to_tiles()
+    assert "embedding" not in screened.columns
+    assert sorted(row.id for row in verified.select("id").collect()) == [*range(40), *range(400, 440)]
+
+
+@pytest.mark.parametrize("width", [2, 3, 64, 1_000])
+@pytest.mark.parametrize("cosine", [0.1, 0.95, 1.0])
+def test_codes_never_rule_out_a_pair_at_the_threshold(width, cosine):
+    random = np.random.default_rng(width)
+    # Heavy tails make some components dwarf the others, which is when codes are at their worst.
+    left = unit(random.standard_cauchy(size=(2_000, width)))
+    codes, errors = zip(*map(vector_codes.encode, (left, partners(left, cosine, random))))
+    rough_cosines = np.multiply(*map(vector_codes.decode, codes)).sum(axis=1)
+    assert vector_codes.may_reach(cosine, rough_cosines, sum(errors)).all()
 
 
 @pytest.mark.parametrize("margin", [0, 0.1, 0.4, 10])
