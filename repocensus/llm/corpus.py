@@ -10,6 +10,8 @@ from repocensus.sources.tables import spread_if_small, table_path
 from repocensus.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Where an id lies in a bitmap that is kept as one 64-bit mask per block of ids.
+_BLOCK_AND_BIT = "shiftright(doc_id, 6) as block", "shiftleft(1L, int(doc_id & 63)) as bit"
 
 
 def read(spark: SparkSession, data_dir: str, name: str, *, spread: bool = True) -> DataFrame:
@@ -48,14 +50,19 @@ def take(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Each document, with all its columns, as often as the expression ``copies`` over ``decisions`` says.
 
     Rows that repeat an id are one document, for which the one that sorts first as text stands. Only those are
-    grouped, and no text is shuffled at all if the decisions are measured to fit a broadcast.
+    grouped, and no text is shuffled at all if the decisions are measured to fit a broadcast. They are sent as a bitmap
+    per copy, which takes up to 64 times fewer rows where ids lie close together, but works for any ids.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     wanted = decisions.groupBy("doc_id").agg(F.max(copies.cast("int")).alias("copies")).where("copies > 0")
-    wanted = materialize(wanted.join(rows.groupBy("doc_id").count(), "doc_id"))
+    wanted = wanted.join(rows.groupBy("doc_id").count(), "doc_id").selectExpr(
+        *_BLOCK_AND_BIT, "count > 1 as is_repeated", "explode(sequence(1, copies)) as copy"
+    )
+    bitmap = materialize(wanted.groupBy("block", "is_repeated", "copy").agg(F.bit_or("bit").alias("mask")))
+    placed = rows.selectExpr("*", *_BLOCK_AND_BIT)
     single, repeated = (
-        rows.join(broadcast_if_small(wanted.where(condition).drop("count")), "doc_id")
-        for condition in ("count = 1", "count > 1")
+        placed.join(broadcast_if_small(bitmap.where(condition)), "block").where("(mask & bit) != 0")
+        for condition in ("not is_repeated", "is_repeated")
     )
-    merged = repeated.groupBy("doc_id", "copies").agg(F.expr("min_by(row, string(row)) as row"))
-    return single.unionByName(merged).withColumn("copy", F.expr("explode(sequence(1, copies))")).select("row.*")
+    merged = repeated.groupBy("doc_id", "copy").agg(F.expr("min_by(row, string(row)) as row"))
+    return single.select("row").union(merged.select("row")).select("row.*")
