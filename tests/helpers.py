@@ -179,6 +179,13 @@ def plans_run(spark):
     plans += (run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last, executions()))
 
 
+def bytes_shuffled(spark):
+    """What the local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def steps_of(plans, kind):
     """The descriptions, with their input columns, of all steps of one kind in ``plans_run``."""
     return [step for plan in plans for step in re.findall(rf"^\(\d+\) {kind}\b.*(?:\n.+)+", plan, re.MULTILINE)]
