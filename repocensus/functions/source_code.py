@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from repocensus.functions import javascript
 from repocensus.functions.expressions import ColumnOrName
+from repocensus.workers import release_memory
 
-_SCAN_DDL = "code_lines bigint, complexities array<int>, problem string"
+SCAN_DDL = "code_lines bigint, complexities array<int>, problem string"
 _SCAN_TYPE = pa.struct({"code_lines": pa.int64(), "complexities": pa.list_(pa.int32()), "problem": pa.string()})
 _WITHOUT_JSX = (".ts", ".mts", ".cts")
 
@@ -55,8 +56,16 @@ def _scan(content: str | None, extension: str, with_functions: bool) -> dict:
 
 def scan_batch(paths: pa.Array, contents: pa.Array, with_functions: pa.Array) -> pa.Array:
     """The executor's side of ``scan_source``. Copies of a file, such as checked-in libraries, are scanned once."""
-    extensions = (path.rpartition(".")[2] for path in paths.to_pylist())
-    return pa.array(list(map(cache(_scan), contents.to_pylist(), extensions, with_functions.to_pylist())), _SCAN_TYPE)
+    scans, results = {}, []
+    # Copies are known by their hash, so that only one text at a time is held as a Python string.
+    for path, content, functions in zip(paths.to_pylist(), contents, with_functions.to_pylist()):
+        options = path.rpartition(".")[2], functions
+        key = hashlib.sha256(content.as_buffer()).digest() if content.is_valid else None, options
+        if key not in scans:
+            scans[key] = _scan(content.as_py(), *options)
+        results.append(scans[key])
+    release_memory()
+    return pa.array(results, _SCAN_TYPE)
 
 
 def scan_source(path: Column, content: Column, with_functions: Column) -> Column:
@@ -64,7 +73,7 @@ def scan_source(path: Column, content: Column, with_functions: Column) -> Column
 
     A file that can't be analysed gets a problem instead of ending the job. Null content gives three nulls.
     """
-    return F.arrow_udf(scan_batch, _SCAN_DDL)(path, content, with_functions)
+    return F.arrow_udf(scan_batch, SCAN_DDL)(path, content, with_functions)
 
 
 def physical_lines(content: Column) -> Column:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from repocensus.llm import arrays
 from repocensus.llm.tokens import Encoder, read_tokenizer
-from repocensus.llm.workers import map_batches
 from repocensus.operators.ordering import in_sequence, slice_in_order
 from repocensus.operators.skew import broadcast_if_small
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize
 
 SYSTEM = "system"

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, shards
-from repocensus.llm.workers import map_batches
 from repocensus.operators.skew import join_hot_keys
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize
 
 DEPTH = 3

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, corpus, multi_index, shards, vector_codes
-from repocensus.llm.workers import map_batches
 from repocensus.operators.graph import connected_groups
 from repocensus.operators.skew import broadcast_if_small, join_hot_keys
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize, materialize_observed
 
 TILE_SIDE = 512

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm.html_outline import Outline
-from repocensus.llm.workers import map_batches
 from repocensus.operators.ordering import top_per_group
 from repocensus.operators.skew import broadcast_if_small
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"

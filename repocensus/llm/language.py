@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, byte_gru
 from repocensus.llm.corpus import draw, texts
-from repocensus.llm.workers import map_batches
 from repocensus.operators.skew import broadcast_if_small
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize_observed
 
 UNDETERMINED = "und"

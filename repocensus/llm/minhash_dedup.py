@@ -26,9 +26,9 @@ from repocensus.llm import arrays, shards
 from repocensus.llm.corpus import texts
 from repocensus.llm.linking import spanning_links
 from repocensus.llm.minhash import HammingIndex, hashed_shingles, numbered_shingles
-from repocensus.llm.workers import map_batches
 from repocensus.operators.graph import connected_groups
 from repocensus.operators.skew import broadcast_if_small, join_hot_keys
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize, materialize_observed
 
 KEYS_PER_SHARD = 1_000_000

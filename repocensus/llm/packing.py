@@ -21,8 +21,8 @@ from repocensus.llm import arrays
 from repocensus.llm.corpus import texts
 from repocensus.llm.packing_plan import Pattern, plan_sequences
 from repocensus.llm.tokens import Encoder, read_tokenizer
-from repocensus.llm.workers import map_batches
 from repocensus.operators.ordering import in_sequence, slice_in_order
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize
 
 _SLOT = pa.struct(dict.fromkeys(["length", "first", "stop", "each", "first_sequence", "first_offset"], pa.int64()))

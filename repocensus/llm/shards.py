@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from repocensus.llm import arrays
-from repocensus.llm.workers import map_batches
+from repocensus.workers import map_batches
 
 _RESULT_BYTES = 1 << 20
 

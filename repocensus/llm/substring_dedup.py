@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from repocensus.llm import arrays, count_min, shards
 from repocensus.llm.corpus import texts
-from repocensus.llm.workers import map_batches
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize_observed
 
 WINDOWS_PER_SHARD = 400_000

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.llm import arrays
-from repocensus.llm.workers import map_batches
+from repocensus.workers import map_batches
 
 STEM_LENGTHS = range(3, 9)
 # A term tells if it is this many times likelier in a positive example, and the G-test gives that p < 0.001.

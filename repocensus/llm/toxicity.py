@@ -25,7 +25,7 @@ from repocensus.llm import arrays
 from repocensus.llm.block_max import BlockMaxIndex
 from repocensus.llm.corpus import sample, texts
 from repocensus.llm.terms import telling_terms, term_vectors
-from repocensus.llm.workers import map_batches
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize, materialize_observed, together
 
 # Stands in for the inverse document frequency of the term that every word counts for.

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from repocensus.functions.expressions import or_zero
 from repocensus.operators import manifests
 from repocensus.operators.ordering import top_per_group
 from repocensus.operators.skew import broadcast_if_small, join_hot_keys
+from repocensus.workers import bound_batches
 from repocensus.workspace import materialize
 
 SUMMARY_METRICS = ("lines_of_code", "avg_complexity", "dependencies")
@@ -42,6 +45,16 @@ class FileRules:
         """How the names end of all files whose content is needed."""
         return *self.line_extensions, *self.complexity_extensions, paths.MANIFEST_NAME
 
+    def scan_batch(self, files: pa.RecordBatch) -> pa.Array:
+        """The ``scan`` of ``measure_files``, for files that are in Python already."""
+        names, sizes = files["path"].to_pylist(), files["size_bytes"].to_pylist()
+        for_lines = pa.array([name.endswith(self.line_extensions) for name in names], pa.bool_())
+        fitting = zip(names, (size is not None and size <= self.max_complexity_bytes for size in sizes))
+        wanted = [fits and name.endswith(self.complexity_extensions) for name, fits in fitting]
+        for_complexity = pa.array(wanted, pa.bool_())
+        contents = pc.if_else(pc.or_(for_lines, for_complexity), files["content"], None)
+        return source_code.scan_batch(files["path"], contents, for_complexity)
+
 
 DEFAULT_RULES = FileRules()
 
@@ -86,14 +99,17 @@ def functions_of(by_file: DataFrame) -> DataFrame:
 
 def measure_files(files: DataFrame, tree: Sequence[str] = ("repo",), rules: FileRules = DEFAULT_RULES) -> DataFrame:
     """One row per file of each ``tree`` with all its measures, its parsed ``manifest`` and any ``problem``."""
+    bound_batches(files.sparkSession)
+    content = F.when(rules.for_lines() | rules.for_complexity(), F.col("content"))
+    scan = source_code.scan_source(F.col("path"), content, rules.for_complexity())
+    return measure_scanned(files.withColumn("scan", scan), tree, rules)
+
+
+def measure_scanned(files: DataFrame, tree: Sequence[str], rules: FileRules = DEFAULT_RULES) -> DataFrame:
+    """``measure_files`` for files that have their ``scan``."""
     path, content = F.col("path"), F.col("content")
     for_lines, for_complexity, is_manifest = rules.for_lines(), rules.for_complexity(), paths.is_manifest(path)
-    scanned = files.withColumns(
-        {
-            "scan": source_code.scan_source(path, F.when(for_lines | for_complexity, content), for_complexity),
-            "manifest": F.when(is_manifest, manifests.parse_manifest(content)),
-        }
-    )
+    scanned = files.withColumn("manifest", F.when(is_manifest, manifests.parse_manifest(content)))
     invalid = F.when(is_manifest & F.isnull("manifest"), "not one strict JSON object")
     return scanned.select(
         *tree,

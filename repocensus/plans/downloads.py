@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus.functions.paths import MANIFEST_NAME, is_manifest
+from repocensus.functions.source_code import SCAN_DDL
 from repocensus.operators import catalog, code_metrics, manifests, migration
 from repocensus.operators.catalog import DEFAULT_LANGUAGE, DEFAULT_LIMIT
 from repocensus.operators.code_metrics import DEFAULT_RULES, SUMMARY_METRICS
@@ -44,7 +45,9 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measuring(downloads: DataFrame) -> archives.Reader:
     """A reader that reduces every file to its measures."""
-    return archives.Reader(downloads, partial(code_metrics.measure_files, tree=ARCHIVE_TREE), DEFAULT_RULES.suffixes())
+    scan = archives.AddedColumn("scan", f"struct<{SCAN_DDL}>", DEFAULT_RULES.scan_batch)
+    digest = partial(code_metrics.measure_scanned, tree=ARCHIVE_TREE)
+    return archives.Reader(downloads, digest, DEFAULT_RULES.suffixes(), added=(scan,))
 
 
 def archive_totals(measured: archives.Reading, metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from repocensus.operators.ordering import latest
 from repocensus.operators.skew import join_hot_keys
+from repocensus.workers import map_batches
 from repocensus.workspace import materialize
 
 ARCHIVE_ORDER = ("fetched_at", "archive_id")
@@ -39,8 +40,8 @@ _FILE_TYPE = pa.struct(
     }
 )
 _CHUNK_BYTES = 1024 * 1024
-_BATCH_BYTES = 16 * 1024 * 1024
-_BATCH_ROWS = 10_000
+_BATCH_BYTES = 1024 * 1024
+_BATCH_ROWS = 2_000
 # The files of an archive are held back until all of it has proved sound, but no more text than this.
 _HELD_BYTES = 128 * 1024 * 1024
 _FILTER_WORDS = 1 << 20
@@ -134,7 +135,23 @@ class _IdFilter(NamedTuple):
         return (self.words[place] == word) & (self.masks[place] >> bit & 1 == 1)
 
 
-def _unpack(archives: DataFrame, suffixes: tuple[str, ...], wanted: _IdFilter | None = None) -> DataFrame:
+class AddedColumn(NamedTuple):
+    """A column that the unpacking worker computes from each batch of files, so that a task needs no second worker."""
+
+    name: str
+    ddl: str
+    compute: Callable[[pa.RecordBatch], pa.Array]
+
+
+def _unpack(
+    archives: DataFrame, suffixes: tuple[str, ...], wanted: _IdFilter | None = None, added: tuple[AddedColumn, ...] = ()
+) -> DataFrame:
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        files = pa.RecordBatch.from_struct_array(pa.array(rows, _FILE_TYPE))
+        for column in added:
+            files = files.append_column(column.name, column.compute(files))
+        return files
+
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
@@ -145,14 +162,15 @@ def _unpack(archives: DataFrame, suffixes: tuple[str, ...], wanted: _IdFilter |
                     rows.append((archive_id, repo, *file))
                     size += len(file.content or "")
                     if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILE_TYPE))
+                        yield as_batch(rows)
                         rows, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _FILE_TYPE))
+        yield as_batch(rows)
 
     packed = archives.selectExpr("archive_id", "repo", "content", "xxhash64(archive_id) as id_hash")
     if wanted and not len(wanted.words):
         packed = packed.limit(0)
-    return packed.mapInArrow(unpack_batches, _FILES_DDL)
+    schema = ", ".join([_FILES_DDL, *(f"{column.name} {column.ddl}" for column in added)])
+    return map_batches(packed, unpack_batches, schema)
 
 
 def unpack(archives: DataFrame, suffixes: tuple[str, ...] = ANY_SUFFIX) -> DataFrame:
@@ -184,11 +202,13 @@ class Reader(NamedTuple):
     digest: Callable[[DataFrame], DataFrame]
     suffixes: tuple[str, ...] = ANY_SUFFIX
     keep: Callable[[DataFrame], DataFrame] = materialize
+    added: tuple[AddedColumn, ...] = ()
 
     def read_all(self, listing: DataFrame) -> Reading:
         verdict = F.expr("case status when 'readable' then '' when 'unreadable' then problem end")
-        files = _unpack(self.archives, self.suffixes, _IdFilter.of(listing)).withColumn("verdict", verdict)
-        results = self.keep(self.digest(files.select(*ARCHIVE_TREE, "path", "size_bytes", "content")))
+        files = _unpack(self.archives, self.suffixes, _IdFilter.of(listing), self.added).withColumn("verdict", verdict)
+        added = (column.name for column in self.added)
+        results = self.keep(self.digest(files.select(*ARCHIVE_TREE, "path", "size_bytes", "content", *added)))
         verdicts = results.where("verdict is not null").selectExpr("archive_id", "nullif(verdict, '') as problem")
         tried = self.keep(listing.join(verdicts, "archive_id"))
         chosen = tried.where("problem is null").drop("problem")

@@ -6,15 +6,20 @@ import json
 import pytest
 
 from repocensus.operators import fan_out, graph
-from repocensus.plans import security
+from repocensus.plans import downloads, security
+from repocensus.sources.tables import read_table
 from tests.helpers import (
     AS_IF_LARGE,
     assert_same_rows,
     bytes_shuffled,
+    plans_run,
     settings,
     source_file,
+    steps_of,
     tuples,
+    utc,
     write_tables,
+    zipped,
 )
 
 
@@ -72,3 +77,15 @@ def test_origins_of_several_lists_all_arrive(spark, monkeypatch):
     chain = spark.range(4).selectExpr("id as source", "id + 1 as target")
     found = graph.distances(spark.range(5).selectExpr("id as origin", "id as node"), chain)
     assert_same_rows(found, [(start, node, node - start) for start in range(5) for node in range(start, 5)])
+
+
+def test_archives_are_unpacked_and_scanned_by_one_worker(spark, tmp_path):
+    code = "function f(a) {\n  return a ? 1 : 2;\n}\n"
+    members = [(f"top/a.{end}", code) for end in ("js", "ts", "md")] + [("top/big.js", code + "\n" * 1_000_000)]
+    data = write_tables(tmp_path, repo_archives=[(1, "o/r", "main", utc("2024-01-01"), zipped(*members))])
+    packed = read_table(spark, data, "repo_archives")
+    with plans_run(spark) as plans:
+        files = downloads.measuring(packed).read_all(packed.drop("branch", "content")).files
+    assert steps_of(plans, "MapInArrow") and not steps_of(plans, "ArrowEvalPython")
+    expected = [("a.js", 2, 2), ("a.ts", None, 2), ("a.md", None, None), ("big.js", 2, None)]
+    assert_same_rows(files.select("path", "lines_of_code", "total_complexity"), expected)
