@@ -89,3 +89,8 @@ def test_archives_are_unpacked_and_scanned_by_one_worker(spark, tmp_path):
     assert steps_of(plans, "MapInArrow") and not steps_of(plans, "ArrowEvalPython")
     expected = [("a.js", 2, 2), ("a.ts", None, 2), ("a.md", None, None), ("big.js", 2, None)]
     assert_same_rows(files.select("path", "lines_of_code", "total_complexity"), expected)
+
+
+def test_savings_shuffle_little_for_each_installed_release(spark, common_core):
+    rows = rows_within(spark, security.native_migration_savings, common_core, 90 * INSTALLS)
+    assert_same_rows(rows, [(repo, [tool], len(LEAVES) + 2, 0, len(IDS), 0) for repo, tool in zip(REPOS, TOOLS)])
