@@ -94,3 +94,10 @@ def test_archives_are_unpacked_and_scanned_by_one_worker(spark, tmp_path):
 def test_savings_shuffle_little_for_each_installed_release(spark, common_core):
     rows = rows_within(spark, security.native_migration_savings, common_core, 90 * INSTALLS)
     assert_same_rows(rows, [(repo, [tool], len(LEAVES) + 2, 0, len(IDS), 0) for repo, tool in zip(REPOS, TOOLS)])
+
+
+def test_installed_releases_get_their_names_last(spark, common_core):
+    rows = rows_within(spark, security.transitive_dependencies, common_core, 50 * INSTALLS)
+    shared = [("core", 1), *((leaf, 2) for leaf in LEAVES)]
+    installed = ((repo, *release) for repo, tool in zip(REPOS, TOOLS) for release in [(tool, 0), *shared])
+    assert sorted(rows) == sorted((repo, "runtime", package, "1.0.0", depth) for repo, package, depth in installed)
