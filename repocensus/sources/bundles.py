@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from repocensus.functions import csv_text, json_text
 from repocensus.functions.numbers import finite
 from repocensus.functions.text import matches
 from repocensus.sources import result_files, sinks
-from repocensus.storage import literal
+from repocensus.storage import literal, mounted_path
+from repocensus.workers import Batches, map_batches
 from repocensus.workspace import together
 
 SOURCE_DESCRIPTION = "A result table as reported, with tidied headers and numbers."
@@ -74,16 +77,37 @@ def _file_name(name: str) -> Column:
     return F.when(matches(name, r"[a-z\d][a-z\d_.-]{0,59}"), F.col(name)).otherwise(hashed)
 
 
+def _create_files(root: str, batches: Batches) -> Batches:
+    """Write each text where Spark's writer would put it, and pass on those whose bundle has no name.
+
+    A file appears whole and under a fixed name, so a task may be run again.
+    """
+    for batch in batches:
+        for bundle, table, text in zip(*batch.columns):
+            if bundle.is_valid:
+                folder = Path(root, f"bundle={bundle.as_py()}", f"table={table.as_py()}")
+                folder.mkdir(parents=True, exist_ok=True)
+                draft = folder / f".{uuid.uuid4().hex}"
+                with draft.open("wb") as file:
+                    file.writelines([text.as_buffer() or b"", b"\n"])
+                draft.replace(folder / "part-00000.txt")
+        yield batch.filter(batch["bundle"].is_null())
+
+
 def _write_csv_files(tables: DataFrame, path: str) -> None:
     def line(cells: Column) -> Column:
         return csv_text.join_fields(F.zip_with("columns", cells, lambda _, cell: json_text.as_text(cell)))
 
     lines = F.concat(F.array(csv_text.join_fields(F.col("columns"))), F.transform("records", line))
-    files = tables.select(
-        _file_name("folder").alias("bundle"), _file_name("table_name").alias("table"), F.array_join(lines, "\n")
-    )
+    spark = tables.sparkSession
+    files = tables.select(_file_name("folder"), _file_name("table_name"), F.array_join(lines, "\n"))
     # Creating the files is what takes time, so all cores get some however few bytes they hold.
-    writer = files.repartition(tables.sparkSession.sparkContext.defaultParallelism).write.partitionBy("bundle", "table")
+    files = files.toDF("bundle", "table", "text").repartition(spark.sparkContext.defaultParallelism)
+    if root := mounted_path(spark, path):
+        # Here Hadoop may start a process for each file and folder, and the driver would then move them one by one.
+        # The writer still replaces the earlier output before the tasks run, and marks their success.
+        files = map_batches(files, partial(_create_files, root), "bundle string, table string, text string")
+    writer = files.write.partitionBy("bundle", "table")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
 
 

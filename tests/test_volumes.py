@@ -6,7 +6,8 @@ import json
 import pytest
 
 from repocensus.operators import fan_out, graph
-from repocensus.plans import downloads, security
+from repocensus.plans import downloads, reports, security
+from repocensus.sources import bundles
 from repocensus.sources.tables import read_table
 from tests.helpers import (
     AS_IF_LARGE,
@@ -101,3 +102,15 @@ def test_installed_releases_get_their_names_last(spark, common_core):
     shared = [("core", 1), *((leaf, 2) for leaf in LEAVES)]
     installed = ((repo, *release) for repo, tool in zip(REPOS, TOOLS) for release in [(tool, 0), *shared])
     assert sorted(rows) == sorted((repo, "runtime", package, "1.0.0", depth) for repo, package, depth in installed)
+
+
+def test_tasks_create_the_same_report_files_as_the_writer_for_other_stores(spark, awkward_dir, tmp_path, monkeypatch):
+    def exported(out):
+        reports.build_report(spark, awkward_dir, out)
+        assert (out / "tables/_SUCCESS").exists()
+        return {part.parent.relative_to(out): part.read_bytes() for part in out.glob("tables/*/*/part-*")}
+
+    created = exported(tmp_path / "a disk")
+    assert created and len(list(tmp_path.glob("a disk/tables/*/*/*"))) == len(created)
+    monkeypatch.setattr(bundles, "mounted_path", lambda spark, path: None)
+    assert exported(tmp_path / "store") == created
