@@ -114,3 +114,8 @@ def test_tasks_create_the_same_report_files_as_the_writer_for_other_stores(spark
     assert created and len(list(tmp_path.glob("a disk/tables/*/*/*"))) == len(created)
     monkeypatch.setattr(bundles, "mounted_path", lambda spark, path: None)
     assert exported(tmp_path / "store") == created
+
+
+def test_severities_are_counted_without_shuffling_the_names_of_findings(spark, common_core):
+    rows = rows_within(spark, security.findings_by_severity, common_core, 100 * INSTALLS)
+    assert [row[3:] for row in rows] == [(INSTALLS, len(REPOS), len(IDS))] * 8
