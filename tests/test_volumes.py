@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.helpers import (
     assert_same_rows,
     bytes_shuffled,
     plans_run,
+    run_sql,
     settings,
     source_file,
     steps_of,
@@ -119,3 +121,12 @@ def test_tasks_create_the_same_report_files_as_the_writer_for_other_stores(spark
 def test_severities_are_counted_without_shuffling_the_names_of_findings(spark, common_core):
     rows = rows_within(spark, security.findings_by_severity, common_core, 100 * INSTALLS)
     assert [row[3:] for row in rows] == [(INSTALLS, len(REPOS), len(IDS))] * 8
+
+
+def test_footprints_pass_on_only_what_is_new(spark, tmp_path):
+    chance, packages = random.Random(5), names("package", 600)
+    links = [(source, "1", target, "1") for source in packages for target in chance.sample(packages, 2)]
+    data = write_tables(tmp_path, package_edges=links, package_versions=[(name, "1") for name in packages])
+    exact = tuples(run_sql(data, "exact_install_footprint"))
+    rows = rows_within(spark, security.approx_install_footprint, data, 80 * sum(row[3] for row in exact))
+    assert_same_rows(rows, exact)
