@@ -130,3 +130,8 @@ def test_footprints_pass_on_only_what_is_new(spark, tmp_path):
     exact = tuples(run_sql(data, "exact_install_footprint"))
     rows = rows_within(spark, security.approx_install_footprint, data, 80 * sum(row[3] for row in exact))
     assert_same_rows(rows, exact)
+
+
+def test_the_rollup_shuffles_little_for_each_finding(spark, common_core):
+    rows = rows_within(spark, security.vulnerability_rollup, common_core, 110 * INSTALLS)
+    assert_same_rows(rows, [(repo, len(LEAVES), 0, len(LEAVES), sorted(IDS)) for repo in REPOS])
