@@ -135,3 +135,8 @@ def test_footprints_pass_on_only_what_is_new(spark, tmp_path):
 def test_the_rollup_shuffles_little_for_each_finding(spark, common_core):
     rows = rows_within(spark, security.vulnerability_rollup, common_core, 110 * INSTALLS)
     assert_same_rows(rows, [(repo, len(LEAVES), 0, len(LEAVES), sorted(IDS)) for repo in REPOS])
+
+
+def test_root_causes_are_compared_where_their_repository_lies(spark, common_core):
+    rows = rows_within(spark, security.vulnerable_root_causes, common_core, 100 * INSTALLS)
+    assert_same_rows(rows, [(repo, tool, len(IDS), len(IDS), 2) for repo, tool in zip(REPOS, TOOLS)])
