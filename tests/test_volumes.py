@@ -140,3 +140,11 @@ def test_the_rollup_shuffles_little_for_each_finding(spark, common_core):
 def test_root_causes_are_compared_where_their_repository_lies(spark, common_core):
     rows = rows_within(spark, security.vulnerable_root_causes, common_core, 100 * INSTALLS)
     assert_same_rows(rows, [(repo, tool, len(IDS), len(IDS), 2) for repo, tool in zip(REPOS, TOOLS)])
+
+
+def test_page_rank_takes_no_table_through_the_driver(spark):
+    star = spark.range(1, 21).selectExpr("id as source", "0L as target")
+    with plans_run(spark) as plans:
+        scores = dict(tuples(graph.page_rank(spark.range(21).toDF("node"), star)))
+    assert plans and not steps_of(plans, "BroadcastExchange")
+    assert scores == pytest.approx({0: 18 / 38} | dict.fromkeys(range(1, 21), 1 / 38))
