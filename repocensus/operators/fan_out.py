@@ -1,21 +1,31 @@
-"""Handing what each release brings in to all the repositories that depend on it.
+"""Handing what each release brings in, at any depth, to all the repositories that depend on it.
 
-A plain join would repeat the names of repository and release for everything brought in, and every later grouping
-would shuffle all those rows again. Here it travels as one list per column and release, and becomes rows only in the
-task that works on the repository.
+The larger a registry, the more each of its releases installs, so the pairs of repository and release outgrow the
+input. They are therefore not moved. Repositories are dealt into batches, joins find the part of the graph that each
+batch reaches, and a release is sent to a batch once, however many of its repositories install it. The pairs arise
+in the task that has the batch, and are summed up or written there.
+
+A very large repository is spread over several batches, and only its pairs are shuffled to be merged.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocensus.workspace import materialize_observed
+from repocensus.operators import graph
+from repocensus.operators.batch_search import search_batch
+from repocensus.operators.skew import join_hot_keys
+from repocensus.workers import map_batches
+from repocensus.workspace import materialize, materialize_observed
 
-ROWS_PER_SLICE = 250_000
-ROWS_PER_TASK = 2_000_000
+# Both count the rows that repositories have before any link is followed.
+ROWS_PER_SLICE = 2_000
+ROWS_PER_BATCH = 100_000
 
 
 def as_lists(pairs: DataFrame, owner: str) -> DataFrame:
@@ -26,39 +36,74 @@ def as_lists(pairs: DataFrame, owner: str) -> DataFrame:
 
 
 class FanOut(NamedTuple):
-    """Rows of repositories, each with the ``listed`` columns of its release."""
+    """Rows of repositories and the releases that they lead to, with their ``listed`` columns, each in its ``batch``."""
 
-    packed: DataFrame
+    starts: DataFrame
+    releases: DataFrame
     listed: list[str]
     sliced_by: str
-    partitions: int
+    whole_batches: range
+    sliced_batches: range
+
+    def _searched(self, batches: range, plain: list[str], listed: list[str], figures: list[str]) -> DataFrame:
+        starts = self.starts.select("batch", "node", F.lit(True).alias("is_start"), *plain)
+        releases = self.releases.select("batch", "node", F.lit(False).alias("is_start"), "target", *listed)
+        sent = starts.unionByName(releases, allowMissingColumns=True)
+        sent = sent.where(F.col("batch").between(batches[0], batches[-1])).repartitionById(len(batches), "batch")
+        shape = sent.selectExpr(*plain, *listed, *(f"array(0) as {name}" for name in figures))
+        search = partial(search_batch, plain=plain, listed=listed, figures=figures)
+        found = map_batches(sent, search, ", ".join(map(" ".join, shape.dtypes)))
+        return found.select(*plain, F.inline(F.arrays_zip(*listed, *figures)))
 
     def rows(self, *names: str) -> DataFrame:
-        """The named columns, one row per member of a list, partitioned by ``repo`` and ``slice``.
+        """Each ``repo``, a ``slice`` and the named columns, once per distinct value of those and of ``sliced_by``.
 
-        Grouping by those two and any others needs no shuffle. Only a very large repository has several slices, and
-        rows that agree in ``sliced_by`` lie in the same one.
+        Only a very large repository has several slices, and rows that agree in ``sliced_by`` lie in the same one.
+        Besides the columns of the two tables, one may name ``depth``, the fewest links that lead to the row.
         """
-        listed, plain = ([name for name in names if (name in self.listed) == wanted] for wanted in (True, False))
-
-        def alone(member: Column, at: Column) -> Column:
-            lists = (F.array(F.col(name)[at]).alias(name) for name in listed)
-            return F.struct(F.pmod(F.hash(member), "slices").alias("slice"), *lists)
-
-        whole = F.array(F.struct(F.lit(0).alias("slice"), *listed))
-        parts = F.when(F.isnull("slices"), whole).otherwise(F.transform(self.sliced_by, alone))
-        sent = self.packed.select("repo", *plain, F.inline(parts)).repartition(self.partitions, "repo", "slice")
-        return sent.select("repo", "slice", *plain, F.inline(F.arrays_zip(*listed)))
-
-
-def fan_out(direct: DataFrame, lists: DataFrame, on: str, sliced_by: str) -> FanOut:
-    """Join rows that name a ``repo`` to the result of ``as_lists``. Both are read repeatedly."""
-    loads = direct.join(lists, on).groupBy("repo").agg(F.sum("length").alias("load"))
-    loads, figures = materialize_observed(loads, total=F.sum("load"))
-    # There are fewer of these than slices, and only a few slices for each task.
-    large = loads.selectExpr("repo", f"int(ceil(load / {ROWS_PER_SLICE})) as slices").where("slices > 1")
-    # Adaptive execution would size the tasks by the packed lists, which are far smaller than their rows.
-    partitions = max(direct.sparkSession.sparkContext.defaultParallelism, (figures["total"] or 0) // ROWS_PER_TASK)
-    # For the same reason, lists that look small on disk must not be broadcast.
-    packed = direct.join(F.broadcast(large), "repo", "left").join(lists.hint("merge"), on)
-    return FanOut(packed, lists.drop(on, "length").columns, sliced_by, partitions)
+        plain = ["repo", *(name for name in names if name in self.starts.columns)]
+        listed = [name for name in self.listed if name in (*names, self.sliced_by)]
+        figures = [name for name in names if name not in (*plain, *listed)]
+        whole = self._searched(self.whole_batches, plain, listed, figures).selectExpr("repo", "0 as slice", *names)
+        if not self.sliced_batches:
+            return whole
+
+        depth = [name for name in figures if name == "depth"]
+        parts = self._searched(self.sliced_batches, [*plain, "slices"], listed, depth)
+        parts = parts.withColumn("slice", F.pmod(F.xxhash64(self.sliced_by), "slices").cast("int")).drop("slices")
+        parts = parts.repartition("repo", "slice")
+        merged = parts.groupBy("slice", *plain, *listed).agg(F.expr("min(depth) depth")) if depth else parts.distinct()
+        return whole.union(merged.select(whole.columns))
+
+
+def _batch_count(load: int, cores: int) -> int:
+    """As few batches as keep the cores busy and the tasks bounded, since each gets its own copy of common releases."""
+    return max(min(cores, ceil(load / ROWS_PER_SLICE)), ceil(load / ROWS_PER_BATCH))
+
+
+def fan_out(direct: DataFrame, lists: DataFrame, on: str, sliced_by: str, links: DataFrame | None = None) -> FanOut:
+    """Join rows that name a ``repo`` to the result of ``as_lists``, for their release and all that it leads to.
+
+    ``on`` holds the number of a release, and ``links`` are edges between those. All three tables are read repeatedly.
+    """
+    direct, lists = (rows.withColumnRenamed(on, "node") for rows in (direct, lists))
+    links = direct.selectExpr("node as source", "node as target").limit(0) if links is None else links
+    # Lists that look small on disk must not be broadcast.
+    lists, targets = lists.hint("merge"), as_lists(links, "source").selectExpr("source as node", "target").hint("merge")
+
+    loads = join_hot_keys(direct, lists, ["node"], "left").groupBy("repo").agg(F.expr("sum(nvl(length, 1)) as load"))
+    is_large = F.expr(f"repo is not null and load > {ROWS_PER_SLICE}")
+    loads, totals = materialize_observed(
+        loads, whole=F.sum(F.when(~is_large, F.col("load"))), sliced=F.sum(F.when(is_large, F.col("load")))
+    )
+    cores = direct.sparkSession.sparkContext.defaultParallelism
+    whole, sliced = _batch_count(totals["whole"] or 1, cores), _batch_count(totals["sliced"] or 0, cores)
+    # Each of these stands for more than a slice of rows, so they are few.
+    large = loads.where(is_large).selectExpr("repo", f"int(ceil(load / {ROWS_PER_SLICE})) as slices")
+    batch = f"int(if(slices is null, pmod(xxhash64(repo), {whole}), {whole} + pmod(xxhash64(node), {sliced or 1})))"
+    starts = direct.join(F.broadcast(large), "repo", "left").withColumn("batch", F.expr(batch))
+
+    needed = graph.reachable(starts.selectExpr("batch as origin", "node"), links)
+    releases = materialize(needed.join(targets, "node", "left").join(lists.drop("length"), "node", "left"))
+    releases, listed = releases.withColumn("batch", F.explode("origins")), lists.drop("node", "length").columns
+    return FanOut(starts, releases, listed, sliced_by, range(whole), range(whole, whole + sliced))

@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from repocensus.operators import graph
+from repocensus.operators import batch_search, fan_out, graph
 from repocensus.workspace import materialize
 from tests.helpers import AS_IF_LARGE, AS_IF_SKEWED, assert_same_rows, settings
 
@@ -39,6 +39,39 @@ def test_distances_are_written_once_each(spark, pairs, session):
     assert spark.read.parquet(*found.inputFiles()).count() == len(expected)
 
 
+def test_origins_beyond_one_word_of_bits_reach_their_nodes(spark, pairs):
+    origins = spark.range(150).selectExpr("int(id) as origin", "int(id % 60) as node")
+    found = graph.reachable(origins, as_edges(spark, pairs)).selectExpr("explode(origins)", "node")
+    assert_same_rows(found, [(origin, node) for origin in range(150) for node in depths_from(origin % 60, pairs)])
+
+
+@pytest.fixture(scope="module")
+def handed_out(spark, pairs):
+    """A fan-out over several batches, with one sliced repository, and the least depth of each row it should have."""
+    chance = random.Random(7)
+    sizes = {"large": 80, None: 3} | {f"small-{number}": 4 for number in range(30)}
+    uses = [(repo, chance.choice("abcd"), chance.randrange(60)) for repo, size in sizes.items() for _ in range(size)]
+    held = [(chance.randrange(60), chance.choice([None, *range(15)])) for _ in range(40)]
+    least = {}
+    for repo, tool, start in uses:
+        depths = depths_from(start, pairs)
+        for depth, member in ((depths[node], member) for node, member in held if node in depths):
+            least[repo, tool, member] = min(depth, least.get((repo, tool, member), depth))
+    direct = materialize(spark.createDataFrame(uses, "repo string, tool string, release int"))
+    lists = materialize(fan_out.as_lists(spark.createDataFrame(held, "release int, member int"), "release"))
+    with mock.patch.multiple(fan_out, ROWS_PER_SLICE=30, ROWS_PER_BATCH=30):
+        found = fan_out.fan_out(direct, lists, "release", "member", as_edges(spark, pairs))
+    assert len(found.whole_batches) > 1 and len(found.sliced_batches) > 1
+    with mock.patch.multiple(batch_search, CELLS_AT_ONCE=300, ROWS_AT_ONCE=5):
+        yield found, least
+
+
+def test_batches_of_repositories_find_each_member_once_at_its_least_depth(handed_out):
+    found, least = handed_out
+    assert_same_rows(found.rows("tool", "member", "depth").drop("slice"), [(*row, least[row]) for row in least])
+    assert_same_rows(found.rows("member").drop("slice"), {(repo, member) for repo, _, member in least})
+
+
 def test_no_task_gets_the_whole_of_a_hub(spark):
     edges = spark.range(1, 240_001, numPartitions=8).selectExpr("if(id % 3 = 0, 0, -id) as source", "id as target")
     start = spark.range(-50, 1).selectExpr("id as node", "-1 as value")

@@ -32,22 +32,34 @@ def names(kind, count):
 
 REPOS, TOOLS, LEAVES, IDS = names("repo", 300), names("tool", 300), names("leaf", 300), names("GHSA", 300)
 INSTALLS = len(REPOS) * len(LEAVES)
+USERS = list(zip(names("repo", 1_500), names("tool", 1_500)))
+MANY_INSTALLS = len(USERS) * len(LEAVES)
 
 
-@pytest.fixture(scope="module")
-def common_core(tmp_path_factory):
+def write_common_core(folder, repos, tools):
     """Each repository has a tool of its own, and all tools install the same vulnerable leaves through one core."""
-    manifests = [json.dumps({"dependencies": {tool: "1.0.0"}}) for tool in TOOLS]
-    links = [*((tool, "core") for tool in TOOLS), *(("core", leaf) for leaf in LEAVES)]
+    manifests = [json.dumps({"dependencies": {tool: "1.0.0"}}) for tool in tools]
+    links = [*((tool, "core") for tool in tools), *(("core", leaf) for leaf in LEAVES)]
     return write_tables(
-        tmp_path_factory.mktemp("common_core"),
-        repo_files=[source_file(repo, "package.json", text) for repo, text in zip(REPOS, manifests)],
+        folder,
+        repo_files=[source_file(repo, "package.json", text) for repo, text in zip(repos, manifests)],
         package_edges=[(source, "1.0.0", target, "1.0.0") for source, target in links],
         advisories=[(advisory, leaf, None, None, "high") for advisory, leaf in zip(IDS, LEAVES)],
-        native_replacements=[(tool, "fetch") for tool in TOOLS],
+        native_replacements=[(tool, "fetch") for tool in tools],
     )
 
 
+@pytest.fixture(scope="module")
+def common_core(tmp_path_factory):
+    return write_common_core(tmp_path_factory.mktemp("common_core"), REPOS, TOOLS)
+
+
+@pytest.fixture(scope="module")
+def popular_core(tmp_path_factory):
+    """So many repositories share the core that what they install dwarfs the tables."""
+    return write_common_core(tmp_path_factory.mktemp("popular_core"), *zip(*USERS))
+
+
 def rows_within(spark, job, data, shuffle_bytes):
     before = bytes_shuffled(spark)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -148,3 +160,8 @@ def test_page_rank_takes_no_table_through_the_driver(spark):
         scores = dict(tuples(graph.page_rank(spark.range(21).toDF("node"), star)))
     assert plans and not steps_of(plans, "BroadcastExchange")
     assert scores == pytest.approx({0: 18 / 38} | dict.fromkeys(range(1, 21), 1 / 38))
+
+
+def test_savings_are_counted_without_moving_what_is_installed(spark, popular_core):
+    rows = rows_within(spark, security.native_migration_savings, popular_core, 10 * MANY_INSTALLS)
+    assert_same_rows(rows, [(repo, [tool], len(LEAVES) + 2, 0, len(IDS), 0) for repo, tool in USERS])
