@@ -97,10 +97,8 @@ def exposures(direct: DataFrame, tainted: Tainted, advisories: DataFrame) -> Exp
 def installed_releases(direct: DataFrame, edges: DataFrame) -> DataFrame:
     """Every release that a repository installs for each kind of dependency, at its least ``depth``."""
     starts, links, releases = _numbered(direct, edges)
-    lists = releases.selectExpr("number", "1 as length", "array(number) as release")
-    nearest = fan_out(starts, lists, "number", "release", links).rows("kind", "release", "depth")
-    named = nearest.withColumnRenamed("release", "number").join(releases.hint("shuffle_hash"), "number")
-    return named.select("repo", "kind", *RELEASE, "depth")
+    lists = releases.selectExpr("number", "1 as length", *(f"array({name}) as {name}" for name in RELEASE))
+    return fan_out(starts, lists, "number", "package", links).rows("kind", *RELEASE, "depth").drop("slice")
 
 
 def with_vulnerabilities(repos: DataFrame, exposed: Exposures) -> DataFrame:

@@ -18,6 +18,9 @@ from repocensus.functions.numbers import finite
 from repocensus.storage import literal
 from repocensus.workspace import together
 
+# Once a column's dictionary outgrows this size, by default 1 MB, Parquet spells out each further value in full.
+MANY_REPEATED_NAMES = {"parquet.dictionary.page.size": 8 << 20}
+
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _CSV = {
     **_TIMES,
@@ -65,8 +68,8 @@ def stringify(rows: DataFrame) -> DataFrame:
     return _convert_columns(rows, rows.schema, as_text)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str, **options: int | str) -> DataFrame:
+    rows.write.options(**options).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 

@@ -165,3 +165,10 @@ def test_page_rank_takes_no_table_through_the_driver(spark):
 def test_savings_are_counted_without_moving_what_is_installed(spark, popular_core):
     rows = rows_within(spark, security.native_migration_savings, popular_core, 10 * MANY_INSTALLS)
     assert_same_rows(rows, [(repo, [tool], len(LEAVES) + 2, 0, len(IDS), 0) for repo, tool in USERS])
+
+
+def test_installed_releases_are_written_where_they_are_found(spark, popular_core):
+    rows = rows_within(spark, security.transitive_dependencies, popular_core, 10 * MANY_INSTALLS)
+    shared = [("core", 1), *((leaf, 2) for leaf in LEAVES)]
+    installed = ((repo, *release) for repo, tool in USERS for release in [(tool, 0), *shared])
+    assert sorted(rows) == sorted((repo, "runtime", package, "1.0.0", depth) for repo, package, depth in installed)
