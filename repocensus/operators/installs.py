@@ -121,11 +121,7 @@ def with_vulnerabilities(repos: DataFrame, exposed: Exposures) -> DataFrame:
 def severity_cube(exposed: Exposures) -> DataFrame:
     """The findings among ``exposures`` by severity, kind and directness, with every subtotal shown as 'all'."""
     finding = ("kind", "vulnerable_package", "vulnerable_version", "advisory", "severity")
-    rated = (
-        exposed.found.rows(*finding, "depth")
-        .groupBy("repo", "slice", *finding)
-        .agg(F.expr("if(min(depth) = 0, 'direct', 'transitive') as reach"))
-    )
+    rated = exposed.found.rows(*finding, "depth").withColumn("reach", F.expr("if(depth = 0, 'direct', 'transitive')"))
     dimensions = ["severity", "kind", "reach"]
     # Counting per repository and per advisory first leaves the eightfold cube only a fraction of the rows.
     members = rated.groupingSets(

@@ -172,3 +172,8 @@ def test_installed_releases_are_written_where_they_are_found(spark, popular_core
     shared = [("core", 1), *((leaf, 2) for leaf in LEAVES)]
     installed = ((repo, *release) for repo, tool in USERS for release in [(tool, 0), *shared])
     assert sorted(rows) == sorted((repo, "runtime", package, "1.0.0", depth) for repo, package, depth in installed)
+
+
+def test_severities_are_counted_without_moving_the_findings(spark, popular_core):
+    rows = rows_within(spark, security.findings_by_severity, popular_core, 10 * MANY_INSTALLS)
+    assert [row[3:] for row in rows] == [(MANY_INSTALLS, len(USERS), len(IDS))] * 8
