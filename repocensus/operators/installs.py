@@ -104,14 +104,11 @@ def installed_releases(direct: DataFrame, edges: DataFrame) -> DataFrame:
 def with_vulnerabilities(repos: DataFrame, exposed: Exposures) -> DataFrame:
     """Add to each repository its number of vulnerable packages and their advisories, from ``exposures`` by package."""
     found = exposed.found.rows("kind", "vulnerable_package", "advisory_id", "depth")
-    by_package = found.groupBy("repo", "slice", F.col("vulnerable_package").alias("vulnerable"), "advisory_id").agg(
-        F.expr("min(depth) = 0 as is_direct"), F.expr("bool_or(kind = 'runtime') as is_runtime")
-    )
     # These sets can't outgrow the advisory table, however large the repository.
-    by_repo = by_package.groupBy("repo").agg(
-        F.expr("size(collect_set(vulnerable)) as vulnerable_deps"),
-        F.expr("size(collect_set(vulnerable) filter (where is_direct)) as direct_vulnerable_deps"),
-        F.expr("size(collect_set(vulnerable) filter (where is_runtime)) as runtime_vulnerable_deps"),
+    by_repo = found.groupBy("repo").agg(
+        F.expr("size(collect_set(vulnerable_package)) as vulnerable_deps"),
+        F.expr("size(collect_set(vulnerable_package) filter (where depth = 0)) as direct_vulnerable_deps"),
+        F.expr("size(collect_set(vulnerable_package) filter (where kind = 'runtime')) as runtime_vulnerable_deps"),
         sorted_set("advisory_id").alias("cves"),
     )
     counts = [F.expr(f"coalesce({name}, 0L) as {name}") for name in by_repo.columns if name.endswith("_deps")]

@@ -177,3 +177,8 @@ def test_installed_releases_are_written_where_they_are_found(spark, popular_core
 def test_severities_are_counted_without_moving_the_findings(spark, popular_core):
     rows = rows_within(spark, security.findings_by_severity, popular_core, 10 * MANY_INSTALLS)
     assert [row[3:] for row in rows] == [(MANY_INSTALLS, len(USERS), len(IDS))] * 8
+
+
+def test_the_rollup_moves_little_more_than_the_ids_that_it_lists(spark, popular_core):
+    rows = rows_within(spark, security.vulnerability_rollup, popular_core, (len(IDS[0]) + 4) * MANY_INSTALLS)
+    assert_same_rows(rows, [(repo, len(LEAVES), 0, len(LEAVES), sorted(IDS)) for repo, _ in USERS])
