@@ -12,7 +12,7 @@ from repocensus.workers import Batches
 # The searches that run side by side, times the releases, links and members that each of them could meet.
 CELLS_AT_ONCE = 1 << 25
 ROWS_AT_ONCE = 1 << 15
-FIGURES = ("depth",)
+FIGURES = ("depth", "sharers")
 
 
 class _Lists:
@@ -61,6 +61,22 @@ def _breadth_first(searches: np.ndarray, starts: np.ndarray, links: _Lists, held
         yield np.stack([search + turn * step, member, np.arange(len(news)).repeat([len(new) for new, _ in news])])
 
 
+def _with_sharers(found: Iterator[np.ndarray], repos: np.ndarray) -> Iterator[np.ndarray]:
+    """Add how many searches of the same repository have found each member. ``repos`` never falls with the search."""
+
+    def counted(rows: np.ndarray) -> np.ndarray:
+        _, places, counts = np.unique(repos[rows[0]] << 32 | rows[1], return_inverse=True, return_counts=True)
+        return np.vstack([rows, counts[places]])
+
+    waiting = np.empty((3, 0), np.int64)
+    for rows in found:
+        waiting = np.hstack([waiting, rows])
+        is_complete = repos[waiting[0]] < repos[waiting[0].max(initial=0)]
+        yield counted(waiting[:, is_complete])
+        waiting = waiting[:, ~is_complete]
+    yield counted(waiting)
+
+
 def search_batch(parts: Batches, plain: Sequence[str], listed: Sequence[str], figures: Sequence[str]) -> Batches:
     """Lists of the distinct ``listed`` values that each distinct ``plain`` row leads to, and of their ``figures``.
 
@@ -79,6 +95,8 @@ def search_batch(parts: Batches, plain: Sequence[str], listed: Sequence[str], fi
     held = _Lists(releases[listed[0]], member_of)
 
     found = _breadth_first(search_of, place_of(starts["node"].to_numpy()), links, held)
+    if "sharers" in figures:
+        found = _with_sharers(found, _distinct(searches[:1])[1])
     for rows in found:
         order = rows[0].argsort(kind="stable")
         for at in range(0, len(order), ROWS_AT_ONCE):

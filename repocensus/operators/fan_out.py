@@ -14,7 +14,7 @@ from functools import partial
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repocensus.operators import graph
@@ -59,7 +59,8 @@ class FanOut(NamedTuple):
         """Each ``repo``, a ``slice`` and the named columns, once per distinct value of those and of ``sliced_by``.
 
         Only a very large repository has several slices, and rows that agree in ``sliced_by`` lie in the same one.
-        Besides the columns of the two tables, one may name ``depth``, the fewest links that lead to the row.
+        Besides the columns of the two tables, one may name ``depth``, the fewest links that lead to the row, and
+        ``sharers``, the number of the repository's rows that have the same listed values.
         """
         plain = ["repo", *(name for name in names if name in self.starts.columns)]
         listed = [name for name in self.listed if name in (*names, self.sliced_by)]
@@ -73,6 +74,8 @@ class FanOut(NamedTuple):
         parts = parts.withColumn("slice", F.pmod(F.xxhash64(self.sliced_by), "slices").cast("int")).drop("slices")
         parts = parts.repartition("repo", "slice")
         merged = parts.groupBy("slice", *plain, *listed).agg(F.expr("min(depth) depth")) if depth else parts.distinct()
+        if "sharers" in figures:
+            merged = merged.withColumn("sharers", F.count("*").over(Window.partitionBy("repo", "slice", *listed)))
         return whole.union(merged.select(whole.columns))
 
 

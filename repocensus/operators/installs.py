@@ -158,14 +158,11 @@ def blast_radius(exposed: Exposures, catalog: DataFrame) -> DataFrame:
 def root_causes(exposed: Exposures) -> DataFrame:
     """The advisories that each direct package of ``exposures`` brings in, and how many no other one does."""
     return (
-        exposed.found.rows("package", "advisory", "depth")
-        .groupBy("repo", "slice", "package", "advisory")
-        .agg(F.min("depth").alias("depth"))
-        .withColumn("packages", F.count("*").over(Window.partitionBy("repo", "slice", "advisory")))
+        exposed.found.rows("package", "advisory", "depth", "sharers")
         .groupBy("repo", "package")
         .agg(
             F.expr("count(*) as advisories"),
-            F.expr("count_if(packages = 1) as exclusive_advisories"),
+            F.expr("count_if(sharers = 1) as exclusive_advisories"),
             F.expr("min(depth) as least_depth"),
         )
     )

@@ -1,6 +1,7 @@
 """Graph algorithms against searches in plain Python."""
 
 import random
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -72,6 +73,13 @@ def test_batches_of_repositories_find_each_member_once_at_its_least_depth(handed
     assert_same_rows(found.rows("member").drop("slice"), {(repo, member) for repo, _, member in least})
 
 
+def test_sharers_are_counted_over_the_whole_repository(handed_out):
+    found, least = handed_out
+    sharers = Counter((repo, member) for repo, _, member in least)
+    expected = [(repo, tool, member, sharers[repo, member], depth) for (repo, tool, member), depth in least.items()]
+    assert_same_rows(found.rows("tool", "member", "sharers", "depth").drop("slice"), expected)
+
+
 def test_no_task_gets_the_whole_of_a_hub(spark):
     edges = spark.range(1, 240_001, numPartitions=8).selectExpr("if(id % 3 = 0, 0, -id) as source", "id as target")
     start = spark.range(-50, 1).selectExpr("id as node", "-1 as value")

@@ -182,3 +182,8 @@ def test_severities_are_counted_without_moving_the_findings(spark, popular_core)
 def test_the_rollup_moves_little_more_than_the_ids_that_it_lists(spark, popular_core):
     rows = rows_within(spark, security.vulnerability_rollup, popular_core, (len(IDS[0]) + 4) * MANY_INSTALLS)
     assert_same_rows(rows, [(repo, len(LEAVES), 0, len(LEAVES), sorted(IDS)) for repo, _ in USERS])
+
+
+def test_root_causes_are_found_without_moving_the_findings(spark, popular_core):
+    rows = rows_within(spark, security.vulnerable_root_causes, popular_core, 10 * MANY_INSTALLS)
+    assert_same_rows(rows, [(repo, tool, len(IDS), len(IDS), 2) for repo, tool in USERS])
